@@ -1,7 +1,7 @@
 """Strict reading and writing of one JSON object per value.
 
 Used plainly, ``from_json`` accepts text after the object and cannot tell an absent key from a null one.
-Both matter for logs and events, so objects are read as key and value lists behind an end marker.
+Both matter for logs and events, so objects are read as key and value lists between two markers.
 """
 
 from __future__ import annotations
@@ -64,14 +64,14 @@ class TypedJsonObject:
 
 def parse_objects(rows: DataFrame, text: Column) -> tuple[DataFrame, JsonObject]:
     """Parse ``text`` in every row; the returned accessors apply to the returned frame."""
-    # The marker is a hash of the text, so the text cannot close the list early with a marker of its own.
+    # The markers hold a hash of the text, so the text cannot end or restart the list with markers of its own.
     marker = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"end":'), marker, F.lit("}]}"))
+    envelope = F.concat(F.lit('{"items":[{"mark":'), marker, F.lit("},"), text, F.lit(',{"mark":'), marker, F.lit("}]}"))
     # A one-row generator keeps Catalyst from copying the parse into every filter and field that uses it.
     parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STANDARD_JSON))))
     items = F.col("_json.items")
-    is_whole = F.col("_json.error").isNull() & (F.get(items, 1)["end"] == marker)
-    members = F.when(is_whole, F.get(items, 0))
+    is_whole = F.col("_json.error").isNull() & (F.get(items, 0)["mark"] == marker) & (F.get(items, 2)["mark"] == marker)
+    members = F.when(is_whole, F.get(items, 1))
     split = parsed.withColumns({"_keys": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))})
     return split.drop("_json"), JsonObject(F.col("_keys"), F.col("_values"))
 

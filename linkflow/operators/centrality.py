@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import or_zero, ratio
-from linkflow.operators.degrees import degree_table
 from linkflow.operators.graph import LinkGraph, reverse
-from linkflow.operators.rank import DAMPING
+from linkflow.operators.rank import DAMPING, link_weights
 from linkflow.plans.relay import Relay
-from linkflow.plans.scratch import checkpoint_and_measure
+from linkflow.plans.scratch import stage, stage_and_measure
 
-# Iterations that run as one Spark job between two checkpoints.
-ITERATIONS_PER_CHECKPOINT = 8
-HUB_ITERATIONS_PER_CHECKPOINT = 4
+# Steps along the links that run as one Spark job between two checkpoints.
+STEPS_PER_CHECKPOINT = 8
 
 
 def converged_pagerank(
@@ -30,39 +26,45 @@ def converged_pagerank(
     ``jump_weights`` gives ``page_id`` and ``weight`` in any unit, absent pages having none. Scores can then be
     arbitrarily close to 0, so ``max_error`` bounds the sum of their absolute errors instead.
 
-    Handing on the rank of dead ends in proportion to the jumps only scales all scores by one factor. So the
-    loop lets that rank drain and normalizes at the end, and needs no total between two iterations.
+    A score is the sum of the rank that reaches a page 0, 1, 2, ... clicks after a jump. Handing on the rank
+    of dead ends by the same weights only scales all scores alike, so it is left to the final normalization,
+    and no total is needed between two steps. The first few clicks add up to a first wave, and each further
+    wave is the last one passed along as many links again. That makes both error bounds provable:
+
+    * if a wave is nowhere more than some fraction of the first, all later waves together are nowhere more
+      than that fraction of the exact score;
+    * every wave is smaller in total than the last by the damping of its steps, or more.
     """
-    if not (0 <= damping < 1 and max_error >= 1e-12):
-        raise ValueError("damping must lie in [0, 1) and max_error must be at least 1e-12")
-    graph = graph.reusable()
-    pages = _with_jump_shares(degree_table(graph).drop("in_degree"), jump_weights)
-    score = (1 - damping) * F.col("weight") + damping * or_zero("received")
-
-    with Relay(graph.links, spread_by=["pos"]) as relay:
-
-        def received(scores: DataFrame) -> DataFrame:
-            carried = relay.carry(scores.select("page_id", F.try_divide("score", "out_degree").alias("share")))
-            return carried.groupBy(F.col("dst").alias("page_id")).agg(F.sum("share").alias("received")).hint("merge")
-
-        scores = pages.withColumn("score", F.col("weight"))
-        for done in itertools.count(ITERATIONS_PER_CHECKPOINT, ITERATIONS_PER_CHECKPOINT):
-            start = scores
-            for _ in range(ITERATIONS_PER_CHECKPOINT - 1):
-                scores = pages.join(received(scores), "page_id", "left").withColumn("score", score)
-            last = start.join(received(scores), "page_id", "left")
-            scores, moved = checkpoint_and_measure(
-                last.withColumns({"moved": F.abs(score - F.col("score")), "score": score}).drop("received"),
-                rank_sum=F.sum("score"),
-                absolute=ratio(F.sum("moved"), F.sum("score")),
-                relative=or_zero(F.max(F.try_divide("moved", "score"))),
+    if not (0 <= damping < 1 and 0 < max_error < 1):
+        raise ValueError("damping must lie in [0, 1) and max_error in (0, 1)")
+    pages = _with_jump_shares(graph.pages, jump_weights)
+    links = stage(link_weights(graph)).select("src", "dst", (damping * F.col("weight")).alias("factor"))
+    shrink = damping**STEPS_PER_CHECKPOINT
+
+    with Relay(links, attributes=["factor"]) as relay:
+        wave = jumps = pages.select("page_id", F.col("weight").alias("value"))
+        for _ in range(1, STEPS_PER_CHECKPOINT):
+            wave = _pass_on(relay, wave, plus=jumps)
+        first_wave = pages.join(wave, "page_id").withColumns({"first": F.col("value"), "score": F.col("value")})
+        state, _ = relay.checkpoint(first_wave, pages=F.count("*"))
+
+        while True:
+            wave = state.select("page_id", "value")
+            for _ in range(STEPS_PER_CHECKPOINT):
+                wave = _pass_on(relay, wave)
+            arrived = state.drop("value").join(wave.hint("merge"), "page_id", "left")
+            state, sums = relay.checkpoint(
+                arrived.withColumn("score", F.col("score") + or_zero("value")),
+                score=F.sum("score"),
+                of_total=ratio(F.sum("value"), F.sum("score")),
+                of_first=or_zero(F.max(F.try_divide("value", "first"))),
             )
             if jump_weights is None:
-                error = _relative_error_bound(moved["relative"], done, damping)
+                is_close = sums["of_first"] <= max_error / (1 + max_error)
             else:
-                error = _absolute_error_bound(moved["absolute"], damping)
-            if error <= max_error:
-                return scores.select("page_id", "weight", ratio("score", F.lit(moved["rank_sum"])).alias("score"))
+                is_close = 2 * sums["of_total"] * shrink / (1 - shrink) <= max_error
+            if is_close:
+                return state.select("page_id", "weight", ratio("score", F.lit(sums["score"])).alias("score"))
 
 
 def hubs_and_authorities(graph: LinkGraph, iterations: int = 20) -> DataFrame:
@@ -73,25 +75,20 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 20) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    graph = graph.reusable()
+    links = stage(graph.link_counts().withColumnRenamed("links", "factor"))
+    with Relay(links, attributes=["factor"]) as forward, Relay(reverse(links), attributes=["factor"]) as backward:
 
-    def summed(relay: Relay, scores: DataFrame) -> DataFrame:
-        return relay.carry(scores).groupBy(F.col("dst").alias("page_id")).agg(F.sum("score").alias("score"))
+        def scaled(values: DataFrame) -> DataFrame:
+            saved, measured = forward.checkpoint(values, total=or_zero(F.sum("value")))
+            return saved.withColumn("value", ratio("value", F.lit(measured["total"])))
 
-    def scaled(scores: DataFrame) -> DataFrame:
-        saved, measured = checkpoint_and_measure(scores, total=or_zero(F.sum("score")))
-        return saved.withColumn("score", ratio("score", F.lit(measured["total"])))
-
-    forward = Relay(graph.links, spread_by=["pos"])
-    backward = Relay(reverse(graph.links), spread_by=["dst", "pos"])
-    with forward, backward:
-        hubs = graph.pages.withColumn("score", F.lit(1.0))
+        hubs = graph.pages.withColumn("value", F.lit(1.0))
         for done in range(1, iterations):
-            hubs = summed(backward, summed(forward, hubs))
-            if done % HUB_ITERATIONS_PER_CHECKPOINT == 0:
+            hubs = _pass_on(backward, _pass_on(forward, hubs))
+            if 2 * done % STEPS_PER_CHECKPOINT == 0:
                 hubs = scaled(hubs)
-        authorities = scaled(summed(forward, hubs))
-        hubs = scaled(summed(backward, authorities))
+        authorities = scaled(_pass_on(forward, hubs))
+        hubs = scaled(_pass_on(backward, authorities))
     return (
         graph.pages.join(hubs.toDF("page_id", "hub"), "page_id", "left")
         .join(authorities.toDF("page_id", "authority"), "page_id", "left")
@@ -99,33 +96,20 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 20) -> DataFrame:
     )
 
 
+def _pass_on(relay: Relay, values: DataFrame, plus: DataFrame | None = None) -> DataFrame:
+    """Send each page's ``value`` along its links, times their ``factor``, and add up what arrives and ``plus``."""
+    arriving = relay.carry(values).selectExpr("dst AS page_id", "value * factor AS value")
+    if plus is not None:
+        arriving = arriving.union(plus)
+    return arriving.groupBy("page_id").agg(F.expr("sum(value) AS value"))
+
+
 def _with_jump_shares(pages: DataFrame, jump_weights: DataFrame | None) -> DataFrame:
     """Add a ``weight`` that sums to 1 over ``pages``; it is equal everywhere if no page has any."""
     if jump_weights is None:
         weighted = pages.withColumn("weight", F.lit(1))
     else:
         weighted = pages.join(jump_weights.select("page_id", "weight"), "page_id", "left")
-    weighted, sums = checkpoint_and_measure(weighted, pages=F.count("*"), weight=F.sum("weight"))
+    weighted, sums = stage_and_measure(weighted, pages=F.count("*"), weight=F.sum("weight"))
     share = or_zero("weight") / sums["weight"] if sums["weight"] else F.lit(1 / max(sums["pages"], 1))
     return weighted.withColumn("weight", share.cast("double"))
-
-
-def _absolute_error_bound(moved: float, damping: float) -> float:
-    """Bound the summed error of the normalized scores by how far they ``moved`` since the last checkpoint.
-
-    Later moves shrink geometrically, and normalizing can at most double the error.
-    """
-    shrink = damping**ITERATIONS_PER_CHECKPOINT
-    return 2 * moved * shrink / (1 - shrink)
-
-
-def _relative_error_bound(moved: float, iterations: int, damping: float) -> float:
-    """Bound every score's relative error by the largest relative move since the last checkpoint.
-
-    What is still to come is that move, passed along the links for one stretch between checkpoints after
-    another. The scores so far consist of ``iterations`` waves of jumps and what is left of the start. Passed
-    on in that way, each stretch of waves adds up to at most the exact scores, and the start to at most
-    ``1 / (1 - damping)`` times them. Normalizing can at most double the error.
-    """
-    error = moved * (iterations / ITERATIONS_PER_CHECKPOINT + 1 / (1 - damping))
-    return 2 * error / (1 - error) if error < 1 else float("inf")

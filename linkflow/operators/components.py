@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.degrees import degree_table
-from linkflow.operators.graph import LinkGraph, both_ways, reverse
+from linkflow.operators.graph import LinkGraph, both_ways, label_ends, reverse
 from linkflow.operators.reachability import spread_minimum
 from linkflow.plans.overlap import side_by_side
 from linkflow.plans.scratch import stage, stage_and_measure
@@ -50,12 +50,6 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return lookup(groups, components, "group", spread_by=["page_id"]).drop("group")
 
 
-def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` to the links between pages in ``labels``, a page id and its label."""
-    from_known = lookup(links, labels.toDF("src", "src_label"), "src", spread_by=["dst"])
-    return lookup(from_known, labels.toDF("dst", "dst_label"), "dst", spread_by=["src"], keys_like=links)
-
-
 def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     """A ``group`` for every page on a cycle, equal for two pages exactly if they reach each other.
 

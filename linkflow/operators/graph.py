@@ -61,3 +61,9 @@ def both_ways(links: DataFrame) -> DataFrame:
     backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     others = [name for name in links.columns if name not in ("src", "dst")]
     return links.select(F.inline(F.array(forward, backward)), *others)
+
+
+def label_ends(links: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` to the links from ``labels``, which has a page id and then its label."""
+    from_known = lookup(links, labels.toDF("src", "src_label"), "src", how, spread_by=["dst"])
+    return lookup(from_known, labels.toDF("dst", "dst_label"), "dst", how, spread_by=["src"], keys_like=links)

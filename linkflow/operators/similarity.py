@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
-from linkflow.operators.components import label_ends
-from linkflow.operators.graph import LinkGraph, reverse
+from linkflow.operators.graph import LinkGraph, label_ends, reverse
 from linkflow.plans.ordered import running_total, top_per_group
 from linkflow.plans.scratch import stage
 from linkflow.plans.sizes import shuffle_partitions

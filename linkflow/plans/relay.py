@@ -2,41 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from linkflow.plans.scratch import checkpoint_and_measure, stage_and_measure
+from linkflow.plans.sizes import input_bytes, shuffle_partitions
 from linkflow.plans.skew import SALT, HotKeys
 
+# Stored links take a few bytes each, so this is on the order of a million links.
+LINK_BYTES_PER_PARTITION = 4 * 1024 * 1024
+
+LOOP_SETTINGS = {
+    # An adaptive plan forgets its partitioning at a checkpoint, so each step would shuffle its state again.
+    "spark.sql.adaptive.enabled": "false",
+    # Lets all steps of a chain share one generated and compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Working out constraints and plan descriptions for a chain of joins is slow and gains nothing here.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 class Relay:
     """Links cached in the partitioning and order of their ``src``, to pass page values along them repeatedly.
 
-    Each :meth:`carry` moves only the per-page values, never the links. Values that were just aggregated by
-    page are already in place, so a chain of steps costs one shuffle per step. The links of a hot source are
-    salted by ``spread_by``. A lost cache block is rebuilt from ``links``, so give it stored input. Use the
-    relay as a context manager, and checkpoint the results before leaving it.
+    The links never move again, and values aggregated by page are already where the next step needs them. So
+    a step costs one shuffle, of partial sums. The links of a hot source are salted by ``spread_by``.
+
+    Use the relay as a context manager, and run the steps with its :meth:`checkpoint` or :meth:`stage`, which
+    keep the partitioning fixed without touching the caller's session. A lost cache block is rebuilt from
+    ``links``, so give it stored input.
     """
 
     def __init__(self, links: DataFrame, attributes: Sequence[str] = (), spread_by: Sequence[str] = ("dst",)):
+        self._caller = links.sparkSession
+        self._session = _loop_session(links)
         self._hot = HotKeys.find(links, ["src"])
         self._keys = ["src"] if self._hot is None else ["src", SALT]
         placed = links if self._hot is None else self._hot.scatter(links, spread_by)
-        self._links = (
+        self.links = (
             placed.select(*self._keys, "dst", *attributes).repartition(*self._keys).sortWithinPartitions(*self._keys)
         )
 
     def __enter__(self) -> Relay:
-        # Plans can rely on the layout of a cached table only once it is filled.
-        self._links.persist().write.format("noop").mode("append").save()
+        _in_session(self.links, self._session).persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._links.unpersist()
+        self.links.unpersist()
 
     def carry(self, values: DataFrame) -> DataFrame:
         """One row per link whose source is in ``values`` (keyed by ``page_id``), with that page's columns."""
         at_source = values.withColumnRenamed("page_id", "src")
         if self._hot is not None:
             at_source = self._hot.replicate(at_source)
-        return self._links.join(at_source.hint("merge"), self._keys).drop(SALT)
+        return self.links.join(at_source.hint("merge"), self._keys)
+
+    def checkpoint(self, frame: DataFrame, **measures: Column) -> Measured:
+        """Run the steps behind ``frame`` into a reliable checkpoint, computing ``measures`` on the way."""
+        return self._run(checkpoint_and_measure, frame, measures)
+
+    def stage(self, frame: DataFrame, **measures: Column) -> Measured:
+        """Run the steps behind ``frame`` into a scratch table, computing ``measures`` on the way."""
+        return self._run(stage_and_measure, frame, measures)
+
+    def _run(self, save: Callable[..., Measured], frame: DataFrame, measures: dict[str, Column]) -> Measured:
+        saved, measured = save(_in_session(frame, self._session), **measures)
+        return _in_session(saved, self._caller), measured
+
+
+def _loop_session(links: DataFrame) -> SparkSession:
+    """A sibling session with the caller's settings and as many partitions as the links and the cores can use."""
+    caller = links.sparkSession
+    wanted = max(caller.sparkContext.defaultParallelism, input_bytes(links) // LINK_BYTES_PER_PARTITION)
+    inherited = {key: value for key, value in caller.conf.getAll.items() if caller.conf.isModifiable(key)}
+    partitions = {"spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(caller)))}
+    session = caller.newSession()
+    for key, value in {**inherited, **LOOP_SETTINGS, **partitions}.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run under the settings of ``session``."""
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.queryExecution().analyzed()), session)

@@ -14,14 +14,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all the stored input behind ``frame`` is so small that no key in it could strain a task.
-
-    Input of unknown size counts as large.
-    """
-    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all the input behind ``frame``; enormous if any of it has an unknown size."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size())) <= limit
+    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the input behind ``frame`` is so small that no key in it could strain a task."""
+    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -4,3 +4,26 @@ A data folder holds the tables of :mod:`linkflow.sources.tables` as ``NAME.parqu
 job runs that job into a new scratch folder and returns what it wrote. Beside each module, ``*_sql`` states the
 same results in plain DuckDB SQL, as a second definition that the tests compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("corpus", "graph", "ranking", "requests", "logs", "streams", "models")
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the functions that the modules of this package define."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__
+    }

@@ -99,9 +99,10 @@ merged AS (
     WHERE change_id IS NULL OR w.body IS NOT NULL
 )"""
 
+# DuckDB upper-cases letter by letter, so the sharp s, which becomes two, is spelled out first.
 RESOLVED = f"""
 fields AS (
-    SELECT request_id, {utc("ts")} AS ts, url_path, upper(coalesce(http_method, '')) AS method,
+    SELECT request_id, {utc("ts")} AS ts, url_path, upper(replace(coalesce(http_method, ''), 'ß', 'ss')) AS method,
            {stripped("country_header")} AS country,
            regexp_replace(
                ltrim(coalesce(nullif({stripped("file_param")}, ''),

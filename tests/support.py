@@ -82,7 +82,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.read_parquet(table.path_in(data_dir)).create_view(table.name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
