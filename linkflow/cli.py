@@ -45,6 +45,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "edges": {"help": "a table of link occurrences"},
     "changes": {"help": "a table of uploads and deletions"},
     "requests": {"help": "a table of web requests"},
+    "typical": {"default": None, "help": "a table of recent requests, to tell which objects are hot"},
     "deny": {"nargs": "*", "default": DENIED_COUNTRIES, "metavar": "COUNTRY", "help": "the countries to refuse"},
     "topic": {"help": "a folder, or kafka://BROKERS/NAME"},
     "messages": {"help": "a table of delivered messages"},
@@ -157,14 +158,15 @@ def compact_audit_log(spark: SparkSession, args: Namespace) -> None:
     logs.compact_audit_log(tables.AUDIT_LINES.read(spark, args.lines), Store(spark, args.output))
 
 
-@command("requests", "site", "topic", "output", "prefix", "deny", "every")
+@command("requests", "site", "topic", "output", "prefix", "deny", "typical", "every")
 def serve_stream(spark: SparkSession, args: Namespace) -> None:
     """Answer a stream of requests into OUTPUT/responses and OUTPUT/access_log, and publish the denials."""
     topic, objects = open_topic(args.topic), read_objects(spark, args.site)
     requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
     outputs = f"{args.output}/responses", f"{args.output}/access_log"
+    typical = tables.WEB_REQUESTS.read(spark, args.typical) if args.typical else None
     with _stream_job(spark, args) as job:
-        serving_streams.serve(job, requests, objects, topic, *outputs, _policy(args))
+        serving_streams.serve(job, requests, objects, topic, *outputs, _policy(args), typical)
 
 
 @command("topic", "log", "output", "clock", "every")

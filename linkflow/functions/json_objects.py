@@ -1,17 +1,17 @@
 """Strict reading and writing of one JSON object per value.
 
-Used plainly, ``from_json`` accepts text after the object and cannot tell an absent key from a null one.
-Both matter for logs and events, so objects are read as key and value lists between two markers.
+Used plainly, ``from_json`` accepts text after the object, and cannot tell an absent key from a null one or
+``"12"`` from ``12``. All three matter for logs and events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE_SCHEMA = "items array<map<string, string>>, error string"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,26 +23,31 @@ _STRING_TAG = "s"
 
 @dataclass(frozen=True)
 class JsonObject:
-    """The top-level members of a parsed object, last member first, so that a repeated key's last value wins."""
+    """Top-level members of a parsed ``source`` text. Keys are case-sensitive, and the last of a repeated key wins."""
 
-    keys: Column
-    values: Column
+    source: Column
+    members: Column
 
     @property
     def valid(self) -> Column:
         """Whether the text was exactly one standard JSON object."""
-        return self.keys.isNotNull()
+        return self.members.isNotNull()
+
+    @property
+    def key_count(self) -> Column:
+        return F.size(F.json_object_keys(self.source))
 
     def text(self, key: str, if_absent: Column | None = None) -> Column:
         """A member as text: a string unchanged, JSON null as null, anything else as compact JSON."""
-        place = F.array_position(self.keys, key).cast("int")
-        value = F.get(self.values, place - 1)
-        return value if if_absent is None else F.when(place == 0, if_absent).otherwise(value)
+        if if_absent is None:
+            return self.members[key]
+        is_absent = self.valid & ~F.array_contains(F.json_object_keys(self.source), key)
+        return F.coalesce(self.members[key], F.when(is_absent, if_absent))
 
 
 @dataclass(frozen=True)
 class TypedJsonObject:
-    """A parsed object that still tells ``"12"`` from ``12``: its strings were tagged before parsing."""
+    """A parsed object that knows which members are strings, because those were tagged before parsing."""
 
     tagged: JsonObject
 
@@ -62,23 +67,27 @@ class TypedJsonObject:
         return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast("long"))
 
 
-def parse_objects(rows: DataFrame, text: Column) -> tuple[DataFrame, JsonObject]:
-    """Parse ``text`` in every row; the returned accessors apply to the returned frame."""
-    # The markers hold a hash of the text, so the text cannot end or restart the list with markers of its own.
-    marker = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":[{"mark":'), marker, F.lit("},"), text, F.lit(',{"mark":'), marker, F.lit("}]}"))
+def parse_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> tuple[DataFrame, JsonObject]:
+    """Read the members ``keys`` from ``text`` in every row; the returned accessors apply to the returned frame."""
+    # The text is parsed as the middle one of three list items. The outer two hold its hash, so it cannot end
+    # or restart the list with look-alikes of its own.
+    marked = rows.withColumn("_text", text).withColumn("_mark", F.xxhash64("_text").cast("string"))
+    mark = F.lit('{"_mark":"'), "_mark", F.lit('"}')
+    envelope = F.concat(F.lit('{"items":['), *mark, F.lit(","), "_text", F.lit(","), *mark, F.lit("]}"))
+    members = ", ".join(f"`{key}`: string" for key in ("_mark", *keys))
+    parse = F.from_json(envelope, f"items array<struct<{members}>>, error string", _STANDARD_JSON)
+
     # A one-row generator keeps Catalyst from copying the parse into every filter and field that uses it.
-    parsed = rows.withColumn("_json", F.explode(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STANDARD_JSON))))
-    items = F.col("_json.items")
-    is_whole = F.col("_json.error").isNull() & (F.get(items, 0)["mark"] == marker) & (F.get(items, 2)["mark"] == marker)
-    members = F.when(is_whole, F.get(items, 1))
-    split = parsed.withColumns({"_keys": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))})
-    return split.drop("_json"), JsonObject(F.col("_keys"), F.col("_values"))
+    parsed = marked.withColumn("_json", F.explode(F.array(parse)))
+    first, middle, last = (F.get("_json.items", place) for place in range(3))
+    is_whole = F.col("_json.error").isNull() & (first["_mark"] == F.col("_mark")) & (last["_mark"] == F.col("_mark"))
+    return parsed.withColumn("_json", F.when(is_whole, middle)), JsonObject(F.col("_text"), F.col("_json"))
 
 
-def parse_typed_objects(rows: DataFrame, text: Column) -> tuple[DataFrame, TypedJsonObject]:
+def parse_typed_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> tuple[DataFrame, TypedJsonObject]:
     """Like :func:`parse_objects`, for readers that need to know the JSON type of a member."""
-    parsed, tagged = parse_objects(rows, F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1'))
+    tagged_text = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1')
+    parsed, tagged = parse_objects(rows, tagged_text, [_STRING_TAG + key for key in keys])
     return parsed, TypedJsonObject(tagged)
 
 

@@ -11,6 +11,9 @@ from linkflow.sources.sites import read_objects
 from linkflow.sources.tables import WEB_REQUESTS
 from linkflow.sources.topics import open_topic
 
+# With a dictionary this large, Parquet stores a popular body once per row group instead of once per response.
+RESPONSE_OPTIONS = {"parquet.dictionary.page.size": str(32 * 1024 * 1024)}
+
 
 def serve_requests(
     spark: SparkSession,
@@ -31,7 +34,9 @@ def serve_requests(
     asked = WEB_REQUESTS.read(spark, requests)
     answers = build_responses(asked, objects, policy)
     side_by_side(
-        spark, lambda: answers.write.parquet(responses), lambda: write_access_log(asked, objects, access_log, policy)
+        spark,
+        lambda: answers.write.options(**RESPONSE_OPTIONS).parquet(responses),
+        lambda: write_access_log(asked, objects, access_log, policy),
     )
     denials.publish(denial_events(asked, policy))
     return spark.read.schema(answers.schema).parquet(responses)

@@ -14,6 +14,7 @@ from linkflow.functions.times import iso_text, parse_iso, period_start, utc_day
 from linkflow.operators.requests import OK, OUTCOMES
 from linkflow.plans.ordered import top_per_group
 from linkflow.plans.scratch import stage
+from linkflow.plans.skew import drop_copies
 
 TEXT_FIELDS = ("method", "path", "country", "file", "remote_addr", "reason", "object")
 RECORD_FIELDS = ("event_type", "ts", *TEXT_FIELDS, "size")
@@ -40,7 +41,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
 
     The problems are ``not_json``, ``bad_type``, ``bad_time`` and, for a served request, ``bad_size``.
     """
-    parsed, entry = parse_typed_objects(lines, F.col("log_line"))
+    parsed, entry = parse_typed_objects(lines, F.col("log_line"), RECORD_FIELDS)
     typed = parsed.select(
         *lines.columns,
         entry.valid.alias("is_json"),
@@ -68,7 +69,7 @@ def access_records(lines: DataFrame, *fields: str, event_type: str | None = None
     # The generator makes the filter test finished fields instead of working each of them out again.
     record = F.struct(wanted.alias("wanted"), *fields)
     records = parse_access_lines(lines).select("entry_id", F.inline(F.array(record)))
-    return records.where("wanted").drop("wanted").distinct()
+    return drop_copies(records.where("wanted").drop("wanted"), "entry_id")
 
 
 def traffic_rollup(records: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def decode_events(messages: DataFrame, clock: Column | None = None) -> DataFrame
     which is the current time unless another expression is given, and is kept as the text ``logged_at``.
     """
     now = iso_text(F.current_timestamp() if clock is None else clock)
-    parsed, event = parse_objects(messages, decode_utf8(F.col("payload")))
+    parsed, event = parse_objects(messages, decode_utf8(F.col("payload")), ("country", "file", "path", "remote_addr", "ts"))
     return parsed.select(
         *messages.columns,
         event.valid.alias("valid"),
@@ -72,7 +72,7 @@ def audit_log_lines(decoded: DataFrame) -> DataFrame:
 
 def parse_audit_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``log_line`` whether it is ``valid``, one JSON object, and if so the record's fields as text."""
-    parsed, record = parse_objects(lines, F.col("log_line"))
+    parsed, record = parse_objects(lines, F.col("log_line"), AUDIT_FIELDS)
     fields = (record.text(name).alias(name) for name in AUDIT_FIELDS)
     return parsed.select(*lines.columns, record.valid.alias("valid"), *fields)
 

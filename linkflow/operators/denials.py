@@ -15,6 +15,7 @@ from linkflow.operators.audit import published_events
 from linkflow.operators.requests import FORBIDDEN_COUNTRY, OK, AccessPolicy, known_client, screen_requests
 from linkflow.plans.ordered import last_before, running_total
 from linkflow.plans.scratch import stage
+from linkflow.plans.skew import drop_copies
 
 # The server publishes an event before it logs the denial, and waits this long for the topic.
 PUBLISH_TIMEOUT = timedelta(seconds=5)
@@ -133,4 +134,4 @@ def _logged_denials(lines: DataFrame) -> DataFrame:
 
 def _published_denials(messages: DataFrame) -> DataFrame:
     at = F.unix_micros(parse_iso(F.col("event_ts"))).alias("at")
-    return published_events(messages).select("message_id", _request_key(), at).distinct()
+    return drop_copies(published_events(messages).select("message_id", _request_key(), at), "message_id")

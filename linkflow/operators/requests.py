@@ -11,6 +11,7 @@ from linkflow.functions.html import DEFAULT_PREFIX, folder_of
 from linkflow.functions.json_objects import json_line
 from linkflow.functions.text import or_empty, regex_literal, strip
 from linkflow.functions.times import iso_text
+from linkflow.plans.sizes import fits_broadcast
 from linkflow.plans.skew import lookup
 
 # The countries that are refused unless a policy names others.
@@ -20,6 +21,8 @@ DENIED_COUNTRIES = ("Cuba", "Iran", "Iraq", "Libya", "Myanmar", "North Korea", "
 OBJECT_CONTENT_TYPE = "text/html; charset=utf-8"
 ERROR_CONTENT_TYPE = "text/plain; charset=utf-8"
 
+MAX_BROADCAST_BODY_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class AccessPolicy:
@@ -93,10 +96,22 @@ def object_sizes(objects: DataFrame) -> DataFrame:
     return objects.select("object_name", size.alias("size_bytes"))
 
 
-def lookup_objects(screened: DataFrame, details: DataFrame) -> DataFrame:
-    """Add whether each requested object was ``found`` in ``details``, and the other columns it has there."""
-    known = details.withColumn("found", F.lit(True))
-    joined = lookup(screened, known, "object_name", "left", spread_by=["request_id"])
+def lookup_objects(
+    requests: DataFrame, details: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
+) -> DataFrame:
+    """Screen the requests, and add whether each one's object was ``found`` in ``details``, with its columns there.
+
+    For a stream, a table of ``typical`` requests tells which objects are so popular that they need spreading.
+    """
+    joined = lookup(
+        screen_requests(requests, policy),
+        details.withColumn("found", F.lit(True)),
+        "object_name",
+        "left",
+        spread_by=["request_id"],
+        keys_like=None if typical is None else resolve_files(typical, policy.prefix),
+        may_broadcast="body" not in details.columns or _bodies_are_few(details),
+    )
     return joined.withColumn("found", F.col("found").isNotNull())
 
 
@@ -113,16 +128,20 @@ def with_outcome(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("event_type", event_type).withColumn("status", status)
 
 
-def classify_requests(requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
+def classify_requests(
+    requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
+) -> DataFrame:
     """Give each request its fields, ``found``, ``size_bytes`` and outcome. No body is ever shuffled."""
-    return with_outcome(lookup_objects(screen_requests(requests, policy), object_sizes(objects)))
+    return with_outcome(lookup_objects(requests, object_sizes(objects), policy, typical))
 
 
-def build_responses(requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
+def build_responses(
+    requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
+) -> DataFrame:
     """The response to each request: outcome, ``content_type``, ``body``, and the body's length and checksum."""
     # Checksums are taken before the join: once per object instead of once per request.
     bodies = objects.select("object_name", "body", F.md5("body").alias("body_md5"))
-    answered = with_outcome(lookup_objects(screen_requests(requests, policy), bodies))
+    answered = with_outcome(lookup_objects(requests, bodies, policy, typical))
     errors = [outcome for outcome in OUTCOMES if outcome is not OK]
     error_body = F.coalesce(*(F.when(error.applies, error.error_text) for error in errors)).cast("binary")
     body = F.coalesce(error_body, "body")
@@ -160,3 +179,10 @@ def known_client() -> Column:
 def bytes_served() -> Column:
     """The size of the object that a classified request was served, or 0."""
     return F.when(OK.applies, F.col("size_bytes")).otherwise(0)
+
+
+def _bodies_are_few(objects: DataFrame) -> bool:
+    """Whether the bodies may be broadcast. HTML compresses so well that its stored size proves nothing."""
+    if not fits_broadcast(objects):
+        return False
+    return (objects.agg(F.sum(F.octet_length("body"))).first()[0] or 0) <= MAX_BROADCAST_BODY_BYTES

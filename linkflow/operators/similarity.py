@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
@@ -19,6 +20,8 @@ ORDINARY_TARGETS = 512
 # The copies of one link set are listed in blocks of about this many pages.
 COPIES_PER_BLOCK = 256
 
+_SET_HASHES = ("hash_1", "hash_2")
+
 
 def link_triangles(graph: LinkGraph) -> DataFrame:
     """Each page's ``neighbours``, the ``triangles`` it is part of, and its ``clustering`` coefficient.
@@ -95,7 +98,7 @@ def link_set_copies(links: DataFrame, min_targets: int = 5) -> DataFrame:
     """
     sets = links.groupBy(F.col("src").alias("page_id")).agg(F.count("*").alias("targets"), *_set_hashes("dst"))
     sets = stage(sets.where(F.col("targets") >= min_targets))
-    identity = ["targets", "hash_1", "hash_2"]
+    identity = ["targets", *_SET_HASHES]
     groups = sets.groupBy(*identity).agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     return lookup(sets, groups, identity, spread_by=["page_id"]).select("page_id", "targets", "original", "copies")
 
@@ -129,17 +132,19 @@ def similar_link_sets(graph: LinkGraph, threshold: float = 0.8, min_targets: int
 
 def _set_hashes(member: str) -> list[Column]:
     """Two aggregates that together identify a set of distinct ids by 128 bits, in any order and in parts."""
-    return [F.bit_xor(F.xxhash64(F.lit(name), member)).alias(name) for name in ("hash_1", "hash_2")]
+    return [F.bit_xor(F.xxhash64(F.lit(name), member)).alias(name) for name in _SET_HASHES]
 
 
-def _count_common(pairs: DataFrame, links: DataFrame) -> DataFrame:
+def _count_common(pairs: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add to distinct ``pairs`` the number of targets that ``a`` and ``b`` have in ``common``.
 
     The targets of ``a`` are looked up one by one among those of ``b``, so ``a`` should have fewer, but some.
+    Only links that agree with the pair in the columns ``within`` count.
     """
-    tried = lookup(pairs, links.select(F.col("src").alias("a"), "dst"), "a", spread_by=["b"])
-    held = links.select(F.col("src").alias("b"), "dst", F.lit(1).alias("held"))
-    return tried.join(held, ["b", "dst"], "left").groupBy(*pairs.columns).agg(F.count("held").alias("common"))
+    tried = lookup(pairs, links.select(F.col("src").alias("a"), *within, "dst"), ["a", *within], spread_by=["b"])
+    held = links.select(F.col("src").alias("b"), *within, "dst", F.lit(1).alias("held"))
+    found = lookup(tried, held, ["b", *within, "dst"], "left", spread_by=["a"])
+    return found.groupBy(*pairs.columns).agg(F.count("held").alias("common"))
 
 
 def _tiered(links: DataFrame, ordinary_targets: int) -> DataFrame:
@@ -149,12 +154,16 @@ def _tiered(links: DataFrame, ordinary_targets: int) -> DataFrame:
 
 
 def _interchangeable_targets(links: DataFrame) -> DataFrame:
-    """Per target and tier that links to it: its ``class``, and its number of sources in the tiers ``above``."""
+    """Per target and tier that links to it: its ``class``, and the number and hashes of its sources ``above``."""
     per_tier = links.groupBy("dst", "tier").agg(F.count("*").alias("sources"), *_set_hashes("src"))
     from_top = Window.partitionBy("dst").orderBy(F.desc("tier"))
-    identity = F.struct(*(F.bit_xor(name).over(from_top).alias(name) for name in ("hash_1", "hash_2")))
-    above = F.sum("sources").over(from_top) - F.col("sources")
-    return stage(per_tier.select("dst", "tier", identity.alias("class"), above.alias("above")))
+
+    def identity(tiers: WindowSpec) -> Column:
+        hashes = (or_zero(F.bit_xor(name).over(tiers)).alias(name) for name in _SET_HASHES)
+        return F.struct(or_zero(F.sum("sources").over(tiers)).alias("sources"), *hashes)
+
+    above = identity(from_top.rowsBetween(Window.unboundedPreceding, -1))
+    return stage(per_tier.select("dst", "tier", identity(from_top).alias("class"), above.alias("above")))
 
 
 def _shared_from_tier_up(links: DataFrame, delegates: DataFrame) -> DataFrame:
@@ -164,23 +173,18 @@ def _shared_from_tier_up(links: DataFrame, delegates: DataFrame) -> DataFrame:
     left = cited.select("src", "tier", "dst", "above", "asks").toDF("src", "tier", "a", "a_above", "a_asks")
     right = cited.select("src", "dst", "above", "asks").toDF("src", "b", "b_above", "b_asks")
     # Each pair is formed once, with the page that has fewer sources above as ``a``.
-    in_order = (F.col("a_above") < F.col("b_above")) | (
-        (F.col("a_above") == F.col("b_above")) & (F.col("a") <= F.col("b"))
-    )
-    pairs = stage(
-        lookup(left, right, "src", spread_by=["a"])
-        .where(in_order & (F.col("a_asks") | F.col("b_asks")))
-        .groupBy("a", "b", "tier", "a_asks", "b_asks", (F.col("a_above") > 0).alias("has_above"))
-        .agg(F.count("*").alias("shared"))
-    )
-    # The sources above a tier, as the "targets" of a page at that tier.
-    sources = links.where(F.col("tier") > 0).withColumn("tier", F.explode(F.sequence(F.lit(0), F.col("tier") - 1)))
-    sources = reverse(sources).withColumn("src", F.struct(F.col("src").alias("page"), "tier"))
-    at_tier = {end: F.struct(F.col(end).alias("page"), "tier") for end in ("a", "b")}
-    completed = _count_common(pairs.where("has_above").withColumns(at_tier), sources).withColumns(
-        {"a": F.col("a.page"), "b": F.col("b.page"), "shared": F.col("shared") + F.col("common")}
-    )
-    return pairs.where(~F.col("has_above")).unionByName(completed.drop("common"))
+    of_a, of_b = F.col("a_above.sources"), F.col("b_above.sources")
+    in_order = (of_a < of_b) | ((of_a == of_b) & (F.col("a") <= F.col("b")))
+    together = lookup(left, right, "src", spread_by=["a"]).where(in_order & (F.col("a_asks") | F.col("b_asks")))
+    pair = ["a", "b", "tier", "a_asks", "b_asks"]
+
+    # Mostly ``a`` has no sources above, or the same ones as ``b``. Only for the rest must they be looked up.
+    is_evident = (of_a == 0) | (F.col("a_above") == F.col("b_above"))
+    evident = together.where(is_evident).groupBy(*pair).agg((F.count("*") + F.max(of_a)).alias("shared"))
+    rest = stage(together.where(~is_evident).groupBy(*pair).agg(F.count("*").alias("shared")))
+    above = links.where(F.col("tier") > 0).withColumn("tier", F.explode(F.sequence(F.lit(0), F.col("tier") - 1)))
+    counted = _count_common(rest, reverse(above), within=["tier"])
+    return evident.unionByName(counted.select(*pair, (F.col("shared") + F.col("common")).alias("shared")))
 
 
 def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:

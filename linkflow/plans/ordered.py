@@ -1,8 +1,8 @@
 """Work on ordered groups that never puts a large group into one task.
 
 A window sends each group to a single task, which fails once one client or page holds a large share of a
-table. Here the rows are instead cut into even slices of the sort order. The window runs within a slice,
-and one value per slice carries a group's history into the next.
+table. Here the rows of such groups are cut into even slices of the sort order. The window runs within a
+slice, and one value per slice carries a group's history into the next.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import or_zero
-from linkflow.plans.scratch import stage
-from linkflow.plans.sizes import is_small, shuffle_partitions
+from linkflow.plans.scratch import reusable, stage
+from linkflow.plans.sizes import shuffle_partitions
+from linkflow.plans.skew import HotKeys
 
 RUN_BLOCK = 65_536
 
@@ -75,9 +76,22 @@ def _scan(
     def before(column: str, group: Sequence[str], by: Sequence[str]) -> Column:
         return in_order(column).over(Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
 
-    if keys and is_small(rows):
-        return rows.withColumns({"_local": before("_value", keys, order), "_carried": F.lit(None)})
+    def unsliced(groups: DataFrame) -> DataFrame:
+        return groups.withColumns({"_local": before("_value", keys, order), "_carried": F.lit(None)})
 
+    if not keys:
+        return _scan_in_slices(rows, keys, order, before, of_slice)
+    rows = reusable(rows)
+    hot = HotKeys.find(rows, keys)
+    if hot is None:
+        return unsliced(rows)
+    sliced = _scan_in_slices(rows.where(hot.pieces > 1), keys, order, before, of_slice)
+    return sliced.unionByName(unsliced(rows.where(hot.pieces == 1)))
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Callable[..., Column], of_slice: Column
+) -> DataFrame:
     # Range bounds are drawn anew on each evaluation, so the slice numbers are stored before their two uses.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -91,4 +105,4 @@ def _scan(
         .where(F.col("_carried").isNotNull())
         .select(F.struct(*keys, "_slice").alias("_piece"), "_carried")
     )
-    return local.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_piece"), "left")
+    return local.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_piece"), "left").drop("_slice", "_piece")

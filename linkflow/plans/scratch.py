@@ -6,6 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,7 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,12 +39,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    root = scratch_root(spark)
-    run = (spark.sparkContext.applicationId, root)
-    with _lock:
-        if run not in _run_folders:
-            _run_folders[run] = str(Location(spark, root).make_temporary_folder("linkflow"))
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages within the block when it ends, so that a long-lived job leaves no trail."""
+    with Location(spark, _run_folder(spark)).temporary_folder("scope") as folder:
+        outer = _scoped_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -68,6 +78,15 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return observed.checkpoint(), observation.get
 
 
+def _run_folder(spark: SparkSession) -> str:
+    root = scratch_root(spark)
+    run = (spark.sparkContext.applicationId, root)
+    with _lock:
+        if run not in _run_folders:
+            _run_folders[run] = str(Location(spark, root).folder_until_exit("linkflow"))
+        return _run_folders[run]
+
+
 def _observe(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     # Observing only the top of a plan puts the counters in the last stage, where a retried task counts once.
     observation = Observation()

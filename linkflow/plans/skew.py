@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins and deduplication that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only in some plan shapes: not when one side is an aggregate or is
 cached, and not when the next step reuses the join's partitioning. Salting the hot keys works in all of them.
@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw
-from linkflow.plans.scratch import checkpoint_and_measure
+from linkflow.plans.scratch import stage_and_measure
 from linkflow.plans.sizes import fits_broadcast, is_small, shuffle_partitions
 
 SALT = "_salt"
@@ -41,7 +43,7 @@ class HotKeys:
             return None
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-        counts, totals = checkpoint_and_measure(probe.groupBy(key_hash.alias("key")).count(), rows=F.sum("count"))
+        counts, totals = stage_and_measure(probe.groupBy(key_hash.alias("key")).count(), rows=F.sum("count"))
         piece_rows = (totals["rows"] or 0) / (2 * shuffle_partitions(rows.sparkSession))
 
         # Powers of two keep the expression to a few hash-set tests, however many keys are hot.
@@ -68,19 +70,40 @@ def lookup(
     *,
     spread_by: Sequence[str],
     keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a ``table`` that has few rows per key.
 
-    Spark broadcasts a table that passes its size check. Otherwise the hot keys are salted by the columns
-    ``spread_by``, which must vary among the rows of one key. They are looked for in ``keys_like`` if it
-    is given: a frame that is cheaper to read than ``rows`` and has its keys in about the same shares.
-    A stream cannot be inspected in advance, so its micro-batches are left to adaptive execution.
+    If it ``may_broadcast``, Spark does so with a table that passes its size check. Otherwise the hot keys are
+    salted by ``spread_by``, which must vary among the rows of one key. They are looked for in ``keys_like``
+    if it is given: a frame that is cheaper to read than ``rows`` and has its keys in about the same shares.
+    A stream cannot be inspected in advance, so without ``keys_like`` it is left to adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; got a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    is_plain = rows.isStreaming or is_small(rows) or fits_broadcast(table)
-    hot = None if is_plain else HotKeys.find(rows if keys_like is None else keys_like, keys)
+    inspected = rows if keys_like is None else keys_like
+    is_plain = inspected.isStreaming or is_small(inspected) or (may_broadcast and fits_broadcast(table))
+    table = table if may_broadcast else table.hint("merge")
+    hot = None if is_plain else HotKeys.find(inspected, keys)
     if hot is None:
         return rows.join(table, keys, how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+
+
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, from a table or stream in which rows with the same whole-number id are identical.
+
+    For a table Spark combines copies before the shuffle by itself. For a stream it does not, so each Arrow
+    batch is thinned first, and a storm of redeliveries does not all go to one task. A stream's ids are
+    remembered for good.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([id_column])

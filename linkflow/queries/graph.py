@@ -35,6 +35,11 @@ def adjacency_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacency.target_lists(graph.pages, graph.links)
 
 
+def adjacency_forward_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's targets in chunks of a thousand, for graphs whose site maps are too long for one row."""
+    return adjacency.target_chunks(link_graph(spark, data_dir))
+
+
 def adjacency_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlink index: every page's sources, in chunks of a thousand."""
     return adjacency.backlink_chunks(link_graph(spark, data_dir))
@@ -78,3 +83,8 @@ def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of pages with nearly the same targets."""
     return similarity.similar_link_sets(link_graph(spark, data_dir))
+
+
+def link_set_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that have exactly the same targets as another, one row per page instead of one per pair."""
+    return similarity.link_set_copies(link_graph(spark, data_dir).distinct_links()).where("copies > 1")

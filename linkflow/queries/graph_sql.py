@@ -36,6 +36,16 @@ SELECT page_id, coalesce(list(dst ORDER BY pos) FILTER (dst IS NOT NULL), []) AS
 FROM pages LEFT JOIN links ON src = page_id GROUP BY page_id
 """
 
+ADJACENCY_FORWARD_CHUNKS = f"""
+WITH {GRAPH},
+numbered AS (
+    SELECT page_id, pos, dst, ((row_number() OVER (PARTITION BY page_id ORDER BY pos) - 1) // 1000)::INT AS chunk
+    FROM pages LEFT JOIN links ON src = page_id
+)
+SELECT page_id, chunk, coalesce(list(dst ORDER BY pos) FILTER (dst IS NOT NULL), []) AS targets
+FROM numbered GROUP BY page_id, chunk
+"""
+
 ADJACENCY_REVERSE = f"""
 WITH {GRAPH},
 numbered AS (
@@ -132,3 +142,10 @@ FROM sized a JOIN sized b ON a.dst = b.dst AND a.src < b.src
 GROUP BY a.src, b.src, a.n, b.n
 HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
 """
+
+LINK_SET_COPIES = f"""
+WITH {_SIMPLE},
+sets AS (SELECT src AS page_id, list(dst ORDER BY dst) AS members FROM arcs GROUP BY src HAVING count(*) >= 5)
+SELECT page_id, len(members) AS targets, min(page_id) OVER same AS original, count(*) OVER same AS copies
+FROM sets WINDOW same AS (PARTITION BY members) QUALIFY copies > 1
+"""

@@ -51,8 +51,8 @@ def write_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the access log, and return each line's values and number of keys."""
     path = scratch_path(spark, "access_log")
     serving.write_access_log(WEB_REQUESTS.load(spark, data_dir), SITE_OBJECTS.load(spark, data_dir), path)
-    lines, line = parse_objects(read_lines(spark, path), F.col("log_line"))
-    values = lines.select(*(line.text(key).alias(key) for key in RECORD_FIELDS), F.size(line.keys).alias("key_count"))
+    lines, line = parse_objects(read_lines(spark, path), F.col("log_line"), RECORD_FIELDS)
+    values = lines.select(*(line.text(key).alias(key) for key in RECORD_FIELDS), line.key_count.alias("key_count"))
     return values.withColumn("size", F.col("size").cast("long"))
 
 

@@ -21,8 +21,9 @@ def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer, log and, where denied, publish a stream of requests; return the stored responses."""
     out = scratch_path(spark, "serving")
     requests, objects = WEB_REQUESTS.load_stream(spark, data_dir), SITE_OBJECTS.load(spark, data_dir)
+    topic, backlog = FolderTopic(f"{out}/topic"), WEB_REQUESTS.load(spark, data_dir)
     with StreamJob(spark, f"{out}/checkpoints") as job:
-        serving.serve(job, requests, objects, FolderTopic(f"{out}/topic"), f"{out}/responses", f"{out}/access_log")
+        serving.serve(job, requests, objects, topic, f"{out}/responses", f"{out}/access_log", typical=backlog)
     return job.written("responses").select("request_id", "ts", "event_type", "status", "body_bytes")
 
 
@@ -32,9 +33,9 @@ def publish_denied_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{out}/topic")
     with StreamJob(spark, f"{out}/checkpoints") as job:
         serving.publish_denials(job, WEB_REQUESTS.load_stream(spark, data_dir), topic)
-    messages, event = parse_objects(topic.read(spark), decode_utf8(F.col("payload")))
     keys = ("reason", "country", "file", "path", "remote_addr", "ts")
-    return messages.select(*(event.text(key).alias(key) for key in keys), F.size(event.keys).alias("key_count"))
+    messages, event = parse_objects(topic.read(spark), decode_utf8(F.col("payload")), keys)
+    return messages.select(*(event.text(key).alias(key) for key in keys), event.key_count.alias("key_count"))
 
 
 def audit_denied_stream(spark: SparkSession, data_dir: str) -> DataFrame:

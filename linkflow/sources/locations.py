@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +41,21 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, label: str) -> Location:
+    def folder_until_exit(self, label: str) -> Location:
         """Create a uniquely named folder inside this one that lasts until the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = self._new_folder(label)
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[Location]:
+        """Create a uniquely named folder inside this one that lasts until the block ends."""
+        folder = self._new_folder(label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -63,3 +73,8 @@ class Location:
             stream.close()
         if target.exists() or not self._fs.rename(draft._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
+
+    def _new_folder(self, label: str) -> Location:
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder

@@ -6,25 +6,35 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkflow.plans.sizes import input_bytes
 from linkflow.sources.locations import Location
 
 # Keeps the micro-batches of a long backlog small enough to commit, and so to resume, at short intervals.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# Parquet splits only between row groups, so a few files of modest size would leave most cores without work.
+MIN_BYTES_PER_CORE = 64 * 1024
+MAX_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of Parquet table, stored as one file or as a folder of files."""
+    """A kind of Parquet table, stored as one file or as a folder of files.
+
+    ``costly_rows`` take longer to parse than to shuffle, so a small table of them is spread over the cores.
+    """
 
     name: str
     schema: str
+    costly_rows: bool = False
 
     def path_in(self, data_dir: str) -> str:
         """Where a data folder keeps this table."""
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        stored = spark.read.schema(self.schema).parquet(path)
+        return self._spread(stored, stored)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a data folder."""
@@ -37,16 +47,24 @@ class Table:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Location(spark, path).is_file():
-            # A file stream takes a folder or a glob, so a lone file becomes a glob with one alternative.
-            folder, slash, file = path.rpartition("/")
-            path = f"{folder}{slash}{{{file}}}"
-        return reader.parquet(path)
+        if not Location(spark, path).is_file():
+            return reader.parquet(path)
+        # A file stream takes a folder or a glob, so a lone file becomes a glob with one alternative.
+        folder, slash, file = path.rpartition("/")
+        return self._spread(reader.parquet(f"{folder}{slash}{{{file}}}"), spark.read.schema(self.schema).parquet(path))
 
     def load_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read this table from a data folder as a stream."""
         return self.read_stream(spark, self.path_in(data_dir))
 
+    def _spread(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if not self.costly_rows:
+            return rows
+        size, cores = input_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, size // MIN_BYTES_PER_CORE)
+        is_narrow = size < cores * MAX_BYTES_PER_CORE and 2 * len(stored.inputFiles()) < tasks
+        return rows.repartition(tasks) if is_narrow else rows
+
 
 SITE_OBJECTS = Table("site_objects", "object_name string, body binary")
 OBJECT_CHANGES = Table("object_changes", "change_id long, object_name string, changed_at timestamp, body binary")
@@ -56,10 +74,11 @@ WEB_REQUESTS = Table(
     "web_requests",
     "request_id long, ts timestamp, http_method string, url_path string, file_param string, "
     "country_header string, forwarded_for string, remote_addr string",
+    costly_rows=True,
 )
-ACCESS_LINES = Table("access_lines", "entry_id long, log_line string")
-TOPIC_MESSAGES = Table("topic_messages", "message_id long, published_at timestamp, payload binary")
-AUDIT_LINES = Table("audit_lines", "line_no long, log_line string")
+ACCESS_LINES = Table("access_lines", "entry_id long, log_line string", costly_rows=True)
+TOPIC_MESSAGES = Table("topic_messages", "message_id long, published_at timestamp, payload binary", costly_rows=True)
+AUDIT_LINES = Table("audit_lines", "line_no long, log_line string", costly_rows=True)
 
 ALL_TABLES = (
     SITE_OBJECTS,

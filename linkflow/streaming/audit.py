@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.times import micros, period_start
 from linkflow.operators.audit import alert_lines, audit_log_lines, decode_events, published_events, rejected_messages
 from linkflow.operators.denials import match_denials
+from linkflow.plans.skew import drop_copies
 from linkflow.sources.logs import AuditLog
 from linkflow.sources.store import Change, Store
 from linkflow.streaming.job import StreamJob
@@ -59,7 +60,7 @@ def deduplicate_events(
 
     def once(rows: DataFrame) -> DataFrame:
         if horizon is None:
-            return rows.dropDuplicates(["message_id"])
+            return drop_copies(rows, "message_id")
         recent = rows.withWatermark("published_at", f"{micros(horizon)} microseconds")
         return recent.dropDuplicates(["message_id", "published_at"])
 
@@ -72,11 +73,9 @@ def alert_on_bursts(
 ) -> None:
     """Keep one row in the table ``bursts`` for each address and window with at least ``min_denials`` messages."""
     key = ["remote_addr", "window_start"]
+    addressed = published_events(messages).where(F.col("remote_addr") != "")
     bursts = (
-        published_events(messages)
-        .where(F.col("remote_addr") != "")
-        .select("message_id", "published_at", "remote_addr")
-        .dropDuplicates(["message_id"])
+        drop_copies(addressed.select("message_id", "published_at", "remote_addr"), "message_id")
         .groupBy("remote_addr", period_start("published_at", window).alias("window_start"))
         .agg(
             F.count("*").alias("denials"),

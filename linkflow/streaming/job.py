@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkflow.plans.scratch import scratch_scope
 from linkflow.sources.store import Change, Store
 
 # Used where the session makes no choice of its own: state that grows with the data belongs on disk.
@@ -55,9 +56,9 @@ class StreamJob:
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
         """Append ``rows`` to the folder ``path``, exactly once."""
-        self.start(name, rows.writeStream.format(file_format).option("path", path))
+        self.start(name, rows.writeStream.format(file_format).options(path=path, **options))
         self._readers[name] = self.spark.read.format(file_format).schema(rows.schema).option("path", path)
 
     def written(self, name: str) -> DataFrame:
@@ -86,7 +87,7 @@ class StreamJob:
                 # Stateful operators upstream save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.commit(stream=stream, batch=number) as change:
+            with scratch_scope(self.spark), store.commit(stream=stream, batch=number) as change:
                 update(batch, store, change)
 
         self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(apply))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linkflow.jobs.serving import RESPONSE_OPTIONS
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events, object_sizes
 from linkflow.plans.scratch import reusable
@@ -19,11 +20,15 @@ def serve(
     responses: str,
     access_log: str,
     policy: AccessPolicy = AccessPolicy(),
+    typical: DataFrame | None = None,
 ) -> None:
-    """Append a response and a log line for every request, and publish an event for every denial."""
-    sizes = reusable(object_sizes(objects))
-    job.append("responses", build_responses(requests, objects, policy), responses)
-    job.append("access_log", access_log_lines(classify_requests(requests, sizes, policy)), access_log, "text")
+    """Append a response and a log line for every request, and publish an event for every denial.
+
+    The requests for objects that are hot in ``typical``, a table of recent requests, are spread over many tasks.
+    """
+    classified = classify_requests(requests, reusable(object_sizes(objects)), policy, typical)
+    job.append("responses", build_responses(requests, objects, policy, typical), responses, **RESPONSE_OPTIONS)
+    job.append("access_log", access_log_lines(classified), access_log, "text")
     publish_denials(job, requests, topic, policy)
 
 

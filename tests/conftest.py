@@ -7,11 +7,22 @@ import pytest
 from linkflow.session import build_session
 from tests.support import AS_IF_LARGE, settings
 
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("linkflow tests", {**local, "spark.ui.showConsoleProgress": "false"})
+    session = build_session("linkflow tests", LOCAL_SESSION)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -27,6 +38,13 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def two_partitions(spark):
+    """For tests whose time goes into starting tasks and opening state stores."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

@@ -93,7 +93,7 @@ def test_page_layout(spark):
 def damaged_json() -> list[str]:
     draw = random.Random(2)
     whole = ['{"a": "x\\"\\n", "b": [1, {"a": null, "c": "s"}], "a": 12}', '{"b":{"c":1,"c":2},"a":"s7"} ', '{"a":null}']
-    texts = ['{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\\x}', '{},{"end":1}]}', '{}],"items":[{}', "﻿{}", "{}//"]
+    texts = ['{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\\x}', '{},{"_mark":"1"}]}', '{}],"items":[{},{}', "﻿{}", "{}//"]
     for _ in range(6000):
         text = draw.choice(whole)
         for _ in range(draw.randrange(3)):
@@ -112,7 +112,7 @@ def strictly_loaded(text: str) -> dict | None:
 
 
 def test_json_members_as_text(spark):
-    parsed, doc = parse_objects(frame(spark, zip(damaged_json()), "x string"), F.col(X))
+    parsed, doc = parse_objects(frame(spark, zip(damaged_json()), "x string"), F.col(X), ["a"])
     for text, valid, member in parsed.select(X, doc.valid, doc.text("a", F.lit("absent"))).collect():
         loaded = strictly_loaded(text)
         value = None if loaded is None else loaded.get("a", "absent")
@@ -121,7 +121,7 @@ def test_json_members_as_text(spark):
 
 
 def test_json_members_by_type(spark):
-    parsed, doc = parse_typed_objects(frame(spark, zip(damaged_json()), "x string"), F.col(X))
+    parsed, doc = parse_typed_objects(frame(spark, zip(damaged_json()), "x string"), F.col(X), ["a"])
     for text, *found in parsed.select(X, doc.valid, doc.string("a"), doc.integer("a")).collect():
         loaded = strictly_loaded(text)
         value = (loaded or {}).get("a")

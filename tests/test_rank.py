@@ -63,6 +63,21 @@ def test_small_graphs(spark, targets, max_iterations, iterations, scores):
     assert ranking.rank_sum == approx(sum(scores))
 
 
+def test_ranking_survives_the_loss_of_everything_that_executors_hold(spark):
+    def lose_cached_blocks_and_shuffle_files(_) -> None:
+        environment = spark.sparkContext._jsc.sc().env()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        shuffles = environment.mapOutputTracker().shuffleStatuses().keysIterator()
+        while shuffles.hasNext():
+            status = environment.mapOutputTracker().shuffleStatuses().get(shuffles.next())
+            if status.isDefined():
+                status.get().removeOutputsOnExecutor(environment.executorId())
+
+    ranking = pagerank(graph_of(spark, DEAD_END), after_iteration=lose_cached_blocks_and_shuffle_files)
+    assert scores_of(ranking.scores) == approx([0.05, 0.0925, 0.128625])
+
+
 def test_report(spark):
     report = graph_report(pagerank(graph_of(spark, FOUR_PAGES)), top_k=3)
     incoming, outgoing = (0, 3, 1.25, 1, [0, 0.6, 1, 1, 1.8, 3]), (1, 2, 1.25, 1, [1, 1, 1, 1, 1.4, 2])

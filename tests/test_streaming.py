@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linkflow.operators.audit import AUDIT_FIELDS, parse_audit_lines
+from linkflow.operators.requests import build_responses
 from linkflow.queries import logs_sql, streams_sql
 from linkflow.sources.logs import AuditLog
 from linkflow.sources.store import Store
@@ -31,6 +32,8 @@ from tests.support import (
     write_data_folder,
 )
 
+pytestmark = pytest.mark.usefixtures("two_partitions")
+
 WAVES = 3
 TABLES = odd_tables()
 
@@ -88,6 +91,15 @@ def test_serving(spark, data, out, run_in_waves):
         topic.publish(topic.read(spark))
 
 
+def test_a_stream_is_salted_by_typical_requests(spark, data, out, as_if_large):
+    stream, objects = WEB_REQUESTS.load_stream(spark, data), SITE_OBJECTS.load(spark, data)
+    responses = build_responses(stream, objects, typical=WEB_REQUESTS.load(spark, data))
+    assert "_salt" in responses._jdf.queryExecution().analyzed().toString()
+    with StreamJob(spark, f"{out}/checkpoints") as job:
+        job.append("responses", responses.drop("content_type", "body_md5", "body"), f"{out}/responses")
+    assert_matches_sql(job.written("responses"), streams_sql.SERVE_REQUESTS_STREAM, data)
+
+
 def test_auditing(spark, data, out, run_in_waves):
     log = AuditLog(spark, f"{out}/log")
 

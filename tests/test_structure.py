@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, edge_rows, graph_of, rows_of, writ
 
 
 @pytest.fixture
-def check(spark, tmp_path):
+def check(spark, two_partitions, tmp_path):
     """Compare an operator on a graph with the brute-force SQL for it."""
 
     def compare(operator, sql: str, targets: dict[int, list[int]]) -> None:
