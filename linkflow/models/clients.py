@@ -25,7 +25,8 @@ BENEFIT_OF_DOUBT = 10
 def client_profiles(classified: DataFrame) -> DataFrame:
     """Each client's ``requests`` and the shares of them that were not found, denied and unsupported."""
     shares = ((F.count_if(outcome.applies) / F.count("*")).alias(name) for name, outcome in OUTCOME_SHARES.items())
-    return classified.where(known_client().isNotNull()).groupBy("client_ip").agg(F.count("*").alias("requests"), *shares)
+    by_client = classified.where(known_client().isNotNull()).groupBy("client_ip")
+    return by_client.agg(F.count("*").alias("requests"), *shares)
 
 
 def client_segments(classified: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -71,9 +72,10 @@ def client_anomaly_scores(classified: DataFrame) -> DataFrame:
     amounts.update({name: percent(name) for name in (*OUTCOME_SHARES, "repeat_share")})
     steps = {name: F.floor(STEPS_PER_DOUBLING * F.log2(1 + amount)).cast("int") for name, amount in amounts.items()}
 
-    histogram = traits.select(F.posexplode(F.array(*steps.values())).alias("trait", "step")).groupBy("trait", "step")
+    trait_steps = traits.select(F.posexplode(F.array(*steps.values())).alias("trait", "step"))
+    histogram = trait_steps.groupBy("trait", "step").count()
     at_least = F.sum("count").over(Window.partitionBy("trait").orderBy(F.desc("step")))
-    learned = histogram.count().select("trait", "step", F.log10(counted["clients"] / at_least).alias("surprise")).collect()
+    learned = histogram.select("trait", "step", F.log10(counted["clients"] / at_least).alias("surprise")).collect()
 
     def surprise(trait: int, step: Column) -> Column:
         by_step = {row.step: row.surprise for row in learned if row.trait == trait}
@@ -95,6 +97,7 @@ def _client_traits(classified: DataFrame) -> DataFrame:
     """The client profiles with the busiest minute and the share of requests for a file asked for before."""
     minute = period_number("ts", timedelta(minutes=1)).alias("minute")
     requests = stage(classified.select("client_ip", minute, "file", "event_type"))
-    peaks = requests.groupBy("client_ip", "minute").count().groupBy("client_ip").agg(F.max("count").alias("peak_per_minute"))
+    minutes = requests.groupBy("client_ip", "minute").count()
+    peaks = minutes.groupBy("client_ip").agg(F.max("count").alias("peak_per_minute"))
     repeats = requests.groupBy("client_ip").agg((1 - F.count_distinct("file") / F.count("*")).alias("repeat_share"))
     return client_profiles(requests).join(repeats, "client_ip").join(peaks, "client_ip")

@@ -38,7 +38,8 @@ def traffic_forecast(requests: DataFrame, days: int = 7, backtest: bool = True)
 
     past = _every_hour(counts, start, cut)
     usual = past.groupBy("hour_of_day").agg(F.median("actual").alias("usual"))
-    factors = past.join(usual, "hour_of_day").groupBy("weekday").agg(F.median(F.try_divide("actual", "usual")).alias("factor"))
+    compared = past.join(usual, "hour_of_day")
+    factors = compared.groupBy("weekday").agg(F.median(F.try_divide("actual", "usual")).alias("factor"))
     return (
         _every_hour(counts, cut, end)
         .join(usual, "hour_of_day", "left")

@@ -80,9 +80,9 @@ def traffic_rollup(records: DataFrame) -> DataFrame:
         *(F.count_if(F.col("event_type") == name).alias(name) for name in outcomes),
         F.sum("size").alias("bytes_served"),
     )
-    stamp, everything = iso_text("hour"), F.lit("all")
-    periods = F.create_map(F.lit("hour"), stamp.substr(1, 13), F.lit("day"), stamp.substr(1, 10), everything, everything)
-    overall = records.sparkSession.range(1, numPartitions=1).select(everything.alias("level"), everything.alias("period"))
+    hour, day, everything = iso_text("hour").substr(1, 13), iso_text("hour").substr(1, 10), F.lit("all")
+    periods = F.create_map(F.lit("hour"), hour, F.lit("day"), day, everything, everything)
+    overall = records.sparkSession.range(1, numPartitions=1).select(everything, everything).toDF("level", "period")
     return (
         hourly.select("*", F.explode(periods).alias("level", "period"))
         .unionByName(overall, allowMissingColumns=True)

@@ -27,7 +27,8 @@ def decode_events(messages: DataFrame, clock: Column | None = None) -> DataFrame
     which is the current time unless another expression is given, and is kept as the text ``logged_at``.
     """
     now = iso_text(F.current_timestamp() if clock is None else clock)
-    parsed, event = parse_objects(messages, decode_utf8(F.col("payload")), ("country", "file", "path", "remote_addr", "ts"))
+    keys = ("country", "file", "path", "remote_addr", "ts")
+    parsed, event = parse_objects(messages, decode_utf8(F.col("payload")), keys)
     return parsed.select(
         *messages.columns,
         event.valid.alias("valid"),

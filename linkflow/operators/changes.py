@@ -59,20 +59,18 @@ def classify_as_of(
     Requests and versions go on one timeline per object, and each request takes the last version before it.
     Joining them instead would pair every request for the home page with every change to it.
     """
-    versions = snapshot_versions(objects).unionByName(changes)
-    version = F.struct("change_id", F.octet_length("body").cast("long").alias("size_bytes"))
-    timeline = versions.select(
+    size = F.octet_length("body").cast("long").alias("size_bytes")
+    versions = changes.unionByName(snapshot_versions(objects)).select(
         "object_name",
         F.col("changed_at").alias("ts"),
         F.lit(False).alias("is_request"),
         F.col("change_id").alias("id"),
-        version.alias("version"),
-    ).unionByName(
-        screen_requests(requests, policy).select(
-            "object_name", "ts", F.lit(True).alias("is_request"), F.col("request_id").alias("id"), "unsupported", "listed"
-        ),
-        allowMissingColumns=True,
+        F.struct("change_id", size).alias("version"),
     )
+    asked = screen_requests(requests, policy).select(
+        "object_name", "ts", F.lit(True).alias("is_request"), F.col("request_id").alias("id"), "unsupported", "listed"
+    )
+    timeline = versions.unionByName(asked, allowMissingColumns=True)
     seen = last_before(timeline, ["object_name"], ["ts", "is_request", "id"], F.col("version"), "seen")
     return with_outcome(seen.where("is_request").withColumn("found", F.col("seen.size_bytes").isNotNull())).select(
         F.col("id").alias("request_id"),

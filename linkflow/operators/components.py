@@ -19,11 +19,28 @@ LOWEST_LABEL = -(2**63)
 
 
 def weak_components(graph: LinkGraph) -> DataFrame:
-    """Each page's island when link direction is ignored: its lowest id as ``component``, and its size."""
-    links = both_ways(stage(graph.neighbour_pairs()))
-    labels = stage(spread_minimum(graph.pages.withColumn("value", F.col("page_id")), links).toDF("page_id", "component"))
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
-    return lookup(labels, sizes, "component", spread_by=["page_id"]).select("page_id", "component", "component_size")
+    """Each page's island when link direction is ignored: its lowest id as ``component``, and its size.
+
+    In each pass every page joins the neighbour, or itself, that drew the lowest lot, and each such group
+    becomes one page (Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so the
+    number of passes grows with the logarithm of its size and not with the length of its paths.
+    """
+    merges = []
+    pairs, left = stage_and_measure(graph.neighbour_pairs(), pairs=F.count("*"))
+    while left["pairs"]:
+        lots = [F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")]
+        luckier = F.when(lots[0] < lots[1], F.col("src")).otherwise(F.col("dst"))
+        leaders = both_ways(pairs).groupBy("src").agg(F.min_by(luckier, F.least(*lots)))
+        merges.append(stage(leaders.toDF("page_id", "group")))
+        between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
+        pairs, left = stage_and_measure(LinkGraph(graph.pages, between).neighbour_pairs(), pairs=F.count("*"))
+
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        followed = lookup(earlier, later.toDF("group", "final"), "group", "left", spread_by=["page_id"])
+        return followed.select("page_id", F.coalesce("final", "group").alias("group"))
+
+    labels = stage(reduce(follow, [*reversed(merges), graph.pages.withColumn("group", F.col("page_id"))]))
+    return lookup(labels, _describe(labels), "group", spread_by=["page_id"]).drop("group")
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -41,15 +58,14 @@ def strong_components(graph: LinkGraph) -> DataFrame:
         .groupBy(F.col("src_label").alias("group"))
         .agg(F.every(F.col("src_label") == F.col("dst_label")).alias("rank_trap"))
     )
-    components = (
-        groups.groupBy("group")
-        .agg(F.min("page_id").alias("component"), F.count("*").alias("component_size"))
-        .join(closed, "group", "left")
-        .fillna({"rank_trap": False})
-    )
+    components = _describe(groups).join(closed, "group", "left").fillna({"rank_trap": False})
     return lookup(groups, components, "group", spread_by=["page_id"]).drop("group")
 
 
+def _describe(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(F.min("page_id").alias("component"), F.count("*").alias("component_size"))
+
+
 def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     """A ``group`` for every page on a cycle, equal for two pages exactly if they reach each other.
 

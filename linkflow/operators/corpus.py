@@ -16,10 +16,15 @@ class MissingPagesError(ValueError):
 
 def scan_pages(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """``page_id``, ``size_bytes`` and decoded ``html`` of each object named ``PREFIX/ID.html``."""
+    return raw_pages(objects, prefix).withColumn("html", decode_utf8(F.col("html")))
+
+
+def raw_pages(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """:func:`scan_pages` without its pass to repair invalid UTF-8, which a search for links has no use for."""
     return objects.select(
         page_id_of("object_name", prefix).alias("page_id"),
         F.octet_length("body").cast("long").alias("size_bytes"),
-        decode_utf8(F.col("body")).alias("html"),
+        F.col("body").cast("string").alias("html"),
     ).where(F.col("page_id").isNotNull())
 
 

@@ -120,7 +120,7 @@ def similar_link_sets(graph: LinkGraph, threshold: float = 0.8, min_targets: int
     matches = stage(near.union(equal))
 
     blocks = F.ceil(F.col("copies") / COPIES_PER_BLOCK)
-    blocks_of = originals.select(F.col("page_id").alias("b"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    blocks_of = originals.select("page_id", F.explode(F.sequence(F.lit(0), blocks - 1))).toDF("b", "block")
     firsts = copies.select(F.col("original").alias("a"), F.col("page_id").alias("first"))
     seconds = copies.select(F.col("original").alias("b"), draw(blocks, "page_id").alias("block"), "page_id")
     to_blocks = lookup(firsts, lookup(matches, blocks_of, "b", spread_by=["a"]), "a", spread_by=["first"])
@@ -203,7 +203,8 @@ def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = lookup(links, popularity, "dst", spread_by=["src"])
     ordered = running_total(ordered, ["src"], ["popularity", "dst"], F.lit(1), "rarer")
     size, room = F.col("size"), F.col("room")
-    early = ordered.select("src", "dst", "size", (size - F.col("rarer")).alias("room")).where(room * under >= size * over)
+    placed = ordered.select("src", "dst", "size", (size - F.col("rarer")).alias("room"))
+    early = placed.where(room * under >= size * over)
 
     # Two sets differ in at least as many targets as their bitmaps differ in bits.
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw(64, "dst").cast("int"))

@@ -105,4 +105,5 @@ def _scan_in_slices(
         .where(F.col("_carried").isNotNull())
         .select(F.struct(*keys, "_slice").alias("_piece"), "_carried")
     )
-    return local.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_piece"), "left").drop("_slice", "_piece")
+    joined = local.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_piece"), "left")
+    return joined.drop("_slice", "_piece")

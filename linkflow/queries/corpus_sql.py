@@ -53,7 +53,8 @@ SELECT page_id || '.html' AS file_name, page_id, strlen(html) AS size_bytes, md5
 RENDER_PAGES = f"""
 WITH bodies AS (
     SELECT src AS page_id, count(*) AS links,
-           string_agg('{FILLER}\n<p>\n<a HREF="' || dst || '.html"> This is a link </a>\n<p>\n', '' ORDER BY pos) AS body
+           string_agg('{FILLER}\n<p>\n<a HREF="' || dst || '.html"> This is a link </a>\n<p>\n',
+                      '' ORDER BY pos) AS body
     FROM graph_edges WHERE dst IS NOT NULL GROUP BY src
 ),
 pages AS (

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkflow.operators.corpus import scan_pages
+from linkflow.operators.corpus import raw_pages
 from linkflow.operators.graph import LinkGraph
 from linkflow.operators.requests import classify_requests, resolve_request_fields
 from linkflow.sources.tables import GRAPH_EDGES, GRAPH_VERTICES, SITE_OBJECTS, WEB_REQUESTS
 
 
 def site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages among the stored objects."""
-    return scan_pages(SITE_OBJECTS.load(spark, data_dir))
+    """The pages among the stored objects, for reading their links."""
+    return raw_pages(SITE_OBJECTS.load(spark, data_dir))
 
 
 def link_graph(spark: SparkSession, data_dir: str) -> LinkGraph:

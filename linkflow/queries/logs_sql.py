@@ -19,7 +19,9 @@ records AS MATERIALIZED (
     FROM (SELECT line_no, {json_object("log_line")} AS doc FROM audit_lines) WHERE doc IS NOT NULL
 )"""
 
-ACCESS_LOG_INGEST = f"WITH {ACCESS_ENTRIES} FROM (SELECT entry_id, problem FROM entries) LEFT JOIN records USING (entry_id)"
+ACCESS_LOG_INGEST = f"""
+WITH {ACCESS_ENTRIES} FROM (SELECT entry_id, problem FROM entries) LEFT JOIN records USING (entry_id)
+"""
 
 TRAFFIC_ROLLUP = f"""
 WITH {ACCESS_ENTRIES},
@@ -42,7 +44,9 @@ SELECT day, (row_number() OVER (PARTITION BY day ORDER BY hits DESC, file))::INT
 FROM counted QUALIFY place <= 10
 """
 
-DECODE_EVENTS = f"WITH {DECODED_EVENTS} SELECT message_id, valid, country, file, path, remote_addr, event_ts FROM decoded"
+DECODE_EVENTS = f"""
+WITH {DECODED_EVENTS} SELECT message_id, valid, country, file, path, remote_addr, event_ts FROM decoded
+"""
 
 AUDIT_LOG_APPEND = f"""
 WITH {DECODED_EVENTS}

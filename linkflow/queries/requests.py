@@ -19,7 +19,8 @@ from linkflow.sources.tables import OBJECT_CHANGES, SITE_OBJECTS, WEB_REQUESTS
 
 def resolve_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method, country, file, object name and client address of every request."""
-    return resolved_requests(spark, data_dir).select("request_id", "method", "country", "file", "object_name", "client_ip")
+    resolved = resolved_requests(spark, data_dir)
+    return resolved.select("request_id", "method", "country", "file", "object_name", "client_ip")
 
 
 def screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:

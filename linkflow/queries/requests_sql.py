@@ -20,7 +20,9 @@ moves AS (
     QUALIFY from_file <> to_file AND ts - lag(ts) OVER visit <= INTERVAL 30 MINUTE
 )"""
 
-RESOLVE_REQUEST_FIELDS = f"WITH {RESOLVED} SELECT request_id, method, country, file, object_name, client_ip FROM resolved"
+RESOLVE_REQUEST_FIELDS = f"""
+WITH {RESOLVED} SELECT request_id, method, country, file, object_name, client_ip FROM resolved
+"""
 
 SCREEN_REQUESTS = f"WITH {RESOLVED} SELECT request_id, unsupported, listed, denied FROM resolved"
 

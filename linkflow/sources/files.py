@@ -8,6 +8,7 @@ Names and bodies are separate steps: callers filter or compute the names first a
 from __future__ import annotations
 
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -62,9 +63,14 @@ def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool
         folders = entries.where("is_folder").select("object_name").repartition(tasks, "object_name")
 
 
-def read_files(names: DataFrame, root: str) -> DataFrame:
-    """``object_name`` and ``body`` of the named files under ``root``. A name without a file gives no row."""
-    read = partial(_read_files, Location(names.sparkSession, root).uri)
+def read_files(names: DataFrame, root: str, only_matches_of: str | None = None) -> DataFrame:
+    """``object_name`` and ``body`` of the named files under ``root``. A name without a file gives no row.
+
+    A caller that will search the bodies for an ASCII pattern can ask for ``only_matches_of`` it. Each file is
+    still searched from end to end, but just the matches, strung together, are handed over to Spark.
+    """
+    pattern = None if only_matches_of is None else re.compile(only_matches_of.encode("ascii"))
+    read = partial(_read_files, Location(names.sparkSession, root).uri, pattern)
     return names.select("object_name").mapInArrow(read, "object_name string, body binary")
 
 
@@ -100,7 +106,7 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 yield pa.record_batch({"object_name": names, "is_folder": is_folder})
 
 
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(uri: str, pattern: re.Pattern | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = _open_root(uri)
     for batch in batches:
         names, bodies, held = [], [], 0
@@ -110,6 +116,8 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                     body = file.read()
             except FileNotFoundError:
                 continue
+            if pattern is not None:
+                body = b"".join([match[0] for match in pattern.finditer(body)])
             names.append(name)
             bodies.append(body)
             held += len(body)
@@ -125,8 +133,8 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     known_folders = {root}
     for batch in batches:
         for name, body in zip(batch["object_name"].to_pylist(), batch["body"]):
-            if ".." in name.split("/"):
-                raise ValueError(f"{name!r} would be written outside {uri}")
+            if {"", ".", ".."}.intersection(name.split("/")):
+                raise ValueError(f"{name!r} would be written under another name or outside {uri}")
             target = f"{root}/{name}"
             folder = posixpath.dirname(target)
             if folder not in known_folders:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.html import DEFAULT_PREFIX, link_targets, page_id_of
-from linkflow.functions.text import decode_utf8
 from linkflow.operators.adjacency import target_lists
 from linkflow.operators.changes import snapshot_versions, winning_changes
 from linkflow.plans.scratch import stage
@@ -55,7 +54,7 @@ def _apply_changes(batch: DataFrame, store: Store, change: Change) -> None:
 
 
 def _page_versions(versions: DataFrame, prefix: str) -> DataFrame:
-    targets = link_targets(decode_utf8(F.col("body"))).alias("targets")
+    targets = link_targets(F.col("body").cast("string")).alias("targets")
     pages = versions.select(page_id_of("object_name", prefix).alias("page_id"), "changed_at", "change_id", targets)
     return pages.where(F.col("page_id").isNotNull())
 

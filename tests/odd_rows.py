@@ -33,14 +33,16 @@ def odd_tables() -> dict[tables.Table, list[tuple]]:
 def _objects(draw: random.Random) -> list[tuple]:
     pages = {
         0: page(1, 1, "007", 0, 4, TOO_BIG, TOO_BIG - 1, "000", BIG_ID, BIG_ID + 1, "0" * 30 + "2"),
-        1: b'<!-- <A\r\n\x0bHREF="2.HTML"> --><a class="x" href="3.html"><a href=\'3.html\'><a\xc2\xa0href="3.html"><a ',
+        1: b'<!-- <A\r\n\x0bHREF="2.HTML"> --><a class="x" href="3.html">'
+        b'<a href=\'3.html\'><a\xc2\xa0href="3.html"><a ',
         2: b"",
         3: b'\xe2\x82<a href="0.html"\xff\xed\xa0\x80\xf0\x9f',
-        7: "﻿é\r\n".encode() + page(7, 5),
+        7: "\ufeffé\r\n".encode() + page(7, 5),
         BIG_ID: page(0, 2**40),
         **{n: page(*(draw.choice([0, draw.randrange(10, 45), n + 1]) for _ in range(80))) for n in range(10, 40)},
     }
-    strays = ["007.html", "old/7.html", "7.html.bak", "8.html\n", "8.HTML", f"{BIG_ID + 1}.html", "_menü 1.html", "/0.html"]
+    strays = ["007.html", "old/7.html", "7.html.bak", "8.html\n", "8.HTML", "_menü 1.html", "/0.html"]
+    strays.append(f"{BIG_ID + 1}.html")
     return [
         *((f"html-pages/{n}.html", body) for n, body in pages.items()),
         *((f"html-pages/{name}", page(1)) for name in strays),
@@ -84,7 +86,8 @@ def _graph(draw: random.Random) -> dict[int, list]:
         120: [121],
         121: [None],
         130: [],
-        **{140: shared, 141: shared[::-1] + [141, 1], 142: shared, 143: shared + [10], 144: shared[:8], 145: shared[:7]},
+        **{140: shared, 141: shared[::-1] + [141, 1], 142: shared},
+        **{143: shared + [10], 144: shared[:8], 145: shared[:7]},
     }
 
 
@@ -95,12 +98,12 @@ def _requests(draw: random.Random) -> list[tuple]:
         {"path": "/a//0.html/", "method": "gEt"},
         {"method": "GET ", "country": "Iran"},
         {"method": "straße"},
-        {"file": "　/html-pages//0.html\x1f"},
+        {"file": "\u3000/html-pages//0.html\x1f"},
         {"file": "/"},
         {"path": "/html-pages/"},
         {"path": '/a"b\\😀\n.html', "country": "\xa0North Korea\t", "forwarded": ", 192.0.2.9"},
         {"country": "north-korea."},
-        {"country": "Cuba​"},
+        {"country": "Cuba\u200b"},
         {"path": f"/{BIG_ID + 1}.html", "ts": at(seconds=1)},
         {"country": "Syria", "ts": at(days=6, hours=2, minutes=30), "peer": "192.0.2.7"},
         {"ts": at(days=6, hours=2, minutes=40), "peer": "192.0.2.7"},
@@ -123,24 +126,27 @@ def _requests(draw: random.Random) -> list[tuple]:
 
 
 def _denial(seconds: float, **fields: object) -> dict:
-    return {"country": "Iran", "file": "0.html", "remote_addr": "10.0.0.1", "ts": at(seconds=seconds).isoformat(), **fields}
+    ts = at(seconds=seconds).isoformat()
+    return {"country": "Iran", "file": "0.html", "remote_addr": "10.0.0.1", "ts": ts, **fields}
 
 
 def _access_lines() -> list[tuple]:
     served = {"event_type": "ok", "ts": at().isoformat(), "file": "0.html", "size": 3}
-    times = ["2025-02-30T00:00:00+00:00", "2025-03-03T24:00:00+00:00", "2025-03-03T00:00:60+00:00", "2025-03-03T00:00:00Z"]
+    times = [f"2025-02-{rest}" for rest in ("30T00:00:00+00:00", "03T24:00:00+00:00", "03T00:00:60+00:00")]
+    times.append("2025-03-03T00:00:00Z")
     records = [
         *({**served, "size": size} for size in (0, -1, 1.0, "3", None, True, TOO_BIG, 2**40)),
         *({**served, "ts": ts} for ts in (*times, at().isoformat() + "\n", 5, at(days=1, microseconds=-1).isoformat())),
-        *({**served, "file": file} for file in (*"abcdefghijkZ", "￿", "😀", "", None, 7, ["a"], {"file": "a"})),
+        *({**served, "file": file} for file in (*"abcdefghijkZ", "\uffff", "😀", "", None, 7, ["a"], {"file": "a"})),
         *({**served, "event_type": kind} for kind in ("OK", None, 1, "not_found", "bad_request", "not_implemented")),
         *({"event_type": "forbidden_country", **_denial(seconds)} for seconds in (0, 5, 5.000001, 100, *[200] * 30)),
         {"event_type": "forbidden_country", **_denial(301, remote_addr=None)},
         {"event_type": "forbidden_country", **_denial(401, file="null")},
     ]
     text = json.dumps(served)
-    broken = [None, "", "restarting", text[:-1], text + text, text + "]", f"[{text}]", f" {text}\n", text[:-1] + ',"size":9}']
-    lines = list(enumerate([*map(json.dumps, records), *broken]))
+    broken = [None, "", "restarting", text[:-1], text + text, text + "]", f"[{text}]"]
+    unusual = [f" {text}\n", text[:-1] + ',"size":9}']
+    lines = list(enumerate([*map(json.dumps, records), *broken, *unusual]))
     return lines + [lines[0]] * 40 + lines[-12:]
 
 
@@ -164,7 +170,8 @@ def _messages() -> list[tuple]:
 
 def _audit_lines(draw: random.Random) -> list[tuple]:
     def line(happened: object, logged: float, **fields: object) -> str:
-        return json.dumps({"country": "Iran", "event_ts": happened, "logged_at": at(seconds=logged).isoformat(), **fields})
+        logged_at = at(seconds=logged).isoformat()
+        return json.dumps({"country": "Iran", "event_ts": happened, "logged_at": logged_at, **fields})
 
     start = at().isoformat()
     lines = [

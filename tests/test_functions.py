@@ -33,14 +33,15 @@ def test_white_space_is_what_python_strips():
 
 
 @a_few_batches
-@given(st.lists(st.text(WHITE_SPACE + "a​﻿😀"), min_size=20))
+@given(st.lists(st.text(WHITE_SPACE + "a\u200b\ufeff😀"), min_size=20))
 def test_strip(spark, texts):
     assert evaluate(spark, texts, "string", strip(X)) == [text.strip() for text in texts]
 
 
 def test_invalid_utf8_is_replaced_sequence_by_sequence(spark):
     draw = random.Random(1)
-    samples = [bytes(draw.choices(b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff", k=5)) for _ in range(2000)]
+    alphabet = b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"
+    samples = [bytes(draw.choices(alphabet, k=5)) for _ in range(2000)]
     assert evaluate(spark, samples, "binary", decode_utf8(F.col(X))) == [s.decode(errors="replace") for s in samples]
 
 
@@ -92,8 +93,10 @@ def test_page_layout(spark):
 
 def damaged_json() -> list[str]:
     draw = random.Random(2)
-    whole = ['{"a": "x\\"\\n", "b": [1, {"a": null, "c": "s"}], "a": 12}', '{"b":{"c":1,"c":2},"a":"s7"} ', '{"a":null}']
-    texts = ['{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\\x}', '{},{"_mark":"1"}]}', '{}],"items":[{},{}', "﻿{}", "{}//"]
+    whole = ['{"a": "x\\"\\n", "b": [1, {"a": null, "c": "s"}], "a": 12}', '{"b":{"c":1,"c":2},"a":"s7"} ']
+    whole.append('{"a":null}')
+    texts = ['{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\\x}']
+    texts += ['{},{"_mark":"1"}]}', '{}],"items":[{},{}', "\ufeff{}", "{}//"]
     for _ in range(6000):
         text = draw.choice(whole)
         for _ in range(draw.randrange(3)):

@@ -17,11 +17,13 @@ from linkflow.models.embeddings import nearest_pages, page_embeddings
 from linkflow.models.forecast import traffic_forecast
 from linkflow.models.link_suggestions import suggest_links
 from linkflow.queries import models
+from linkflow.queries.corpus_sql import SCAN_OBJECTS
 from linkflow.queries.inputs_sql import GRAPH, RESOLVED
 from linkflow.queries.requests_sql import VISITOR_MOVES
 from tests.support import at, frame, graph_of, rows_of, settings, sql_rows
 
 SECTION = 40
+LINKS = f"WITH {GRAPH} SELECT src, dst FROM links WHERE src <> dst"
 CLASSIFIED = "client_ip string, ts timestamp, file string, event_type string"
 
 
@@ -30,7 +32,8 @@ def sectioned_site(spark):
     """Six sections whose pages link mostly to each other and all to a home page, plus a pair and a loner."""
     draw, pages = random.Random(1), range(6 * SECTION)
     targets = {
-        page: [-1, draw.choice(pages), *(page - page % SECTION + n for n in draw.sample(range(SECTION), 8))] for page in pages
+        page: [-1, draw.choice(pages), *(page - page % SECTION + n for n in draw.sample(range(SECTION), 8))]
+        for page in pages
     }
     return graph_of(spark, {**targets, -1: [0, None], 1000: [1001, 1001], 1001: [], 2000: [2000]})
 
@@ -46,7 +49,7 @@ def test_communities_are_the_planted_sections(sectioned_site, as_if_large):
 
 def test_communities_of_the_sample_graph_have_high_modularity(spark, small_data):
     community = {row[0]: row[1] for row in rows_of(models.link_communities(spark, small_data))}
-    pairs = {frozenset(link) for link in sql_rows(f"WITH {GRAPH} SELECT src, dst FROM links WHERE src <> dst", small_data)}
+    pairs = {frozenset(link) for link in sql_rows(LINKS, small_data)}
     inside = np.mean([community[a] == community[b] for a, b in pairs])
     volumes = np.array(list(Counter(community[page] for pair in pairs for page in pair).values()))
     assert inside - ((volumes / volumes.sum()) ** 2).sum() > 0.55
@@ -63,7 +66,7 @@ def test_embeddings_put_a_section_together(sectioned_site):
 
 
 def test_suggested_links_beat_popularity_on_held_out_links(spark, small_data):
-    links = set(sql_rows(f"WITH {GRAPH} SELECT src, dst FROM links WHERE src <> dst", small_data))
+    links = set(sql_rows(LINKS, small_data))
     held_out = {(src, dst) for src, dst in links if md5(f"{src}:{dst}".encode()).hexdigest()[0] in "01"}
     known = links - held_out
     sources, popularity = {src for src, _ in known}, Counter(dst for _, dst in known)
@@ -89,7 +92,7 @@ def test_next_files_beat_the_favourites_in_the_held_out_week(spark, small_data):
     moves = sql_rows(f"WITH {VISITOR_MOVES} SELECT from_file, to_file, ts::DATE FROM moves", small_data)
     cut = sql_rows(f"WITH {RESOLVED} SELECT max(ts)::DATE FROM resolved", small_data)[0][0] - timedelta(days=6)
     training = [move[:2] for move in moves if move[2] < cut]
-    stored = {name.removeprefix("html-pages/") for (name,) in sql_rows("SELECT object_name FROM site_objects", small_data)}
+    stored = {row[1] for row in sql_rows(SCAN_OBJECTS, small_data)}
 
     suggested = defaultdict(list)
     for from_file, place, next_file in rows_of(models.next_page_model(spark, small_data)):
@@ -110,7 +113,8 @@ def test_countries_of_held_out_addresses(spark, small_data):
             claims[client].update([country] if country else [])
     labels = {client: min(seen, key=lambda name: (-seen[name], name), default=None) for client, seen in claims.items()}
     rows = rows_of(models.country_from_address(spark, small_data))
-    assert [row[:3] for row in rows] == [(ip, labels[ip], md5(ip.encode()).hexdigest()[0] in "012") for ip in sorted(labels)]
+    expected = [(ip, labels[ip], md5(ip.encode()).hexdigest()[0] in "012") for ip in sorted(labels)]
+    assert [row[:3] for row in rows] == expected
 
     training = Counter(country for _, country, held_out, _ in rows if country and not held_out)
     tests = [(country, predicted) for _, country, held_out, predicted in rows if country and held_out]

@@ -51,7 +51,8 @@ def test_distinct_clients(spark, small_data):
 
 def test_a_week_is_seven_calendar_days_and_may_have_no_clients(spark, tmp_path):
     peers = {0: None, 1: "192.0.2.1", 7: "", 8: "192.0.2.2"}
-    data = write_data_folder(tmp_path, {WEB_REQUESTS: [request(n, ts=at(days=n), peer=peer) for n, peer in peers.items()]})
+    rows = [request(day, ts=at(days=day), peer=peer) for day, peer in peers.items()]
+    data = write_data_folder(tmp_path, {WEB_REQUESTS: rows})
     estimates = rows_of(requests.approx_distinct_clients(spark, data))
     assert [row[1:] for row in estimates] == [(1, 0, 0), (1, 1, 1), (1, 0, 1), (1, 1, 1)]
 

@@ -24,9 +24,10 @@ def test_files_keep_their_names_and_bytes(spark, tmp_path):
     assert rows_of(read_tree(spark, str(root))) == objects
 
 
-def test_a_name_cannot_leave_the_folder(spark, tmp_path):
+@pytest.mark.parametrize("name", ["../x", "a//x"])
+def test_a_name_cannot_stand_for_another_file(spark, tmp_path, name):
     with pytest.raises(PySparkException, match="outside"):
-        write_files(frame(spark, [("../x", b"")], SITE_OBJECTS.schema), str(tmp_path / "site"))
+        write_files(frame(spark, [(name, b"")], SITE_OBJECTS.schema), str(tmp_path / "site"))
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
@@ -54,7 +55,8 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
     store, expected = Store(spark, str(tmp_path)), {}
-    for rows, removed in [({1: "a", 2: "b"}, []), ({2: "c", 3: None}, [1, 2]), ({1: "d"}, [9]), ({}, [2]), ({4: "e"}, [])]:
+    steps = [({1: "a", 2: "b"}, []), ({2: "c", 3: None}, [1, 2]), ({1: "d"}, [9]), ({}, [2]), ({4: "e"}, [])]
+    for rows, removed in steps:
         with store.commit() as change:
             change.upsert("t", frame(spark, rows.items(), PAIR), ["key"], frame(spark, zip(removed), "key long"))
         expected = {key: value for key, value in expected.items() if key not in removed} | rows

@@ -69,9 +69,10 @@ def run_in_waves(spark, tmp_path):
     def run(start, *tables: Table) -> StreamJob:
         shuffled = {table: random.Random(5).sample(TABLES[table], len(TABLES[table])) for table in tables}
         for wave in range(WAVES):
-            folders = {table: deliver(tmp_path / table.name, table, rows[wave::WAVES]) for table, rows in shuffled.items()}
+            for table, rows in shuffled.items():
+                deliver(tmp_path / table.name, table, rows[wave::WAVES])
             with StreamJob(spark, str(tmp_path / "checkpoints")) as job:
-                start(job, *(table.read_stream(spark, folder) for table, folder in folders.items()))
+                start(job, *(table.read_stream(spark, str(tmp_path / table.name)) for table in tables))
             if wave == 1:
                 forget_last_commits(tmp_path / "checkpoints")
         return job

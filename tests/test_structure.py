@@ -44,7 +44,9 @@ def test_islands_that_are_long_and_thin(check):
 
 def test_many_small_cycles_that_feed_each_other(check):
     draw = random.Random(2)
-    targets = {page: [page // 3 * 3 + (page + 1) % 3, *draw.sample(range(page, 130), draw.randrange(2))] for page in range(120)}
+    targets = {
+        page: [page // 3 * 3 + (page + 1) % 3, *draw.sample(range(page, 130), draw.randrange(2))] for page in range(120)
+    }
     check(strong_components, graph_sql.STRONG_COMPONENTS, {**targets, 120: [120], 121: [122], 122: []})
 
 
@@ -67,7 +69,9 @@ def test_similar_sets_among_copies_and_near_copies(check, monkeypatch):
     monkeypatch.setattr(similarity, "COPIES_PER_BLOCK", 4)
     draw = random.Random(3)
     models = [draw.sample(range(240), size) for size in (4, 5, 8, 9, 20, 100)]
-    targets = {page: models[page % 6][draw.randrange(3) :] + draw.sample(range(6), draw.randrange(3)) for page in range(240)}
+    targets = {
+        page: models[page % 6][draw.randrange(3) :] + draw.sample(range(6), draw.randrange(3)) for page in range(240)
+    }
     check(similarity.similar_link_sets, graph_sql.SIMILAR_LINK_SETS, targets)
 
 
