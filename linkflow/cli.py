@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.html import DEFAULT_PREFIX
 from linkflow.jobs import corpus, logs, ranking, serving
-from linkflow.operators.corpus import MissingPagesError, corpus_problems
+from linkflow.operators.adjacency import render_graph
+from linkflow.operators.corpus import MissingPagesError, corpus_problems, object_catalog
 from linkflow.operators.generator import RandomSite
 from linkflow.operators.graph import LinkGraph
 from linkflow.operators.rank import RankSettings
@@ -79,6 +80,18 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     _print(files=corpus.generate_corpus(spark, site, args.output, args.prefix))
 
 
+@command("vertices", "edges", "output")
+def render(spark: SparkSession, args: Namespace) -> None:
+    """Write a table with one HTML page per vertex of a graph."""
+    render_graph(*_graph_tables(spark, args)).write.parquet(args.output)
+
+
+@command("site", "prefix", "save")
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """List a site's objects with size, checksum and served name."""
+    _deliver(object_catalog(read_objects(spark, args.site), args.prefix), args.save)
+
+
 @command("site", "prefix", "save")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List a site's missing, empty and badly encoded pages, and its stray files."""
@@ -101,9 +114,9 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 @command("vertices", "edges", "output", "max-iterations")
 def rank_graph(spark: SparkSession, args: Namespace) -> None:
     """Rank a graph into the table 'ranks', resuming a stopped run."""
-    vertices, edges = tables.GRAPH_VERTICES.read(spark, args.vertices), tables.GRAPH_EDGES.read(spark, args.edges)
+    graph = LinkGraph.from_edges(*_graph_tables(spark, args))
     settings = RankSettings(max_iterations=args.max_iterations)
-    result = ranking.rank_resumably(LinkGraph.from_edges(vertices, edges), Store(spark, args.output), settings)
+    result = ranking.rank_resumably(graph, Store(spark, args.output), settings)
     _print(iterations=result.iterations, rank_sum=result.rank_sum, settled=result.settled)
 
 
@@ -247,6 +260,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         sys.exit(str(error))
 
 
+def _graph_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return tables.GRAPH_VERTICES.read(spark, args.vertices), tables.GRAPH_EDGES.read(spark, args.edges)
+
+
 def _policy(args: Namespace) -> AccessPolicy:
     return AccessPolicy(args.prefix, tuple(args.deny))
 

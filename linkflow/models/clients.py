@@ -50,7 +50,7 @@ def client_segments(classified: DataFrame, segments: int = 4, seed: int = 0) ->
         return profiles.withColumn("segment", (F.array_position(listed, F.array(*columns)) - 1).cast("int"))
 
     point = array_to_vector(F.array(*(_standardized(axis, *moments[name]) for name, axis in axes.items())))
-    means = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
+    means = KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, weightCol="count", predictionCol="segment")
     model = means.fit(kinds.withColumn("features", point))
     return model.transform(profiles.withColumn("features", point)).drop("features")
 

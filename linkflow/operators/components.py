@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.degrees import degree_table
@@ -21,17 +21,14 @@ LOWEST_LABEL = -(2**63)
 def weak_components(graph: LinkGraph) -> DataFrame:
     """Each page's island when link direction is ignored: its lowest id as ``component``, and its size.
 
-    In each pass every page joins the neighbour, or itself, that drew the lowest lot, and each such group
-    becomes one page (Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so the
-    number of passes grows with the logarithm of its size and not with the length of its paths.
+    Each pass merges every page with a few around it, chosen by lot, and treats each group as one page from
+    then on (after Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so the number
+    of passes grows with the logarithm of its size and not with the length of its paths.
     """
     merges = []
     pairs, left = stage_and_measure(graph.neighbour_pairs(), pairs=F.count("*"))
     while left["pairs"]:
-        lots = [F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst")]
-        luckier = F.when(lots[0] < lots[1], F.col("src")).otherwise(F.col("dst"))
-        leaders = both_ways(pairs).groupBy("src").agg(F.min_by(luckier, F.least(*lots)))
-        merges.append(stage(leaders.toDF("page_id", "group")))
+        merges.append(_nearby_groups(pairs, seed=len(merges)))
         between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
         pairs, left = stage_and_measure(LinkGraph(graph.pages, between).neighbour_pairs(), pairs=F.count("*"))
 
@@ -62,6 +59,21 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return lookup(groups, components, "group", spread_by=["page_id"]).drop("group")
 
 
+def _nearby_groups(pairs: DataFrame, seed: int) -> DataFrame:
+    """Name each page's ``group`` after its neighbour with the lowest lot, or after that one's if it is lower still.
+
+    Looking one step further makes both ends of a pair agree, and gathers a hub with all its leaves at once.
+    """
+
+    def lot(page: str) -> Column:
+        return F.xxhash64(F.lit(seed), page)
+
+    choices = stage(both_ways(pairs).groupBy("src").agg(F.min_by("dst", lot("dst"))).toDF("page_id", "near"))
+    onward = lookup(choices, choices.toDF("near", "far"), "near", spread_by=["page_id"])
+    group = F.when(lot("far") < lot("near"), F.col("far")).otherwise(F.col("near"))
+    return stage(onward.select("page_id", group.alias("group")))
+
+
 def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("page_id").alias("component"), F.count("*").alias("component_size"))
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.numbers import floor_div
+from linkflow.functions.numbers import draw, floor_div
 from linkflow.functions.times import micros, parse_iso, utc_day
 from linkflow.operators.access_log import access_records
 from linkflow.operators.audit import published_events
@@ -20,6 +20,7 @@ from linkflow.plans.skew import drop_copies
 # The server publishes an event before it logs the denial, and waits this long for the topic.
 PUBLISH_TIMEOUT = timedelta(seconds=5)
 MATCHED_FIELDS = ("country", "file", "remote_addr")
+MATCH_PIECES = 4
 
 
 def denials_by_country(requests: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
@@ -86,15 +87,23 @@ def match_denials(lines: DataFrame, messages: DataFrame, timeout: timedelta = PU
     """Pair logged denials with the events of the same request from up to ``timeout`` earlier.
 
     Takes two tables or two streams. The time range becomes part of the join key, so the many denials of one
-    busy client meet only the events of the same few seconds.
+    busy client meet only the events of the same few seconds. A stream's hot keys cannot be known in advance,
+    so every key is also cut into a few pieces, in case a flood arrives within those seconds.
     """
     span = micros(timeout)
-    slot = floor_div(F.col("at"), span)
-    logged = _logged_denials(lines).withColumn("slot", slot).withColumnRenamed("at", "logged_at")
-    published = _published_denials(messages).dropna(subset="at").withColumn("slot", F.explode(F.array(slot, slot + 1)))
+
+    def slot(shift: int) -> Column:
+        return floor_div(F.col("at") + shift, 2 * span + 1)
+
+    logged = _logged_denials(lines).withColumns({"slot": slot(0), "piece": draw(MATCH_PIECES, "entry_id")})
+    published = (
+        _published_denials(messages)
+        .withColumn("slot", F.explode(F.sequence(slot(0), slot(span))))
+        .withColumn("piece", F.explode(F.lit(list(range(MATCH_PIECES))).cast("array<long>")))
+    )
     wait = F.col("logged_at") - F.col("at")
-    pairs = logged.join(published, ["request", "slot"]).where(wait.between(0, span))
-    return pairs.select("entry_id", "message_id", "country", wait.alias("wait_us"))
+    pairs = logged.withColumnRenamed("at", "logged_at").join(published, ["request", "slot", "piece"])
+    return pairs.where(wait.between(0, span)).select("entry_id", "message_id", "country", wait.alias("wait_us"))
 
 
 def denial_delivery_check(lines: DataFrame, messages: DataFrame, timeout: timedelta = PUBLISH_TIMEOUT) -> DataFrame:

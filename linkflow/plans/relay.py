@@ -8,11 +8,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkflow.plans.scratch import checkpoint_and_measure, stage_and_measure
-from linkflow.plans.sizes import input_bytes, shuffle_partitions
+from linkflow.plans.sizes import input_bytes, is_small, shuffle_partitions
 from linkflow.plans.skew import SALT, HotKeys
 
-# Stored links take a few bytes each, so this is on the order of a million links.
-LINK_BYTES_PER_PARTITION = 4 * 1024 * 1024
+# Stored links take a few bytes each, so a partition gets from about fifty thousand to about a million of them.
+MIN_BYTES_PER_PARTITION = 128 * 1024
+MAX_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 LOOP_SETTINGS = {
     # An adaptive plan forgets its partitioning at a checkpoint, so each step would shuffle its state again.
@@ -76,9 +77,11 @@ class Relay:
 
 
 def _loop_session(links: DataFrame) -> SparkSession:
-    """A sibling session with the caller's settings and as many partitions as the links and the cores can use."""
-    caller = links.sparkSession
-    wanted = max(caller.sparkContext.defaultParallelism, input_bytes(links) // LINK_BYTES_PER_PARTITION)
+    """A sibling session with the caller's settings, and no more partitions than the links or the cores can use."""
+    caller, size = links.sparkSession, input_bytes(links)
+    wanted = max(caller.sparkContext.defaultParallelism, size // MAX_BYTES_PER_PARTITION)
+    if is_small(links):
+        wanted = min(wanted, max(2, size // MIN_BYTES_PER_PARTITION))
     inherited = {key: value for key, value in caller.conf.getAll.items() if caller.conf.isModifiable(key)}
     partitions = {"spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(caller)))}
     session = caller.newSession()

@@ -56,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table. Later plans see its true size and prune its columns."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a query touches state that all threads of the application share.
+_starting = threading.RLock()
+
 
 class StreamJob:
     """Streaming queries that share a checkpoint folder and a trigger, and that stop together.
@@ -46,15 +50,17 @@ class StreamJob:
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start ``writer`` with the checkpoint ``name``, resuming from it if it exists."""
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            # A query copies the settings as it starts, so the caller's session gets its own back at once.
-            for key in unset:
-                self.spark.conf.set(key, STATE_SETTINGS[key])
-            self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=f"{self._checkpoints}/{name}"))
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+        checkpoint = f"{self._checkpoints}/{name}"
+        with _starting:
+            unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            try:
+                # A query copies the settings as it starts, so the caller's session gets its own back at once.
+                for key in unset:
+                    self.spark.conf.set(key, STATE_SETTINGS[key])
+                self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)
 
     def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
         """Append ``rows`` to the folder ``path``, exactly once."""
@@ -90,7 +96,8 @@ class StreamJob:
             with scratch_scope(self.spark), store.commit(stream=stream, batch=number) as change:
                 update(batch, store, change)
 
-        self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(apply))
+        with _starting:
+            self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(apply))
 
     def wait(self) -> None:
         """Block until all queries have ended, and raise as soon as one has failed."""

@@ -15,9 +15,11 @@ from linkflow.models.clients import client_anomaly_scores, client_segments
 from linkflow.models.communities import link_communities
 from linkflow.models.embeddings import nearest_pages, page_embeddings
 from linkflow.models.forecast import traffic_forecast
-from linkflow.models.link_suggestions import suggest_links
+from linkflow.models.link_suggestions import is_held_out, suggest_links
+from linkflow.operators.graph import LinkGraph
 from linkflow.queries import models
 from linkflow.queries.corpus_sql import SCAN_OBJECTS
+from linkflow.queries.inputs import link_graph
 from linkflow.queries.inputs_sql import GRAPH, RESOLVED
 from linkflow.queries.requests_sql import VISITOR_MOVES
 from tests.support import at, frame, graph_of, rows_of, settings, sql_rows
@@ -65,6 +67,17 @@ def test_embeddings_put_a_section_together(sectioned_site):
     assert {page // SECTION for page, _ in rows_of(nearest_pages(embeddings, 100))} == {100 // SECTION}
 
 
+def test_embeddings_tell_held_out_links_from_random_pairs(spark, small_data):
+    graph = link_graph(spark, small_data)
+    vectors = dict(rows_of(page_embeddings(LinkGraph(graph.pages, graph.links.where(~is_held_out())))))
+    draw, pages = random.Random(4), list(vectors)
+    closer = [
+        np.dot(vectors[src], vectors[dst]) > np.dot(vectors[src], vectors[draw.choice(pages)])
+        for src, dst in rows_of(graph.distinct_links().where(is_held_out()))
+    ]
+    assert np.mean(closer) > 0.8
+
+
 def test_suggested_links_beat_popularity_on_held_out_links(spark, small_data):
     links = set(sql_rows(LINKS, small_data))
     held_out = {(src, dst) for src, dst in links if md5(f"{src}:{dst}".encode()).hexdigest()[0] in "01"}
