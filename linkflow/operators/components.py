@@ -5,14 +5,14 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.degrees import degree_table
 from linkflow.operators.graph import LinkGraph, both_ways, label_ends, reverse
-from linkflow.operators.reachability import spread_minimum
+from linkflow.operators.spreading import spread_minimum, spread_nearby
 from linkflow.plans.overlap import side_by_side
-from linkflow.plans.scratch import stage, stage_and_measure
+from linkflow.plans.scratch import reusable, stage, stage_and_measure
 from linkflow.plans.skew import lookup
 
 LOWEST_LABEL = -(2**63)
@@ -21,22 +21,27 @@ LOWEST_LABEL = -(2**63)
 def weak_components(graph: LinkGraph) -> DataFrame:
     """Each page's island when link direction is ignored: its lowest id as ``component``, and its size.
 
-    Each pass merges every page with a few around it, chosen by lot, and treats each group as one page from
-    then on (after Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so the number
-    of passes grows with the logarithm of its size and not with the length of its paths.
+    Each pass groups the pages by the lowest lot drawn within a few links of them, and treats each group as one
+    page from then on (after Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so
+    the number of passes grows with the logarithm of its size and not with the length of its paths.
     """
+    nodes, pairs = graph.pages, stage(graph.neighbour_pairs())
     merges = []
-    pairs, left = stage_and_measure(graph.neighbour_pairs(), pairs=F.count("*"))
-    while left["pairs"]:
-        merges.append(_nearby_groups(pairs, seed=len(merges)))
+    while True:
+        # The hash is one-to-one on 64-bit numbers, so a lot can serve as the id of its group in the next pass.
+        groups, is_complete = spread_nearby(nodes.withColumn("value", F.xxhash64("page_id")), both_ways(pairs))
+        merges.append(stage(groups.toDF("page_id", "group")))
+        if is_complete:
+            break
+        nodes = merges[-1].select(F.col("group").alias("page_id")).distinct()
         between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
-        pairs, left = stage_and_measure(LinkGraph(graph.pages, between).neighbour_pairs(), pairs=F.count("*"))
+        pairs = stage(LinkGraph(nodes, between).neighbour_pairs())
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        followed = lookup(earlier, later.toDF("group", "final"), "group", "left", spread_by=["page_id"])
-        return followed.select("page_id", F.coalesce("final", "group").alias("group"))
+        followed = lookup(earlier, later.toDF("group", "final"), "group", spread_by=["page_id"])
+        return followed.select("page_id", F.col("final").alias("group"))
 
-    labels = stage(reduce(follow, [*reversed(merges), graph.pages.withColumn("group", F.col("page_id"))]))
+    labels = reusable(reduce(follow, reversed(merges)))
     return lookup(labels, _describe(labels), "group", spread_by=["page_id"]).drop("group")
 
 
@@ -59,21 +64,6 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return lookup(groups, components, "group", spread_by=["page_id"]).drop("group")
 
 
-def _nearby_groups(pairs: DataFrame, seed: int) -> DataFrame:
-    """Name each page's ``group`` after its neighbour with the lowest lot, or after that one's if it is lower still.
-
-    Looking one step further makes both ends of a pair agree, and gathers a hub with all its leaves at once.
-    """
-
-    def lot(page: str) -> Column:
-        return F.xxhash64(F.lit(seed), page)
-
-    choices = stage(both_ways(pairs).groupBy("src").agg(F.min_by("dst", lot("dst"))).toDF("page_id", "near"))
-    onward = lookup(choices, choices.toDF("near", "far"), "near", spread_by=["page_id"])
-    group = F.when(lot("far") < lot("near"), F.col("far")).otherwise(F.col("near"))
-    return stage(onward.select("page_id", group.alias("group")))
-
-
 def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("page_id").alias("component"), F.count("*").alias("component_size"))
 

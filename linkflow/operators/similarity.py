@@ -12,7 +12,7 @@ from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
 from linkflow.operators.graph import LinkGraph, label_ends, reverse
 from linkflow.plans.ordered import running_total, top_per_group
 from linkflow.plans.scratch import stage
-from linkflow.plans.sizes import shuffle_partitions
+from linkflow.plans.sizes import is_small, shuffle_partitions
 from linkflow.plans.skew import lookup
 
 # Pages with up to this many targets form the lowest tier of linking pages; each further tier is 4 times wider.
@@ -172,6 +172,9 @@ def _shared_from_tier_up(links: DataFrame, delegates: DataFrame) -> DataFrame:
     cited = stage(lookup(links, roles, ["dst", "tier"], spread_by=["src"]))
     left = cited.select("src", "tier", "dst", "above", "asks").toDF("src", "tier", "a", "a_above", "a_asks")
     right = cited.select("src", "dst", "above", "asks").toDF("src", "b", "b_above", "b_asks")
+    if is_small(cited):
+        # A table that is read by one task can still make millions of pairs.
+        left = left.repartition(cited.sparkSession.sparkContext.defaultParallelism, "a")
     # Each pair is formed once, with the page that has fewer sources above as ``a``.
     of_a, of_b = F.col("a_above.sources"), F.col("b_above.sources")
     in_order = (of_a < of_b) | ((of_a == of_b) & (F.col("a") <= F.col("b")))

@@ -74,18 +74,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a ``table`` that has few rows per key.
 
-    If it ``may_broadcast``, Spark does so with a table that passes its size check. Otherwise the hot keys are
-    salted by ``spread_by``, which must vary among the rows of one key. They are looked for in ``keys_like``
+    A table within the session's size threshold is broadcast, if it ``may_broadcast``. Otherwise the hot keys
+    are salted by ``spread_by``, which must vary among the rows of one key. They are looked for in ``keys_like``
     if it is given: a frame that is cheaper to read than ``rows`` and has its keys in about the same shares.
     A stream cannot be inspected in advance, so without ``keys_like`` it is left to adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; got a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
+    if not may_broadcast:
+        table = table.hint("merge")
+    elif fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
     inspected = rows if keys_like is None else keys_like
-    is_plain = inspected.isStreaming or is_small(inspected) or (may_broadcast and fits_broadcast(table))
-    table = table if may_broadcast else table.hint("merge")
-    hot = None if is_plain else HotKeys.find(inspected, keys)
+    hot = None if inspected.isStreaming else HotKeys.find(inspected, keys)
     if hot is None:
         return rows.join(table, keys, how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)

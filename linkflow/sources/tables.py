@@ -21,12 +21,14 @@ MAX_BYTES_PER_CORE = 16 * 1024 * 1024
 class Table:
     """A kind of Parquet table, stored as one file or as a folder of files.
 
-    ``costly_rows`` take longer to parse than to shuffle, so a small table of them is spread over the cores.
+    ``costly_rows`` take longer to parse than to shuffle, so a small table of them is spread over the cores:
+    by its ``unique_key`` if it has one, which spares the sort that dealing out rows in turn needs.
     """
 
     name: str
     schema: str
     costly_rows: bool = False
+    unique_key: tuple[str, ...] = ()
 
     def path_in(self, data_dir: str) -> str:
         """Where a data folder keeps this table."""
@@ -63,7 +65,7 @@ class Table:
         size, cores = input_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
         tasks = min(cores, size // MIN_BYTES_PER_CORE)
         is_narrow = size < cores * MAX_BYTES_PER_CORE and 2 * len(stored.inputFiles()) < tasks
-        return rows.repartition(tasks) if is_narrow else rows
+        return rows.repartition(tasks, *self.unique_key) if is_narrow else rows
 
 
 SITE_OBJECTS = Table("site_objects", "object_name string, body binary")
@@ -75,10 +77,11 @@ WEB_REQUESTS = Table(
     "request_id long, ts timestamp, http_method string, url_path string, file_param string, "
     "country_header string, forwarded_for string, remote_addr string",
     costly_rows=True,
+    unique_key=("request_id",),
 )
 ACCESS_LINES = Table("access_lines", "entry_id long, log_line string", costly_rows=True)
 TOPIC_MESSAGES = Table("topic_messages", "message_id long, published_at timestamp, payload binary", costly_rows=True)
-AUDIT_LINES = Table("audit_lines", "line_no long, log_line string", costly_rows=True)
+AUDIT_LINES = Table("audit_lines", "line_no long, log_line string", costly_rows=True, unique_key=("line_no",))
 
 ALL_TABLES = (
     SITE_OBJECTS,

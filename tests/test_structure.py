@@ -37,8 +37,8 @@ def test_long_chains_take_far_fewer_steps_than_they_have_pages(check, monkeypatc
 
 
 def test_islands_that_are_long_and_thin(check):
-    pages = random.Random(1).sample(range(400), 400)
-    targets = {page: [] if place % 190 == 0 else [pages[place - 1]] for place, page in enumerate(pages)}
+    pages = random.Random(1).sample(range(1500), 1500)
+    targets = {page: [] if place % 700 == 0 else [pages[place - 1]] for place, page in enumerate(pages)}
     check(weak_components, graph_sql.WEAK_COMPONENTS, targets)
 
 
