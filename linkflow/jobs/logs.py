@@ -25,13 +25,12 @@ RECORDS, EVENTS, REJECTS, RECEIPTS = "records", "events", "rejects", "receipts"
 
 def ingest_access_log(lines: DataFrame, store: Store) -> None:
     """Add each new entry to the typed table ``records``, or with its text and problem to ``rejects``."""
+    is_sound = F.col("problem").isNull()
+    entries = parse_access_lines(lines).withColumn("log_line", F.when(~is_sound, F.col("log_line"))).distinct()
     if RECORDS in store:
         loaded = store.read(RECORDS).select("entry_id").union(store.read(REJECTS).select("entry_id"))
-        entries = lines.distinct().join(loaded, "entry_id", "anti")
-    else:
-        entries = lines.distinct()
-    is_sound = F.col("problem").isNull()
-    parsed = stage(parse_access_lines(entries).withColumn("log_line", F.when(~is_sound, F.col("log_line"))))
+        entries = entries.join(loaded, "entry_id", "anti")
+    parsed = stage(entries)
     with store.commit() as change:
         change.append(RECORDS, parsed.where(is_sound).select("entry_id", *RECORD_FIELDS))
         change.append(REJECTS, parsed.where(~is_sound).select("entry_id", "problem", "log_line"))

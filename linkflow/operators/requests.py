@@ -11,7 +11,6 @@ from linkflow.functions.html import DEFAULT_PREFIX, folder_of
 from linkflow.functions.json_objects import json_line
 from linkflow.functions.text import or_empty, regex_literal, strip
 from linkflow.functions.times import iso_text
-from linkflow.plans.sizes import fits_broadcast
 from linkflow.plans.skew import lookup
 
 # The countries that are refused unless a policy names others.
@@ -21,8 +20,6 @@ DENIED_COUNTRIES = ("Cuba", "Iran", "Iraq", "Libya", "Myanmar", "North Korea", "
 OBJECT_CONTENT_TYPE = "text/html; charset=utf-8"
 ERROR_CONTENT_TYPE = "text/plain; charset=utf-8"
 
-MAX_BROADCAST_BODY_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class AccessPolicy:
@@ -110,7 +107,6 @@ def lookup_objects(
         "left",
         spread_by=["request_id"],
         keys_like=None if typical is None else resolve_files(typical, policy.prefix),
-        may_broadcast="body" not in details.columns or _bodies_are_few(details),
     )
     return joined.withColumn("found", F.col("found").isNotNull())
 
@@ -179,10 +175,3 @@ def known_client() -> Column:
 def bytes_served() -> Column:
     """The size of the object that a classified request was served, or 0."""
     return F.when(OK.applies, F.col("size_bytes")).otherwise(0)
-
-
-def _bodies_are_few(objects: DataFrame) -> bool:
-    """Whether the bodies may be broadcast. HTML compresses so well that its stored size proves nothing."""
-    if not fits_broadcast(objects):
-        return False
-    return (objects.agg(F.sum(F.octet_length("body"))).first()[0] or 0) <= MAX_BROADCAST_BODY_BYTES

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -13,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from linkflow.plans.sizes import is_small
+from linkflow.plans.sizes import is_single_machine, is_small
 from linkflow.sources.locations import Location
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -29,7 +28,7 @@ def scratch_root(spark: SparkSession) -> str:
     with _lock:
         root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
         if root is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="linkflow-")
         if context.getCheckpointDir() is None:

@@ -1,12 +1,23 @@
-"""Size checks that choose between a plain plan and one that splits hot keys. None of them runs a job."""
+"""Size checks that choose between a plain plan and one that splits hot keys."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.linkflow.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
+# A broadcast table may take this much memory. One estimated at under a hundredth of that is not measured.
+MAX_BROADCAST_BYTES = 100 * 1024 * 1024
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application is one process, with no executors elsewhere."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start with."""
@@ -25,11 +36,24 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within the session's broadcast threshold."""
+def looks_broadcastable(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast ``frame``, going by its compressed size and the session's threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(frame._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
+def fits_in_memory(frame: DataFrame) -> bool:
+    """Whether a frame that looks small still is once unpacked; HTML and sorted ids shrink manyfold on disk."""
+    if _estimated_bytes(frame._jdf.queryExecution().optimizedPlan()) <= MAX_BROADCAST_BYTES // 100:
+        return True
+    row_bytes = F.lit(8 * (1 + len(frame.columns))).cast("long")
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name))
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

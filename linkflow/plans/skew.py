@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw
 from linkflow.plans.scratch import stage_and_measure
-from linkflow.plans.sizes import fits_broadcast, is_small, shuffle_partitions
+from linkflow.plans.sizes import fits_in_memory, is_small, looks_broadcastable, shuffle_partitions
 
 SALT = "_salt"
 
@@ -70,22 +70,21 @@ def lookup(
     *,
     spread_by: Sequence[str],
     keys_like: DataFrame | None = None,
-    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a ``table`` that has few rows per key.
 
-    A table within the session's size threshold is broadcast, if it ``may_broadcast``. Otherwise the hot keys
-    are salted by ``spread_by``, which must vary among the rows of one key. They are looked for in ``keys_like``
-    if it is given: a frame that is cheaper to read than ``rows`` and has its keys in about the same shares.
+    A table that passes the size checks is broadcast. Otherwise the hot keys are salted by ``spread_by``, which
+    must vary among the rows of one key. They are looked for in ``keys_like`` if it is given: a frame that is
+    cheaper to read than ``rows`` and has its keys in about the same shares.
     A stream cannot be inspected in advance, so without ``keys_like`` it is left to adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; got a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if not may_broadcast:
+    if looks_broadcastable(table):
+        if fits_in_memory(table):
+            return rows.join(F.broadcast(table), keys, how)
         table = table.hint("merge")
-    elif fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
     inspected = rows if keys_like is None else keys_like
     hot = None if inspected.isStreaming else HotKeys.find(inspected, keys)
     if hot is None:

@@ -51,12 +51,16 @@ class StreamJob:
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start ``writer`` with the checkpoint ``name``, resuming from it if it exists."""
         checkpoint = f"{self._checkpoints}/{name}"
+        defaults = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each partition opens state stores of its own, and Spark's default of 200 is meant for a cluster.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with _starting:
-            unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
             try:
                 # A query copies the settings as it starts, so the caller's session gets its own back at once.
                 for key in unset:
-                    self.spark.conf.set(key, STATE_SETTINGS[key])
+                    self.spark.conf.set(key, defaults[key])
                 self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
             finally:
                 for key in unset:
