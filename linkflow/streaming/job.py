@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkflow.plans.scratch import scratch_scope
+from linkflow.plans.sizes import is_single_machine
 from linkflow.sources.store import Change, Store
 
 # Used where the session makes no choice of its own: state that grows with the data belongs on disk.
