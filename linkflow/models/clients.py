@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.times import period_number
 from linkflow.operators.requests import FORBIDDEN_COUNTRY, NOT_FOUND, NOT_IMPLEMENTED, known_client
 from linkflow.plans.scratch import stage, stage_and_measure
-from linkflow.plans.sizes import shuffle_partitions
+from linkflow.plans.sizes import partitions_for
 
 OUTCOME_SHARES = {"missing_share": NOT_FOUND, "denied_share": FORBIDDEN_COUNTRY, "unsupported_share": NOT_IMPLEMENTED}
 
@@ -42,7 +42,7 @@ def client_segments(classified: DataFrame, segments: int = 4, seed: int = 0) ->
     )
     # A fixed layout makes the seeded start, and so the result, the same on every run.
     kinds = profiles.groupBy(*columns).count()
-    kinds = kinds.repartition(shuffle_partitions(profiles.sparkSession), *columns).sortWithinPartitions(*columns)
+    kinds = kinds.repartition(partitions_for(profiles), *columns).sortWithinPartitions(*columns)
 
     few = kinds.drop("count").orderBy(*columns).take(segments + 1)
     if len(few) <= segments:

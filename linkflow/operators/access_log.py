@@ -65,7 +65,11 @@ def access_records(lines: DataFrame, *fields: str, event_type: str | None = None
 
     Repeats are removed last, so that only the wanted rows and columns are shuffled.
     """
-    wanted = F.col("event_type").isNotNull() if event_type is None else F.col("event_type") == event_type
+    wanted = F.col("event_type").isNotNull()
+    if event_type is not None:
+        wanted = F.col("event_type") == event_type
+        # A line of that type either spells it out or has an escape in it, so no other needs to be parsed.
+        lines = lines.where(F.col("log_line").contains(f'"{event_type}"') | F.col("log_line").contains("\\u"))
     # The generator makes the filter test finished fields instead of working each of them out again.
     record = F.struct(wanted.alias("wanted"), *fields)
     records = parse_access_lines(lines).select("entry_id", F.inline(F.array(record)))

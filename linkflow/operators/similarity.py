@@ -12,7 +12,7 @@ from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
 from linkflow.operators.graph import LinkGraph, label_ends, reverse
 from linkflow.plans.ordered import running_total, top_per_group
 from linkflow.plans.scratch import stage
-from linkflow.plans.sizes import is_small, shuffle_partitions
+from linkflow.plans.sizes import is_small, partitions_for
 from linkflow.plans.skew import lookup
 
 # Pages with up to this many targets form the lowest tier of linking pages; each further tier is 4 times wider.
@@ -124,7 +124,7 @@ def similar_link_sets(graph: LinkGraph, threshold: float = 0.8, min_targets: int
     firsts = copies.select(F.col("original").alias("a"), F.col("page_id").alias("first"))
     seconds = copies.select(F.col("original").alias("b"), draw(blocks, "page_id").alias("block"), "page_id")
     to_blocks = lookup(firsts, lookup(matches, blocks_of, "b", spread_by=["a"]), "a", spread_by=["first"])
-    pairs = to_blocks.repartition(shuffle_partitions(links.sparkSession), "b", "block").join(seconds, ["b", "block"])
+    pairs = to_blocks.repartition(partitions_for(copies), "b", "block").join(seconds, ["b", "block"])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("first") < F.col("page_id"))).select(
         F.least("first", "page_id").alias("page_a"), F.greatest("first", "page_id").alias("page_b"), "similarity"
     )
@@ -174,7 +174,7 @@ def _shared_from_tier_up(links: DataFrame, delegates: DataFrame) -> DataFrame:
     right = cited.select("src", "dst", "above", "asks").toDF("src", "b", "b_above", "b_asks")
     if is_small(cited):
         # A table that is read by one task can still make millions of pairs.
-        left = left.repartition(cited.sparkSession.sparkContext.defaultParallelism, "a")
+        left = left.repartition(partitions_for(cited), "a")
     # Each pair is formed once, with the page that has fewer sources above as ``a``.
     of_a, of_b = F.col("a_above.sources"), F.col("b_above.sources")
     in_order = (of_a < of_b) | ((of_a == of_b) & (F.col("a") <= F.col("b")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import or_zero
 from linkflow.plans.scratch import reusable, stage
-from linkflow.plans.sizes import shuffle_partitions
+from linkflow.plans.sizes import partitions_for
 from linkflow.plans.skew import HotKeys
 
 RUN_BLOCK = 65_536
@@ -59,7 +59,7 @@ def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in ``name``; a long run is spread over the cluster."""
     counted = rows.withColumn("_count", count.cast("long")).where(F.col("_count") > 0)
     blocks = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_count") - 1, F.lit(RUN_BLOCK))))
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+    spread = blocks.repartition(partitions_for(rows), *rows.columns, "_start")
     last = F.least(F.col("_start") + RUN_BLOCK, "_count") - 1
     return spread.select(*rows.columns, F.explode(F.sequence("_start", last)).alias(name))
 
@@ -93,7 +93,7 @@ def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Callable[..., Column], of_slice: Column
 ) -> DataFrame:
     # Range bounds are drawn anew on each evaluation, so the slice numbers are stored before their two uses.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(partitions_for(rows), *keys, *order)
     sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn("_local", before("_value", [*keys, "_slice"], order))
 

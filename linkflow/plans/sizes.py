@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkflow.sources.locations import Location
+
 SMALL_INPUT_SETTING = "spark.linkflow.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+MAX_SMALL_INPUT_ROWS = 1_000_000
 
 # A broadcast table may take this much memory. One estimated at under a hundredth of that is not measured.
 MAX_BROADCAST_BYTES = 100 * 1024 * 1024
@@ -33,7 +37,19 @@ def input_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether the input behind ``frame`` is so small that no key in it could strain a task."""
-    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    spark, size = frame.sparkSession, input_bytes(frame)
+    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    if size > limit:
+        return False
+    # Rows that share a key compress very well, so all but the smallest files also have their rows counted.
+    files = [file for file in frame.inputFiles() if file.endswith(".parquet")] if size > limit // 8 else []
+    return sum(Location(spark, unquote(file)).parquet_rows() for file in files) <= MAX_SMALL_INPUT_ROWS
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """How many partitions to ask for where adaptive execution must not merge them."""
+    most = shuffle_partitions(frame.sparkSession)
+    return min(most, frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else most
 
 
 def looks_broadcastable(frame: DataFrame) -> bool:

@@ -50,12 +50,15 @@ FROM classified
 
 SERVE_AS_OF = f"""
 WITH {RESOLVED},
+versions AS (
+    SELECT object_name, {utc("changed_at")} AS since, change_id, octet_length(body) AS size FROM object_changes
+    QUALIFY row_number() OVER (PARTITION BY object_name, changed_at ORDER BY change_id DESC) = 1
+),
 seen AS (
-    SELECT r.*, change_id, octet_length(if(change_id IS NULL, s.body, c.body)) AS size_bytes
+    SELECT r.*, change_id, if(change_id IS NULL, s.size, v.size) AS size_bytes
     FROM resolved r
-    LEFT JOIN site_objects s ON s.object_name = r.object_name
-    LEFT JOIN object_changes c ON c.object_name = r.object_name AND {utc("changed_at")} <= ts
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY changed_at DESC, change_id DESC) = 1
+    LEFT JOIN (SELECT object_name, octet_length(body) AS size FROM site_objects) s ON s.object_name = r.object_name
+    ASOF LEFT JOIN versions v ON v.object_name = r.object_name AND r.ts >= v.since
 )
 SELECT request_id, {EVENT_TYPE} AS event_type, if(event_type = 'ok', size_bytes, NULL) AS size_bytes,
        if(event_type IN ('ok', 'not_found'), change_id, NULL) AS change_id

@@ -38,6 +38,15 @@ class Location:
         """The sorted names directly in this folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
 
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file, read from its footer."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -145,7 +145,7 @@ def _access_lines() -> list[tuple]:
     ]
     text = json.dumps(served)
     broken = [None, "", "restarting", text[:-1], text + text, text + "]", f"[{text}]"]
-    unusual = [f" {text}\n", text[:-1] + ',"size":9}']
+    unusual = [f" {text}\n", text[:-1] + ',"size":9}', text.replace('"ok"', '"o\\u006b"')]
     lines = list(enumerate([*map(json.dumps, records), *broken, *unusual]))
     return lines + [lines[0]] * 40 + lines[-12:]
 
