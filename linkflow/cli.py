@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.html import DEFAULT_PREFIX
 from linkflow.jobs import corpus, logs, ranking, serving
 from linkflow.operators.adjacency import render_graph
-from linkflow.operators.corpus import MissingPagesError, corpus_problems, object_catalog
+from linkflow.operators.corpus import corpus_problems, object_catalog
 from linkflow.operators.generator import RandomSite
 from linkflow.operators.graph import LinkGraph
 from linkflow.operators.rank import RankSettings
@@ -256,8 +256,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     try:
         args.run(build_session(f"linkflow {args.command}"), args)
-    except MissingPagesError as error:
-        sys.exit(str(error))
+    except ValueError as error:
+        sys.exit(f"linkflow {args.command}: {error}")
+    except KeyboardInterrupt:
+        sys.exit(f"linkflow {args.command}: stopped")
 
 
 def _graph_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events
 from linkflow.plans.overlap import side_by_side
+from linkflow.sources.parquet import RESPONSE_OPTIONS
 from linkflow.sources.sites import read_objects
 from linkflow.sources.tables import WEB_REQUESTS
 from linkflow.sources.topics import open_topic
 
-# With a dictionary this large, Parquet stores a popular body once per row group instead of once per response.
-RESPONSE_OPTIONS = {"parquet.dictionary.page.size": str(32 * 1024 * 1024)}
-
 
 def serve_requests(
     spark: SparkSession,

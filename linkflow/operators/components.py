@@ -13,6 +13,7 @@ from linkflow.operators.graph import LinkGraph, both_ways, label_ends, reverse
 from linkflow.operators.spreading import spread_minimum, spread_nearby
 from linkflow.plans.overlap import side_by_side
 from linkflow.plans.scratch import reusable, stage, stage_and_measure
+from linkflow.plans.sizes import is_small
 from linkflow.plans.skew import lookup
 
 LOWEST_LABEL = -(2**63)
@@ -89,9 +90,12 @@ def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
         # For a fixed sweep the hash is one-to-one on 64-bit ids, and so is the shift that moves one to the front.
         lot, busiest = F.xxhash64(F.lit(sweep), "page_id"), F.lit(measured["busiest"]).cast("long")
         label = lot.bitwiseXOR(F.xxhash64(F.lit(sweep), busiest)).bitwiseXOR(F.lit(LOWEST_LABEL))
+        if sweep == 1 and not is_small(links):
+            # With a single label, each link of the still whole graph carries a value once and not several times.
+            label = F.when(F.col("page_id") == busiest, label)
         labels = _lowest_labels_both_ways(passable.select("page_id", label.alias("value")), links)
 
-        agreed = F.col("upstream") == F.col("downstream")
+        agreed = F.coalesce(F.col("upstream") == F.col("downstream"), F.lit(False))
         group = F.struct(F.lit(sweep).alias("sweep"), F.col("upstream").alias("label"))
         found.append(labels.where(agreed).select("page_id", group.alias("group")))
         undecided = labels.where(~agreed).select("page_id", F.struct("upstream", "downstream"))

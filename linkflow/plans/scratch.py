@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linkflow.plans.sizes import is_single_machine, is_small
 from linkflow.sources.locations import Location
+from linkflow.sources.parquet import WRITE_OPTIONS
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table. Later plans see its true size and prune its columns."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    frame.write.options(**WRITE_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs take a checkpoint per step; let Spark drop those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 4096 rows per batch is hundreds of megabytes when each row holds a page.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Jobs repeat the same few plan shapes, so their generated code is worth sharing and keeping.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

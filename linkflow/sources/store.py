@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from linkflow.plans.ordered import top_per_group
 from linkflow.sources.locations import Location
+from linkflow.sources.parquet import WRITE_OPTIONS
 
 MANIFESTS = "manifests"
 # Upserts are kept beside their table and folded into it once there are this many.
@@ -131,5 +132,5 @@ class Change:
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         folder = f"{name}/{self._version:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(f"{self._store.path}/{folder}", file_format)
+        rows.write.save(f"{self._store.path}/{folder}", file_format, **WRITE_OPTIONS)
         return folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+POLL_SECONDS = 0.1
+
 # Starting a query touches state that all threads of the application share.
 _starting = threading.RLock()
 
@@ -49,10 +52,10 @@ class StreamJob:
         finally:
             self.stop()
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start ``writer`` with the checkpoint ``name``, resuming from it if it exists."""
+    def start(self, name: str, writer: DataStreamWriter, **settings: str) -> None:
+        """Start ``writer`` from the checkpoint ``name``, with ``settings`` where the session has none of its own."""
         checkpoint = f"{self._checkpoints}/{name}"
-        defaults = dict(STATE_SETTINGS)
+        defaults = {**STATE_SETTINGS, **settings}
         if is_single_machine(self.spark):
             # Each partition opens state stores of its own, and Spark's default of 200 is meant for a cluster.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -69,7 +72,8 @@ class StreamJob:
 
     def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
         """Append ``rows`` to the folder ``path``, exactly once."""
-        self.start(name, rows.writeStream.format(file_format).options(path=path, **options))
+        # A streaming file sink takes the options of its format from the session only.
+        self.start(name, rows.writeStream.format(file_format).option("path", path), **options)
         self._readers[name] = self.spark.read.format(file_format).schema(rows.schema).option("path", path)
 
     def written(self, name: str) -> DataFrame:
@@ -106,9 +110,13 @@ class StreamJob:
 
     def wait(self) -> None:
         """Block until all queries have ended, and raise as soon as one has failed."""
-        running = self.queries
+        running = list(self.queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            # Waiting here instead of inside the JVM lets an interrupt stop the job cleanly.
+            time.sleep(POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
     def stop(self) -> None:
         for query in self.queries:

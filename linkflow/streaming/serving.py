@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from linkflow.jobs.serving import RESPONSE_OPTIONS
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events, object_sizes
 from linkflow.plans.scratch import reusable
+from linkflow.sources.parquet import RESPONSE_OPTIONS
 from linkflow.sources.topics import Topic
 from linkflow.streaming.job import StreamJob
 

@@ -101,6 +101,16 @@ def test_a_stream_is_salted_by_typical_requests(spark, data, out, as_if_large):
     assert_matches_sql(job.written("responses"), streams_sql.SERVE_REQUESTS_STREAM, data)
 
 
+def test_a_popular_body_is_not_stored_once_per_response(spark, out, tmp_path):
+    objects = [(f"html-pages/{n}.html", random.Random(n).randbytes(100_000)) for n in range(20)]
+    requests = [request(n, f"/{n // 30}.html") for n in range(600)]
+    data = write_data_folder(tmp_path, {SITE_OBJECTS: objects, WEB_REQUESTS: requests})
+    stream, topic = WEB_REQUESTS.load_stream(spark, data), FolderTopic(f"{out}/topic")
+    with StreamJob(spark, f"{out}/checkpoints") as job:
+        serving.serve(job, stream, SITE_OBJECTS.load(spark, data), topic, f"{out}/responses", f"{out}/log")
+    assert sum(file.stat().st_size for file in Path(out, "responses").glob("part-*")) < 3_000_000
+
+
 def test_auditing(spark, data, out, run_in_waves):
     log = AuditLog(spark, f"{out}/log")
 
