@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The library itself works with any session."""
+"""A Spark session for the command line and for tests. The library works with any classic session."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Consuming denial events.
 
-No job here drops a row for being late, so the stateful ones set no watermark and keep their keys for good.
+By default no row is dropped for being late, so the stateful jobs set no watermark and keep their keys for good.
 That state lives in RocksDB and is spread over the cluster by key.
 """
 

@@ -96,9 +96,12 @@ class StreamJob:
 
         def apply(batch: DataFrame, number: int) -> None:
             stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            applied = store.note.get("batch", -1)
             if store.note.get("stream", stream) != stream:
                 raise ValueError(f"{path} is kept by a stream with another checkpoint")
-            if number <= store.note.get("batch", -1):
+            if number > applied + 1:
+                raise ValueError(f"{path} lacks batches that this checkpoint has already consumed")
+            if number <= applied:
                 # Stateful operators upstream save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return

@@ -186,13 +186,15 @@ def test_link_upkeep(spark, data, out, run_in_waves):
 
 
 def test_a_late_request_joins_two_sessions_and_a_store_keeps_to_its_checkpoint(spark, out, tmp_path):
-    def track(checkpoints: str, *minutes: int) -> list[tuple]:
+    def track(checkpoints: str, *minutes: int, store: str = out) -> list[tuple]:
         folder = deliver(tmp_path / "in", WEB_REQUESTS, [request(n, ts=at(minutes=n)) for n in minutes])
         with StreamJob(spark, str(tmp_path / checkpoints)) as job:
-            monitors.track_sessions(job, WEB_REQUESTS.read_stream(spark, folder), out)
-        return [row[1:] for row in rows_of(Store(spark, out).read(monitors.SESSIONS))]
+            monitors.track_sessions(job, WEB_REQUESTS.read_stream(spark, folder), store)
+        return [row[1:] for row in rows_of(Store(spark, store).read(monitors.SESSIONS))]
 
     assert track("own", 0, 60) == [(at(), at(), 1), (at(hours=1), at(hours=1), 1)]
     assert track("own", 30) == [(at(), at(hours=1), 3)]
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         track("other", 90)
+    with pytest.raises(StreamingQueryException, match="lacks batches"):
+        track("own", 120, store=str(tmp_path / "new"))

@@ -6,13 +6,14 @@ import random
 
 import pytest
 
-from linkflow.operators import reachability, similarity
+from linkflow.operators import reachability, similarity, spreading
 from linkflow.operators.components import strong_components, weak_components
 from linkflow.plans.relay import Relay
+from linkflow.plans.sizes import SMALL_INPUT_SETTING
 from linkflow.queries import graph_sql
 from linkflow.queries.inputs import link_graph
 from linkflow.sources.tables import GRAPH_EDGES, GRAPH_VERTICES
-from tests.support import assert_matches_sql, edge_rows, graph_of, rows_of, write_data_folder
+from tests.support import assert_matches_sql, edge_rows, graph_of, rows_of, settings, write_data_folder
 
 
 @pytest.fixture
@@ -36,6 +37,14 @@ def test_long_chains_take_far_fewer_steps_than_they_have_pages(check, monkeypatc
     assert len(steps) < 150
 
 
+def test_a_ring_that_is_both_pruned_and_shortened(spark, check, monkeypatch):
+    for name, value in {"STEPS_PER_CHECKPOINT": 2, "STINTS": (1, 1), "CHECKPOINTS_BEFORE_SHORTCUTS": 2}.items():
+        monkeypatch.setattr(spreading, name, value)
+    ring = {page: [(page + 1) % 16] + [page - 1] * (page % 5 == 1) for page in range(16)}
+    with settings(spark, {SMALL_INPUT_SETTING: "-1"}):
+        check(strong_components, graph_sql.STRONG_COMPONENTS, {**ring, 20: [21, 3], 21: [20]})
+
+
 def test_islands_that_are_long_and_thin(check):
     pages = random.Random(1).sample(range(1500), 1500)
     targets = {page: [] if place % 700 == 0 else [pages[place - 1]] for place, page in enumerate(pages)}
