@@ -16,7 +16,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return or_zero(F.try_divide(part, whole))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Floor division in whole numbers; ``floor(a / b)`` loses digits beyond 2**53."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -17,6 +17,7 @@ from linkflow.sources.locations import Location
 from linkflow.sources.parquet import WRITE_OPTIONS
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
@@ -55,9 +56,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table. Later plans see its true size and prune its columns."""
-    path = scratch_path(frame.sparkSession, "table")
-    frame.write.options(**WRITE_OPTIONS).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the frame that ``build`` returns, and remove the tables that it staged on the way there."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of an action when it ends, not at some later garbage collection.
+
+    This suits a job that stages each step: it then needs the disk of its largest step, not that of all steps.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def reusable(frame: DataFrame) -> DataFrame:
@@ -78,6 +98,11 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return observed.checkpoint(), observation.get
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.options(**WRITE_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     root = scratch_root(spark)
     run = (spark.sparkContext.applicationId, root)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkflow.sources.locations import Location
 
@@ -14,7 +15,7 @@ SMALL_INPUT_SETTING = "spark.linkflow.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 MAX_SMALL_INPUT_ROWS = 1_000_000
 
-# A broadcast table may take this much memory. One estimated at under a hundredth of that is not measured.
+# A broadcast table may take this much memory once it is unpacked.
 MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 
 
@@ -59,17 +60,24 @@ def looks_broadcastable(frame: DataFrame) -> bool:
 
 
 def fits_in_memory(frame: DataFrame) -> bool:
-    """Whether a frame that looks small still is once unpacked; HTML and sorted ids shrink manyfold on disk."""
-    if _estimated_bytes(frame._jdf.queryExecution().optimizedPlan()) <= MAX_BROADCAST_BYTES // 100:
-        return True
-    row_bytes = F.lit(8 * (1 + len(frame.columns))).cast("long")
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            row_bytes += 8 * F.zeroifnull(F.array_size(name))
+    """Whether ``frame`` may be broadcast. Its rows are measured, as repeated values take almost no room on disk."""
+    row_bytes = sum((_value_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(8))
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, (T.MapType, T.VariantType)):
+        return _value_bytes(value.cast("string"), T.StringType())
+    return slot
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw
@@ -76,6 +76,7 @@ def lookup(
     A table that passes the size checks is broadcast. Otherwise the hot keys are salted by ``spread_by``, which
     must vary among the rows of one key. They are looked for in ``keys_like`` if it is given: a frame that is
     cheaper to read than ``rows`` and has its keys in about the same shares.
+    An empty ``spread_by`` says that the keys of ``rows`` are as good as unique, and skips the search.
     A stream cannot be inspected in advance, so without ``keys_like`` it is left to adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -86,12 +87,27 @@ def lookup(
             return rows.join(F.broadcast(table), keys, how)
         table = table.hint("merge")
     inspected = rows if keys_like is None else keys_like
-    hot = None if inspected.isStreaming else HotKeys.find(inspected, keys)
+    hot = None if inspected.isStreaming or not spread_by else HotKeys.find(inspected, keys)
     if hot is None:
         return rows.join(table, keys, how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add to each row the aggregates ``totals`` of all rows with its ``key``, which must not be null.
+
+    Ordinary keys take one shuffle and a window. Hot keys are not shuffled at all: there are few of them, so
+    their totals, which must be of a fixed size, are broadcast. ``rows`` is read several times, so stage it.
+    """
+    windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hot = HotKeys.find(rows, [key])
+    if hot is None:
+        return rows.withColumns(windowed)
+    hot_rows = rows.where(hot.pieces > 1)
+    hot_totals = hot_rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(hot.pieces == 1).withColumns(windowed).unionByName(hot_rows.join(F.broadcast(hot_totals), key))
+
+
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """One row per id, from a table or stream in which rows with the same whole-number id are identical.
 

@@ -73,11 +73,14 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create the file ``name`` in this folder so that readers see all of it or nothing."""
         draft, target = self / f".{name}.{uuid.uuid4().hex}", self / name
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if target.exists() or not self._fs.rename(draft._path, target._path):
