@@ -111,7 +111,8 @@ def fit_quality(
             return np.vstack([design.T @ design, batch["label"].to_numpy() @ design])
 
         sums = sum_over_batches(examples, normal_equations, (size + 1) * size).reshape(size + 1, size)
-        inverse = np.linalg.inv(sums[:-1] + ridge * np.eye(size))
+        # Not np.linalg.inv: the threaded LU of some OpenBLAS versions hangs in a process that has forked.
+        inverse = np.linalg.pinv(sums[:-1] + ridge * np.eye(size), hermitian=True)
         weights = inverse @ sums[-1]
 
         def tallies(batch: pa.RecordBatch) -> np.ndarray:
