@@ -65,18 +65,22 @@ class Spans:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each span, taken eight at a time."""
-        octets = np.ndarray(len(self.joined), "<u8", self.joined + bytes(8), strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mix(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+        hashes = mix(self.octets_at(self.starts, lengths)) + lengths.astype(np.uint64)
 
         longer = np.flatnonzero(lengths > 8)
         further = (lengths[longer] - 1) // 8
         owners, steps = expand(further)
         places = self.starts[longer][owners] + 8 * (steps + 1)
-        parts = octets[places] & _LOW_BYTES[np.minimum(self.ends[longer][owners] - places, 8)]
+        parts = self.octets_at(places, self.ends[longer][owners] - places)
         hashes[longer] += np.add.reduceat(mix(parts + mix(steps)), bounds_of(further)[:-1])
         return mix(hashes)
 
+    def octets_at(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """As one number each, the first eight of the ``lengths`` bytes from ``places`` on."""
+        octets = np.ndarray(len(self.joined), "<u8", self.joined + bytes(8), strides=(1,))
+        return octets[places] & _LOW_BYTES[np.minimum(lengths, 8)]
+
     def bytes_at(self, places: np.ndarray) -> np.ndarray:
         return np.frombuffer(self.joined, np.uint8)[places].astype(np.int64)
 

@@ -1,6 +1,7 @@
 """The toxicity network: a bidirectional recurrent layer with attention pooling, over windows of words.
 
-A word enters as its own vector beside the mean vector of its characters, each taken with its two neighbours.
+A word enters as its own vector beside the pooled vectors of its characters, each taken with those before it, so
+that an unseen form of a known stem is recognized.
 A text is as toxic as its worst window, so only whole texts need labels (multiple-instance learning).
 """
 
@@ -17,10 +18,15 @@ from linkflow.llm.arrays import bounds_of, expand, mix, repeated, sigmoid
 from linkflow.llm.recurrent import Adam, GruRun, Weights, gru_weights, random_matrix, table_gradient
 from linkflow.llm.texts import WHITE_SPACE, Spans, words_of
 
-CHARACTER_ROWS = 2**14
 WINDOWS_AT_ONCE = 512
-MIN_WORD_TEXTS = 2
-BLAME_STEPS = 40
+TEXTS_AT_ONCE = 128
+
+# A word or a character in context gets a vector of its own if this many training texts have it.
+MIN_TEXTS = 3
+BLAME_STEPS = 60
+
+# The vectors of a word's characters are added up, and scaled down if there are more than this many.
+LONG_WORD_BYTES = 16
 
 _SEPARATORS = string.punctuation.encode() + WHITE_SPACE
 _PLAIN = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
@@ -47,7 +53,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
-    """``vocabulary`` has the hashes of the words with a vector of their own. The last row serves all others."""
+    """``vocabulary`` has the hashes of the inputs with a vector of their own. The last row serves all others."""
 
     vocabulary: pd.Index
     weights: Weights
@@ -58,7 +64,7 @@ class ToxicityNetwork:
         """Train on equally many texts of both kinds per step. Without both kinds, no text comes out as toxic."""
         rng = np.random.default_rng(settings.seed)
         clean, toxic = ([text for text in texts if text.translate(_PLAIN).strip()] for texts in (clean, toxic))
-        vocabulary, blame = _blame_words(clean, toxic if clean else [])
+        vocabulary, blame = _blame_inputs(clean, toxic if clean else [])
         network = cls(vocabulary, _starting_weights(rng, blame, settings), settings)
         optimizer, labels = Adam(network.weights, epsilon=1e-4), np.repeat([0, 1], settings.texts_per_class)
         for step in range(settings.steps if clean and toxic else 0):
@@ -88,12 +94,9 @@ class ToxicityNetwork:
         d_inputs, gradients = reading.backward(((sigmoid(reading.logits) - labels) / len(labels)).astype(vectors.dtype))
         d_vectors = table_gradient(grid.ravel(), d_inputs.transpose(1, 0, 2).reshape(-1, grid.size), vectors)
         d_words, d_spellings = np.split(d_vectors.T, 2)
-        d_characters = np.repeat(d_spellings / windows.lengths, windows.lengths, axis=1)
-        return {
-            **gradients,
-            "words": table_gradient(windows.word_rows, d_words, self.weights["words"]),
-            "characters": table_gradient(windows.character_rows, d_characters, self.weights["characters"]),
-        }
+        d_characters = np.repeat(d_spellings * windows.scales, windows.lengths, axis=1)
+        rows, table = np.concatenate([windows.word_rows, windows.character_rows]), self.weights["embedding"]
+        return {**gradients, "embedding": table_gradient(rows, np.hstack([d_words, d_characters]), table)}
 
     def _worst_passages(self, texts: Sequence[bytes]) -> list[bytes]:
         windows = Windows(texts, self)
@@ -108,15 +111,13 @@ class Windows:
         self._size, stride = network.settings.window, network.settings.stride
         self._words = words = _plain_words(texts)
         self._codes, distinct = pd.factorize(words.hashes)
-        self.word_rows = network.vocabulary.get_indexer(distinct) % (len(network.vocabulary) + 1)
-
         examples = np.empty(len(distinct), np.intp)
         examples[self._codes] = np.arange(len(words))
-        self.lengths = words.ends[examples] - words.starts[examples]
-        spelled, offsets = expand(self.lengths)
-        places = words.starts[examples][spelled] + offsets
-        in_context = words.bytes_at(places - 1) << 16 | words.bytes_at(places) << 8 | words.bytes_at(places + 1)
-        self.character_rows = mix(in_context).view(np.int64) & (CHARACTER_ROWS - 1)
+        characters, self.lengths = _characters(words, examples)
+        self.scales = np.minimum(1, LONG_WORD_BYTES / self.lengths)
+        self.word_rows, self.character_rows = (
+            network.vocabulary.get_indexer(hashes) % (len(network.vocabulary) + 1) for hashes in (distinct, characters)
+        )
 
         further = -(-np.maximum(words.counts - self._size, 0) // stride)
         self.owners, numbers = expand(np.where(words.counts > 0, 1 + further, 0))
@@ -125,9 +126,10 @@ class Windows:
 
     def vectors(self, weights: Weights) -> np.ndarray:
         """The input vector of each distinct word."""
-        characters = weights["characters"].T.take(self.character_rows, axis=1)
-        spellings = np.add.reduceat(characters, bounds_of(self.lengths)[:-1], axis=1) / self.lengths
-        return np.hstack([weights["words"].take(self.word_rows, axis=0), spellings.T], dtype=characters.dtype)
+        table = weights["embedding"]
+        spellings = np.add.reduceat(table.take(self.character_rows, axis=0), bounds_of(self.lengths)[:-1])
+        spellings *= self.scales[:, None]
+        return np.hstack([table.take(self.word_rows, axis=0), spellings])
 
     def grid(self, part: slice) -> tuple[np.ndarray, np.ndarray]:
         """The distinct word at each (step, window), and whether the window reaches that step."""
@@ -175,25 +177,40 @@ def _plain_words(texts: Sequence[bytes]) -> Spans:
     return words_of([text.translate(_PLAIN) for text in texts])
 
 
-def _blame_words(clean: Sequence[bytes], toxic: Sequence[bytes]) -> tuple[pd.Index, np.ndarray]:
-    """The vocabulary, and for each word a first guess of the chance that it makes a text toxic.
+def _characters(words: Spans, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each byte of the chosen words together with up to seven before it, and the words' lengths."""
+    lengths = words.ends[chosen] - words.starts[chosen]
+    spelled, offsets = expand(lengths)
+    before = np.minimum(offsets, 7)
+    return mix(words.octets_at(words.starts[chosen][spelled] + offsets - before, before + 1)), lengths
+
+
+def _distinct_inputs(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words and characters of each text, once each, and the text that each belongs to."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int32))]
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words = _plain_words(texts[start : start + TEXTS_AT_ONCE])
+        first = np.flatnonzero(~repeated(words.hashes, words.owners))
+        characters, lengths = _characters(words, first)
+        hashes = np.concatenate([words.hashes[first], characters])
+        owners = np.concatenate([words.owners[first], np.repeat(words.owners[first], lengths)], dtype=np.int32)
+        is_new = ~repeated(hashes, owners)
+        found.append((hashes[is_new], owners[is_new] + start))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _blame_inputs(clean: Sequence[bytes], toxic: Sequence[bytes]) -> tuple[pd.Index, np.ndarray]:
+    """The vocabulary, and for each entry a first guess of the chance that it makes a text toxic.
 
     The guess is a noisy-or fitted by expectation maximization. A network that starts from it looks at the right
     windows from the first step, where one that starts at random learns a small training set by heart.
     """
-    hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.intp)]
-    texts = [*toxic, *clean]
-    for start in range(0, len(texts), 256):
-        words = _plain_words(texts[start : start + 256])
-        first = ~repeated(words.hashes, words.owners)
-        hashes.append(words.hashes[first])
-        owners.append(words.owners[first] + start)
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    distinct, in_texts = np.unique(hashes, return_counts=True)
-    vocabulary, in_texts = pd.Index(distinct[in_texts >= MIN_WORD_TEXTS]), in_texts[in_texts >= MIN_WORD_TEXTS]
-
-    rows = vocabulary.get_indexer(hashes[owners < len(toxic)])
-    rows, owners = rows[rows >= 0], owners[: len(rows)][rows >= 0]
+    hashes, owners = _distinct_inputs(toxic)
+    distinct, in_texts = np.unique(np.concatenate([hashes, _distinct_inputs(clean)[0]]), return_counts=True)
+    vocabulary, in_texts = pd.Index(distinct[in_texts >= MIN_TEXTS]), in_texts[in_texts >= MIN_TEXTS]
+    rows = vocabulary.get_indexer(hashes)
+    rows, owners = rows[rows >= 0], owners[rows >= 0]
+
     blame = np.full(len(vocabulary), 1e-3)
     for _ in range(BLAME_STEPS):
         explained = 1 - 0.999 * np.exp(np.bincount(owners, np.log1p(-blame)[rows], len(toxic)))
@@ -202,17 +219,16 @@ def _blame_words(clean: Sequence[bytes], toxic: Sequence[bytes]) -> tuple[pd.Ind
 
 
 def _starting_weights(rng: np.random.Generator, blame: np.ndarray, settings: ToxicitySettings) -> Weights:
-    """Random weights, except that the first feature of a word is its blame and leads to a higher logit."""
+    """Random weights, except that the first feature of an input is its blame and leads to a higher logit."""
     size, width = settings.state_size, settings.embedding_size
     weights = {
-        "words": np.zeros((len(blame) + 1, width), np.float32),
-        "characters": 0.1 * random_matrix(rng, CHARACTER_ROWS, width),
+        "embedding": np.zeros((len(blame) + 1, width), np.float32),
         **gru_weights(rng, "ahead", 2 * width, size),
         **gru_weights(rng, "back", 2 * width, size),
         "attention_and_output": 4 * np.abs(random_matrix(rng, 2, 2 * size)),
         "bias": np.full(1, -3, np.float32),
     }
-    weights["words"][:-1, 0] = 2 * blame
+    weights["embedding"][:-1, 0] = 2 * blame
     for layer in ("ahead", "back"):
-        weights[f"{layer}.input"][:, 0] = 1
+        weights[f"{layer}.input"][:, [0, width]] = 1
     return weights
