@@ -94,7 +94,7 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     timeline = begins.unionByName(listed, allowMissingColumns=True)
     seen = last_before(timeline, ["list_name", "rule"], ["at", "address"], F.col("interval"), "verdict")
     end = F.coalesce(F.unix_micros("verdict.valid_to"), F.lit(_NEVER))
-    in_force = seen.where(F.col("address").isNotNull() & (F.col("at") < end))
+    in_force = seen.dropna(subset=["address", "verdict"]).where(F.col("at") < end)
 
     by_list = in_force.groupBy("address", "at", "list_name").agg(
         F.max(F.struct(n_labels, n_segments, "verdict")).alias("best")
