@@ -25,6 +25,9 @@ from linkflow.plans.ordered import running_total
 from linkflow.plans.scratch import stage
 from linkflow.sources.locations import Location
 
+# The more text is tokenized at once, the fewer of its words are distinct.
+TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -72,10 +75,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, rules: Packing
         return [(start, end - start, total, ids[ID_BYTES * start : ID_BYTES * end]) for start, end in edges]
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for batch in chunks(batches, "text"):
-            encode = load_encoder(definition.value)
-            pieces = [pieces_of(encode(text) + ending) for text in batch["text"].to_pylist()]
-            yield {"doc_id": batch["doc_id"], "pieces": pieces}
+        for batch in chunks(batches, "text", TEXT_BYTES_AT_ONCE):
+            encoded = load_encoder(definition.value)(batch["text"].to_pylist())
+            yield {"doc_id": batch["doc_id"], "pieces": [pieces_of(ids + ending) for ids in encoded]}
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     schema = "doc_id long, pieces array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"

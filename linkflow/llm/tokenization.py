@@ -5,29 +5,34 @@ from __future__ import annotations
 import functools
 import json
 import re
-import struct
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from linkflow.llm.arrays import bounds_of
+
 ID_BYTES = 4
-MAX_CACHED_WORDS = 600_000
-MAX_WORD_BYTES = 64
+
+Encoder = Callable[[Sequence[bytes]], list[bytes]]
 
 # How byte-level BPE splits a text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# That pattern always splits at a space before something other than white space. The bytes listed here may begin
-# white space or a special token, so a space before them is hidden from the split as a byte that UTF-8 never uses.
-_SPACE_WITHIN_WORD = re.compile(rb" (?=[\x00-\x20<\xc2\xe1-\xe3]|\Z)")
-_HELD_SPACE = b"\xff"
-_NEEDS_TOKENIZER = re.compile(rb"[<\xe0-\xff]")
+# That pattern always splits at a space before anything but white space. These bytes may begin white space or a
+# special token, so a word begins at every space before another byte.
+_BEGINS_WORD = bytes(byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256))
+
+# A short word of an alphabetic script, with the space before it.
+_SIMPLE_WORD = r"^ [^\x00-\x20<\xc2\xe0-\xff][^<\xe0-\xff]{0,63}$"
 
 
 @functools.lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """For the JSON of a tokenizer, a function from UTF-8 text to its ids as little-endian 32-bit numbers.
+def load_encoder(definition: str) -> Encoder:
+    """For the JSON of a tokenizer, a function from UTF-8 texts to their ids as little-endian 32-bit numbers.
 
     No special tokens are added, and nothing is truncated or padded. Invalid UTF-8 is read as U+FFFD.
     """
@@ -35,45 +40,61 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def encode(texts: Sequence[bytes]) -> list[bytes]:
+        decoded = (text.decode(errors="replace") for text in texts)
+        return [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in decoded]
 
     ranks = _merge_ranks(json.loads(definition))
-    return encode if ranks is None else _WordCache(ranks, encode).encode
+    return encode if ranks is None else _WordEncoder(ranks, encode)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
-class _WordCache(dict):
-    """The ids of recent words, each with the space before it.
+class _WordEncoder:
+    """Encodes each distinct word of a batch once, so it pays to give it many texts at a time.
 
-    A new short word of an alphabetic script is merged by ``tiktoken`` from the same vocabulary, which is much faster
-    per call. The tokenizer itself takes all others, as the two may know different versions of Unicode.
+    Simple words are merged by ``tiktoken`` from the same vocabulary, which is much faster. The tokenizer itself takes
+    all others, as the two may know different versions of Unicode.
     """
 
-    def __init__(self, ranks: dict[bytes, int], encode_exactly: Callable[[bytes], bytes]):
-        super().__init__()
+    def __init__(self, ranks: dict[bytes, int], encode_exactly: Encoder):
         self._encode_exactly = encode_exactly
         self._merger = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-        first, *others = _SPACE_WITHIN_WORD.sub(_HELD_SPACE, text.decode(errors="replace").encode()).split(b" ")
-        return self._encode_word(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_word(b" " + word)
-        if len(word) <= MAX_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if len(word) > MAX_WORD_BYTES or _NEEDS_TOKENIZER.search(word):
-            return self._encode_exactly(word.replace(_HELD_SPACE, b" "))
-        return pack_ids(self._merger.encode_ordinary(word.decode()))
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        joined, text_bounds = b"".join([*texts, b"  "]), bounds_of(list(map(len, texts)))
+        is_edge = np.frombuffer(joined, np.uint8)[:-1] == ord(" ")
+        is_edge &= np.frombuffer(joined.translate(_BEGINS_WORD), bool)[1:]
+        is_edge[text_bounds - 1] = False
+        is_edge[text_bounds] = True
+        edges = np.flatnonzero(is_edge)
+
+        words = _pieces(joined, edges).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        by_text = pa.ListArray.from_arrays(np.searchsorted(edges, text_bounds), ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_simple = pc.match_substring_regex(words, _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        simple = words.filter(is_simple)
+        bounds = bounds_of(pc.binary_length(simple).to_numpy())
+        text = simple.buffers()[2][: bounds[-1]].to_pybytes().decode()
+        ids = self._merger.encode_to_numpy(text, disallowed_special=())
+        merged = _pieces(pack_ids(ids), ID_BYTES * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+        others = pa.array(self._encode_exactly(words.filter(~is_simple).to_pylist()), merged.type)
+        places = np.where(is_simple, np.cumsum(is_simple), len(simple) + np.cumsum(~is_simple)) - 1
+        return pa.concat_arrays([merged, others]).take(places)
+
+
+def _pieces(data: bytes, edges: np.ndarray) -> pa.Array:
+    """The pieces of ``data`` between ``edges``, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
