@@ -20,20 +20,24 @@ from linkflow.plans.skew import HotKeys
 RUN_BLOCK = 65_536
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, *, all_hot: bool = False
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same group, 0 for its first row.
 
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group. With ``all_hot``, every group is sliced and none is measured first.
     """
-    scanned = _scan(rows.withColumn("_value", value), keys, order, in_order=F.sum, of_slice=F.sum("_value"))
+    scanned = _scan(rows.withColumn("_value", value), keys, order, F.sum, of_slice=F.sum("_value"), all_hot=all_hot)
     return scanned.select(*rows.columns, (or_zero("_carried") + or_zero("_local")).alias(name))
 
 
-def last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def last_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, *, all_hot: bool = False
+) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the earlier rows of the same group, if there is one.
 
     This is ``lag`` where ``value`` is never null, and an as-of join where only one kind of row has it.
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group. With ``all_hot``, every group is sliced and none is measured first.
     """
     scanned = _scan(
         rows.withColumn("_value", value),
@@ -41,6 +45,7 @@ def last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         order,
         in_order=lambda column: F.last(column, ignorenulls=True),
         of_slice=F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))),
+        all_hot=all_hot,
     )
     return scanned.select(*rows.columns, F.coalesce("_local", "_carried").alias(name))
 
@@ -70,6 +75,7 @@ def _scan(
     order: Sequence[str],
     in_order: Callable[[str], Column],
     of_slice: Column,
+    all_hot: bool = False,
 ) -> DataFrame:
     """Fold ``_value`` over the earlier rows of a row's slice (``_local``) and earlier slices (``_carried``)."""
 
@@ -79,7 +85,7 @@ def _scan(
     def unsliced(groups: DataFrame) -> DataFrame:
         return groups.withColumns({"_local": before("_value", keys, order), "_carried": F.lit(None)})
 
-    if not keys:
+    if all_hot or not keys:
         return _scan_in_slices(rows, keys, order, before, of_slice)
     rows = reusable(rows)
     hot = HotKeys.find(rows, keys)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linkflow.plans.sizes import is_single_machine, is_small
-from linkflow.sources.locations import Location
+from linkflow.sources.locations import Location, OwnLocation
 from linkflow.sources.parquet import WRITE_OPTIONS
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -21,6 +21,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
+_staged: WeakKeyDictionary[DataFrame, OwnLocation] = WeakKeyDictionary()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -40,7 +41,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return str(_unused_place(spark, label))
 
 
 @contextmanager
@@ -56,14 +57,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table. Later plans see its true size and prune its columns."""
-    return _store(frame, scratch_path(frame.sparkSession, "table"))
+    return _store(frame, _unused_place(frame.sparkSession, "table"))
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the frame that ``build`` returns, and remove the tables that it staged on the way there."""
-    path = scratch_path(spark, "table")
+    place = _unused_place(spark, "table")
     with scratch_scope(spark):
-        return _store(build(), path)
+        return _store(build(), place)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that the caller has staged and that nothing will read again, as a loop does after each pass."""
+    for table in tables:
+        _staged.pop(table).remove()
 
 
 @contextmanager
@@ -98,9 +105,15 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return observed.checkpoint(), observation.get
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.options(**WRITE_OPTIONS).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _unused_place(spark: SparkSession, label: str) -> OwnLocation:
+    return Location(spark, _scoped_folder.get() or _run_folder(spark)).unused_name(label)
+
+
+def _store(frame: DataFrame, place: OwnLocation) -> DataFrame:
+    frame.write.options(**WRITE_OPTIONS).parquet(str(place))
+    table = frame.sparkSession.read.schema(frame.schema).parquet(str(place))
+    _staged[table] = place
+    return table
 
 
 def _run_folder(spark: SparkSession) -> str:

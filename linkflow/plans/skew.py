@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw
-from linkflow.plans.scratch import stage_and_measure
 from linkflow.plans.sizes import fits_in_memory, is_small, looks_broadcastable, shuffle_partitions
 
 SALT = "_salt"
@@ -26,6 +25,9 @@ SALT = "_salt"
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 4
 
+# A key filter has 64 bits in each of at most this many rows, about 50 MB as a broadcast table.
+FILTER_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,20 +37,24 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """:meth:`measure`, unless the input is too small for any key to strain a task."""
+        return None if is_small(rows) else cls.measure(rows, keys)
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Find the keys holding more than half a partition's fair share of ``rows``, if there are any.
 
         There can be at most twice as many of them as shuffle partitions, and only their hashes are collected.
         """
-        if is_small(rows):
-            return None
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-        counts, totals = stage_and_measure(probe.groupBy(key_hash.alias("key")).count(), rows=F.sum("count"))
-        piece_rows = (totals["rows"] or 0) / (2 * shuffle_partitions(rows.sparkSession))
+        counts = probe.groupBy(key_hash.alias("key")).count()
+        half_share = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+        crowded = counts.withColumn("half_share", half_share).where(f"count > greatest(half_share, {MIN_PROBE_HITS})")
 
         # Powers of two keep the expression to a few hash-set tests, however many keys are hot.
         by_pieces = defaultdict(list)
-        for key, count in counts.where(F.col("count") > max(piece_rows, MIN_PROBE_HITS)).collect():
+        for key, count, piece_rows in crowded.collect():
             by_pieces[2 ** math.ceil(math.log2(2 * count / piece_rows))].append(key)
         choices = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in by_pieces.items()]
         return cls(F.coalesce(*choices, F.lit(1)).cast("long")) if choices else None
@@ -77,7 +83,6 @@ def lookup(
     must vary among the rows of one key. They are looked for in ``keys_like`` if it is given: a frame that is
     cheaper to read than ``rows`` and has its keys in about the same shares.
     An empty ``spread_by`` says that the keys of ``rows`` are as good as unique, and skips the search.
-    A stream cannot be inspected in advance, so without ``keys_like`` it is left to adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; got a {how!r} join")
@@ -86,13 +91,25 @@ def lookup(
         if fits_in_memory(table):
             return rows.join(F.broadcast(table), keys, how)
         table = table.hint("merge")
-    inspected = rows if keys_like is None else keys_like
-    hot = None if inspected.isStreaming or not spread_by else HotKeys.find(inspected, keys)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, keys) if spread_by else None
     if hot is None:
         return rows.join(table, keys, how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in its columns, and a few more, without shuffling ``rows``.
+
+    Use it before a join that would move large rows only to drop them. The keys are broadcast as a bitmap of their
+    hashes, which has a fixed greatest size. Each million keys lets under 1% of the other rows through.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), "semi")
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add to each row the aggregates ``totals`` of all rows with its ``key``, which must not be null.
 

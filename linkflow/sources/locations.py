@@ -63,7 +63,15 @@ class Location:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
+
+    def unused_name(self, label: str) -> OwnLocation:
+        """A place inside this folder that nothing else can have written to."""
+        return OwnLocation(self._spark, f"{self}/{label}-{uuid.uuid4().hex}")
+
+    def move_to(self, target: Location) -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -86,7 +94,14 @@ class Location:
         if target.exists() or not self._fs.rename(draft._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
 
-    def _new_folder(self, label: str) -> Location:
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+    def _new_folder(self, label: str) -> OwnLocation:
+        folder = self.unused_name(label)
         folder.make_folder()
         return folder
+
+
+class OwnLocation(Location):
+    """A place whose name this run has made up. Only such a place can be removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

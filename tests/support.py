@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -118,6 +120,22 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_by(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def with_zone(value: object) -> object:
         return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) and not value.tzinfo else value
