@@ -7,6 +7,8 @@ Names and bodies are separate steps: callers filter or compute the names first a
 
 from __future__ import annotations
 
+import itertools
+import os
 import posixpath
 import re
 import sys
@@ -25,6 +27,7 @@ from linkflow.sources.locations import Location
 
 FILES_PER_TASK = 4096
 FOLDERS_PER_TASK = 64
+NAMES_PER_BATCH = 10_000
 BATCH_BYTES = 4 * 1024 * 1024
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -63,14 +66,16 @@ def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool
         folders = entries.where("is_folder").select("object_name").repartition(tasks, "object_name")
 
 
-def read_files(names: DataFrame, root: str, only_matches_of: str | None = None) -> DataFrame:
-    """``object_name`` and ``body`` of the named files under ``root``. A name without a file gives no row.
+def read_files(names: DataFrame, root: str, only_matches_of: str | None = None, missing_ok: bool = False) -> DataFrame:
+    """``object_name`` and ``body`` of the named files under ``root``.
+
+    A name without a file fails the job. With ``missing_ok`` it gives no row, and the caller must report the gap.
 
     A caller that will search the bodies for an ASCII pattern can ask for ``only_matches_of`` it. Each file is
     still searched from end to end, but just the matches, strung together, are handed over to Spark.
     """
     pattern = None if only_matches_of is None else re.compile(only_matches_of.encode("ascii"))
-    read = partial(_read_files, Location(names.sparkSession, root).uri, pattern)
+    read = partial(_read_files, Location(names.sparkSession, root).uri, pattern, missing_ok)
     return names.select("object_name").mapInArrow(read, "object_name string, body binary")
 
 
@@ -99,14 +104,24 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     storage, root = _open_root(uri)
     for batch in batches:
         for folder in batch["object_name"].to_pylist():
-            entries = storage.get_file_info(arrow_fs.FileSelector(posixpath.join(root, folder)))
-            is_folder = [entry.type == arrow_fs.FileType.Directory for entry in entries]
-            names = [folder + entry.base_name + ("/" if inner else "") for entry, inner in zip(entries, is_folder)]
-            if entries:
-                yield pa.record_batch({"object_name": names, "is_folder": is_folder})
+            for entries in itertools.batched(_entries(storage, posixpath.join(root, folder)), NAMES_PER_BATCH):
+                names = [folder + name + ("/" if is_folder else "") for name, is_folder in entries]
+                yield pa.record_batch({"object_name": names, "is_folder": [is_folder for _, is_folder in entries]})
+
+
+def _entries(storage: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder and whether it is a folder. Arrow has no paged listing, so mounted disks bypass it."""
+    if isinstance(storage, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir()) for entry in entries)
+    else:
+        entries = storage.get_file_info(arrow_fs.FileSelector(folder))
+        yield from ((entry.base_name, entry.type == arrow_fs.FileType.Directory) for entry in entries)
 
 
-def _read_files(uri: str, pattern: re.Pattern | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    uri: str, pattern: re.Pattern | None, missing_ok: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     storage, root = _open_root(uri)
     for batch in batches:
         names, bodies, held = [], [], 0
@@ -115,7 +130,9 @@ def _read_files(uri: str, pattern: re.Pattern | None, batches: Iterator[pa.Recor
                 with storage.open_input_file(f"{root}/{name}") as file:
                     body = file.read()
             except FileNotFoundError:
-                continue
+                if missing_ok:
+                    continue
+                raise
             if pattern is not None:
                 body = b"".join([match[0] for match in pattern.finditer(body)])
             names.append(name)
