@@ -1,13 +1,16 @@
 """Strict reading and writing of one JSON object per value.
 
 Used plainly, ``from_json`` accepts text after the object, and cannot tell an absent key from a null one or
-``"12"`` from ``12``. All three matter for logs and events.
+``"12"`` from ``12``. It also rounds and respells numbers. All of that matters for logs and events.
+
+One limit of Spark's parser remains: a text nested about 1,000 levels deep counts as invalid.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,14 @@ _STANDARD_JSON = {
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+")'
 _STRING_TAG = "s"
 
+# Everything up to the next number outside a string (1), and that number if it stands where a value may (2).
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+# A quick test for a number that the parser might not give back as it is written.
+_FRAGILE_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d{19}|-?\d++[.eE])'
+
 
 @dataclass(frozen=True)
 class JsonObject:
@@ -27,6 +38,7 @@ class JsonObject:
 
     source: Column
     members: Column
+    mark: Column
 
     @property
     def valid(self) -> Column:
@@ -38,11 +50,14 @@ class JsonObject:
         return F.size(F.json_object_keys(self.source))
 
     def text(self, key: str, if_absent: Column | None = None) -> Column:
-        """A member as text: a string unchanged, JSON null as null, anything else as compact JSON."""
+        """A member as text: a string unchanged, JSON null as null, else compact JSON with its numbers as written."""
+        member, (opening, closing), quote = self.members[key], _number_brackets(self.mark), F.lit('"')
+        wrappings = F.concat(quote, opening), F.concat(closing, quote), opening, closing
+        value = F.when(member.contains(self.mark), reduce(F.replace, wrappings, member)).otherwise(member)
         if if_absent is None:
-            return self.members[key]
+            return value
         is_absent = self.valid & ~F.array_contains(F.json_object_keys(self.source), key)
-        return F.coalesce(self.members[key], F.when(is_absent, if_absent))
+        return F.coalesce(value, F.when(is_absent, if_absent))
 
 
 @dataclass(frozen=True)
@@ -69,9 +84,16 @@ class TypedJsonObject:
 
 def parse_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> tuple[DataFrame, JsonObject]:
     """Read the members ``keys`` from ``text`` in every row; the returned accessors apply to the returned frame."""
+    marked = rows.withColumn("_text", text).withColumn("_mark", F.xxhash64("_text").cast("string"))
+
+    # Numbers pass the parser as strings, between brackets that hold the text's hash and so cannot occur in it.
+    opening, closing = _number_brackets(F.col("_mark"))
+    wrapped = F.regexp_replace("_text", _NEXT_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"')))
+    is_fragile = F.col("_text").rlike(_FRAGILE_NUMBER)
+    marked = marked.withColumn("_text", F.when(is_fragile, wrapped).otherwise(F.col("_text")))
+
     # The text is parsed as the middle one of three list items. The outer two hold its hash, so it cannot end
     # or restart the list with look-alikes of its own.
-    marked = rows.withColumn("_text", text).withColumn("_mark", F.xxhash64("_text").cast("string"))
     mark = F.lit('{"_mark":"'), "_mark", F.lit('"}')
     envelope = F.concat(F.lit('{"items":['), *mark, F.lit(","), "_text", F.lit(","), *mark, F.lit("]}"))
     members = ", ".join(f"`{key}`: string" for key in ("_mark", *keys))
@@ -81,7 +103,18 @@ def parse_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> tuple[D
     parsed = marked.withColumn("_json", F.explode(F.array(parse)))
     first, middle, last = (F.get("_json.items", place) for place in range(3))
     is_whole = F.col("_json.error").isNull() & (first["_mark"] == F.col("_mark")) & (last["_mark"] == F.col("_mark"))
-    return parsed.withColumn("_json", F.when(is_whole, middle)), JsonObject(F.col("_text"), F.col("_json"))
+    parsed = parsed.withColumn("_json", F.when(is_whole, middle))
+    return parsed, JsonObject(F.col("_text"), F.col("_json"), F.col("_mark"))
+
+
+def flag_json_values(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: whether ``text`` is exactly one standard JSON value of any kind."""
+    # Only a single value fits both frames: more members would spoil the list, and more items the object.
+    flagged = rows.withColumn(name, F.lit(True))
+    for before, after in (('{"value":', "}"), ('{"value":[', "]}")):
+        parsed, framed = parse_objects(flagged, F.concat(F.lit(before), text, F.lit(after)), [])
+        flagged = parsed.withColumn(name, F.col(name) & framed.valid).select(*flagged.columns)
+    return flagged
 
 
 def parse_typed_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> tuple[DataFrame, TypedJsonObject]:
@@ -94,3 +127,7 @@ def parse_typed_objects(rows: DataFrame, text: Column, keys: Sequence[str]) -> t
 def json_line(*members: Column | str) -> Column:
     """One single-line JSON object with a member per column, nulls written out."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+
+
+def _number_brackets(mark: Column) -> tuple[Column, Column]:
+    return F.concat(F.lit("<"), mark, F.lit("(")), F.concat(F.lit(")"), mark, F.lit(">"))

@@ -129,3 +129,12 @@ def test_json_members_by_type(spark):
         loaded = strictly_loaded(text)
         value = (loaded or {}).get("a")
         assert found == [loaded is not None, *(value if type(value) is kind else None for kind in (str, int))], text
+
+
+def test_json_numbers_stay_as_written(spark):
+    values = ["1738540800.123", "0.0001", "1e400", "-0", "2.50E+3", "0.12345678901234567890123", "9" * 1100]
+    values += ['[1.10,{"b":-2e-400,"c":", 3.0]"},"\\"",7]']
+    texts = [f'{{"skipped": {"8" * 1100}.5, "a" : {value} }}' for value in values]
+    invalid = ['{"a":1.5,2.5:1}', '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":1.5 2}', '{"b":1.5,"a":-}']
+    parsed, doc = parse_objects(frame(spark, zip([*texts, '{"a":": 1.50,"}', *invalid]), "x string"), F.col(X), ["a"])
+    assert [row[0] for row in parsed.select(doc.text("a")).collect()] == [*values, ": 1.50,", *[None] * len(invalid)]
