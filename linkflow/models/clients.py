@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.times import period_number
+from linkflow.models.kmeans import fit_centres, nearest_centre
 from linkflow.operators.requests import FORBIDDEN_COUNTRY, NOT_FOUND, NOT_IMPLEMENTED, known_client
 from linkflow.plans.scratch import stage, stage_and_measure
-from linkflow.plans.sizes import partitions_for
 
 OUTCOME_SHARES = {"missing_share": NOT_FOUND, "denied_share": FORBIDDEN_COUNTRY, "unsupported_share": NOT_IMPLEMENTED}
 
+# Segments are fitted on whole numbers, of which this many make one standard deviation.
+UNITS_PER_DEVIATION = 2**30
+
 # Traits are compared in steps of a quarter of a doubling, which leaves at most a few hundred steps per trait.
 STEPS_PER_DOUBLING = 4
 # Shares are taken as if a client had made this many ordinary requests more, so that one miss proves nothing.
@@ -33,6 +34,7 @@ def client_segments(classified: DataFrame, segments: int = 4, seed: int = 0) ->
     """The client profiles with a ``segment`` from k-means on their standardized log volume and shares.
 
     Many clients have the same profile, so the model is fitted to the distinct profiles, weighted by count.
+    The result depends on the requests and the ``seed`` alone.
     """
     columns = ["requests", *OUTCOME_SHARES]
     axes = dict(zip(columns, [F.log("requests"), *map(F.col, OUTCOME_SHARES)]))
@@ -40,19 +42,11 @@ def client_segments(classified: DataFrame, segments: int = 4, seed: int = 0) ->
         client_profiles(classified),
         **{name: F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for name, axis in axes.items()},
     )
-    # A fixed layout makes the seeded start, and so the result, the same on every run.
-    kinds = profiles.groupBy(*columns).count()
-    kinds = kinds.repartition(partitions_for(profiles), *columns).sortWithinPartitions(*columns)
-
-    few = kinds.drop("count").orderBy(*columns).take(segments + 1)
-    if len(few) <= segments:
-        listed = F.lit([[float(value) for value in kind] for kind in few]).cast("array<array<double>>")
-        return profiles.withColumn("segment", (F.array_position(listed, F.array(*columns)) - 1).cast("int"))
-
-    point = array_to_vector(F.array(*(_standardized(axis, *moments[name]) for name, axis in axes.items())))
-    means = KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, weightCol="count", predictionCol="segment")
-    model = means.fit(kinds.withColumn("features", point))
-    return model.transform(profiles.withColumn("features", point)).drop("features")
+    scaled = (UNITS_PER_DEVIATION * _standardized(axis, *moments[name]) for name, axis in axes.items())
+    point = F.array(*map(F.floor, scaled))
+    kinds = stage(profiles.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    centres = F.lit(fit_centres(kinds, segments, seed)).cast("array<array<double>>")
+    return profiles.withColumn("segment", nearest_centre(point, centres))
 
 
 def client_anomaly_scores(classified: DataFrame) -> DataFrame:

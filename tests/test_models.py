@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from linkflow.models import communities
 from linkflow.models.clients import client_anomaly_scores, client_segments
 from linkflow.models.communities import link_communities
 from linkflow.models.embeddings import nearest_pages, page_embeddings
@@ -22,7 +23,7 @@ from linkflow.queries.corpus_sql import SCAN_OBJECTS
 from linkflow.queries.inputs import link_graph
 from linkflow.queries.inputs_sql import GRAPH, RESOLVED
 from linkflow.queries.requests_sql import VISITOR_MOVES
-from tests.support import at, frame, graph_of, rows_of, settings, sql_rows
+from tests.support import AS_IF_LARGE, at, frame, graph_of, rows_of, settings, sql_rows
 
 SECTION = 40
 LINKS = f"WITH {GRAPH} SELECT src, dst FROM links WHERE src <> dst"
@@ -49,6 +50,14 @@ def test_communities_are_the_planted_sections(sectioned_site, as_if_large):
     assert (found[1001], found[2000]) == ([1000, 2, 1.0], [2000, 1, 0.0])
 
 
+def test_communities_merge_for_as_many_levels_as_gain_and_never_stop_silently(spark, monkeypatch):
+    ring = graph_of(spark, {page: [(page + 1) % 400] for page in range(400)})
+    assert link_communities(ring).select("community").distinct().count() < 35
+    monkeypatch.setattr(communities, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still moved"):
+        link_communities(ring)
+
+
 def test_communities_of_the_sample_graph_have_high_modularity(spark, small_data):
     community = {row[0]: row[1] for row in rows_of(models.link_communities(spark, small_data))}
     pairs = {frozenset(link) for link in sql_rows(LINKS, small_data)}
@@ -160,8 +169,10 @@ def test_segments_are_compact_and_the_same_on_a_rerun(spark, small_data):
     distances = np.stack([((points - points[segments == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
     assert np.mean(distances.argmin(axis=0) == segments) >= 0.98
     assert distances[segments, np.arange(len(rows))].sum() <= 0.7 * (points**2).sum()
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert rows_of(models.client_segments(spark, small_data)) == rows
+    other_layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    for changed in (other_layout, AS_IF_LARGE, AS_IF_LARGE | other_layout):
+        with settings(spark, changed):
+            assert rows_of(models.client_segments(spark, small_data)) == rows
 
 
 @pytest.mark.parametrize("kinds", [1, 4, 5])
