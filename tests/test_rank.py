@@ -150,3 +150,11 @@ def test_summaries_equal_numpy(spark, either_plan):
         for key, x in groups.items()
     ]
     assert_same_rows(rows_of(summarize(rows, "x", by=["key"])), expected)
+
+
+def test_a_saved_ranking_is_not_resumed_for_another_graph_or_damping(spark, tmp_path):
+    store, ring = Store(spark, str(tmp_path)), graph_of(spark, {1: [2], 2: [3], 3: [1]})
+    assert rank_resumably(ring, store).settled and rank_resumably(ring, store).iterations == 1
+    for graph, damping in ((graph_of(spark, {1: [3], 2: [1], 3: [2]}), 0.85), (ring, 0.5)):
+        with pytest.raises(ValueError, match="another graph"):
+            rank_resumably(graph, store, RankSettings(damping))
