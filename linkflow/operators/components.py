@@ -12,7 +12,7 @@ from linkflow.operators.degrees import degree_table
 from linkflow.operators.graph import LinkGraph, both_ways, label_ends, reverse
 from linkflow.operators.spreading import spread_minimum, spread_nearby
 from linkflow.plans.overlap import side_by_side
-from linkflow.plans.scratch import reusable, stage, stage_and_measure
+from linkflow.plans.scratch import release, reusable, stage, stage_and_measure
 from linkflow.plans.sizes import is_small
 from linkflow.plans.skew import lookup
 
@@ -36,7 +36,9 @@ def weak_components(graph: LinkGraph) -> DataFrame:
             break
         nodes = merges[-1].select(F.col("group").alias("page_id")).distinct()
         between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
-        pairs = stage(LinkGraph(nodes, between).neighbour_pairs())
+        spent, pairs = pairs, stage(LinkGraph(nodes, between).neighbour_pairs())
+        release(spent)
+    release(pairs)
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         followed = lookup(earlier, later.toDF("group", "final"), "group", spread_by=["page_id"])
@@ -78,6 +80,7 @@ def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     next sweep works on much less. The busiest page gets the lowest label, so the giant group goes first.
     """
     found = [pages.select("page_id", F.lit(None).cast("struct<sweep: int, label: long>").alias("group")).limit(0)]
+    spent = []
     for sweep in itertools.count(1):
         throughput = F.least("in_degree", "out_degree")
         passable, measured = stage_and_measure(
@@ -85,6 +88,7 @@ def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
             busiest=F.max_by("page_id", F.struct(throughput, "page_id")),
         )
         if measured["busiest"] is None:
+            release(passable, *spent)
             return reduce(DataFrame.unionByName, found)
 
         # For a fixed sweep the hash is one-to-one on 64-bit ids, and so is the shift that moves one to the front.
@@ -97,9 +101,11 @@ def _cycle_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
 
         agreed = F.coalesce(F.col("upstream") == F.col("downstream"), F.lit(False))
         group = F.struct(F.lit(sweep).alias("sweep"), F.col("upstream").alias("label"))
-        found.append(labels.where(agreed).select("page_id", group.alias("group")))
+        found.append(stage(labels.where(agreed).select("page_id", group.alias("group"))))
         undecided = labels.where(~agreed).select("page_id", F.struct("upstream", "downstream"))
         links = stage(label_ends(links, undecided).where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
+        release(passable, labels, *spent)
+        spent = [links]
 
 
 def _lowest_labels_both_ways(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -108,4 +114,6 @@ def _lowest_labels_both_ways(labels: DataFrame, links: DataFrame) -> DataFrame:
     upstream, downstream = side_by_side(
         links.sparkSession, lambda: spread_minimum(labels, inner), lambda: spread_minimum(labels, reverse(inner))
     )
-    return stage(upstream.toDF("page_id", "upstream").join(downstream.toDF("page_id", "downstream"), "page_id"))
+    both = stage(upstream.toDF("page_id", "upstream").join(downstream.toDF("page_id", "downstream"), "page_id"))
+    release(inner, upstream, downstream)
+    return both

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
@@ -17,6 +19,9 @@ from linkflow.plans.skew import lookup
 
 # Pages with up to this many targets form the lowest tier of linking pages; each further tier is 4 times wider.
 ORDINARY_TARGETS = 512
+# The targets of a site map are compared in blocks of about this many, and so many of them ask at a time.
+TARGETS_PER_BLOCK = 8192
+ASKERS_AT_ONCE = 128
 # The copies of one link set are listed in blocks of about this many pages.
 COPIES_PER_BLOCK = 256
 
@@ -59,6 +64,8 @@ def related_pages(graph: LinkGraph, k: int = 5, ordinary_targets: int = ORDINARY
     pages are put into tiers by their number of targets. At each tier, targets that have the same linking
     pages in this tier and above are interchangeable. One of them asks on behalf of all, and only the
     ``k + 1`` lowest can be anyone's answer. A site map thus costs pairs of such classes and not of pages.
+    Those pairs are not shuffled either: tasks compare blocks of classes as bitsets, and pass on only the best.
+    A class does not ask at all if its pages already have ``k`` others that its site maps cannot match.
 
     A pair's count at a tier covers that tier and those above. It is therefore complete at the lowest tier in
     which the two share a linking page, and the highest count over all tiers is the true one.
@@ -67,7 +74,9 @@ def related_pages(graph: LinkGraph, k: int = 5, ordinary_targets: int = ORDINARY
     members = _interchangeable_targets(links)
     delegates = stage(top_per_group(members, ["tier", "class"], ["dst"], k + 1))
 
-    shared = _shared_from_tier_up(links, delegates)
+    # A target in very many site maps would make too long a bitset, so it is paired like those of ordinary pages.
+    in_blocks = (F.col("tier") > 0) & (F.col("class.sources") <= ordinary_targets)
+    roles = delegates.withColumns({"asks": F.col("place") == 1, "in_blocks": in_blocks})
     directed = F.array(
         F.struct(F.col("a").alias("asker"), F.col("b").alias("related_id"), F.col("a_asks").alias("asks")),
         F.struct(
@@ -76,12 +85,15 @@ def related_pages(graph: LinkGraph, k: int = 5, ordinary_targets: int = ORDINARY
             (F.col("b_asks") & (F.col("a") != F.col("b"))).alias("asks"),
         ),
     )
-    questions = shared.select("tier", "shared", F.inline(directed)).where("asks")
+    questions = _shared_from_tier_up(links, roles).select("tier", "shared", F.inline(directed)).where("asks")
     best_first = [F.desc("shared"), "related_id"]
-    answers = top_per_group(questions, ["asker", "tier"], best_first, k + 1).drop("place", "asks")
+    paired = stage(top_per_group(questions.drop("asks"), ["asker", "tier"], best_first, k + 1))
+    compared = _best_in_blocks(links, _hopeful(roles.where("in_blocks"), members, paired, k), k + 1)
+    both = paired.drop("place").unionByName(compared).distinct()
+    answers = top_per_group(both, ["asker", "tier"], best_first, k + 1).drop("place")
 
     askers = delegates.where(F.col("place") == 1).select(F.col("dst").alias("asker"), "tier", "class")
-    offered = lookup(members, answers.join(askers, ["asker", "tier"]), ["tier", "class"], spread_by=["dst"])
+    offered = lookup(members, stage(answers.join(askers, ["asker", "tier"])), ["tier", "class"], spread_by=["dst"])
     candidates = (
         offered.where(F.col("dst") != F.col("related_id"))
         .groupBy(F.col("dst").alias("page_id"), "related_id")
@@ -166,19 +178,81 @@ def _interchangeable_targets(links: DataFrame) -> DataFrame:
     return stage(per_tier.select("dst", "tier", identity(from_top).alias("class"), above.alias("above")))
 
 
-def _shared_from_tier_up(links: DataFrame, delegates: DataFrame) -> DataFrame:
-    """For delegates ``a`` and ``b`` with a common source in a tier, the sources ``shared`` from that tier up."""
-    roles = delegates.select("dst", "tier", "above", (F.col("place") == 1).alias("asks"))
-    cited = stage(lookup(links, roles, ["dst", "tier"], spread_by=["src"]))
-    left = cited.select("src", "tier", "dst", "above", "asks").toDF("src", "tier", "a", "a_above", "a_asks")
-    right = cited.select("src", "dst", "above", "asks").toDF("src", "b", "b_above", "b_asks")
+def _hopeful(roles: DataFrame, members: DataFrame, paired: DataFrame, k: int) -> DataFrame:
+    """Let a class ask only if it has as many sources as one of its pages needs to improve on what it has found."""
+    found = paired.where(F.col("place") == k + 1).groupBy(F.col("asker").alias("dst")).agg(F.max("shared").alias("bar"))
+    bars = members.join(found, "dst", "left").groupBy("tier", "class").agg(F.min(or_zero("bar")).alias("bar"))
+    asks = F.col("asks") & (F.col("class.sources") >= F.col("bar"))
+    return stage(roles.join(bars, ["tier", "class"]).select("dst", "tier", asks.alias("asks")))
+
+
+def _best_in_blocks(links: DataFrame, roles: DataFrame, keep: int) -> DataFrame:
+    """For each asker and block of a site map's targets, the ``keep`` with most sources ``shared`` from its tier up."""
+
+    def compare(askers: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("dst")
+        ids, lists = others["dst"].to_numpy(), [side["sources"].combine_chunks() for side in (askers, others)]
+        common = np.intersect1d(*(listed.flatten().to_numpy() for listed in lists))
+
+        def bitsets(listed: pa.ListArray) -> np.ndarray:
+            sources, owners = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
+            is_common = np.isin(sources, common)
+            word, bit = np.divmod(np.searchsorted(common, sources[is_common]), 64)
+            words = np.zeros((len(common) // 64 + 1, len(listed)), np.uint64)
+            np.bitwise_or.at(words, (word, owners[is_common]), np.uint64(1) << bit.astype(np.uint64))
+            return words
+
+        (asking, offered), kept = map(bitsets, lists), min(keep, len(ids))
+        best = np.empty((len(askers), kept), np.int64)
+        for start in range(0, len(askers) if kept else 0, ASKERS_AT_ONCE):
+            some = slice(start, start + ASKERS_AT_ONCE)
+            shared = np.zeros((len(best[some]), len(ids)), np.int64)
+            for own, theirs in zip(asking[:, some], offered):
+                shared += np.bitwise_count(own[:, None] & theirs)
+            # One number ranks by the count first and by the lower id next.
+            best[some] = np.partition(np.arange(len(ids)) - (shared << 32), kept - 1)[:, :kept]
+        about = {"asker": "dst", "tier": "tier"}
+        asked = {name: np.repeat(askers[column].to_numpy(), kept) for name, column in about.items()}
+        return pa.table({**asked, "related_id": ids[best.ravel() % 2**32], "shared": -(best.ravel() >> 32)})
+
+    of_maps = links.where(F.col("tier") > 0)
+    above = lookup(of_maps.withColumnRenamed("tier", "source_tier"), roles, "dst", spread_by=["src"])
+    listed = above.where("source_tier >= tier").groupBy(*roles.columns).agg(F.collect_list("src").alias("sources"))
+    cited = stage(lookup(of_maps, stage(listed), ["dst", "tier"], spread_by=["src"]))
+
+    def blocks(count: Column) -> Column:
+        return F.ceil(count / TARGETS_PER_BLOCK)
+
+    grids = cited.groupBy("src").agg(blocks(F.count_if("asks")).alias("rows"), blocks(F.count("*")).alias("columns"))
+    placed = lookup(cited, stage(grids.where(F.col("rows") > 0)), "src", spread_by=["dst"])
+
+    def dealt(side: DataFrame, one_of: str, all_of: str) -> GroupedData:
+        copies = side.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+        copies = copies.withColumn(one_of, draw(F.col(one_of), "dst")).toDF(*side.columns)
+        return copies.repartition(partitions_for(cited), "src", "rows", "columns").groupBy("src", "rows", "columns")
+
+    sides = dealt(placed.where("asks"), "rows", "columns").cogroup(dealt(placed, "columns", "rows"))
+    return sides.applyInArrow(compare, "asker long, tier int, related_id long, shared long")
+
+
+def _shared_from_tier_up(links: DataFrame, roles: DataFrame) -> DataFrame:
+    """For delegates ``a`` and ``b`` with a common source in a tier, the sources ``shared`` from that tier up.
+
+    Pairs of which both are compared ``in_blocks`` are not formed.
+    """
+    cited = stage(lookup(links, roles.drop("class", "place"), ["dst", "tier"], spread_by=["src"]))
+    partners = F.when(F.col("in_blocks") | (F.col("tier") == 0), F.lit([False])).otherwise(F.lit([False, True]))
+    left = cited.select("src", "tier", "dst", "above", "asks", F.explode(partners))
+    left = left.toDF("src", "tier", "a", "a_above", "a_asks", "in_blocks")
+    right = cited.select("src", "dst", "above", "asks", "in_blocks").toDF("src", "b", "b_above", "b_asks", "in_blocks")
     if is_small(cited):
         # A table that is read by one task can still make millions of pairs.
         left = left.repartition(partitions_for(cited), "a")
     # Each pair is formed once, with the page that has fewer sources above as ``a``.
     of_a, of_b = F.col("a_above.sources"), F.col("b_above.sources")
     in_order = (of_a < of_b) | ((of_a == of_b) & (F.col("a") <= F.col("b")))
-    together = lookup(left, right, "src", spread_by=["a"]).where(in_order & (F.col("a_asks") | F.col("b_asks")))
+    is_asked = F.col("a_asks") | F.col("b_asks")
+    together = lookup(left, right, ["src", "in_blocks"], spread_by=["a"]).where(in_order & is_asked)
     pair = ["a", "b", "tier", "a_asks", "b_asks"]
 
     # Mostly ``a`` has no sources above, or the same ones as ``b``. Only for the rest must they be looked up.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkflow.operators.degrees import degree_table
 from linkflow.operators.graph import LinkGraph, label_ends
 from linkflow.plans.relay import Relay
-from linkflow.plans.scratch import stage, stage_and_measure
+from linkflow.plans.scratch import release, stage, stage_and_measure, stage_result
 from linkflow.plans.sizes import is_small
 from linkflow.plans.skew import lookup
 
@@ -32,9 +32,25 @@ def spread_minimum(values: DataFrame, links: DataFrame, link_length: int = 0) ->
     A value moves one link per step, which is hopeless on a chain of thousands of pages, such as a paged
     archive. So a spread that drags on takes pages out of chains and joins their neighbours directly, which
     shortens every chain by a constant factor each time. The pages taken out get their values at the end.
+    The result is staged, and is all that is left in the scratch folder.
     """
-    pages, state, links = _prepare(values, links, link_length)
-    done = []
+    return stage_result(links.sparkSession, lambda: _spread(*_prepare(values, links, link_length)))
+
+
+def spread_nearby(labels: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
+    """:func:`spread_minimum` for labels, but only over a few links; also tells whether that was far enough."""
+    state, lowest_fresh = _relax(*_prepare(labels, links, link_length=0), checkpoints=STINTS[0])
+    return state.drop("fresh"), lowest_fresh is None
+
+
+def _spread(pages: DataFrame, state: DataFrame, links: DataFrame) -> DataFrame:
+    done, own_links = [], []
+
+    def succeed(new_links: DataFrame) -> DataFrame:
+        release(*own_links)
+        own_links[:] = [new_links]
+        return new_links
+
     for checkpoints in [CHECKPOINTS_BEFORE_SHORTCUTS] if is_small(links) else STINTS:
         state, lowest_fresh = _relax(pages, state, links, checkpoints)
         if lowest_fresh is None:
@@ -44,30 +60,27 @@ def spread_minimum(values: DataFrame, links: DataFrame, link_length: int = 0) ->
         done.append(state.where(is_done))
         state = stage(state.where(~is_done))
         pages = state.select("page_id")
-        links = stage(label_ends(links, state.drop("value")).select("src", "dst", "length"))
+        links = succeed(stage(label_ends(links, state.drop("value")).select("src", "dst", "length")))
 
     detours = []
     while lowest_fresh is not None:
         shortened = _shorten_chains(state, links)
         if shortened is not None:
-            links, into_bypassed = shortened
+            shorter_links, into_bypassed = shortened
+            links = succeed(shorter_links)
             detours.append(into_bypassed)
         state, lowest_fresh = _relax(pages, state, links, 1 if shortened else CHECKPOINTS_BEFORE_SHORTCUTS)
 
-    state = reduce(DataFrame.union, done, state).drop("fresh")
+    state, spent = reduce(DataFrame.union, done, state).drop("fresh"), []
     for into_bypassed in reversed(detours):
         reached = lookup(into_bypassed, state.toDF("src", "value"), "src", spread_by=["dst"])
         offers = reached.select("dst", F.col("value") + F.col("length"))
         state = stage(state.union(offers).groupBy("page_id").agg(F.min("value").alias("value")))
+        release(into_bypassed, *spent)
+        spent = [state]
     return state
 
 
-def spread_nearby(labels: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
-    """:func:`spread_minimum` for labels, but only over a few links; also tells whether that was far enough."""
-    state, lowest_fresh = _relax(*_prepare(labels, links, link_length=0), checkpoints=STINTS[0])
-    return state.drop("fresh"), lowest_fresh is None
-
-
 def _prepare(values: DataFrame, links: DataFrame, link_length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The page ids, the values with a flag for those that are ``fresh`` and not yet sent, and the measured links."""
     return (
@@ -105,6 +118,7 @@ def _shorten_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     thin = degrees.where(F.col("in_degree").between(1, 2) & F.col("out_degree").between(1, 2)).select("page_id")
     thin, counted = stage_and_measure(thin.join(state.where("fresh"), "page_id", "anti"), pages=F.count("*"))
     if not counted["pages"]:
+        release(thin)
         return None
 
     # Two linked pages cannot both go. A hash that differs from one pass to the next picks the one that stays.
@@ -113,7 +127,7 @@ def _shorten_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     bypassed = stage(thin.join(lots.select(stays.alias("page_id")).distinct(), "page_id", "anti"))
 
     marked = stage(label_ends(links, bypassed.withColumn("goes", F.lit(True)), "left"))
-    arriving = marked.where("dst_label").select("src", "dst", "length")
+    arriving = stage(marked.where("dst_label").select("src", "dst", "length"))
     leaving = marked.where("src_label").select(F.col("src").alias("via"), "dst", F.col("length").alias("rest"))
     shortcuts = (
         arriving.withColumnRenamed("dst", "via")
@@ -122,4 +136,6 @@ def _shorten_chains(state: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
         .select("src", "dst", F.col("length") + F.col("rest"))
     )
     untouched = marked.where(F.coalesce("src_label", "dst_label").isNull()).select("src", "dst", "length")
-    return stage(untouched.union(shortcuts).groupBy("src", "dst").agg(F.min("length").alias("length"))), arriving
+    shorter = stage(untouched.union(shortcuts).groupBy("src", "dst").agg(F.min("length").alias("length")))
+    release(thin, bypassed, marked)
+    return shorter, arriving

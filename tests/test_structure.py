@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkflow.operators import reachability, similarity, spreading
 from linkflow.operators.components import strong_components, weak_components
 from linkflow.plans.relay import Relay
+from linkflow.plans.scratch import scratch_path, scratch_scope, stage
 from linkflow.plans.sizes import SMALL_INPUT_SETTING
 from linkflow.queries import graph_sql
 from linkflow.queries.inputs import link_graph
 from linkflow.sources.tables import GRAPH_EDGES, GRAPH_VERTICES
-from tests.support import assert_matches_sql, edge_rows, graph_of, rows_of, settings, write_data_folder
+from tests.support import assert_matches_sql, edge_rows, graph_of, rows_of, settings, shuffled_by, write_data_folder
 
 
 @pytest.fixture
@@ -60,13 +63,45 @@ def test_many_small_cycles_that_feed_each_other(check):
 
 
 @pytest.mark.parametrize("ordinary_targets", [2, 8])
-def test_related_pages_stay_exact_under_overlapping_site_maps(check, ordinary_targets):
+def test_related_pages_stay_exact_under_overlapping_site_maps(check, monkeypatch, ordinary_targets):
+    monkeypatch.setattr(similarity, "TARGETS_PER_BLOCK", 16)
     draw = random.Random(ordinary_targets)
     sizes = [200, 150, 120, 40, 30, 30, 12, 9, *(draw.randrange(5) for _ in range(40))]
     targets = {page: [] for page in range(200)} | {7 + n: draw.sample(range(200), size) for n, size in enumerate(sizes)}
     check(lambda graph: similarity.related_pages(graph, 5, ordinary_targets), graph_sql.RELATED_PAGES, targets)
 
 
+def random_site_maps(pages: int) -> dict[int, list[int]]:
+    draw = random.Random(pages)
+    return {page: [] for page in range(pages)} | {-n: draw.sample(range(pages), pages * 2 // 5) for n in range(1, 21)}
+
+
+def test_site_maps_that_overlap_at_random_are_exact_and_shuffle_in_proportion(spark, check):
+    check(similarity.related_pages, graph_sql.RELATED_PAGES, random_site_maps(1500))
+    rows = []
+    for pages in (2000, 4000):
+        with shuffled_by(spark) as shuffled:
+            assert len(similarity.related_pages(graph_of(spark, random_site_maps(pages))).collect()) == 5 * pages
+        rows.append(shuffled["rows"])
+    assert 0 < rows[1] < 2.2 * rows[0]
+
+
+def test_scratch_tables_do_not_pile_up_with_the_passes(spark, two_partitions, monkeypatch):
+    rows_held, shorten = [], spreading._shorten_chains
+    with scratch_scope(spark):
+        folder = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+
+        def spy(*graph):
+            rows_held.append(sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*")))
+            return shorten(*graph)
+
+        monkeypatch.setattr(spreading, "_shorten_chains", spy)
+        values = spark.range(400).selectExpr("id AS page_id", "if(id = 0, 0, NULL) AS value")
+        depths = spreading.spread_minimum(values, stage(spark.range(399).selectExpr("id AS src", "id + 1 AS dst")), 1)
+        assert rows_of(depths) == [(page, page) for page in range(400)] and len(list(folder.iterdir())) == 2
+    assert len(rows_held) > 4 and max(rows_held) == rows_held[1]
+
+
 def test_a_site_map_is_not_expanded_into_its_billions_of_pairs(spark):
     pages = 60_000
     graph = graph_of(spark, {page: [] for page in range(pages)} | {-1: list(range(pages)), -2: [9, 4000]})
