@@ -8,6 +8,7 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +47,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "edges": {"help": "a table of link occurrences"},
     "changes": {"help": "a table of uploads and deletions"},
     "requests": {"help": "a table of web requests"},
-    "typical": {"default": None, "help": "a table of recent requests, to tell which objects are hot"},
+    "reload": {"action": "store_true", "default": False, "help": "read the site anew for each batch"},
     "deny": {"nargs": "*", "default": DENIED_COUNTRIES, "metavar": "COUNTRY", "help": "the countries to refuse"},
     "topic": {"help": "a folder, or kafka://BROKERS/NAME"},
     "messages": {"help": "a table of delivered messages"},
@@ -139,6 +140,13 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     corpus.merge_changes(read_objects(spark, args.site), changes, Store(spark, args.output))
 
 
+@command("site", "changes", "output")
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version of every object, with the time that it was current, as the table 'history'."""
+    changes = tables.OBJECT_CHANGES.read(spark, args.changes)
+    corpus.store_history(read_objects(spark, args.site), changes, Store(spark, args.output))
+
+
 @command("requests", "site", "topic", "output", "prefix", "deny")
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of requests into OUTPUT/responses and OUTPUT/access_log, and publish the denials."""
@@ -171,23 +179,33 @@ def compact_audit_log(spark: SparkSession, args: Namespace) -> None:
     logs.compact_audit_log(tables.AUDIT_LINES.read(spark, args.lines), Store(spark, args.output))
 
 
-@command("requests", "site", "topic", "output", "prefix", "deny", "typical", "every")
+@command("requests", "site", "topic", "output", "prefix", "deny", "reload", "every")
 def serve_stream(spark: SparkSession, args: Namespace) -> None:
     """Answer a stream of requests into OUTPUT/responses and OUTPUT/access_log, and publish the denials."""
-    topic, objects = open_topic(args.topic), read_objects(spark, args.site)
+    topic, load = open_topic(args.topic), partial(read_objects, spark, args.site)
     requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
     outputs = f"{args.output}/responses", f"{args.output}/access_log"
-    typical = tables.WEB_REQUESTS.read(spark, args.typical) if args.typical else None
     with _stream_job(spark, args) as job:
-        serving_streams.serve(job, requests, objects, topic, *outputs, _policy(args), typical)
+        serving_streams.serve(job, requests, load if args.reload else load(), topic, *outputs, _policy(args))
+
+
+@command("requests", "site", "changes", "topic", "output", "prefix", "deny", "every")
+def serve_live(spark: SparkSession, args: Namespace) -> None:
+    """Like serve-stream, while a stream of uploads and deletions changes the site."""
+    topic, snapshot = open_topic(args.topic), read_objects(spark, args.site)
+    requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
+    changes = tables.OBJECT_CHANGES.read_stream(spark, args.changes, tables.ALL_FILES)
+    with _stream_job(spark, args) as job:
+        serving_streams.serve_live(job, requests, snapshot, changes, topic, args.output, _policy(args))
 
 
 @command("topic", "log", "output", "clock", "every")
 def audit_stream(spark: SparkSession, args: Namespace) -> None:
-    """Append each denial in a topic to the audit log and OUTPUT/alerts; bad messages go to OUTPUT/rejects."""
+    """Append each denial to the audit log and OUTPUT/alerts; bad messages go to OUTPUT/rejects and OUTPUT/errors."""
     messages, log = open_topic(args.topic).subscribe(spark), AuditLog(spark, args.log)
+    alerts, rejects, errors = (f"{args.output}/{name}" for name in ("alerts", "rejects", "errors"))
     with _stream_job(spark, args) as job:
-        audit_streams.audit_denials(job, messages, log, f"{args.output}/alerts", f"{args.output}/rejects", _clock(args))
+        audit_streams.audit_denials(job, messages, log, alerts, rejects, _clock(args), errors)
 
 
 @command("topic", "output", "every")
@@ -205,7 +223,7 @@ def pair_denials(spark: SparkSession, args: Namespace) -> None:
     """Follow the access log and a topic, and append matching denials and events to OUTPUT/pairs."""
     lines, messages = tables.ACCESS_LINES.read_stream(spark, args.lines), open_topic(args.topic).subscribe(spark)
     with _stream_job(spark, args) as job:
-        audit_streams.pair_denials(job, lines, messages, f"{args.output}/pairs")
+        audit_streams.pair_denials(job, lines, messages, args.output)
 
 
 @command("requests", "site", "output", "prefix", "deny", "every")
@@ -220,7 +238,7 @@ def watch_traffic(spark: SparkSession, args: Namespace) -> None:
 
 @command("site", "changes", "output", "prefix", "every")
 def watch_links(spark: SparkSession, args: Namespace) -> None:
-    """Follow uploads and deletions, keeping the site's link graph current in the table 'page_links'."""
+    """Follow uploads and deletions, keeping the site's link graph current in the table 'edges'."""
     objects, changes = read_objects(spark, args.site), tables.OBJECT_CHANGES.read_stream(spark, args.changes)
     with _stream_job(spark, args) as job:
         link_upkeep.maintain_link_graph(job, objects, changes, args.output, args.prefix)

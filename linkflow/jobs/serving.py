@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events
 from linkflow.plans.overlap import side_by_side
+from linkflow.plans.scratch import scratch_scope, stage
+from linkflow.plans.sizes import input_bytes
+from linkflow.sources.folders import Folder, text_folder
+from linkflow.sources.locations import Location
 from linkflow.sources.parquet import RESPONSE_OPTIONS
 from linkflow.sources.sites import read_objects
 from linkflow.sources.tables import WEB_REQUESTS
 from linkflow.sources.topics import open_topic
 
+RESPONSE_COLUMNS = (
+    "request_id long, ts timestamp, event_type string, status int, content_type string, "
+    "body_bytes long, body_md5 string, body binary"
+)
+FINISHED = "_FINISHED"
+
 
 def serve_requests(
     spark: SparkSession,
@@ -24,20 +36,31 @@ def serve_requests(
 ) -> DataFrame:
     """Write a response and a log line per request, publish an event per denial, and return the responses.
 
-    ``responses`` and ``access_log`` must be new folders. The events go out last, so a run that fails, or is
-    repeated by mistake, publishes nothing.
+    The events go out last. Running the job again finishes whatever a stopped run left undone, and adds nothing
+    twice. ``responses`` must be a new folder, or that of a run on the same request files.
     """
     denials = open_topic(topic)
-    objects = read_objects(spark, object_store)
-    asked = WEB_REQUESTS.read(spark, requests)
-    answers = build_responses(asked, objects, policy)
-    side_by_side(
-        spark,
-        lambda: answers.write.options(**RESPONSE_OPTIONS).parquet(responses),
-        lambda: write_access_log(asked, objects, access_log, policy),
-    )
-    denials.publish(denial_events(asked, policy))
-    return spark.read.schema(answers.schema).parquet(responses)
+    with scratch_scope(spark):
+        objects, asked = read_objects(spark, object_store), WEB_REQUESTS.read(spark, requests)
+        answers, output = response_folder(responses), Location(spark, responses)
+        run = hashlib.sha256(repr((output.uri, sorted(asked.inputFiles()), input_bytes(asked))).encode()).hexdigest()
+        if set(answers.labels(spark)) - {run}:
+            raise ValueError(f"{responses} already holds the responses to other requests")
+        if not (output / FINISHED).exists():
+            classified = stage(classify_requests(asked, objects, policy))
+            built = build_responses(classified, objects)
+            side_by_side(
+                spark,
+                lambda: answers.add(built, run),
+                lambda: text_folder(access_log, "log_line").add(access_log_lines(classified), run),
+            )
+            denials.publish(denial_events(asked, policy), run)
+            output.publish_text(FINISHED, run)
+    return answers.read(spark)
+
+
+def response_folder(path: str, *more_columns: str) -> Folder:
+    return Folder(path, ", ".join([RESPONSE_COLUMNS, *more_columns]), options=RESPONSE_OPTIONS)
 
 
 def write_access_log(requests: DataFrame, objects: DataFrame, path: str, policy: AccessPolicy = AccessPolicy()) -> None:

@@ -14,7 +14,6 @@ from linkflow.functions.times import iso_text, parse_iso, period_start, utc_day
 from linkflow.operators.requests import OK, OUTCOMES
 from linkflow.plans.ordered import top_per_group
 from linkflow.plans.scratch import stage
-from linkflow.plans.skew import drop_copies
 
 TEXT_FIELDS = ("method", "path", "country", "file", "remote_addr", "reason", "object")
 RECORD_FIELDS = ("event_type", "ts", *TEXT_FIELDS, "size")
@@ -65,6 +64,11 @@ def access_records(lines: DataFrame, *fields: str, event_type: str | None = None
 
     Repeats are removed last, so that only the wanted rows and columns are shuffled.
     """
+    return access_deliveries(lines, *fields, event_type=event_type).distinct()
+
+
+def access_deliveries(lines: DataFrame, *fields: str, event_type: str | None = None) -> DataFrame:
+    """:func:`access_records` with the repeats left in, from a table or a stream."""
     wanted = F.col("event_type").isNotNull()
     if event_type is not None:
         wanted = F.col("event_type") == event_type
@@ -73,7 +77,7 @@ def access_records(lines: DataFrame, *fields: str, event_type: str | None = None
     # The generator makes the filter test finished fields instead of working each of them out again.
     record = F.struct(wanted.alias("wanted"), *fields)
     records = parse_access_lines(lines).select("entry_id", F.inline(F.array(record)))
-    return drop_copies(records.where("wanted").drop("wanted"), "entry_id")
+    return records.where("wanted").drop("wanted")
 
 
 def traffic_rollup(records: DataFrame) -> DataFrame:

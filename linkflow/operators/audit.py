@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.functions.json_objects import json_line, parse_objects
-from linkflow.functions.text import decode_utf8
+from linkflow.functions.json_objects import flag_json_values, json_line, parse_objects
+from linkflow.functions.text import decode_utf8, or_empty
 from linkflow.functions.times import iso_text, parse_iso, utc_day
 from linkflow.operators.requests import FORBIDDEN_COUNTRY
 from linkflow.operators.statistics import summarize
@@ -19,6 +19,14 @@ SERVICE_NAME = "service2"
 ALERT_FORMAT = "[SERVICE2] forbidden request blocked: country=%s file=%s path=%s remote=%s event_ts=%s"
 ALERT_NULL = "None"
 
+# How the line for a rejected delivery begins, and how it goes on for each problem.
+ERROR_PREFIX = "[SERVICE2] error: "
+PROBLEMS = {
+    "empty": "has an empty payload",
+    "not_object": "holds a JSON value that is not an object",
+    "not_json": "is not valid JSON",
+}
+
 
 def decode_events(messages: DataFrame, clock: Column | None = None) -> DataFrame:
     """Add to each message whether its payload is ``valid``, one JSON object, and if so the event's fields.
@@ -48,14 +56,24 @@ def published_events(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The invalid deliveries with their original bytes."""
-    return decoded.where(~F.col("valid")).select("message_id", "published_at", "payload")
+    """The invalid deliveries with their original bytes and their ``problem``, one of ``PROBLEMS``."""
+    rejected = decoded.where(~F.col("valid")).select("message_id", "published_at", "payload")
+    text = or_empty(decode_utf8(F.col("payload")))
+    problem = F.when(F.btrim(text, F.lit(" \t\r\n")) == "", "empty").when(F.col("is_json"), "not_object")
+    flagged = flag_json_values(rejected, text, "is_json")
+    return flagged.select(*rejected.columns, problem.otherwise("not_json").alias("problem"))
+
+
+def error_lines(rejected: DataFrame) -> DataFrame:
+    """A readable ``line`` for each rejected delivery."""
+    reason = F.coalesce(*(F.when(F.col("problem") == problem, words) for problem, words in PROBLEMS.items()))
+    return rejected.select(F.format_string(ERROR_PREFIX + "message %s %s", "message_id", reason).alias("line"))
 
 
-def delivery_counts(messages: DataFrame) -> DataFrame:
-    """Each message once, with the length and checksum of its payload and its number of ``deliveries``."""
+def delivery_counts(messages: DataFrame, *details: str) -> DataFrame:
+    """Each message once, with its ``details``, the length and checksum of its payload, and its ``deliveries``."""
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
-    identity = "message_id", "published_at", size, F.md5("payload").alias("payload_md5")
+    identity = "message_id", "published_at", *details, size, F.md5("payload").alias("payload_md5")
     return messages.groupBy(*identity).agg(F.count("*").alias("deliveries"))
 
 

@@ -10,9 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.operators.requests import NOT_FOUND, OK, AccessPolicy, screen_requests, with_outcome
-from linkflow.plans.ordered import last_before, top_per_group
-from linkflow.plans.scratch import reusable
+from linkflow.operators.requests import (
+    NOT_FOUND,
+    OK,
+    AccessPolicy,
+    build_responses,
+    object_sizes,
+    screen_requests,
+    with_outcome,
+)
+from linkflow.plans.ordered import last_before, running_total, top_per_group
+from linkflow.plans.scratch import reusable, stage
+from linkflow.plans.skew import prefilter
+
+_VERSION_KEY = ["object_name", "origin"]
 
 
 def snapshot_versions(snapshot: DataFrame) -> DataFrame:
@@ -51,30 +62,89 @@ def live_objects(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("body").isNotNull())
 
 
+def object_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each unbroken period in which an object had one ``body``, numbered per name as ``version``.
+
+    ``valid_from`` and ``change_id`` name the change that began the period, and are null for the snapshot's content.
+    ``valid_to``, which is not part of it, and ``ended_by`` ("replaced" or "deleted") are null while it lasts. Of the
+    changes at one instant only the last counts, and one that leaves the object as it was begins and ends nothing.
+    """
+    versions, name, digest = _versions(snapshot, changes), ["object_name"], F.col("digest")
+    last = F.max(F.struct("change_id", F.sha2("body", 256).alias("digest"))).alias("last")
+    counted = stage(versions.groupBy(*name, "changed_at").agg(last).select(*name, "changed_at", "last.*"))
+    compared = last_before(counted, name, ["changed_at"], F.struct(digest), "before")
+    turns = compared.where(~digest.eqNullSafe(F.col("before.digest"))).drop("before")
+
+    numbered = running_total(turns, name, ["changed_at"], digest.isNotNull().cast("int"), "earlier")
+    backwards = numbered.withColumn("backwards", F.coalesce(-F.unix_micros("changed_at"), F.lit(2**63 - 1)))
+    ending = F.struct(
+        F.col("changed_at").alias("valid_to"), F.when(digest.isNull(), "deleted").otherwise("replaced").alias("ended_by")
+    )
+    periods = last_before(backwards, name, ["backwards"], ending, "next").where(digest.isNotNull())
+    described = periods.select(
+        *name,
+        (F.col("earlier") + 1).cast("int").alias("version"),
+        F.col("changed_at").alias("valid_from"),
+        "change_id",
+        "next.*",
+    )
+    bodies = versions.select(*_VERSION_KEY, "body").dropna(subset="body").distinct()
+    return _with_origin(described).join(bodies.hint("merge"), _VERSION_KEY).drop("origin")
+
+
 def classify_as_of(
     requests: DataFrame, objects: DataFrame, changes: DataFrame, policy: AccessPolicy = AccessPolicy()
 ) -> DataFrame:
-    """Classify each request against the version of its object at the time, naming that version's ``change_id``.
+    """Classify each request against the version of its object at the time, naming that version's ``change_id``."""
+    screened = screen_requests(requests, policy).select("request_id", "ts", "object_name", "unsupported", "listed")
+    return _classify_screened(screened, objects, changes).select("request_id", "event_type", "size_bytes", "change_id")
+
+
+def classify_at_request_time(
+    requests: DataFrame, objects: DataFrame, changes: DataFrame, policy: AccessPolicy = AccessPolicy()
+) -> DataFrame:
+    """:func:`classify_as_of` with all the request's fields, for a stored batch that asks for few of the objects."""
+    screened = screen_requests(requests, policy)
+    names = screened.select("object_name")
+    return _classify_screened(screened, prefilter(objects, names), prefilter(changes, names))
+
+
+def build_responses_as_of(classified: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The responses to stored requests that each name the version they saw by its ``change_id``."""
+    asked = _with_origin(classified)
+    served = prefilter(_versions(snapshot, changes), asked.where(OK.applies).select(*_VERSION_KEY))
+    return build_responses(asked, served.distinct(), on=_VERSION_KEY, keep=["change_id"])
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the change id as a struct, which joins also where the id is null."""
+    return rows.withColumn("origin", F.struct("change_id"))
+
+
+def _versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    return _with_origin(changes.unionByName(snapshot_versions(snapshot)))
+
+
+def _classify_screened(screened: DataFrame, objects: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put requests and versions on one timeline per object, where each request takes the last version before it.
 
-    Requests and versions go on one timeline per object, and each request takes the last version before it.
     Joining them instead would pair every request for the home page with every change to it.
     """
-    size = F.octet_length("body").cast("long").alias("size_bytes")
-    versions = changes.unionByName(snapshot_versions(objects)).select(
+    uploads = changes.withColumn("size_bytes", F.octet_length("body").cast("long")).drop("body")
+    versions = uploads.unionByName(snapshot_versions(object_sizes(objects))).select(
         "object_name",
         F.col("changed_at").alias("ts"),
         F.lit(False).alias("is_request"),
         F.col("change_id").alias("id"),
-        F.struct("change_id", size).alias("version"),
-    )
-    asked = screen_requests(requests, policy).select(
-        "object_name", "ts", F.lit(True).alias("is_request"), F.col("request_id").alias("id"), "unsupported", "listed"
+        F.struct("change_id", "size_bytes").alias("version"),
     )
+    asked = screened.withColumns({"is_request": F.lit(True), "id": F.col("request_id")})
     timeline = versions.unionByName(asked, allowMissingColumns=True)
     seen = last_before(timeline, ["object_name"], ["ts", "is_request", "id"], F.col("version"), "seen")
     return with_outcome(seen.where("is_request").withColumn("found", F.col("seen.size_bytes").isNotNull())).select(
-        F.col("id").alias("request_id"),
+        *screened.columns,
         "event_type",
+        "status",
         F.when(OK.applies, F.col("seen.size_bytes")).alias("size_bytes"),
         F.when(OK.applies | NOT_FOUND.applies, F.col("seen.change_id")).alias("change_id"),
     )

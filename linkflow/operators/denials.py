@@ -8,19 +8,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.numbers import draw, floor_div
+from linkflow.functions.numbers import floor_div
 from linkflow.functions.times import micros, parse_iso, utc_day
-from linkflow.operators.access_log import access_records
+from linkflow.operators.access_log import access_deliveries
 from linkflow.operators.audit import published_events
 from linkflow.operators.requests import FORBIDDEN_COUNTRY, OK, AccessPolicy, known_client, screen_requests
 from linkflow.plans.ordered import last_before, running_total
 from linkflow.plans.scratch import stage
-from linkflow.plans.skew import drop_copies
+from linkflow.plans.skew import lookup
 
 # The server publishes an event before it logs the denial, and waits this long for the topic.
 PUBLISH_TIMEOUT = timedelta(seconds=5)
 MATCHED_FIELDS = ("country", "file", "remote_addr")
-MATCH_PIECES = 4
 
 
 def denials_by_country(requests: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
@@ -83,64 +82,59 @@ def denial_then_success(classified: DataFrame, within: timedelta = timedelta(min
     )
 
 
-def match_denials(lines: DataFrame, messages: DataFrame, timeout: timedelta = PUBLISH_TIMEOUT) -> DataFrame:
-    """Pair logged denials with the events of the same request from up to ``timeout`` earlier.
+def denial_sightings(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """The denials in a log (``side`` "log") and the events in a topic (``side`` "topic"), repeats included.
 
-    Takes two tables or two streams. The time range becomes part of the join key, so the many denials of one
-    busy client meet only the events of the same few seconds. A stream's hot keys cannot be known in advance,
-    so every key is also cut into a few pieces, in case a flood arrives within those seconds.
+    Each has its ``id``, ``country``, time ``at`` (null if unreadable), and the matched fields as one text ``request``,
+    in which nulls are equal to each other and to nothing else. Takes two tables or two streams.
+    """
+    request = F.to_json(F.array(*MATCHED_FIELDS))
+    denials = access_deliveries(lines, "ts", *MATCHED_FIELDS, event_type=FORBIDDEN_COUNTRY.event_type)
+    logged = denials.select(F.lit("log"), "entry_id", "country", request, "ts")
+    events = published_events(messages)
+    published = events.select(F.lit("topic"), "message_id", "country", request, parse_iso(F.col("event_ts")))
+    return logged.union(published).toDF("side", "id", "country", "request", "at")
+
+
+def pair_sightings(for_log: DataFrame, for_topic: DataFrame, timeout: timedelta = PUBLISH_TIMEOUT) -> DataFrame:
+    """Pair the denials in ``for_log`` with the same request's events in ``for_topic`` from up to ``timeout`` earlier.
+
+    Both are tables of distinct sightings. The time range becomes part of the join key, so the many denials of one
+    busy client meet only the events of the same few seconds, and a flood within those is salted.
     """
     span = micros(timeout)
 
     def slot(shift: int) -> Column:
-        return floor_div(F.col("at") + shift, 2 * span + 1)
+        return floor_div(F.unix_micros("at") + shift, 2 * span + 1)
 
-    logged = _logged_denials(lines).withColumns({"slot": slot(0), "piece": draw(MATCH_PIECES, "entry_id")})
-    published = (
-        _published_denials(messages)
-        .withColumn("slot", F.explode(F.sequence(slot(0), slot(span))))
-        .withColumn("piece", F.explode(F.lit(list(range(MATCH_PIECES))).cast("array<long>")))
+    logged = for_log.where(F.col("side") == "log").select(
+        F.col("id").alias("entry_id"), "country", "request", F.col("at").alias("logged_at"), slot(0).alias("slot")
     )
-    wait = F.col("logged_at") - F.col("at")
-    pairs = logged.withColumnRenamed("at", "logged_at").join(published, ["request", "slot", "piece"])
+    published = for_topic.where(F.col("side") == "topic").select(
+        F.col("id").alias("message_id"), "request", "at", F.explode(F.sequence(slot(0), slot(span))).alias("slot")
+    )
+    wait = F.unix_micros("logged_at") - F.unix_micros("at")
+    pairs = lookup(logged, published, ["request", "slot"], spread_by=["entry_id"])
     return pairs.where(wait.between(0, span)).select("entry_id", "message_id", "country", wait.alias("wait_us"))
 
 
 def denial_delivery_check(lines: DataFrame, messages: DataFrame, timeout: timedelta = PUBLISH_TIMEOUT) -> DataFrame:
     """The denials (``side`` "log") and events (``side`` "topic") that do not have exactly one match.
 
-    Matches are those of :func:`match_denials`, but are counted without being formed. Each item opens and
+    Matches are those of :func:`pair_sightings`, but are counted without being formed. Each item opens and
     closes the span of time in which it would match the other side, and a running total tells how many spans
     are open at each item's own time. A burst of identical denials thus costs no more than its rows.
     """
     opens, asks, closes = 0, 1, 2
+    side, span = F.col("side"), micros(timeout)
+    other, start = F.when(side == "log", "topic").otherwise("log"), F.when(side == "log", -span).otherwise(0)
 
-    def marks(items: DataFrame, id_column: str, side: str, other: str, start: int, end: int) -> DataFrame:
-        def mark(on_side: str, shift: int, kind: int) -> Column:
-            return F.struct(F.lit(on_side).alias("side"), (F.col("at") + shift).alias("at"), F.lit(kind).alias("kind"))
-
-        all_marks = F.array(mark(other, start, opens), mark(side, 0, asks), mark(other, end, closes))
-        return items.select("request", F.col(id_column).alias("id"), F.inline(all_marks))
+    def mark(on_side: Column, shift: Column | int, kind: int) -> Column:
+        return F.struct(on_side.alias("side"), (F.unix_micros("at") + shift).alias("at"), F.lit(kind).alias("kind"))
 
-    timeline = marks(_logged_denials(lines), "entry_id", "log", "topic", -micros(timeout), 0).union(
-        marks(_published_denials(messages), "message_id", "topic", "log", 0, micros(timeout))
-    )
+    marks = F.array(mark(other, start, opens), mark(side, 0, asks), mark(other, start + span, closes))
+    timeline = denial_sightings(lines, messages).distinct().select("request", "id", F.inline(marks))
     # An event without a readable time opens nothing, and asks before everything else, so it has no match.
     change = F.when(F.col("at").isNull(), 0).when(F.col("kind") == opens, 1).when(F.col("kind") == closes, -1)
     counted = running_total(timeline, ["request", "side"], ["at", "kind", "id"], change, "matches")
     return counted.where((F.col("kind") == asks) & (F.col("matches") != 1)).select("side", "id", "matches")
-
-
-def _request_key() -> Column:
-    """The matched fields as one text, in which nulls are equal to each other and to nothing else."""
-    return F.to_json(F.array(*MATCHED_FIELDS)).alias("request")
-
-
-def _logged_denials(lines: DataFrame) -> DataFrame:
-    denials = access_records(lines, "ts", *MATCHED_FIELDS, event_type=FORBIDDEN_COUNTRY.event_type)
-    return denials.select("entry_id", "country", _request_key(), F.unix_micros("ts").alias("at"))
-
-
-def _published_denials(messages: DataFrame) -> DataFrame:
-    at = F.unix_micros(parse_iso(F.col("event_ts"))).alias("at")
-    return drop_copies(published_events(messages).select("message_id", _request_key(), at), "message_id")

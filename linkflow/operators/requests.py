@@ -1,7 +1,8 @@
-"""Answering web requests from an object store. Every function takes a table or a stream of requests."""
+"""Answering web requests from an object store."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from linkflow.functions.html import DEFAULT_PREFIX, folder_of
 from linkflow.functions.json_objects import json_line
 from linkflow.functions.text import or_empty, regex_literal, strip
 from linkflow.functions.times import iso_text
-from linkflow.plans.skew import lookup
+from linkflow.plans.scratch import stage
+from linkflow.plans.skew import lookup, prefilter
 
 # The countries that are refused unless a policy names others.
 DENIED_COUNTRIES = ("Cuba", "Iran", "Iraq", "Libya", "Myanmar", "North Korea", "Sudan", "Syria", "Zimbabwe")
@@ -93,21 +95,10 @@ def object_sizes(objects: DataFrame) -> DataFrame:
     return objects.select("object_name", size.alias("size_bytes"))
 
 
-def lookup_objects(
-    requests: DataFrame, details: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
-) -> DataFrame:
-    """Screen the requests, and add whether each one's object was ``found`` in ``details``, with its columns there.
-
-    For a stream, a table of ``typical`` requests tells which objects are so popular that they need spreading.
-    """
-    joined = lookup(
-        screen_requests(requests, policy),
-        details.withColumn("found", F.lit(True)),
-        "object_name",
-        "left",
-        spread_by=["request_id"],
-        keys_like=None if typical is None else resolve_files(typical, policy.prefix),
-    )
+def lookup_objects(requests: DataFrame, details: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
+    """Screen the requests, and add whether each one's object was ``found`` in ``details``, with its columns there."""
+    present = details.withColumn("found", F.lit(True))
+    joined = lookup(screen_requests(requests, policy), present, "object_name", "left", spread_by=["request_id"])
     return joined.withColumn("found", F.col("found").isNotNull())
 
 
@@ -124,20 +115,23 @@ def with_outcome(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("event_type", event_type).withColumn("status", status)
 
 
-def classify_requests(
-    requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
-) -> DataFrame:
+def classify_requests(requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
     """Give each request its fields, ``found``, ``size_bytes`` and outcome. No body is ever shuffled."""
-    return with_outcome(lookup_objects(requests, object_sizes(objects), policy, typical))
+    return with_outcome(lookup_objects(requests, object_sizes(objects), policy))
 
 
 def build_responses(
-    requests: DataFrame, objects: DataFrame, policy: AccessPolicy = AccessPolicy(), typical: DataFrame | None = None
+    classified: DataFrame, objects: DataFrame, on: Sequence[str] = ("object_name",), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The response to each request: outcome, ``content_type``, ``body``, and the body's length and checksum."""
+    """The response to each classified request: outcome, ``content_type``, ``body``, and its length and checksum.
+
+    Only the bodies that are served are hashed and joined, by the columns ``on``. The requests are read twice, so
+    they should be stored. Their columns ``keep`` are passed on.
+    """
+    served = prefilter(objects.select(*on, "body"), classified.where(OK.applies).select(*on))
     # Checksums are taken before the join: once per object instead of once per request.
-    bodies = objects.select("object_name", "body", F.md5("body").alias("body_md5"))
-    answered = with_outcome(lookup_objects(requests, bodies, policy, typical))
+    bodies = stage(served.withColumn("body_md5", F.md5("body")))
+    answered = lookup(classified, bodies, on, "left", spread_by=["request_id"])
     errors = [outcome for outcome in OUTCOMES if outcome is not OK]
     error_body = F.coalesce(*(F.when(error.applies, error.error_text) for error in errors)).cast("binary")
     body = F.coalesce(error_body, "body")
@@ -150,6 +144,7 @@ def build_responses(
         F.octet_length(body).cast("long").alias("body_bytes"),
         F.coalesce(F.md5(error_body), "body_md5").alias("body_md5"),
         body.alias("body"),
+        *keep,
     )
 
 

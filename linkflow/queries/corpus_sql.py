@@ -1,7 +1,7 @@
 """What the queries in :mod:`linkflow.queries.corpus` return, in DuckDB SQL."""
 
 from linkflow.functions.html import FILLER
-from linkflow.queries.inputs_sql import MERGED_OBJECTS, SITE
+from linkflow.queries.inputs_sql import MERGED_OBJECTS, SITE, VERSIONS
 
 SCAN_PAGES = f"WITH {SITE} SELECT page_id, octet_length(body) AS size_bytes, html FROM pages"
 
@@ -69,3 +69,15 @@ OBJECT_CHANGES_MERGE = f"""
 WITH {MERGED_OBJECTS}
 SELECT object_name, octet_length(body) AS size_bytes, md5(body) AS body_md5, change_id, state FROM merged
 """
+
+OBJECT_HISTORY = f"""
+WITH {VERSIONS},
+turns AS (
+    FROM (FROM versions UNION ALL SELECT object_name, NULL, NULL, body FROM site_objects)
+    QUALIFY body IS DISTINCT FROM lag(body) OVER (PARTITION BY object_name ORDER BY since NULLS FIRST)
+)
+SELECT object_name, (count(body) OVER in_order)::INT AS version, since AS valid_from, change_id,
+       lead(since) OVER in_order AS valid_to, lead(if(body IS NULL, 'deleted', 'replaced')) OVER in_order AS ended_by,
+       octet_length(body) AS size_bytes, md5(body) AS body_md5
+FROM turns WINDOW in_order AS (PARTITION BY object_name ORDER BY since NULLS FIRST) QUALIFY body IS NOT NULL
+"""

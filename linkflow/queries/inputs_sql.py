@@ -122,17 +122,33 @@ EVENT_TYPE = """
 CASE WHEN unsupported THEN 'not_implemented' WHEN listed THEN 'forbidden_country' WHEN file = '' THEN 'bad_request'
      WHEN size_bytes IS NULL THEN 'not_found' ELSE 'ok' END"""
 
+VERSIONS = f"""
+versions AS (
+    SELECT object_name, {utc("changed_at")} AS since, change_id, body FROM object_changes
+    QUALIFY row_number() OVER (PARTITION BY object_name, changed_at ORDER BY change_id DESC) = 1
+)"""
+
+_OUTCOME = f"""{EVENT_TYPE} AS event_type,
+CASE event_type WHEN 'ok' THEN 200 WHEN 'not_found' THEN 404 WHEN 'not_implemented' THEN 501 ELSE 400 END AS status"""
+
+_DESCRIBED = "* EXCLUDE (body), octet_length(body) AS size_bytes, md5(body) AS object_md5"
+
 CLASSIFIED = f"""{RESOLVED},
 classified AS (
-    SELECT *, {EVENT_TYPE} AS event_type,
-           CASE event_type WHEN 'ok' THEN 200 WHEN 'not_found' THEN 404 WHEN 'not_implemented' THEN 501 ELSE 400 END
-               AS status
-    FROM resolved
-    LEFT JOIN (SELECT object_name, octet_length(body) AS size_bytes, md5(body) AS object_md5 FROM site_objects)
-        USING (object_name)
+    SELECT *, {_OUTCOME} FROM resolved LEFT JOIN (SELECT {_DESCRIBED} FROM site_objects) USING (object_name)
 )"""
 
-RESPONSES = f"""{CLASSIFIED},
+CLASSIFIED_AS_OF = f"""{RESOLVED}, {VERSIONS},
+seen AS (
+    SELECT r.*, change_id AS seen_id, if(change_id IS NULL, s.size_bytes, v.size_bytes) AS size_bytes,
+           if(change_id IS NULL, s.object_md5, v.object_md5) AS object_md5
+    FROM resolved r
+    LEFT JOIN (SELECT {_DESCRIBED} FROM site_objects) s ON s.object_name = r.object_name
+    ASOF LEFT JOIN (SELECT {_DESCRIBED} FROM versions) v ON v.object_name = r.object_name AND r.ts >= v.since
+),
+classified AS (SELECT *, {_OUTCOME}, if(status IN (200, 404), seen_id, NULL) AS change_id FROM seen)"""
+
+_ANSWERED = """
 responses AS (
     SELECT *,
            CASE event_type WHEN 'not_implemented' THEN 'Not Implemented' WHEN 'not_found' THEN 'Not Found'
@@ -142,6 +158,9 @@ responses AS (
     FROM classified
 )"""
 
+RESPONSES = f"{CLASSIFIED}, {_ANSWERED}"
+RESPONSES_AS_OF = f"{CLASSIFIED_AS_OF}, {_ANSWERED}"
+
 
 def sessions(requests: str) -> str:
     """``visits``: the rows of ``requests`` that have a client, with their visit's number as ``session``."""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.json_objects import parse_objects
 from linkflow.functions.text import decode_utf8
-from linkflow.operators.audit import AUDIT_FIELDS, parse_audit_lines
+from linkflow.operators.audit import AUDIT_FIELDS, delivery_counts, parse_audit_lines
 from linkflow.plans.scratch import scratch_path
 from linkflow.sources.logs import AuditLog
 from linkflow.sources.store import Store
-from linkflow.sources.tables import ACCESS_LINES, OBJECT_CHANGES, SITE_OBJECTS, TOPIC_MESSAGES, WEB_REQUESTS
+from linkflow.sources.tables import ACCESS_LINES, ALL_FILES, OBJECT_CHANGES, SITE_OBJECTS, TOPIC_MESSAGES, WEB_REQUESTS
 from linkflow.sources.topics import FolderTopic
 from linkflow.streaming import audit, link_upkeep, monitors, serving
 from linkflow.streaming.job import StreamJob
@@ -21,12 +21,21 @@ def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer, log and, where denied, publish a stream of requests; return the stored responses."""
     out = scratch_path(spark, "serving")
     requests, objects = WEB_REQUESTS.load_stream(spark, data_dir), SITE_OBJECTS.load(spark, data_dir)
-    topic, backlog = FolderTopic(f"{out}/topic"), WEB_REQUESTS.load(spark, data_dir)
     with StreamJob(spark, f"{out}/checkpoints") as job:
-        serving.serve(job, requests, objects, topic, f"{out}/responses", f"{out}/access_log", typical=backlog)
+        serving.serve(job, requests, objects, FolderTopic(f"{out}/topic"), f"{out}/responses", f"{out}/access_log")
     return job.written("responses").select("request_id", "ts", "event_type", "status", "body_bytes")
 
 
+def serve_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a stream of requests while uploads and deletions take effect; return the responses without bodies."""
+    out = scratch_path(spark, "serving")
+    requests, snapshot = WEB_REQUESTS.load_stream(spark, data_dir), SITE_OBJECTS.load(spark, data_dir)
+    changes = OBJECT_CHANGES.read_stream(spark, OBJECT_CHANGES.path_in(data_dir), ALL_FILES)
+    with StreamJob(spark, f"{out}/checkpoints") as job:
+        serving.serve_live(job, requests, snapshot, changes, FolderTopic(f"{out}/topic"), out)
+    return job.written("responses").drop("content_type", "body")
+
+
 def publish_denied_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an event per denied request; return each message's values and number of keys."""
     out = scratch_path(spark, "denials")
@@ -67,6 +76,15 @@ def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.written("alert_table")
 
 
+def reject_reasons_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside and explain every message that cannot be audited; return each once, with its problem."""
+    out = scratch_path(spark, "rejects")
+    with StreamJob(spark, f"{out}/checkpoints") as job:
+        audit.explain_rejects(job, TOPIC_MESSAGES.load_stream(spark, data_dir), f"{out}/rejects", f"{out}/errors")
+    counted = delivery_counts(job.written("rejects"), "problem")
+    return counted.select("message_id", "published_at", "problem", "deliveries", "payload_bytes", "payload_md5")
+
+
 def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn at-least-once deliveries into a table with each valid message once."""
     out = scratch_path(spark, "events")
@@ -88,8 +106,8 @@ def denial_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "pairs")
     lines, messages = ACCESS_LINES.load_stream(spark, data_dir), TOPIC_MESSAGES.load_stream(spark, data_dir)
     with StreamJob(spark, f"{out}/checkpoints") as job:
-        audit.pair_denials(job, lines, messages, f"{out}/pairs")
-    return job.written("pairs")
+        audit.pair_denials(job, lines, messages, out)
+    return audit.read_denial_pairs(spark, out)
 
 
 def outcome_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,21 @@ from linkflow.queries.inputs_sql import (
     MERGED_OBJECTS,
     RESOLVED,
     RESPONSES,
+    RESPONSES_AS_OF,
+    decoded,
     iso_text,
+    json_object,
     sessions,
     site,
+    utc,
 )
 
 SERVE_REQUESTS_STREAM = f"WITH {RESPONSES} SELECT request_id, ts, event_type, status, body_bytes FROM responses"
 
+SERVE_LIVE_STREAM = f"""
+WITH {RESPONSES_AS_OF} SELECT request_id, ts, event_type, status, body_bytes, body_md5, change_id FROM responses
+"""
+
 PUBLISH_DENIED_EVENTS = f"""
 WITH {RESOLVED}
 SELECT 'forbidden_country' AS reason, country, file, url_path AS path, client_ip AS remote_addr,
@@ -43,6 +51,17 @@ SELECT message_id,
 FROM decoded WHERE valid
 """
 
+# DuckDB also reads NaN and Infinity as JSON numbers, which the standard does not.
+REJECT_REASONS_STREAM = rf"""
+SELECT message_id, {utc("published_at")} AS published_at,
+       CASE WHEN regexp_full_match(text, '[ \t\r\n]*') THEN 'empty'
+            WHEN json_valid(text) AND NOT regexp_matches(text, '(?i)^\s*-?(nan|inf)') THEN 'not_object'
+            ELSE 'not_json' END AS problem,
+       count(*) AS deliveries, octet_length(payload) AS payload_bytes, md5(payload) AS payload_md5
+FROM (SELECT *, {decoded("payload")} AS text FROM topic_messages)
+WHERE {json_object("text")} IS NULL GROUP BY ALL
+"""
+
 DEDUP_EVENTS_STREAM = f"""
 WITH {DECODED_EVENTS}
 SELECT DISTINCT message_id, published_at, country, file, path, remote_addr, event_ts FROM decoded WHERE valid

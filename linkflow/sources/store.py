@@ -4,6 +4,9 @@ Overwriting a Parquet folder destroys the old table before the new one exists. A
 to new folders instead, and then lists the current folders in a small numbered manifest. A job that stops
 before that leaves the earlier tables readable. Nothing is ever deleted: :meth:`Store.unused_folders` tells
 a retention policy what may go. A store has one writer at a time.
+
+A table that is kept by upserts is divided into parts by a hash or a time in its key, so that looking up or changing
+a few rows touches only their parts.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +25,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkflow.plans.ordered import top_per_group
+from linkflow.plans.sizes import is_single_machine, shuffle_partitions
+from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
 from linkflow.sources.parquet import WRITE_OPTIONS
 
 MANIFESTS = "manifests"
-# Upserts are kept beside their table and folded into it once there are this many.
+PART = "_part"
+# Upserts are kept beside their part of a table and folded into it once there are this many.
 MAX_PENDING_UPSERTS = 16
 
 
+def by_hash(spark: SparkSession, *columns: str) -> str:
+    """A layout, as the SQL for a row's part: as many even parts as the session has tasks for a shuffle."""
+    parts = spark.sparkContext.defaultParallelism if is_single_machine(spark) else shuffle_partitions(spark)
+    return f"pmod(xxhash64({', '.join(columns)}), {parts})"
+
+
+def by_period(column: str, span: timedelta = timedelta(days=1)) -> str:
+    """A layout with a part for each period of a time column, so that old parts come to rest."""
+    return f"floor(unix_seconds({column}) / {span // timedelta(seconds=1)})"
+
+
 class Store:
     """The named tables in a folder, as of the last commit."""
 
@@ -48,11 +67,23 @@ class Store:
         """What the last commit recorded about itself, such as the micro-batch that it covers."""
         return self._manifest["note"]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or only those whose key columns occur in ``matching``."""
+    def read(self, name: str, matching: DataFrame | None = None, since: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table.
+
+        Of a table kept by upserts, one can ask for just the rows that agree with a row of ``matching``, which has
+        columns of the key, or for just the parts from that of the earliest row of ``since`` on. Either must have the
+        columns of the layout. Other parts are then not opened.
+        """
         if name not in self:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self.path}")
-        return self._read(self._manifest["tables"][name], matching)
+        table = self._manifest["tables"][name]
+        if since is not None:
+            first = since.agg(F.min(F.expr(table["layout"]))).first()[0]
+            table = _narrowed(table, lambda part: first is not None and part >= first)
+        if matching is not None:
+            wanted = {part for (part,) in matching.selectExpr(table["layout"]).distinct().collect()}
+            table = _narrowed(table, wanted.__contains__)
+        return self._read(table, matching)
 
     @contextmanager
     def commit(self, **note: Any) -> Iterator[Change]:
@@ -69,13 +100,22 @@ class Store:
         tables = self._manifest["tables"]
         used = {folder for table in tables.values() for folder in table["folders"] + table["upserts"]}
         root = Location(self.spark, self.path)
-        present = (f"{name}/{folder}" for name in tables for folder in (root / name).names())
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+        unused, still_needed = [], {folder.partition(f"/{PART}=")[0] for folder in used}
+        for written in (f"{name}/{folder}" for name in tables for folder in (root / name).names()):
+            unused += sorted(set(self._part_folders(written)) - used) if written in still_needed else [written]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _part_folders(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
 
     def _read(self, table: dict[str, Any], matching: DataFrame | None = None) -> DataFrame:
         def scan(folders: list[str], schema: StructType) -> DataFrame:
             found = self.spark.read.load([f"{self.path}/{folder}" for folder in folders], table["format"], schema)
-            return found if matching is None else found.join(matching, matching.columns, "semi")
+            if matching is None or not folders:
+                return found
+            rest_of_key = [name for name in table["key"] if name not in matching.columns]
+            return lookup(found, matching.distinct(), matching.columns, "semi", spread_by=rest_of_key)
 
         schema = StructType.fromJson(table["schema"])
         rows = scan(table["folders"], schema)
@@ -93,7 +133,7 @@ class Change:
 
     def __init__(self, store: Store, version: int, tables: dict[str, Any]):
         self._store = store
-        self._version = version
+        self.version = version
         self.tables = tables
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -113,24 +153,46 @@ class Change:
         else:
             self.replace(name, rows, file_format)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None, layout: str | None = None
+    ) -> None:
         """Drop the rows with the keys in ``remove``, then add ``rows``, replacing those with the same ``key``.
 
-        Only the given rows are written, so the cost follows the size of the change and not of the table.
+        Only the given rows are written, so the cost follows the size of the change and not of the table. The first
+        upsert fixes the ``layout``, which must depend on the key alone, and is by default a hash of it.
         """
         if name not in self.tables:
-            self.replace(name, rows)
+            layout = layout or by_hash(self._store.spark, *key)
+            described = {"format": "parquet", "schema": rows.schema.jsonValue(), "key": list(key), "layout": layout}
+            self.tables[name] = {**described, "folders": self._write_parts(name, rows, layout), "upserts": []}
             return
         marked = rows.withColumn("_deleted", F.lit(False))
         if remove is not None:
             marked = marked.unionByName(remove.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        table = self.tables[name]
-        table["key"] = list(key)
-        table["upserts"].append(self._write(name, marked.withColumn("_version", F.lit(self._version).cast("long"))))
-        if len(table["upserts"]) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self._store._read(table))
-
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        folder = f"{name}/{self._version:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(f"{self._store.path}/{folder}", file_format, **WRITE_OPTIONS)
+        table, versioned = self.tables[name], marked.withColumn("_version", F.lit(self.version).cast("long"))
+        table["upserts"] += self._write_parts(name, versioned, table["layout"])
+
+        due = {part for part, count in Counter(map(_part_of, table["upserts"])).items() if count >= MAX_PENDING_UPSERTS}
+        if due:
+            folded = self._write_parts(name, self._store._read(_narrowed(table, due.__contains__)), table["layout"])
+            table.update(_narrowed(table, lambda part: part not in due))
+            table["folders"] += folded
+
+    def _write_parts(self, name: str, rows: DataFrame, layout: str) -> list[str]:
+        divided = rows.withColumn(PART, F.expr(layout)).hint("rebalance", PART)
+        return self._store._part_folders(self._write(name, divided, divided_by=PART))
+
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", divided_by: str | None = None) -> str:
+        folder = f"{name}/{self.version:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(f"{self._store.path}/{folder}", file_format, partitionBy=divided_by, **WRITE_OPTIONS)
         return folder
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _narrowed(table: dict[str, Any], is_wanted: Callable[[int], bool]) -> dict[str, Any]:
+    """The description of a table with only the folders of the wanted parts."""
+    lists = ("folders", "upserts")
+    return table | {kind: [folder for folder in table[kind] if is_wanted(_part_of(folder))] for kind in lists}

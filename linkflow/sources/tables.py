@@ -11,6 +11,8 @@ from linkflow.sources.locations import Location
 
 # Keeps the micro-batches of a long backlog small enough to commit, and so to resume, at short intervals.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# As ``files_per_batch``, this lifts that limit.
+ALL_FILES = 2**31 - 1
 
 # Parquet splits only between row groups, so a few files of modest size would leave most cores without work.
 MIN_BYTES_PER_CORE = 64 * 1024

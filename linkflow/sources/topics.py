@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkflow.sources.locations import Location
+from linkflow.sources.folders import Folder
 from linkflow.sources.tables import TOPIC_MESSAGES
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Add a batch of ``message_id`` and ``payload`` rows."""
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Add a batch of ``message_id`` and ``payload`` rows, once per ``label`` if the topic can tell."""
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that adds a stream of ``message_id`` and ``payload`` rows."""
@@ -39,10 +39,8 @@ class FolderTopic:
 
     path: str
 
-    def publish(self, messages: DataFrame) -> None:
-        if (Location(messages.sparkSession, self.path) / "_spark_metadata").exists():
-            raise ValueError(f"{self.path} belongs to a stream, so its subscribers would not see a batch")
-        self._stamped(messages).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, label: str) -> None:
+        Folder(self.path, TOPIC_MESSAGES.schema).add(self._stamped(messages), label)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
@@ -70,7 +68,7 @@ class KafkaTopic:
     brokers: str
     name: str
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str) -> None:
         self.to_records(messages).write.format("kafka").options(**self._options(topic=self.name)).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:

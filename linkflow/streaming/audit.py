@@ -1,25 +1,36 @@
 """Consuming denial events.
 
-By default no row is dropped for being late, so the stateful jobs set no watermark and keep their keys for good.
-That state lives in RocksDB and is spread over the cluster by key.
+No row is dropped for being late, so the stateful jobs set no watermark and keep their keys for good. That state
+lives in RocksDB or in a store, and is spread over the cluster by key.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.functions.times import micros, period_start
-from linkflow.operators.audit import alert_lines, audit_log_lines, decode_events, published_events, rejected_messages
-from linkflow.operators.denials import match_denials
+from linkflow.functions.times import period_start
+from linkflow.operators.audit import (
+    alert_lines,
+    audit_log_lines,
+    decode_events,
+    error_lines,
+    published_events,
+    rejected_messages,
+)
+from linkflow.operators.denials import PUBLISH_TIMEOUT, denial_sightings, pair_sightings
+from linkflow.plans.scratch import stage
 from linkflow.plans.skew import drop_copies
+from linkflow.sources.folders import Folder, text_folder
+from linkflow.sources.locations import Location
 from linkflow.sources.logs import AuditLog
-from linkflow.sources.store import Change, Store
+from linkflow.sources.store import Change, Store, by_period
+from linkflow.sources.tables import TOPIC_MESSAGES
 from linkflow.streaming.job import StreamJob
 
-BURSTS = "bursts"
+BURSTS, SIGHTINGS = "bursts", "sightings"
 
 
 def archive_messages(job: StreamJob, messages: DataFrame, archive: str) -> None:
@@ -28,44 +39,51 @@ def archive_messages(job: StreamJob, messages: DataFrame, archive: str) -> None:
 
 
 def audit_denials(
-    job: StreamJob, messages: DataFrame, log: AuditLog, alerts: str, rejects: str, clock: Column | None = None
+    job: StreamJob,
+    messages: DataFrame,
+    log: AuditLog,
+    alerts: str,
+    rejects: str,
+    clock: Column | None = None,
+    errors: str | None = None,
 ) -> None:
     """Append an audit record and an alert for every valid delivery, and set the others aside in ``rejects``.
 
-    Offsets are committed after the files, so a message counts as consumed only once it is stored.
+    Each delivery is decoded and stamped once, so its record and its alert show the same time. A rejected one keeps
+    its bytes and its problem, and gets a line in ``errors`` if that is given. Offsets are committed after the files,
+    so a message counts as consumed only once it is stored.
     """
-    decoded = decode_events(messages, clock)
-    job.append("audit_log", audit_log_lines(decoded), log.live_folder, "text")
-    job.append("rejects", rejected_messages(decoded), rejects)
-    write_alerts(job, messages, alerts, clock=clock)
+
+    def derive(batch: DataFrame, _: str) -> dict[str, DataFrame]:
+        decoded = stage(batch)
+        valid = {"audit_log": audit_log_lines(decoded), "alerts": alert_lines(decoded).select("line")}
+        return valid | _reject_frames(rejected_messages(decoded))
+
+    outputs = {"audit_log": text_folder(log.live_folder, "log_line"), "alerts": text_folder(alerts, "line")}
+    job.fan_out("audit", decode_events(messages, clock), derive, outputs | _reject_folders(rejects, errors))
+
+
+def explain_rejects(job: StreamJob, messages: DataFrame, rejects: str, errors: str) -> None:
+    """Keep every invalid delivery in ``rejects`` with its bytes and problem, and write a line on it to ``errors``."""
+    rejected, outputs = rejected_messages(decode_events(messages)), _reject_folders(rejects, errors)
+    job.fan_out("reasons", rejected, lambda batch, _: _reject_frames(stage(batch)), outputs)
 
 
 def write_alerts(
     job: StreamJob, messages: DataFrame, text: str, table: str | None = None, clock: Column | None = None
 ) -> None:
     """Write an alert for every valid delivery as text and, if asked, into a ``table`` with its message id."""
-    alerts = alert_lines(decode_events(messages, clock))
-    job.append("alerts", alerts.select("line"), text, "text")
+    outputs = {"alerts": text_folder(text, "line")}
     if table is not None:
-        job.append("alert_table", alerts, table)
-
-
-def deduplicate_events(
-    job: StreamJob, messages: DataFrame, events: str, rejects: str, horizon: timedelta | None = None
-) -> None:
-    """Store each message once, in ``events`` if it is valid and in ``rejects`` if not.
-
-    Where the topic promises to deliver within some ``horizon`` of publication, passing it bounds the state.
-    """
+        outputs["alert_table"] = Folder(table, "message_id long, line string")
+    alerts = alert_lines(decode_events(messages, clock))
+    job.fan_out("alerts", alerts, lambda batch, _: {"alerts": batch.select("line"), "alert_table": batch}, outputs)
 
-    def once(rows: DataFrame) -> DataFrame:
-        if horizon is None:
-            return drop_copies(rows, "message_id")
-        recent = rows.withWatermark("published_at", f"{micros(horizon)} microseconds")
-        return recent.dropDuplicates(["message_id", "published_at"])
 
-    job.append("events", once(published_events(messages)), events)
-    job.append("rejected_once", once(rejected_messages(decode_events(messages))), rejects)
+def deduplicate_events(job: StreamJob, messages: DataFrame, events: str, rejects: str) -> None:
+    """Store each message once, however late it comes: in ``events`` if it is valid and in ``rejects`` if not."""
+    job.append("events", drop_copies(published_events(messages), "message_id"), events)
+    job.append("rejected_once", drop_copies(rejected_messages(decode_events(messages)), "message_id"), rejects)
 
 
 def alert_on_bursts(
@@ -86,11 +104,47 @@ def alert_on_bursts(
     )
 
     def update(changed: DataFrame, _: Store, change: Change) -> None:
-        change.upsert(BURSTS, changed, key)
+        change.upsert(BURSTS, changed, key, layout=by_period("window_start"))
 
     job.maintain(BURSTS, bursts, path, update, output_mode="update")
 
 
-def pair_denials(job: StreamJob, lines: DataFrame, messages: DataFrame, pairs: str) -> None:
-    """Append each pair of a logged denial and its event as soon as both have arrived, in either order."""
-    job.append("pairs", match_denials(lines, messages), pairs)
+def pair_denials(job: StreamJob, lines: DataFrame, messages: DataFrame, path: str) -> None:
+    """Append each pair of a logged denial and its event to ``path``/pairs once both have arrived, in either order.
+
+    Every denial and event is stored once, by day. A batch is joined only with those from the same few seconds.
+    """
+    pairs, is_new = _pairs_folder(path), F.col("is_new")
+
+    def update(batch: DataFrame, store: Store, change: Change) -> None:
+        arrived = stage(batch.distinct().withColumn("slot", period_start("at", PUBLISH_TIMEOUT)))
+        seen = arrived.withColumn("is_new", F.lit(True))
+        if SIGHTINGS in store:
+            nearby = F.array(*(F.col("slot") + step * PUBLISH_TIMEOUT for step in (-1, 0, 1)))
+            earlier = store.read(SIGHTINGS, matching=arrived.select(F.explode(nearby).alias("slot")))
+            both = seen.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            seen = stage(both.groupBy(*arrived.columns).agg(F.every(is_new).alias("is_new")))
+        found = pair_sightings(seen.where(is_new), seen).union(pair_sightings(seen.where(~is_new), seen.where(is_new)))
+        pairs.add(found, f"commit-{change.version}")
+        change.upsert(SIGHTINGS, seen.where(is_new).drop("is_new"), ["slot", "side", "id"], layout=by_period("slot"))
+
+    Location(job.spark, pairs.path).make_folder()
+    job.maintain(SIGHTINGS, denial_sightings(lines, messages).dropna(subset="at"), path, update)
+
+
+def read_denial_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The pairs that :func:`pair_denials` has found so far."""
+    return _pairs_folder(path).read(spark)
+
+
+def _pairs_folder(path: str) -> Folder:
+    return Folder(f"{path}/pairs", "entry_id long, message_id long, country string, wait_us long")
+
+
+def _reject_frames(rejected: DataFrame) -> dict[str, DataFrame]:
+    return {"rejects": rejected, "errors": error_lines(rejected)}
+
+
+def _reject_folders(rejects: str, errors: str | None) -> dict[str, Folder]:
+    folders = {"rejects": Folder(rejects, f"{TOPIC_MESSAGES.schema}, problem string")}
+    return folders if errors is None else folders | {"errors": text_folder(errors, "line")}

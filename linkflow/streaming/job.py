@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkflow.plans.overlap import side_by_side
 from linkflow.plans.scratch import scratch_scope
 from linkflow.plans.sizes import is_single_machine
+from linkflow.sources.folders import Folder
+from linkflow.sources.locations import Location
 from linkflow.sources.store import Change, Store
 
 # Used where the session makes no choice of its own: state that grows with the data belongs on disk.
@@ -31,15 +35,15 @@ class StreamJob:
     """Streaming queries that share a checkpoint folder and a trigger, and that stop together.
 
     With ``every``, such as ``"10 seconds"``, they run until they are stopped; without it, until the input
-    that is there has been used up. Leaving the ``with`` block waits for that. Each output is a query of its
-    own, so one output may be a batch ahead of another, but each is complete and free of repeats.
+    that is there has been used up. Leaving the ``with`` block waits for that. One output may be a batch
+    ahead of another, but each is complete and free of repeats.
     """
 
     def __init__(self, spark: SparkSession, checkpoints: str, every: str | None = None):
         self.spark = spark
         self._checkpoints = checkpoints.rstrip("/")
         self._trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        self._readers: dict[str, DataFrameReader] = {}
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> StreamJob:
@@ -52,10 +56,10 @@ class StreamJob:
         finally:
             self.stop()
 
-    def start(self, name: str, writer: DataStreamWriter, **settings: str) -> None:
-        """Start ``writer`` from the checkpoint ``name``, with ``settings`` where the session has none of its own."""
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Start ``writer`` from the checkpoint ``name``."""
         checkpoint = f"{self._checkpoints}/{name}"
-        defaults = {**STATE_SETTINGS, **settings}
+        defaults = dict(STATE_SETTINGS)
         if is_single_machine(self.spark):
             # Each partition opens state stores of its own, and Spark's default of 200 is meant for a cluster.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -70,15 +74,38 @@ class StreamJob:
                 for key in unset:
                     self.spark.conf.unset(key)
 
-    def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
+    def append(self, name: str, rows: DataFrame, path: str, file_format: str = "parquet") -> None:
         """Append ``rows`` to the folder ``path``, exactly once."""
-        # A streaming file sink takes the options of its format from the session only.
-        self.start(name, rows.writeStream.format(file_format).option("path", path), **options)
-        self._readers[name] = self.spark.read.format(file_format).schema(rows.schema).option("path", path)
+        self.start(name, rows.writeStream.format(file_format).option("path", path))
+        self._readers[name] = partial(self.spark.read.load, path, file_format, rows.schema)
+
+    def fan_out(
+        self,
+        name: str,
+        rows: DataFrame,
+        derive: Callable[[DataFrame, str], Mapping[str, DataFrame]],
+        outputs: Mapping[str, Folder],
+    ) -> None:
+        """For each micro-batch, add the frames that ``derive(batch, label)`` returns to their ``outputs``, exactly once.
+
+        All outputs come from the same batch, so they agree on its clock, also when it is replayed after a stop.
+        """
+
+        def write(batch: DataFrame, number: int) -> None:
+            label = f"{_stream_of(batch)}-{number}"
+            with scratch_scope(self.spark):
+                frames = derive(batch, label)
+                side_by_side(self.spark, *(partial(folder.add, frames[key], label) for key, folder in outputs.items()))
+
+        for key, folder in outputs.items():
+            Location(self.spark, folder.path).make_folder()
+            self._readers[key] = partial(folder.read, self.spark)
+        with _starting:
+            self.start(name, rows.writeStream.foreachBatch(write))
 
     def written(self, name: str) -> DataFrame:
-        """The rows that :meth:`append` has committed so far under ``name``."""
-        return self._readers[name].load()
+        """The rows that :meth:`append` or :meth:`fan_out` has written so far to the output ``name``."""
+        return self._readers[name]()
 
     def maintain(
         self,
@@ -95,7 +122,7 @@ class StreamJob:
         store = Store(self.spark, path)
 
         def apply(batch: DataFrame, number: int) -> None:
-            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            stream = _stream_of(batch)
             applied = store.note.get("batch", -1)
             if store.note.get("stream", stream) != stream:
                 raise ValueError(f"{path} is kept by a stream with another checkpoint")
@@ -124,3 +151,8 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+
+
+def _stream_of(batch: DataFrame) -> str:
+    """The id of the running query, which stays the same across restarts from one checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -1,9 +1,14 @@
 """Keeping a stored link graph current while pages are uploaded and deleted.
 
-The graph is stored with one row per page: its version, all the ``targets`` written in it, and those of them
-that are ``kept`` because they are pages right now. A deleted page stays, with null lists, so that a late
-upload cannot revive it. A batch rewrites only the changed pages and those that link to a page that has
-appeared or gone, and parses no HTML but that of the uploads.
+The store has three tables, each divided into parts by the page that it is looked up by:
+
+- ``page_links``: each page's version and the ``targets`` written in it. A deleted page stays, with null targets,
+  so that a late upload cannot revive it.
+- ``mentions``: for each target, whether or not it is a page, the pages in which it is written.
+- ``edges``: the links between current pages.
+
+A batch reads and writes only the parts that hold its pages, their targets, and the pages that mention one that has
+appeared or gone. It parses no HTML but that of the uploads.
 """
 
 from __future__ import annotations
@@ -12,45 +17,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.html import DEFAULT_PREFIX, link_targets, page_id_of
-from linkflow.operators.adjacency import target_lists
 from linkflow.operators.changes import snapshot_versions, winning_changes
-from linkflow.plans.scratch import stage
+from linkflow.operators.links import renumber_links
+from linkflow.plans.overlap import side_by_side
+from linkflow.plans.scratch import scratch_scope, stage
 from linkflow.plans.skew import lookup
-from linkflow.sources.store import Change, Store
+from linkflow.sources.store import Change, Store, by_hash
 from linkflow.streaming.job import StreamJob
 
-PAGES = "page_links"
+PAGES, MENTIONS, EDGES = "page_links", "mentions", "edges"
 
 
 def maintain_link_graph(
     job: StreamJob, objects: DataFrame, changes: DataFrame, path: str, prefix: str = DEFAULT_PREFIX
 ) -> None:
     """Build the graph of the snapshot ``objects`` unless it is stored already, then follow ``changes``."""
-    graph = Store(job.spark, path)
+    spark, graph = job.spark, Store(job.spark, path)
     if PAGES not in graph:
-        pages = stage(_page_versions(snapshot_versions(objects), prefix))
-        with graph.commit() as first:
-            first.replace(PAGES, _with_kept_links(pages, _live_ids(pages)))
+        with scratch_scope(spark), graph.commit() as first:
+            pages = stage(_page_versions(snapshot_versions(objects), prefix))
+            first.upsert(PAGES, pages, ["page_id"])
+            first.upsert(MENTIONS, _mentions(pages), ["dst", "src"], layout=by_hash(spark, "dst"))
+            first.upsert(EDGES, _edges(pages, _live_ids(pages)), ["src", "pos"], layout=by_hash(spark, "src"))
     job.maintain(PAGES, _page_versions(changes, prefix), path, _apply_changes)
 
 
 def read_link_graph(spark: SparkSession, path: str) -> DataFrame:
     """The current links as ``src``, ``pos`` and ``dst``."""
-    pages = Store(spark, path).read(PAGES)
-    return pages.select(F.col("page_id").alias("src"), F.posexplode("kept").alias("pos", "dst"))
+    return Store(spark, path).read(EDGES)
 
 
 def _apply_changes(batch: DataFrame, store: Store, change: Change) -> None:
-    stored, is_live = store.read(PAGES).drop("kept"), F.col("targets").isNotNull()
-    changed = stage(winning_changes(stored, batch, "page_id", was_live=is_live))
-    unchanged = stored.join(changed.select("page_id"), "page_id", "anti")
-
-    came_or_went = changed.where(is_live != F.coalesce("was_live", F.lit(False))).select(F.col("page_id").alias("dst"))
-    affected = lookup(_all_links(unchanged), came_or_went, "dst", "semi", spread_by=["src", "pos"])
-    relinked = unchanged.join(affected.select(F.col("src").alias("page_id")).distinct(), "page_id", "semi")
-
-    touched = stage(changed.drop("was_live").unionByName(relinked))
-    change.upsert(PAGES, _with_kept_links(touched, _live_ids(unchanged).union(_live_ids(changed))), ["page_id"])
+    batch, targets = stage(batch), F.col("targets")
+    stored = store.read(PAGES, matching=batch.select("page_id"))
+    replaced = stage(winning_changes(stored, batch, "page_id", before=targets))
+    changed = replaced.drop("before")
+
+    def unchanged(ids: DataFrame) -> DataFrame:
+        return store.read(PAGES, matching=stage(ids.toDF("page_id").distinct().join(changed, "page_id", "anti")))
+
+    came_or_went = replaced.where(targets.isNull() != F.col("before").isNull()).select(F.col("page_id").alias("dst"))
+    touched = stage(changed.unionByName(unchanged(store.read(MENTIONS, matching=came_or_went).select("src"))))
+    edges = _edges(touched, _live_ids(changed.unionByName(unchanged(_written_links(touched).select("dst")))))
+    old_edges = store.read(EDGES, matching=touched.select(F.col("page_id").alias("src")))
+    old_mentions = _mentions(replaced.withColumn("targets", F.col("before")))
+    side_by_side(
+        store.spark,
+        lambda: change.upsert(PAGES, changed, ["page_id"]),
+        lambda: change.upsert(MENTIONS, _mentions(changed), ["dst", "src"], remove=old_mentions),
+        lambda: change.upsert(EDGES, edges, ["src", "pos"], remove=old_edges),
+    )
 
 
 def _page_versions(versions: DataFrame, prefix: str) -> DataFrame:
@@ -60,13 +76,17 @@ def _page_versions(versions: DataFrame, prefix: str) -> DataFrame:
 
 
 def _live_ids(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("targets").isNotNull()).select(F.col("page_id").alias("dst"))
+    return stage(pages.where(F.col("targets").isNotNull()).select(F.col("page_id").alias("dst")))
 
 
-def _all_links(pages: DataFrame) -> DataFrame:
+def _written_links(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").alias("src"), F.posexplode("targets").alias("pos", "dst"))
 
 
-def _with_kept_links(pages: DataFrame, live_ids: DataFrame) -> DataFrame:
-    links = lookup(_all_links(pages), live_ids, "dst", "semi", spread_by=["src", "pos"])
-    return pages.join(target_lists(pages.select("page_id"), links).toDF("page_id", "kept"), "page_id")
+def _mentions(pages: DataFrame) -> DataFrame:
+    targets = F.array_compact(F.array_distinct("targets"))
+    return pages.select(F.explode(targets).alias("dst"), F.col("page_id").alias("src"))
+
+
+def _edges(pages: DataFrame, live_ids: DataFrame) -> DataFrame:
+    return renumber_links(lookup(_written_links(pages), live_ids, "dst", "semi", spread_by=["src", "pos"]))

@@ -12,12 +12,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.functions.times import micros
 from linkflow.operators.requests import AccessPolicy, classify_requests, object_sizes, resolve_client_ips
 from linkflow.operators.sessions import SESSION_GAP, merge_spans, request_spans
 from linkflow.operators.traffic import object_hits, outcome_windows
-from linkflow.plans.scratch import reusable, stage, stage_and_measure
-from linkflow.sources.store import Change, Store
+from linkflow.plans.scratch import reusable, stage
+from linkflow.sources.store import Change, Store, by_period
 from linkflow.streaming.job import StreamJob
 
 WINDOWS = "outcome_windows"
@@ -33,7 +32,9 @@ def count_outcomes(
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
         windows = outcome_windows(classify_requests(batch, sizes, policy))
-        _accumulate(store, change, WINDOWS, windows, ["window_start", "event_type"], requests=F.sum, bytes_served=F.sum)
+        key = ["window_start", "event_type"]
+        totals = _accumulated(store, WINDOWS, windows, key, requests=F.sum, bytes_served=F.sum)
+        change.upsert(WINDOWS, totals, key, layout=by_period("window_start"))
 
     job.maintain(WINDOWS, requests, path, update)
 
@@ -48,42 +49,40 @@ def count_object_hits(
         zero, never = F.lit(0).cast("long"), F.lit(None).cast("timestamp")
         unused = {"hits": zero, "bytes_served": zero, "first_ts": never, "last_ts": never}
         with counters.commit() as first:
-            first.replace(COUNTERS, sizes.select("object_name").withColumns(unused))
+            first.upsert(COUNTERS, sizes.select("object_name").withColumns(unused), ["object_name"])
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
         hits = object_hits(classify_requests(batch, sizes, policy))
         folds = {"hits": F.sum, "bytes_served": F.sum, "first_ts": F.min, "last_ts": F.max}
-        _accumulate(store, change, COUNTERS, hits, ["object_name"], **folds)
+        change.upsert(COUNTERS, _accumulated(store, COUNTERS, hits, ["object_name"], **folds), ["object_name"])
 
     job.maintain(COUNTERS, requests, path, update)
 
 
 def track_sessions(job: StreamJob, requests: DataFrame, path: str, gap: timedelta = SESSION_GAP) -> None:
     """Keep each client's visits in the table ``sessions``; a late request may extend one or join two."""
-    key = ["client_ip", "started_at"]
+    key = ["client_ip", "ended_at"]
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
-        spans = request_spans(resolve_client_ips(batch), gap)
-        if SESSIONS not in store:
-            change.replace(SESSIONS, merge_spans(spans, gap))
-            return
-        spans, earliest = stage_and_measure(spans, start=F.min(F.unix_micros("started_at")))
-        if earliest["start"] is None:
-            return
-        # The time filter reaches the Parquet scan, which then skips the files of long-finished visits.
-        nearby = store.read(SESSIONS, matching=spans.select("client_ip"))
-        nearby = stage(nearby.where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest["start"] - micros(gap)))))
-        change.upsert(SESSIONS, merge_spans(nearby.unionByName(spans), gap), key, remove=nearby)
+        spans, nearby = request_spans(resolve_client_ips(batch), gap), None
+        if SESSIONS in store:
+            spans = stage(spans)
+            # A visit that ended before a client's ``reach`` cannot be extended, and the days before it stay shut.
+            reach = spans.groupBy("client_ip").agg((F.min("started_at") - gap).alias("reach"))
+            recent = store.read(SESSIONS, since=reach.select(F.col("reach").alias("ended_at")))
+            nearby = stage(recent.join(reach, "client_ip").where(F.col("ended_at") >= F.col("reach")).drop("reach"))
+            spans = spans.unionByName(nearby)
+        change.upsert(SESSIONS, merge_spans(spans, gap), key, remove=nearby, layout=by_period("ended_at"))
 
     job.maintain(SESSIONS, requests, path, update)
 
 
-def _accumulate(
-    store: Store, change: Change, name: str, rows: DataFrame, key: Sequence[str], **folds: Callable[[str], Column]
-) -> None:
-    """Fold a batch's ``rows`` into the stored rows with the same ``key``, each column by its own aggregate."""
-    if name in store:
-        rows = stage(rows)
-        both = store.read(name, matching=rows.select(*key)).unionByName(rows)
-        rows = both.groupBy(*key).agg(*(fold(column).alias(column) for column, fold in folds.items()))
-    change.upsert(name, rows, key)
+def _accumulated(
+    store: Store, name: str, rows: DataFrame, key: Sequence[str], **folds: Callable[[str], Column]
+) -> DataFrame:
+    """A batch's ``rows`` folded with the stored rows that have the same ``key``, each column by its own aggregate."""
+    if name not in store:
+        return rows
+    rows = stage(rows)
+    both = store.read(name, matching=rows.select(*key)).unionByName(rows)
+    return both.groupBy(*key).agg(*(fold(column).alias(column) for column, fold in folds.items()))

@@ -1,13 +1,24 @@
-"""Answering a stream of requests."""
+"""Answering a stream of requests.
+
+Each micro-batch is answered like a table: its own hot objects are measured, and only the bodies that it serves
+are fetched.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from linkflow.jobs.serving import response_folder
 from linkflow.operators.access_log import access_log_lines
+from linkflow.operators.changes import build_responses_as_of, classify_at_request_time
 from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events, object_sizes
-from linkflow.plans.scratch import reusable
-from linkflow.sources.parquet import RESPONSE_OPTIONS
+from linkflow.plans.scratch import reusable, stage
+from linkflow.sources.folders import Folder, text_folder
+from linkflow.sources.parquet import WRITE_OPTIONS
+from linkflow.sources.tables import OBJECT_CHANGES
 from linkflow.sources.topics import Topic
 from linkflow.streaming.job import StreamJob
 
@@ -15,20 +26,58 @@ from linkflow.streaming.job import StreamJob
 def serve(
     job: StreamJob,
     requests: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | Callable[[], DataFrame],
     topic: Topic,
     responses: str,
     access_log: str,
     policy: AccessPolicy = AccessPolicy(),
-    typical: DataFrame | None = None,
 ) -> None:
     """Append a response and a log line for every request, and publish an event for every denial.
 
-    The requests for objects that are hot in ``typical``, a table of recent requests, are spread over many tasks.
+    If ``objects`` is a function, it is called for each batch, so that objects uploaded meanwhile are served.
+    """
+    fixed_sizes = None if callable(objects) else reusable(object_sizes(objects))
+
+    def answer(batch: DataFrame, _: str) -> dict[str, DataFrame]:
+        current = objects() if callable(objects) else objects
+        classified = stage(classify_requests(batch, current if callable(objects) else fixed_sizes, policy))
+        return {"responses": build_responses(classified, current), "access_log": access_log_lines(classified)}
+
+    outputs = {"responses": response_folder(responses), "access_log": text_folder(access_log, "log_line")}
+    job.fan_out("answers", requests, answer, outputs)
+    publish_denials(job, requests, topic, policy)
+
+
+def serve_live(
+    job: StreamJob,
+    requests: DataFrame,
+    snapshot: DataFrame,
+    changes: DataFrame,
+    topic: Topic,
+    output: str,
+    policy: AccessPolicy = AccessPolicy(),
+) -> None:
+    """Like :func:`serve`, on a site that starts as ``snapshot`` and follows a stream of uploads and deletions.
+
+    A request is answered from the version that its object had at the request's own time, among the changes that have
+    arrived, and the answer is never revised. So read ``changes`` without a limit per batch: then they cannot fall
+    behind the requests. ``output`` gets the folders ``responses``, ``access_log`` and ``changes``.
     """
-    classified = classify_requests(requests, reusable(object_sizes(objects)), policy, typical)
-    job.append("responses", build_responses(requests, objects, policy, typical), responses, **RESPONSE_OPTIONS)
-    job.append("access_log", access_log_lines(classified), access_log, "text")
+    taken_in = Folder(f"{output}/changes", OBJECT_CHANGES.schema, options=WRITE_OPTIONS)
+    sizes = reusable(object_sizes(snapshot))
+
+    def answer(batch: DataFrame, label: str) -> dict[str, DataFrame]:
+        taken_in.add(batch.where(F.col("change_id").isNotNull()).select(*changes.columns), label)
+        asked, known = batch.where(F.col("change_id").isNull()).select(*requests.columns), taken_in.read(job.spark)
+        classified = stage(classify_at_request_time(stage(asked), sizes, known, policy))
+        responses = build_responses_as_of(classified, snapshot, known)
+        return {"responses": responses, "access_log": access_log_lines(classified)}
+
+    outputs = {
+        "responses": response_folder(f"{output}/responses", "change_id long"),
+        "access_log": text_folder(f"{output}/access_log", "log_line"),
+    }
+    job.fan_out("live_answers", requests.unionByName(changes, allowMissingColumns=True), answer, outputs)
     publish_denials(job, requests, topic, policy)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkflow.sources import store as store_module
-from linkflow.sources.files import read_tree, write_files
+from linkflow.sources.files import NAMES_PER_BATCH, _list_folders, list_files, read_files, read_tree, write_files
 from linkflow.sources.store import Store
 from linkflow.sources.tables import SITE_OBJECTS
 from linkflow.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -30,6 +31,25 @@ def test_a_name_cannot_stand_for_another_file(spark, tmp_path, name):
         write_files(frame(spark, [(name, b"")], SITE_OBJECTS.schema), str(tmp_path / "site"))
 
 
+def test_a_file_that_vanishes_after_the_listing_fails_the_read(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text(name)
+    names = list_files(spark, str(tmp_path))
+    (tmp_path / "b").unlink()
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        read_files(names, str(tmp_path)).collect()
+    assert read_files(names, str(tmp_path), missing_ok=True).count() == 2
+
+
+def test_a_large_flat_folder_is_listed_in_several_batches(spark, tmp_path):
+    names = {f"_{number}" for number in range(NAMES_PER_BATCH + 5)}
+    for name in names:
+        (tmp_path / name).touch()
+    batches = _list_folders(tmp_path.as_uri(), [pa.record_batch({"object_name": [""]})])
+    assert [batch.num_rows for batch in batches] == [NAMES_PER_BATCH, 5]
+    assert {row.object_name for row in list_files(spark, str(tmp_path)).collect()} == names
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit(step=1) as change:
@@ -52,8 +72,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         pass
 
 
-def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+@pytest.mark.parametrize("limit", [2, 3])
+def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", limit)
     store, expected = Store(spark, str(tmp_path)), {}
     steps = [({1: "a", 2: "b"}, []), ({2: "c", 3: None}, [1, 2]), ({1: "d"}, [9]), ({}, [2]), ({4: "e"}, [])]
     for rows, removed in steps:
@@ -62,6 +83,8 @@ def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatc
         expected = {key: value for key, value in expected.items() if key not in removed} | rows
         assert rows_of(Store(spark, str(tmp_path)).read("t")) == sorted(expected.items())
     assert rows_of(store.read("t", matching=frame(spark, zip([1, 2, 4]), "key long"))) == [(1, "d"), (4, "e")]
+    unused = store.unused_folders()
+    assert not [file for file in store.read("t").inputFiles() for folder in unused if f"{folder}/" in file]
 
 
 def test_topic_addresses():

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linkflow.operators.audit import AUDIT_FIELDS, parse_audit_lines
-from linkflow.operators.requests import build_responses
 from linkflow.queries import logs_sql, streams_sql
+from linkflow.sources.folders import Folder
 from linkflow.sources.logs import AuditLog
+from linkflow.sources.sites import read_objects
 from linkflow.sources.store import Store
 from linkflow.sources.tables import ACCESS_LINES, OBJECT_CHANGES, SITE_OBJECTS, TOPIC_MESSAGES, WEB_REQUESTS, Table
 from linkflow.sources.topics import FolderTopic
@@ -26,8 +28,11 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    frame,
+    page,
     request,
     rows_of,
+    settings,
     sql_rows,
     write_data_folder,
 )
@@ -50,7 +55,8 @@ def out(tmp_path) -> str:
 
 def deliver(folder: Path, table: Table, rows: list[tuple]) -> str:
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, table.schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, table.schema), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -89,16 +95,56 @@ def test_serving(spark, data, out, run_in_waves):
     denied = responses.where("event_type = 'forbidden_country'")
     assert rows_of(topic.read(spark).select("message_id")) == rows_of(denied.select("request_id"))
     with pytest.raises(ValueError, match="belongs to a stream"):
-        topic.publish(topic.read(spark))
+        topic.publish(topic.read(spark), "batch")
 
 
-def test_a_stream_is_salted_by_typical_requests(spark, data, out, as_if_large):
-    stream, objects = WEB_REQUESTS.load_stream(spark, data), SITE_OBJECTS.load(spark, data)
-    responses = build_responses(stream, objects, typical=WEB_REQUESTS.load(spark, data))
-    assert "_salt" in responses._jdf.queryExecution().analyzed().toString()
-    with StreamJob(spark, f"{out}/checkpoints") as job:
-        job.append("responses", responses.drop("content_type", "body_md5", "body"), f"{out}/responses")
-    assert_matches_sql(job.written("responses"), streams_sql.SERVE_REQUESTS_STREAM, data)
+def test_a_page_with_a_third_of_a_stream_is_answered_by_many_tasks(spark, out, tmp_path, as_if_large):
+    objects = [(f"html-pages/{n}.html", b"body") for n in range(1000)]
+    requests = [request(n, f"/{n % 1000 if n % 3 else 0}.html") for n in range(30_000)]
+    data = write_data_folder(tmp_path, {SITE_OBJECTS: objects, WEB_REQUESTS: requests})
+    stream, topic = WEB_REQUESTS.load_stream(spark, data), FolderTopic(f"{out}/topic")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
+        with StreamJob(spark, f"{out}/checkpoints") as job:
+            serving.serve(job, stream, SITE_OBJECTS.load(spark, data), topic, f"{out}/responses", f"{out}/log")
+    by_task = [pq.read_metadata(file).num_rows for file in Path(out, "responses").glob("part-*")]
+    assert max(by_task) < 0.2 * sum(by_task)
+    responses = job.written("responses").drop("content_type", "body_md5", "body")
+    assert_matches_sql(responses, streams_sql.SERVE_REQUESTS_STREAM, data)
+
+
+def test_a_page_uploaded_between_batches_is_served_if_the_site_is_reloaded(spark, out, tmp_path):
+    site, topic = tmp_path / "site", FolderTopic(f"{out}/topic")
+    (site / "html-pages").mkdir(parents=True)
+    requests = WEB_REQUESTS.read_stream(spark, deliver(tmp_path / "in", WEB_REQUESTS, [request(1)]))
+    with StreamJob(spark, f"{out}/checkpoints", every="100 milliseconds") as job:
+        serving.serve(job, requests, lambda: read_objects(spark, str(site)), topic, f"{out}/responses", f"{out}/log")
+        job.queries[0].processAllAvailable()
+        (site / "html-pages/0.html").write_bytes(b"new")
+        deliver(tmp_path / "in", WEB_REQUESTS, [request(2)])
+        job.queries[0].processAllAvailable()
+        job.stop()
+    assert rows_of(job.written("responses").select("request_id", "body")) == [(1, b"Not Found\n"), (2, b"new")]
+
+
+def test_serving_a_changing_site_in_time_order_across_restarts(spark, data, out, tmp_path):
+    snapshot, topic = SITE_OBJECTS.load(spark, data), FolderTopic(f"{out}/topic")
+    timeline = [(row[2], 0, OBJECT_CHANGES, row) for row in TABLES[OBJECT_CHANGES]]
+    timeline += [(row[1], 1, WEB_REQUESTS, row) for row in TABLES[WEB_REQUESTS]]
+    timeline.sort(key=lambda event: event[:2])
+    for wave in range(WAVES):
+        events = timeline[wave * len(timeline) // WAVES : (wave + 1) * len(timeline) // WAVES]
+        requests, changes = (
+            table.read_stream(spark, deliver(tmp_path / table.name, table, [e[3] for e in events if e[2] is table]))
+            for table in (WEB_REQUESTS, OBJECT_CHANGES)
+        )
+        with StreamJob(spark, str(tmp_path / "checkpoints")) as job:
+            serving.serve_live(job, requests, snapshot, changes, topic, out)
+        if wave == 1:
+            forget_last_commits(tmp_path / "checkpoints")
+    responses = job.written("responses")
+    assert_matches_sql(responses.drop("content_type", "body"), streams_sql.SERVE_LIVE_STREAM, data)
+    assert job.written("access_log").count() == responses.where("md5(body) = body_md5").count()
+    assert topic.read(spark).count() == responses.where("event_type = 'forbidden_country'").count()
 
 
 def test_a_popular_body_is_not_stored_once_per_response(spark, out, tmp_path):
@@ -115,7 +161,7 @@ def test_auditing(spark, data, out, run_in_waves):
     log = AuditLog(spark, f"{out}/log")
 
     def start(job, messages):
-        audit.audit_denials(job, messages, log, f"{out}/alerts", f"{out}/rejects", F.col("published_at"))
+        audit.audit_denials(job, messages, log, f"{out}/alerts", f"{out}/rejects", F.col("published_at"), f"{out}/errors")
         audit.archive_messages(job, messages, f"{out}/archive")
 
     job = run_in_waves(start, TOPIC_MESSAGES)
@@ -123,12 +169,36 @@ def test_auditing(spark, data, out, run_in_waves):
     assert_same_rows(rows_of(job.written("archive")), TABLES[TOPIC_MESSAGES])
 
     invalid = {row[0] for row in sql_rows(logs_sql.DECODE_EVENTS, data) if not row[1]}
-    assert_same_rows(rows_of(job.written("rejects")), [row for row in TABLES[TOPIC_MESSAGES] if row[0] in invalid])
+    rejected = [row for row in TABLES[TOPIC_MESSAGES] if row[0] in invalid]
+    assert_same_rows(rows_of(job.written("rejects").drop("problem")), rejected)
+    assert job.written("errors").where("line LIKE '[SERVICE2] error: message %'").count() == len(rejected)
     written = b"".join(Path(uri.removeprefix("file://")).read_bytes() for uri in job.written("alerts").inputFiles())
     expected = "".join(f"{line}\n" for _, line in sql_rows(streams_sql.ALERT_LINES, data))
     assert sorted(written.decode().split("\n")) == sorted(expected.split("\n"))
 
 
+def test_alert_and_record_get_one_time_from_the_default_clock_also_after_a_replay(spark, out, tmp_path, monkeypatch):
+    log, add = AuditLog(spark, f"{out}/log"), Folder.add
+    messages = TOPIC_MESSAGES.read_stream(spark, deliver(tmp_path / "in", TOPIC_MESSAGES, [(1, at(), b"{}")]))
+
+    def run() -> StreamJob:
+        with StreamJob(spark, f"{out}/checkpoints") as job:
+            audit.audit_denials(job, messages, log, f"{out}/alerts", f"{out}/rejects")
+        return job
+
+    def fail_on_alerts(folder: Folder, *batch) -> None:
+        if folder.path.endswith("alerts"):
+            raise OSError("disk full")
+        add(folder, *batch)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Folder, "add", fail_on_alerts)
+        run()
+    assert log.read().count() == 1
+    (alert,), (record,) = run().written("alerts").collect(), parse_audit_lines(log.read()).collect()
+    assert alert.line.endswith(f" event_ts={record.event_ts}") and record.event_ts == record.logged_at
+
+
 def test_both_services_running_at_once(spark, data, out, tmp_path):
     topic, log = FolderTopic(f"{out}/topic"), AuditLog(spark, f"{out}/log")
     requests = WEB_REQUESTS.read_stream(spark, deliver(tmp_path / "in", WEB_REQUESTS, []), files_per_batch=1)
@@ -155,16 +225,20 @@ def test_deduplication_and_bursts(spark, data, out, run_in_waves):
     assert_matches_sql(Store(spark, out).read(audit.BURSTS), streams_sql.DENIAL_BURSTS_STREAM, data)
 
 
-def test_deduplication_within_a_horizon(data, out, run_in_waves):
-    def start(job, messages):
-        audit.deduplicate_events(job, messages, f"{out}/events", f"{out}/rejects", horizon=timedelta(days=3))
-
-    assert_matches_sql(run_in_waves(start, TOPIC_MESSAGES).written("events"), streams_sql.DEDUP_EVENTS_STREAM, data)
+def test_a_first_delivery_is_kept_however_late(spark, out, tmp_path):
+    for wave in ([(1, at(days=400), b"{}")], [(2, at(days=401), b"{}")], [(3, at(), b"{}"), (4, at(), b"{")]):
+        messages = TOPIC_MESSAGES.read_stream(spark, deliver(tmp_path / "in", TOPIC_MESSAGES, wave))
+        with StreamJob(spark, f"{out}/checkpoints") as job:
+            audit.deduplicate_events(job, messages, f"{out}/events", f"{out}/rejects")
+    assert [job.written(name).count() for name in ("events", "rejected_once")] == [3, 1]
 
 
-def test_pairing_two_streams(data, out, run_in_waves):
-    job = run_in_waves(lambda job, *streams: audit.pair_denials(job, *streams, out), ACCESS_LINES, TOPIC_MESSAGES)
-    assert_matches_sql(job.written("pairs"), streams_sql.DENIAL_MATCH_STREAM, data)
+def test_pairing_two_streams_stores_each_denial_and_event_once(spark, data, out, run_in_waves):
+    run_in_waves(lambda job, *streams: audit.pair_denials(job, *streams, out), ACCESS_LINES, TOPIC_MESSAGES)
+    assert_matches_sql(audit.read_denial_pairs(spark, out), streams_sql.DENIAL_MATCH_STREAM, data)
+    stored = Store(spark, out).read(audit.SIGHTINGS)
+    on_disk = sum(pq.read_metadata(file).num_rows for file in Path(out, audit.SIGHTINGS).rglob("part-*"))
+    assert on_disk == stored.select("side", "id").distinct().count() > 0
 
 
 def test_monitors(spark, data, out, run_in_waves):
@@ -198,3 +272,58 @@ def test_a_late_request_joins_two_sessions_and_a_store_keeps_to_its_checkpoint(s
         track("other", 90)
     with pytest.raises(StreamingQueryException, match="lacks batches"):
         track("own", 120, store=str(tmp_path / "new"))
+
+
+@pytest.fixture
+def parts_touched(spark, out, tmp_path, monkeypatch):
+    """Run a job on many rows and then on one more. Gives, per table, its parts and those that the last batch used."""
+
+    def parts(folders) -> dict[str, set[str]]:
+        found = defaultdict(set)
+        for table, _, part in (folder.split("/") for folder in folders):
+            found[table].add(part)
+        return found
+
+    def on_disk() -> set[str]:
+        return {str(folder.relative_to(out)) for folder in Path(out).glob("*/*/_part=*")}
+
+    def run(start, table: Table, many: list[tuple], one: tuple) -> dict[str, tuple[int, int]]:
+        opened, read = [], Store._read
+
+        def spy(store: Store, described: dict, *more):
+            opened.extend(described["folders"] + described["upserts"])
+            return read(store, described, *more)
+
+        monkeypatch.setattr(Store, "_read", spy)
+        for rows in (many, [one]):
+            before = on_disk()
+            opened.clear()
+            with StreamJob(spark, str(tmp_path / "checkpoints")) as job:
+                start(job, table.read_stream(spark, deliver(tmp_path / "in", table, rows)))
+        used = parts({*opened, *(on_disk() - before)})
+        return {name: (len(listed), len(used[name])) for name, listed in parts(before).items()}
+
+    return run
+
+
+def test_one_request_touches_one_part_of_the_counters(spark, out, parts_touched):
+    objects = frame(spark, [(f"html-pages/{n}.html", b"") for n in range(200)], SITE_OBJECTS.schema)
+    start = partial(monitors.count_object_hits, objects=objects, path=out)
+    many = [request(n, f"/{n}.html") for n in range(200)]
+    assert parts_touched(start, WEB_REQUESTS, many, request(200)) == {monitors.COUNTERS: (8, 1)}
+
+
+def test_one_request_leaves_the_sessions_of_earlier_days_alone(out, parts_touched):
+    many, last = [request(n, ts=at(days=n, hours=5)) for n in range(6)], request(6, ts=at(days=5, hours=5.1))
+    assert parts_touched(partial(monitors.track_sessions, path=out), WEB_REQUESTS, many, last) == {"sessions": (6, 1)}
+
+
+def test_one_upload_touches_only_the_parts_of_its_neighbours(spark, out, parts_touched):
+    objects = frame(spark, [(f"html-pages/{n}.html", page(n + 1)) for n in range(200)], SITE_OBJECTS.schema)
+
+    def start(job: StreamJob, changes) -> None:
+        link_upkeep.maintain_link_graph(job, objects, changes, out)
+
+    touched = parts_touched(start, OBJECT_CHANGES, [], (1, "html-pages/200.html", at(), b""))
+    assert touched[link_upkeep.MENTIONS] == (8, 1) and all(used <= 2 for _, used in touched.values())
+    assert rows_of(link_upkeep.read_link_graph(spark, out)) == [(n, 0, n + 1) for n in range(200)]
