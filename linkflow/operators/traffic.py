@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.html import page_file, page_id_of
@@ -133,3 +133,23 @@ def approx_frequent_files(resolved: DataFrame, min_share: float = 0.002, max_err
         .withColumn("total", F.lit(totals["requests"]).cast("long"))
         .where(F.col("requests") >= (min_share - max_error) * F.col("total"))
     )
+
+
+def client_retention(classified: DataFrame) -> DataFrame:
+    """Group clients by the UTC day on which they were first served, and count those served again on each later day.
+
+    Gives ``cohort_day``, ``days_since`` then, the ``cohort_size``, its ``active_clients`` and their share as
+    ``retention``. A day on which none of a cohort came back has no row.
+    """
+    # A client has at most one row per day by the time it reaches the first window, and a cohort likewise the second.
+    visits = classified.where(OK.applies).select(known_client().alias("client"), utc_day("ts").alias("day"))
+    dated = visits.dropna().distinct().withColumn("cohort_day", F.min("day").over(Window.partitionBy("client")))
+    active = dated.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_since")).count()
+    size = F.max("count").over(Window.partitionBy("cohort_day"))
+    return active.select(
+        "cohort_day",
+        "days_since",
+        size.alias("cohort_size"),
+        F.col("count").alias("active_clients"),
+        (F.col("count") / size).alias("retention"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkflow.operators import adjacency, components, degrees, links, reachability, similarity
+from linkflow.operators import adjacency, components, cores, degrees, links, reachability, similarity
 from linkflow.queries.inputs import link_graph
 from linkflow.sources.tables import GRAPH_EDGES, GRAPH_VERTICES
 
@@ -88,3 +88,8 @@ def similar_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_set_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that have exactly the same targets as another, one row per page instead of one per pair."""
     return similarity.link_set_copies(link_graph(spark, data_dir).distinct_links()).where("copies > 1")
+
+
+def link_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The innermost core that holds each page, from 0 for a page without neighbours to the site's dense heart."""
+    return cores.link_cores(link_graph(spark, data_dir))

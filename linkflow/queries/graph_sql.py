@@ -149,3 +149,22 @@ sets AS (SELECT src AS page_id, list(dst ORDER BY dst) AS members FROM arcs GROU
 SELECT page_id, len(members) AS targets, min(page_id) OVER same AS original, count(*) OVER same AS copies
 FROM sets WINDOW same AS (PARTITION BY members) QUALIFY copies > 1
 """
+
+# Each step raises k to the lowest degree left, and peels off the pages that have no more than k neighbours.
+LINK_CORES = f"""
+WITH RECURSIVE {GRAPH},
+ties AS MATERIALIZED (SELECT src, dst FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
+degrees AS MATERIALIZED (SELECT page_id, count(dst) AS neighbours FROM pages LEFT JOIN ties ON src = page_id GROUP BY 1),
+peeled AS (
+    SELECT page_id, neighbours AS degree, min(neighbours) OVER () AS k FROM degrees
+    UNION ALL
+    SELECT page_id, degree, greatest(k, min(degree) OVER ())
+    FROM (
+        SELECT p.page_id, p.k, count(o.page_id) FILTER (o.degree > o.k) AS degree
+        FROM peeled p JOIN ties ON src = p.page_id LEFT JOIN peeled o ON o.page_id = dst
+        WHERE p.degree > p.k GROUP BY 1, 2
+    )
+)
+SELECT page_id, neighbours, k::INT AS core, count(*) OVER (ORDER BY k DESC) AS core_size
+FROM degrees JOIN peeled USING (page_id) WHERE degree <= k
+"""

@@ -101,3 +101,8 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that take at least 0.2% of the requests, with estimated counts."""
     return traffic.approx_frequent_files(resolved_requests(spark, data_dir))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients first served on one day come back on each later day."""
+    return traffic.client_retention(classified_requests(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from linkflow.queries.inputs_sql import (
     CLASSIFIED,
-    EVENT_TYPE,
+    CLASSIFIED_AS_OF,
     LISTED_COUNTRIES,
     RESOLVED,
     RESPONSES,
@@ -49,20 +49,8 @@ FROM classified
 """
 
 SERVE_AS_OF = f"""
-WITH {RESOLVED},
-versions AS (
-    SELECT object_name, {utc("changed_at")} AS since, change_id, octet_length(body) AS size FROM object_changes
-    QUALIFY row_number() OVER (PARTITION BY object_name, changed_at ORDER BY change_id DESC) = 1
-),
-seen AS (
-    SELECT r.*, change_id, if(change_id IS NULL, s.size, v.size) AS size_bytes
-    FROM resolved r
-    LEFT JOIN (SELECT object_name, octet_length(body) AS size FROM site_objects) s ON s.object_name = r.object_name
-    ASOF LEFT JOIN versions v ON v.object_name = r.object_name AND r.ts >= v.since
-)
-SELECT request_id, {EVENT_TYPE} AS event_type, if(event_type = 'ok', size_bytes, NULL) AS size_bytes,
-       if(event_type IN ('ok', 'not_found'), change_id, NULL) AS change_id
-FROM seen
+WITH {CLASSIFIED_AS_OF}
+SELECT request_id, event_type, if(event_type = 'ok', size_bytes, NULL) AS size_bytes, change_id FROM classified
 """
 
 MISSING_FILES = f"""
@@ -119,3 +107,15 @@ FROM resolved JOIN unnest({LISTED_COUNTRIES}) listed_names(listed_name)
 WHERE NOT unsupported AND NOT listed
 GROUP BY country, listed_name
 """
+
+CLIENT_RETENTION = f"""
+WITH {CLASSIFIED},
+visits AS (SELECT DISTINCT client_ip, ts::DATE AS day FROM classified WHERE status = 200 AND client_ip <> ''),
+cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort_day) AS cohort_size
+    FROM (SELECT client_ip, min(day) AS cohort_day FROM visits GROUP BY 1)
+)
+SELECT cohort_day, (day - cohort_day)::INT AS days_since, cohort_size, count(*) AS active_clients,
+       count(*) / cohort_size AS retention
+FROM visits JOIN cohorts USING (client_ip) GROUP BY 1, 2, 3
+"""
