@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from linkflow.llm.arrays import expand
-from linkflow.llm.recurrent import Adam
 
 # Training cuts longer chains into pieces, which bounds the sequential steps of an iteration.
 MAX_TRAINING_CHAIN = 64
@@ -21,33 +21,36 @@ class ChainField:
     transitions: np.ndarray
 
     @classmethod
-    def fit(
-        cls, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 0.1, iterations: int = 120
-    ) -> ChainField:
-        """Maximize the conditional likelihood of chains of these ``lengths``, less a ``penalty`` on squared weights."""
-        field = cls(np.zeros(features.shape[1]), np.zeros((2, 2)))
-        optimizer = Adam({"weights": field.weights, "transitions": field.transitions})
+    def fit(cls, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 1.0) -> ChainField:
+        """Maximize the conditional likelihood of chains of these ``lengths``, less a ``penalty`` on squared weights.
+
+        Both changes of label share one cost, and staying is free. Otherwise the steps could favour a label, and
+        that would count against short chains.
+        """
         places = expand(lengths)[1] % MAX_TRAINING_CHAIN
         followers = np.flatnonzero(places)
-        steps_seen = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4).reshape(2, 2)
-        for iteration in range(iterations if len(labels) else 0):
-            chances, steps_expected = field.expectations(features, places)
-            gradients = {
-                "weights": (chances - labels) @ features + penalty * field.weights,
-                "transitions": steps_expected - steps_seen + penalty * field.transitions,
-            }
-            optimizer.step(gradients, 0.4 * (1 - iteration / iterations))
-        return field
-
-    def expectations(self, features: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By the forward-backward algorithm: each item's chance of label 1, and the expected count of each step.
-
-        ``places`` numbers the items of each chain from 0. All chains advance together.
+        seen = np.append(labels @ features, np.sum(labels[followers - 1] != labels[followers]))
+
+        def field(parameters: np.ndarray) -> ChainField:
+            return cls(parameters[:-1], parameters[-1] * (1 - np.eye(2)))
+
+        def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            chances, steps, log_total = field(parameters).expectations(features, places)
+            value = log_total - seen @ parameters + penalty * (parameters @ parameters) / 2
+            return value, np.append(chances @ features, steps[0, 1] + steps[1, 0]) - seen + penalty * parameters
+
+        start = np.zeros(len(seen))
+        return field(_minimize(loss, start) if len(labels) else start)
+
+    def expectations(self, features: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each item's chance of label 1, the expected count of each step, and the log of the partition function.
+
+        This is the forward-backward algorithm on all chains at once. ``places`` numbers the items of each from 0.
         """
         odds, steps = np.exp(np.clip(features @ self.weights, -200, 200)), np.exp(self.transitions)
-        local = _shares(np.column_stack([np.ones_like(odds), odds]))
+        local = np.column_stack([np.ones_like(odds), odds])
         ranks = [np.flatnonzero(places == place) for place in range(1, places.max() + 1)]
-        ahead, behind = local.copy(), np.ones_like(local)
+        ahead, behind = _shares(local), np.ones_like(local)
         for items in ranks:
             ahead[items] = _shares(ahead[items - 1] @ steps * local[items])
         for items in reversed(ranks):
@@ -56,7 +59,8 @@ class ChainField:
         followers = np.flatnonzero(places)
         before, after = ahead[followers - 1], (behind * local)[followers]
         totals = (before @ steps * after).sum(axis=1, keepdims=True)
-        return _shares(ahead * behind)[:, 1], steps * (before.T @ (after / totals))
+        log_total = np.log1p(odds[places == 0]).sum() + np.log((before @ steps * local[followers]).sum(axis=1)).sum()
+        return _shares(ahead * behind)[:, 1], steps * (before.T @ (after / totals)), log_total
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The labels of the best labelling of each whole chain, by the Viterbi algorithm. Ties go to label 1."""
@@ -78,5 +82,21 @@ def _viterbi(scores: list[float], stay_0: float, rise: float, fall: float, stay_
     return labels[::-1]
 
 
+def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """The minimum of a strictly convex function that gives its value and gradient, by BFGS with backtracking."""
+    value, gradient = loss(point)
+    inverse = np.eye(len(point))
+    while (promised := gradient @ inverse @ gradient) > 1e-8 * (1 + abs(value)):
+        step = -inverse @ gradient
+        step /= max(1, np.abs(step).max())
+        while (tried := loss(point + step))[0] > value + 1e-4 * (gradient @ step):
+            step /= 2
+        change = tried[1] - gradient
+        turn = np.eye(len(point)) - np.outer(step, change) / (step @ change)
+        inverse = turn @ inverse @ turn.T + np.outer(step, step) / (step @ change)
+        point, (value, gradient) = point + step, tried
+    return point
+
+
 def _shares(pairs: np.ndarray) -> np.ndarray:
     return pairs / (pairs[:, :1] + pairs[:, 1:])

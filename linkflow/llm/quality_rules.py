@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import html
+import itertools
+import random
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,13 +22,17 @@ from linkflow.llm.texts import Kind, character_counts, in_repeated_runs, lines_o
 
 REPEAT_WORDS = 8
 EXAMPLES_AT_ONCE = 200
+SPLICED_LINES = 3
+
+# Signs of a legal notice, in lower case. Whether a line has one is a feature; its weight is learned.
+NOTICE_MARKS = ("©", "all rights reserved", "cookie", "copyright", "license", "privacy policy", "terms of use")
 
 # A text as its lines, each with whether it is content.
 Example = Sequence[tuple[bytes, bool]]
 
 _UNSEEN = re.compile(rb"<!--.*?(?:-->|\Z)|<(head|script|style)\b.*?(?:</\1\s*>|\Z)", re.IGNORECASE | re.DOTALL)
-_MAIN_TAG = re.compile(rb"<(/?)(?:article|main)\b[^<>]*>", re.IGNORECASE)
-_BLOCK_TAG = re.compile(rb"</?(?:aside|br|div|footer|h[1-6]|header|li|nav|p|section|tr)\b[^<>]*>", re.IGNORECASE)
+_SECTION_TAG = re.compile(rb"<(/?)(?:(article|main)|aside|footer|header|nav)\b[^<>]*>", re.IGNORECASE)
+_BLOCK_TAG = re.compile(rb"</?(?:br|div|h[1-6]|li|p|section|tr)\b[^<>]*>", re.IGNORECASE)
 _TAG = re.compile(rb"<[^<>]*>")
 
 
@@ -40,7 +46,7 @@ class QualityRules:
 
 
 def examples_from_pages(pages: DataFrame, sample: SampleSize = SampleSize(500)) -> list[Example]:
-    """Lines labelled by markup, from a bounded sample of ``html``: content is what <article> or <main> encloses."""
+    """Lines labelled by markup, from a bounded sample of the pages whose ``html`` marks a main part."""
     marked = pages.select(F.col("html").alias("text")).where(F.col("text").rlike(r"(?i)<(article|main)\b"))
     return [page_lines(page) for page in sample_texts(marked, sample)]
 
@@ -52,22 +58,29 @@ def examples_from_labels(docs: DataFrame, labels: DataFrame, sample: SampleSize
 
 
 def page_lines(page: bytes) -> Example:
-    """The visible lines of a web page, each with whether it lies in the main part."""
-    pieces, depth, lines = _MAIN_TAG.split(_UNSEEN.sub(b"", page)), 0, []
-    for markup, slash in zip(pieces[::2], [*pieces[1::2], b""]):
-        text = html.unescape(_TAG.sub(b"", _BLOCK_TAG.sub(b"\n", markup)).decode(errors="replace"))
-        lines += [(line, depth > 0) for line in text.encode().split(b"\n") if line.strip()]
-        depth = max(0, depth - 1) if slash else depth + 1
+    """The lines of a page that lie in <article> or <main> (content), or in <aside>, <footer>, <header> or <nav>."""
+    pieces, open_sections, lines = _SECTION_TAG.split(_UNSEEN.sub(b"", page)), [], []
+    for slash, main_name, markup in itertools.batched(pieces[1:], 3):
+        open_sections = open_sections[:-1] if slash else [*open_sections, bool(main_name)]
+        if open_sections:
+            text = html.unescape(_TAG.sub(b"", _BLOCK_TAG.sub(b"\n", markup)).decode(errors="replace"))
+            lines += [(line, open_sections[-1]) for line in text.encode().split(b"\n") if line.strip()]
     return lines
 
 
 def fit_line_labeller(examples: Iterable[Example]) -> ChainField:
     """Train on examples, whose lines must hold no line feed. Without any, every line comes out as content."""
-    examples = [[(line, is_content) for line, is_content in example if line.strip()] for example in examples]
-    texts = [b"\n".join(line for line, _ in example) for example in examples]
-    parts = [_Lines(texts[at : at + EXAMPLES_AT_ONCE]).features() for at in range(0, len(texts) + 1, EXAMPLES_AT_ONCE)]
-    labels = np.array([is_content for example in examples for _, is_content in example], int)
-    return ChainField.fit(np.vstack(parts), labels, np.array([len(example) for example in examples], int))
+    return ChainField.fit(*_training_set(examples))
+
+
+def fit_from_markup_and_labels(from_pages: Sequence[Example], from_labels: Sequence[Example]) -> ChainField:
+    """Train on both kinds of examples: markup shows what menus and footers look like, and labels what junk does.
+
+    The main part of a page may be junk too, so it counts as content only where a model of the labels alone agrees.
+    """
+    from_labels, (features, labels, lengths) = _spliced(from_labels), _training_set(from_pages)
+    checked = features, labels & fit_line_labeller(from_labels).decode(features, bounds_of(lengths)), lengths
+    return ChainField.fit(*map(np.concatenate, zip(checked, _training_set(from_labels))))
 
 
 def apply_quality_rules(docs: DataFrame, labeller: ChainField, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -132,18 +145,25 @@ class _Lines:
         self.n_repeat_words = sums_between(in_repeated_runs(words, REPEAT_WORDS), word_bounds)[filled]
         self.ends_sentence = np.isin(words.bytes_at(words.ends[word_bounds[filled + 1] - 1] - 1), list(b'.!?"'))
 
+        lowered = lines.joined.lower()
+        marks = [found.start() for mark in NOTICE_MARKS for found in re.finditer(re.escape(mark.encode()), lowered)]
+        self.has_notice = np.isin(filled, np.searchsorted(lines.ends, marks))
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return sums_between(values, self.bounds)
 
     def features(self) -> np.ndarray:
+        """One row per line. Most features are yes or no, since what matters is whether a measure is unusual."""
+        kinds = [Kind.UPPER, Kind.DIGIT, Kind.SYMBOL, Kind.STOP, Kind.OTHER]
+        per_word = self.characters[:, kinds] / self.n_words[:, None]
         return np.column_stack(
             [
                 np.ones(len(self.n_words)),
                 *(self.n_words <= most for most in (1, 3, 8, 16, 40)),
-                np.tanh(np.log(self.n_characters / self.n_words / 5)),
-                self.characters[:, [Kind.UPPER, Kind.DIGIT, Kind.SYMBOL, Kind.STOP, Kind.OTHER]]
-                / (0.25 * self.n_characters[:, None]),
+                *(per_word > least for least in (0.25, 0.5, 1.5)),
+                self.n_characters > 20 * self.n_words,
                 self.ends_sentence,
+                self.has_notice,
                 self.is_duplicate,
                 self.n_stutters / self.n_words,
                 self.n_repeat_words / self.n_words,
@@ -151,6 +171,22 @@ class _Lines:
         )
 
 
+def _spliced(examples: Sequence[Example]) -> list[Example]:
+    """The same lines, dealt out anew in short runs. Whole texts would teach that a label never changes in one."""
+    runs = [run for example in examples for run in itertools.batched(example, SPLICED_LINES)]
+    random.Random(0).shuffle(runs)
+    return [[line for run in dealt for line in run] for dealt in itertools.batched(runs, SPLICED_LINES)]
+
+
+def _training_set(examples: Iterable[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and labels of the lines that have a word, and how many of them each example has."""
+    examples = [[(line, is_content) for line, is_content in example if line.strip()] for example in examples]
+    texts = [b"\n".join(line for line, _ in example) for example in examples]
+    parts = [_Lines(texts[at : at + EXAMPLES_AT_ONCE]).features() for at in range(0, len(texts) + 1, EXAMPLES_AT_ONCE)]
+    labels = np.array([is_content for example in examples for _, is_content in example], int)
+    return np.vstack(parts), labels, np.array([len(example) for example in examples], int)
+
+
 def _without_lines(text: bytes, numbers: set[int]) -> str:
     if numbers:
         text = b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in numbers)
