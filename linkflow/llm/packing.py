@@ -22,7 +22,8 @@ from linkflow.llm.documents import text_bytes, unpack
 from linkflow.llm.tasks import Batches, Columns, chunks, map_batches
 from linkflow.llm.tokenization import ID_BYTES, load_encoder, pack_ids
 from linkflow.plans.ordered import running_total
-from linkflow.plans.scratch import stage
+from linkflow.plans.scratch import stage, stage_result
+from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
 
 # The more text is tokenized at once, the fewer of its words are distinct.
@@ -89,26 +90,15 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
 
     Sequences are numbered from 0 without gaps, and so are the ids within each. Pieces are taken in the order of a
     hash of their id and start, which mixes the documents and does not depend on partitions. At most one sequence per
-    class is left unfilled. All columns given are shuffled.
+    class is left unfilled. Only the lengths are sorted; other columns are joined back at the end.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, rules.capacity), length).otherwise(F.raise_error("a piece fits no sequence"))
     size_class = F.least(floor_div(F.lit(rules.capacity), checked), F.lit(rules.classes)).cast("int")
-    lot = F.xxhash64("doc_id", "start", "length")
-    classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), lot.alias("lot")))
-
-    # A sequence is full after k pieces, or in the last class once its longest piece might no longer fit.
-    load = F.when(F.col("size_class") < rules.classes, 1).otherwise(F.col("length"))
-    full_loads = [*range(1, rules.classes), rules.capacity - rules.capacity // rules.classes + 1]
-    loaded = stage(running_total(classed, ["size_class"], ["lot"], load, "load_before"))
-    last_loads = dict(loaded.groupBy("size_class").max("load_before").collect())
-    n_sequences = [last_loads.get(number, -1) // full + 1 for number, full in enumerate(full_loads, 1)]
-
-    first_ids = list(itertools.accumulate(n_sequences, initial=0))
-    sequence_id = _by_class(first_ids) + floor_div(F.col("load_before"), _by_class(full_loads))
-    in_sequence = Window.partitionBy("sequence_id").orderBy("load_before")
-    placed = loaded.withColumn("sequence_id", sequence_id).withColumn("offset", F.sum(length).over(in_sequence) - length)
-    return unpack(placed.select("row", "size_class", "sequence_id", "offset"))
+    lot, number = F.xxhash64("doc_id", "start", "length").alias("lot"), F.monotonically_increasing_id().alias("piece")
+    classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), lot, number))
+    layout = stage_result(pieces.sparkSession, lambda: _layout(classed.drop("row"), rules))
+    return unpack(lookup(classed.select("row", "piece"), layout, "piece", spread_by=()).drop("piece"))
 
 
 def build_sequences(placed: DataFrame, pad_id: int, rules: PackingRules = PackingRules()) -> DataFrame:
@@ -129,5 +119,20 @@ def build_sequences(placed: DataFrame, pad_id: int, rules: PackingRules = Packin
     )
 
 
+def _layout(classed: DataFrame, rules: PackingRules) -> DataFrame:
+    # A sequence is full after k pieces, or in the last class once its longest piece might no longer fit.
+    load = F.when(F.col("size_class") < rules.classes, 1).otherwise(F.col("length"))
+    full_loads = [*range(1, rules.classes), rules.capacity - rules.capacity // rules.classes + 1]
+    loaded = stage(running_total(classed, ["size_class"], ["lot"], load, "load_before", all_hot=True))
+    last_loads = dict(loaded.groupBy("size_class").max("load_before").collect())
+    n_sequences = [last_loads.get(number, -1) // full + 1 for number, full in enumerate(full_loads, 1)]
+
+    first_ids = list(itertools.accumulate(n_sequences, initial=0))
+    sequence_id = _by_class(first_ids) + floor_div(F.col("load_before"), _by_class(full_loads))
+    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("load_before")) - F.col("length")
+    numbered = loaded.withColumn("sequence_id", sequence_id)
+    return numbered.select("piece", "size_class", "sequence_id", offset.alias("offset"))
+
+
 def _by_class(values: list[int]) -> Column:
     return F.element_at(F.lit(values).cast("array<long>"), F.col("size_class"))

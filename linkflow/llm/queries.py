@@ -52,7 +52,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's counts, boilerplate lines and verdict. The line labeller learns from page markup and labels."""
     docs, labels = _texts(spark, data_dir), training_labels(spark, data_dir, "quality", QUALITY_FOLD)
     from_pages = quality_rules.examples_from_pages(PAGES.load(spark, data_dir))
-    labeller = quality_rules.fit_line_labeller(from_pages + quality_rules.examples_from_labels(docs, labels))
+    labeller = quality_rules.fit_from_markup_and_labels(from_pages, quality_rules.examples_from_labels(docs, labels))
     return quality_rules.apply_quality_rules(docs, labeller).drop("text", "content")
 
 
@@ -84,15 +84,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(_texts(spark, data_dir))
+    return packing.place_pieces(tokenized_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in place of their ids. The folder defaults to $TOKENIZER_DIR."""
+def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs``, with their ``ids`` and a checksum of those. The folder defaults to $TOKENIZER_DIR."""
     pieces = packing.cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}", END_ID)
-    return packing.place_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def training_labels(spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]) -> DataFrame:
