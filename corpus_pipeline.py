@@ -7,12 +7,14 @@ text is an empty one, an empty table stays empty, and other columns pass through
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm import decontamination, passages, queries, simhash, toxicity
+from linkflow.llm import decontamination, packing, passages, queries, simhash, toxicity
 from linkflow.llm.tables import BENCHMARK, DOCUMENTS
-from linkflow.plans.scratch import short_lived_shuffles, stage_result
+from linkflow.plans.scratch import release, short_lived_shuffles, stage_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left, and give each piece its place in a sequence of 2048 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize what is left, and give each piece with its ``ids`` a place in a sequence of 2048 tokens.
+
+    :func:`linkflow.llm.packing.build_sequences` turns the result into one padded row per sequence.
+    """
+    return packing.place_pieces(queries.tokenized_pieces(docs))
 
 
 STAGES = [
@@ -58,8 +63,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next stage."""
-    docs = DOCUMENTS.load(spark, sf_dir)
+    docs, spent = DOCUMENTS.load(spark, sf_dir), []
     with short_lived_shuffles(spark):
         for _, apply in STAGES:
-            docs = stage_result(spark, lambda: apply(spark, docs, sf_dir))
+            docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
+            release(*spent)
+            spent = [docs]
     return docs
