@@ -79,26 +79,22 @@ def plain_words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def window_simhash(most_words: int) -> Column:
-    """The bitwise majority of the ``width`` values of the array ``hashes`` from ``start`` on, for up to 63 of them.
+def with_fingerprint(windows: DataFrame, most_words: int) -> DataFrame:
+    """Add ``fingerprint``: the bitwise majority of ``width`` values, at most 63, of ``hashes`` from ``start`` on.
 
-    The 64 counters lie side by side in a few long integers: four bits each while seven hashes are added, and then
-    eight. Unlike a loop over the array, which Spark would interpret, this compiles to plain arithmetic.
+    All 64 bits are counted at once by layers of carry-save adders, each of which turns three words of one weight
+    into one of that weight and one of the next. Unlike a loop over the array, which Spark would interpret, this
+    compiles to a few hundred bit operations.
     """
-    nibbles, low_nibbles, octets = (f"{int(digits * 8, 16)}L" for digits in ("11", "0f", "01"))
-    hashes = [f"if(width > {at}, coalesce(get(hashes, start + {at}), 0L), 0L)" for at in range(most_words)]
-    # With this added, bit 6 of a counter says whether it is above half the width.
-    head_start = f"(63 - shiftright(width, 1)) * {octets}"
-
-    def majority(bit: int) -> str:
-        sevens = (
-            " + ".join(f"(shiftrightunsigned({value}, {bit % 4}) & {nibbles})" for value in seven)
-            for seven in itertools.batched(hashes, 7)
-        )
-        counters = " + ".join(f"(shiftrightunsigned({total}, {bit // 4 * 4}) & {low_nibbles})" for total in sevens)
-        return f"shiftleft(shiftrightunsigned({counters} + {head_start}, 6) & {octets}, {bit})"
-
-    return F.expr(" | ".join(majority(bit) for bit in range(8)))
+    # The count starts at 63 less half the width, so that it carries into the weight 64 exactly on a majority.
+    by_weight = [[f"if((width & {2 << power}) = 0, -1L, 0L)"] for power in range(6)] + [[]]
+    by_weight[0] += [f"if(width > {at}, coalesce(get(hashes, start + {at}), 0L), 0L)" for at in range(most_words)]
+    rows, names = windows, (f"word_{number}" for number in itertools.count())
+    while len(by_weight) > 1:
+        named = [{next(names): word for word in words} for words in _adder_layer(by_weight)]
+        columns = (f"{word} AS {name}" for words in named for name, word in words.items())
+        rows, by_weight = rows.selectExpr(*windows.columns, *columns), [list(words) for words in named]
+    return rows.selectExpr(*windows.columns, f"{' | '.join(by_weight[0])} AS fingerprint")
 
 
 def shingle_similarity(left: Column, right: Column) -> Column:
@@ -116,6 +112,19 @@ def shingle_similarity(left: Column, right: Column) -> Column:
     return 2 * F.aggregate(F.array_intersect(left, right), F.lit(0.0), add) / (weight(left) + weight(right))
 
 
+def _adder_layer(by_weight: list[list[str]]) -> list[list[str]]:
+    """The SQL of the words after one layer of adders. The lowest weight is dropped once it can carry no more."""
+    added = [[] for _ in by_weight[:-1]] + [list(by_weight[-1])]
+    for weight, words in enumerate(by_weight[:-1]):
+        for three in itertools.batched([*words, "0L"] if (weight, len(words)) == (0, 2) else words, 3):
+            if len(three) < 3:
+                added[weight] += three
+            else:
+                added[weight].append("{} ^ {} ^ {}".format(*three))
+                added[weight + 1].append("({0} & {1}) | ({2} & ({0} | {1}))".format(*three))
+    return added if len(added[0]) > 1 else added[1:]
+
+
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def find() -> DataFrame:
         parts = stage(_parts(benchmark))
@@ -160,13 +169,10 @@ def _flips(radius: int) -> list[int]:
 
 def _by_block(windows: DataFrame, most_words: int) -> DataFrame:
     """One row per block of each window's ``fingerprint``, with a ``key`` of its width, number and bits."""
-    fingerprint, block = F.col("fingerprint"), F.col("block")
-    bits = F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
-    return (
-        windows.withColumn("fingerprint", window_simhash(most_words))
-        .withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
-        .withColumn("key", F.shiftleft(F.col("width") * BLOCKS + block, BLOCK_BITS) + bits)
-    )
+    key = f"shiftleft(width * {BLOCKS} + block, {BLOCK_BITS}) | bits"
+    blocks = (F.shiftright("fingerprint", BLOCK_BITS * block).bitwiseAND(2**BLOCK_BITS - 1) for block in range(BLOCKS))
+    split = with_fingerprint(windows, most_words).select("*", F.posexplode(F.array(*blocks)).alias("block", "bits"))
+    return split.withColumn("key", F.expr(key))
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
