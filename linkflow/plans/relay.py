@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from linkflow.plans.scratch import checkpoint_and_measure, stage_and_measure
+from linkflow.plans.scratch import checkpoint_and_measure, hand_over, stage_and_measure
 from linkflow.plans.sizes import input_bytes, is_small, shuffle_partitions
 from linkflow.plans.skew import SALT, HotKeys
 
@@ -65,15 +65,13 @@ class Relay:
 
     def checkpoint(self, frame: DataFrame, **measures: Column) -> Measured:
         """Run the steps behind ``frame`` into a reliable checkpoint, computing ``measures`` on the way."""
-        return self._run(checkpoint_and_measure, frame, measures)
+        saved, measured = checkpoint_and_measure(_in_session(frame, self._session), **measures)
+        return _in_session(saved, self._caller), measured
 
     def stage(self, frame: DataFrame, **measures: Column) -> Measured:
         """Run the steps behind ``frame`` into a scratch table, computing ``measures`` on the way."""
-        return self._run(stage_and_measure, frame, measures)
-
-    def _run(self, save: Callable[..., Measured], frame: DataFrame, measures: dict[str, Column]) -> Measured:
-        saved, measured = save(_in_session(frame, self._session), **measures)
-        return _in_session(saved, self._caller), measured
+        saved, measured = stage_and_measure(_in_session(frame, self._session), **measures)
+        return hand_over(saved, _in_session(saved, self._caller)), measured
 
 
 def _loop_session(links: DataFrame) -> SparkSession:

@@ -73,6 +73,12 @@ def release(*tables: DataFrame) -> None:
         _staged.pop(table).remove()
 
 
+def hand_over(table: DataFrame, twin: DataFrame) -> DataFrame:
+    """Return ``twin``, another frame for a staged ``table``, which from now on is the one to :func:`release`."""
+    _staged[twin] = _staged.pop(table)
+    return twin
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops the shuffle files of an action when it ends, not at some later garbage collection.
