@@ -117,7 +117,7 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     their totals, which must be of a fixed size, are broadcast. ``rows`` is read several times, so stage it.
     """
     windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    hot = HotKeys.find(rows, [key])
+    hot = HotKeys.measure(rows, [key])
     if hot is None:
         return rows.withColumns(windowed)
     hot_rows = rows.where(hot.pieces > 1)
