@@ -85,14 +85,15 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         validity_intervals(entries), labels=F.max(n_labels), segments=F.max(n_segments)
     )
     covering = _covering_rules(captures, deepest["labels"] or 0, deepest["segments"] or 0)
-    listed = lookup(covering, stage(intervals.select("rule", "list_name").distinct()), "rule", spread_by=["address", "at"])
+    lists_by_rule = stage(intervals.select("rule", "list_name").distinct())
+    listed = lookup(covering, lists_by_rule, "rule", spread_by=["address", "at"])
 
     # The as-of join: in time order per rule, each capture sees the last interval that began no later than it.
     begins = intervals.select(
         "list_name", "rule", F.unix_micros("valid_from").alias("at"), F.struct(*intervals.columns).alias("interval")
     )
-    timeline = begins.unionByName(listed, allowMissingColumns=True)
-    seen = last_before(timeline, ["list_name", "rule"], ["at", "address"], F.col("interval"), "verdict")
+    timeline = stage(begins.unionByName(listed, allowMissingColumns=True))
+    seen = last_before(timeline, ["list_name", "rule"], ["at", "address"], F.col("interval"), "verdict", all_hot=True)
     end = F.coalesce(F.unix_micros("verdict.valid_to"), F.lit(_NEVER))
     in_force = seen.dropna(subset=["address", "verdict"]).where(F.col("at") < end)
 
