@@ -35,23 +35,27 @@ LENGTH_CLASSES = (
     *((10, 2), (12, 3), (15, 3), (18, 4), (22, 5), (27, 6), (33, 7), (40, 8), (49, 9)),
 )
 
-# An index row is five numbers, so this many take about 30 MB as a broadcast table.
-MAX_INDEX_ROWS = 500_000
-
+_MAX_PART_WINDOWS = MAX_PART_WORDS - LENGTH_CLASSES[-2][0]
 _LEAKS = "array<struct<start: int, end: int, item_id: long, similarity: double>>"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """Windows within ``radius`` bits are candidates, and leaks if their shingles have ``min_similarity``."""
+    """Windows within ``radius`` bits are candidates, and leaks if their shingles have ``min_similarity``.
+
+    One pass over the corpus broadcasts at most ``max_index_rows``, of about 60 bytes each; this changes no result.
+    """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
+    max_index_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius < 4 * BLOCKS or self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError("need a radius from 0 to 15, shingles of a word or more, and a similarity in (0, 1]")
+        if self.max_index_rows < _MAX_PART_WINDOWS * BLOCKS * len(_flips(self.radius)):
+            raise ValueError("max_index_rows must hold at least one item")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -66,7 +70,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     """
     found = _find_leaks(docs, benchmark, rules)
     leaks = F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")
-    return unpack(join_by_key(docs, found, "left").select("row", F.col("leaks").isNotNull().alias("contaminated"), leaks))
+    is_flagged = F.col("leaks").isNotNull().alias("contaminated")
+    return unpack(join_by_key(docs, found, "left").select("row", is_flagged, leaks))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -145,21 +150,22 @@ def _parts(benchmark: DataFrame) -> DataFrame:
     n_parts = F.ceil(n_words / MAX_PART_WORDS)
     start, end = (floor_div((F.col("number") + step) * n_words, n_parts).cast("int") for step in (0, 1))
     numbered = items.where(n_words > 0).withColumn("number", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    parts = numbered.groupBy(F.slice("words", start + 1, end - start).alias("words")).agg(F.min("item_id").alias("item_id"))
+    by_words = numbered.groupBy(F.slice("words", start + 1, end - start).alias("words"))
+    parts = by_words.agg(F.min("item_id").alias("item_id"))
     width = F.coalesce(*(F.when(n_words >= words + stride - 1, words) for words, stride in reversed(LENGTH_CLASSES)))
     return parts.withColumns({"part": F.monotonically_increasing_id(), "width": width})
 
 
 def _passes(parts: DataFrame, rules: LeakRules) -> list[DataFrame]:
-    """Split the parts so finely that the index of each share is counted to have at most ``MAX_INDEX_ROWS``."""
+    """Split the parts so finely that the index of each share is counted to have at most ``max_index_rows``."""
     index_rows = F.sum((F.size("words") - F.col("width") + 1) * BLOCKS * len(_flips(rules.radius))).alias("rows")
     n_passes = 1
     while True:
         shares = parts.groupBy(draw(n_passes, "words").alias("share")).agg(index_rows).collect()
         largest = max((rows for _, rows in shares), default=0)
-        if largest <= MAX_INDEX_ROWS:
+        if largest <= rules.max_index_rows:
             return [parts.where(draw(n_passes, "words") == share) for share, _ in shares] or [parts]
-        n_passes = n_passes * largest // MAX_INDEX_ROWS + 1
+        n_passes = n_passes * largest // rules.max_index_rows + 1
 
 
 def _flips(radius: int) -> list[int]:

@@ -1,15 +1,10 @@
-"""Telling documents apart, joining results back to them, and drawing training samples."""
+"""Telling documents apart, and joining results back to them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.plans.scratch import stage
 from linkflow.plans.skew import lookup
 
 # The two never-null columns that identify and order documents: the id, and a hash of the text.
@@ -22,8 +17,12 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def text_digest() -> Column:
+    return F.xxhash64(text_bytes()).alias("digest")
+
+
 def key_columns() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), _digest()]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), text_digest()]
 
 
 def id_of(doc: Column) -> Column:
@@ -52,48 +51,3 @@ def unpack(rows: DataFrame) -> DataFrame:
     added = [name for name in rows.columns if name != "row"]
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
-
-
-def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``doc_id`` has a ``label`` of 0 or 1. Of conflicting labels, 1 counts."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    return lookup(rows.where(F.col("doc_id").isNotNull()), known, "doc_id", spread_by=())
-
-
-@dataclass(frozen=True)
-class SampleSize:
-    """The most texts, and the most bytes in all, that may be drawn for one class of a training set."""
-
-    texts: int = 2000
-    total_bytes: int = 12 * 1024 * 1024
-
-
-def sample_texts(docs: DataFrame, size: SampleSize) -> list[bytes]:
-    """Draw distinct whole texts by their hashes, so that the draw does not depend on partitions or row order."""
-    return _fetch(docs, [_draw(docs.select(_digest(), F.length(text_bytes()).alias("bytes")), size)])[0]
-
-
-def sample_by_label(docs: DataFrame, labels: DataFrame, size: SampleSize) -> list[list[bytes]]:
-    """Like :func:`sample_texts`, once for the documents labelled 0 and once for those labelled 1."""
-    sizes = stage(labelled(docs.select("doc_id", _digest(), F.length(text_bytes()).alias("bytes")), labels))
-    return _fetch(docs, [_draw(sizes.where(F.col("label") == label), size) for label in (0, 1)])
-
-
-def _digest() -> Column:
-    return F.xxhash64(text_bytes()).alias("digest")
-
-
-def _draw(sizes: DataFrame, size: SampleSize) -> list[int]:
-    drawn, room = [], size.total_bytes
-    for digest, length in sizes.select("digest", "bytes").distinct().orderBy("digest").limit(size.texts).collect():
-        if length <= room:
-            drawn.append(digest)
-            room -= length
-    return drawn
-
-
-def _fetch(docs: DataFrame, draws: Sequence[list[int]]) -> list[list[bytes]]:
-    digests = pa.array([digest for drawn in draws for digest in drawn], pa.int64())
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"digest": digests})))
-    texts = dict(docs.select(_digest(), text_bytes().alias("text")).join(wanted, "digest", "semi").distinct().collect())
-    return [[bytes(texts[digest]) for digest in drawn] for drawn in draws]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -92,7 +93,7 @@ class Window:
         classes = targets.ravel() // class_size
         self._order = np.argsort(classes, kind="stable")
         bounds = bounds_of(np.bincount(classes, minlength=n_classes)).tolist()
-        self._classes = [(index, slice(*ends)) for index, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
+        self._classes = [(index, slice(*ends)) for index, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
         states = np.ones((*inputs.shape, width), vectors.dtype)
         states[..., :-1] = self._run.states.transpose(0, 2, 1)
         self._states = states.reshape(-1, width).take(self._order, axis=0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.llm.arrays import repeated
-from linkflow.llm.documents import labelled
+from linkflow.llm.samples import labelled
 from linkflow.llm.tasks import per_text, sum_over_batches
 from linkflow.llm.texts import Kind, character_counts, in_repeated_runs, lines_of, words_of
 from linkflow.plans.scratch import scratch_scope, stage

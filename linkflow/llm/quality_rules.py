@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linkflow.llm.arrays import bounds_of, repeated, sums_between
 from linkflow.llm.chain_field import ChainField
-from linkflow.llm.documents import SampleSize, sample_by_label, sample_texts, with_fields
+from linkflow.llm.documents import with_fields
+from linkflow.llm.samples import SampleSize, sample_by_label, sample_texts
 from linkflow.llm.tasks import Columns, per_text
 from linkflow.llm.texts import Kind, character_counts, in_repeated_runs, lines_of, words_of
 

@@ -63,7 +63,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError("shingles need at least one word, and the distance must be from 0 to 63")
     spark = docs.sparkSession
-    computed = per_text(spark, lambda texts: {"bits": [fingerprint(text, shingle_words) for text in texts]}, "bits long")
+    computed = per_text(spark, lambda texts: {"bits": [fingerprint(one, shingle_words) for one in texts]}, "bits long")
 
     def label() -> DataFrame:
         printed = stage(docs.select(*key_columns(), computed["bits"].alias("fingerprint")))

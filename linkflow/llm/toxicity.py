@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.llm.documents import SampleSize, sample_by_label
+from linkflow.llm.samples import SampleSize, sample_by_label
 from linkflow.llm.tasks import per_text
 from linkflow.llm.toxicity_network import ToxicityNetwork, ToxicitySettings
 

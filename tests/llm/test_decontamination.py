@@ -62,9 +62,13 @@ def test_the_window_fingerprint_is_the_bitwise_majority(spark):
 def test_a_copy_of_any_length_is_found_at_any_place(spark, either_plan):
     items = [(length, f"item{length} " + prose(length, length - 1)) for length in range(1, 65)]
     places = [(length, before) for length, _ in items for before in (0, 1, length % 11 + 2)]
-    texts = [(n, f"{prose(n, before)} {items[length - 1][1]} {prose(-n, n % 2)}") for n, (length, before) in enumerate(places)]
+    texts = [
+        (number, f"{prose(number, before)} {items[length - 1][1]} {prose(-number, number % 2)}")
+        for number, (length, before) in enumerate(places)
+    ]
     found = leaks(spark, [*texts, (-1, prose("clean", 3000))], items)
-    assert found == {-1: [], **{n: [(before, before + length, length, 1.0)] for n, (length, before) in enumerate(places)}}
+    planted = [[(before, before + length, length, 1.0)] for length, before in places]
+    assert found == {-1: [], **dict(enumerate(planted))}
 
 
 def test_case_and_punctuation_do_not_hide_an_item_but_word_order_clears_it(spark):
@@ -75,8 +79,7 @@ def test_case_and_punctuation_do_not_hide_an_item_but_word_order_clears_it(spark
 
 
 @pytest.mark.parametrize("radius", [3, 7, 10])
-def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(spark, monkeypatch, radius):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 20_000)
+def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(spark, radius):
     draw, items, texts = random.Random(2), [made_up_words(length, length) for length in (16, 33, 47, 60, 64)], []
     for number in range(60):
         edited = list(items[number % 5])
@@ -86,7 +89,7 @@ def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(s
         texts.append(made_up_words(number, number % 9) + edited + made_up_words(-number, number % 4))
 
     rows = ([(number, " ".join(words)) for number, words in enumerate(listed)] for listed in (texts, items))
-    found = leaks(spark, *rows, LeakRules(radius, min_similarity=0.7))
+    found = leaks(spark, *rows, LeakRules(radius, min_similarity=0.7, max_index_rows=20_000))
     scores = {number: best_match(words, items[number % 5], radius) for number, words in enumerate(texts)}
     expected = {number: [(number % 5, approx(score))] for number, score in scores.items() if score >= 0.7}
     assert {number: [leak[2:] for leak in listed] for number, listed in found.items() if listed} == expected

@@ -56,7 +56,8 @@ def test_every_length_is_cut_into_pieces_that_fit_their_slots():
 
 def test_sequences_give_back_every_document(spark, either_plan):
     draw, rules = random.Random(1), PackingRules(capacity=512, max_slack=8)
-    rows = [row for row in odd_documents() if row[0] != -8] + [(n, prose(n, draw.randrange(400))) for n in range(10, 300)]
+    rows = [row for row in odd_documents() if row[0] != -8]
+    rows += [(number, prose(number, draw.randrange(400))) for number in range(10, 300)]
     pieces, n_padding = Counter(), 0
     sequences = pack_documents(with_clashes(docs_of(spark, rows)), FILE, END, PAD, rules).collect()
     for sequence in sequences:
@@ -90,7 +91,8 @@ def test_each_class_fills_its_sequences_with_its_own_count_however_the_input_is_
 
 def test_other_columns_of_pieces_pass_through(spark):
     pieces = with_clashes(frame(spark, [(1,)], "doc_id long"), "offset").withColumnRenamed("length", "name")
-    (row,) = place_pieces(pieces.selectExpr("*", "5 AS length")).drop("length").withColumnRenamed("name", "length").collect()
+    placed = place_pieces(pieces.selectExpr("*", "5 AS length"))
+    (row,) = placed.drop("length").withColumnRenamed("name", "length").collect()
     assert (row.sequence_id, row.offset) == (0, 0)
     assert_clashes_survive([row])
 

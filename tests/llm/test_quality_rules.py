@@ -13,7 +13,13 @@ from pytest import approx
 
 from linkflow.llm.arrays import bounds_of
 from linkflow.llm.chain_field import ChainField
-from linkflow.llm.quality_rules import apply_quality_rules, examples_from_pages, fit_line_labeller, page_lines
+from linkflow.llm.quality_rules import (
+    apply_quality_rules,
+    examples_from_pages,
+    fit_from_markup_and_labels,
+    fit_line_labeller,
+    page_lines,
+)
 from tests.llm.support import assert_clashes_survive, docs_of, odd_documents, plan_of, prose, with_clashes, words_in
 from tests.support import frame
 
@@ -83,7 +89,8 @@ def test_the_content_share_decides(spark, labeller):
     mostly_menus = [*(line for seed in range(9) for line in menu(("c", seed))), *article("c", lines=1)]
     docs = docs_of(spark, [(1, "\n".join(mostly_content)), (2, "\n".join(mostly_menus))])
     kept, dropped = apply_quality_rules(docs, labeller).collect()
-    assert (kept.boilerplate_lines, kept.content, kept.kept) == ([0, 1, 2, 8, 9, 10], "\n".join(["", *article("a")]), True)
+    assert kept.kept and kept.boilerplate_lines == [0, 1, 2, 8, 9, 10]
+    assert kept.content == "\n".join(["", *article("a")])
     assert kept.content_share == approx(len("".join(words_in(kept.content))) / kept.word_chars)
     assert 0 < dropped.content_share < 0.5 and not dropped.base_failed and not dropped.kept
 
@@ -102,6 +109,7 @@ def test_base_counts_on_odd_and_random_rows(spark, labeller):
 
 
 def test_without_examples_every_line_is_content(spark):
-    assert apply_quality_rules(docs_of(spark, [(1, "\n".join(menu(1)))]), fit_line_labeller([])).first().content_share == 1
-    assert apply_quality_rules(docs_of(spark, [(1, None)]), fit_line_labeller([])).first().content == ""
-    assert apply_quality_rules(docs_of(spark, []), fit_line_labeller([])).count() == 0
+    untrained, text = fit_from_markup_and_labels([], []), "\n".join(menu(1))
+    assert apply_quality_rules(docs_of(spark, [(1, text)]), untrained).first().content == text
+    assert apply_quality_rules(docs_of(spark, [(1, None)]), untrained).first().content == ""
+    assert apply_quality_rules(docs_of(spark, []), untrained).count() == 0

@@ -146,7 +146,7 @@ def test_partitions_widen_as_the_corpus_grows():
 
 def test_components_of_long_paths_and_stars_that_no_task_sees_whole(spark, two_partitions):
     nodes = random.Random(5).sample(range(-500, 500), 600)
-    pairs = [*itertools.pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[301:590]), (nodes[595], nodes[596])]
+    pairs = [*itertools.pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[301:590]), nodes[595:597]]
     roots = lowest_reachable(frame(spark, [(max(pair), min(pair)) for pair in pairs], LINKS).repartition(6), 50)
     assert dict(roots.collect()) == {node: root for node, root in components(set(nodes), pairs).items() if node != root}
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pytest import approx
 
-from linkflow.llm.documents import SampleSize, sample_by_label
+from linkflow.llm.samples import SampleSize, sample_by_label
 from linkflow.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import (
     LABELLED,

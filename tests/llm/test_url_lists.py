@@ -22,7 +22,8 @@ def entries_of(spark, rows):
 
 def screened(spark, captures, entries) -> list:
     rows = frame(spark, [(number, url, day(time)) for number, (url, time) in enumerate(captures)], CAPTURES)
-    return screen_captures(with_clashes(rows, "rule", "verdict"), entries_of(spark, entries)).orderBy("number").collect()
+    judged = screen_captures(with_clashes(rows, "rule", "verdict"), entries_of(spark, entries))
+    return judged.orderBy("number").collect()
 
 
 def replayed(url: str, time: int, entries: list[tuple]) -> bool:
