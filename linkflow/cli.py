@@ -26,7 +26,7 @@ from linkflow.queries import all_queries
 from linkflow.session import build_session
 from linkflow.sources import tables
 from linkflow.sources.logs import AuditLog
-from linkflow.sources.sites import read_objects
+from linkflow.sources.sites import read_asked_objects, read_objects
 from linkflow.sources.store import Store
 from linkflow.sources.topics import open_topic
 from linkflow.streaming import audit as audit_streams
@@ -47,7 +47,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "edges": {"help": "a table of link occurrences"},
     "changes": {"help": "a table of uploads and deletions"},
     "requests": {"help": "a table of web requests"},
-    "reload": {"action": "store_true", "default": False, "help": "read the site anew for each batch"},
+    "reload": {"action": "store_true", "default": False, "help": "look each batch's objects up anew"},
     "deny": {"nargs": "*", "default": DENIED_COUNTRIES, "metavar": "COUNTRY", "help": "the countries to refuse"},
     "topic": {"help": "a folder, or kafka://BROKERS/NAME"},
     "messages": {"help": "a table of delivered messages"},
@@ -182,11 +182,12 @@ def compact_audit_log(spark: SparkSession, args: Namespace) -> None:
 @command("requests", "site", "topic", "output", "prefix", "deny", "reload", "every")
 def serve_stream(spark: SparkSession, args: Namespace) -> None:
     """Answer a stream of requests into OUTPUT/responses and OUTPUT/access_log, and publish the denials."""
-    topic, load = open_topic(args.topic), partial(read_objects, spark, args.site)
+    topic = open_topic(args.topic)
+    objects = partial(read_asked_objects, location=args.site) if args.reload else read_objects(spark, args.site)
     requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
     outputs = f"{args.output}/responses", f"{args.output}/access_log"
     with _stream_job(spark, args) as job:
-        serving_streams.serve(job, requests, load if args.reload else load(), topic, *outputs, _policy(args))
+        serving_streams.serve(job, requests, objects, topic, *outputs, _policy(args))
 
 
 @command("requests", "site", "changes", "topic", "output", "prefix", "deny", "every")

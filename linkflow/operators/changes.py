@@ -77,9 +77,8 @@ def object_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
     numbered = running_total(turns, name, ["changed_at"], digest.isNotNull().cast("int"), "earlier")
     backwards = numbered.withColumn("backwards", F.coalesce(-F.unix_micros("changed_at"), F.lit(2**63 - 1)))
-    ending = F.struct(
-        F.col("changed_at").alias("valid_to"), F.when(digest.isNull(), "deleted").otherwise("replaced").alias("ended_by")
-    )
+    ended_by = F.when(digest.isNull(), "deleted").otherwise("replaced")
+    ending = F.struct(F.col("changed_at").alias("valid_to"), ended_by.alias("ended_by"))
     periods = last_before(backwards, name, ["backwards"], ending, "next").where(digest.isNotNull())
     described = periods.select(
         *name,

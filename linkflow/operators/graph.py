@@ -38,8 +38,8 @@ class LinkGraph:
 
     def fingerprint(self) -> str:
         """A text that is the same for graphs with the same pages and links, in whatever order they are stored."""
-        hashes = self.pages.select(F.xxhash64("page_id").alias("hash")).union(self.links.select(F.xxhash64("src", "dst")))
-        return "{}:{}".format(*hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first())
+        hashes = self.pages.select(F.xxhash64("page_id")).union(self.links.select(F.xxhash64("src", "dst")))
+        return "{}:{}".format(*hashes.agg(F.count("*"), F.sum(hashes[0].cast("decimal(28)"))).first())
 
     def link_counts(self) -> DataFrame:
         """One row per linked pair of ``src`` and ``dst``, with its number of ``links``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
@@ -33,7 +34,7 @@ def scratch_root(spark: SparkSession) -> str:
         if root is None:
             if not is_single_machine(spark):
                 raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="linkflow-")
+            root = _own_temporary_folder().name
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return root
@@ -111,6 +112,12 @@ def checkpoint_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFr
     return observed.checkpoint(), observation.get
 
 
+@functools.cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="linkflow-", ignore_cleanup_errors=True)
+
+
 def _unused_place(spark: SparkSession, label: str) -> OwnLocation:
     return Location(spark, _scoped_folder.get() or _run_folder(spark)).unused_name(label)
 

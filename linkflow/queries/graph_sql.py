@@ -154,7 +154,7 @@ FROM sets WINDOW same AS (PARTITION BY members) QUALIFY copies > 1
 LINK_CORES = f"""
 WITH RECURSIVE {GRAPH},
 ties AS MATERIALIZED (SELECT src, dst FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
-degrees AS MATERIALIZED (SELECT page_id, count(dst) AS neighbours FROM pages LEFT JOIN ties ON src = page_id GROUP BY 1),
+degrees AS (SELECT page_id, count(dst) AS neighbours FROM pages LEFT JOIN ties ON src = page_id GROUP BY 1),
 peeled AS (
     SELECT page_id, neighbours AS degree, min(neighbours) OVER () AS k FROM degrees
     UNION ALL

@@ -9,7 +9,6 @@ from linkflow.queries.inputs_sql import (
     SITE,
     iso_text,
     sessions,
-    utc,
 )
 
 VISITOR_MOVES = f"""{CLASSIFIED},

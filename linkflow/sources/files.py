@@ -7,6 +7,7 @@ Names and bodies are separate steps: callers filter or compute the names first a
 
 from __future__ import annotations
 
+import errno
 import itertools
 import os
 import posixpath
@@ -126,11 +127,12 @@ def _read_files(
     for batch in batches:
         names, bodies, held = [], [], 0
         for name in batch["object_name"].to_pylist():
+            path = f"{root}/{name}"
             try:
-                with storage.open_input_file(f"{root}/{name}") as file:
+                with storage.open_input_file(path) as file:
                     body = file.read()
-            except FileNotFoundError:
-                if missing_ok:
+            except OSError as error:
+                if missing_ok and (error.errno == errno.ENAMETOOLONG or not storage.get_file_info(path).is_file):
                     continue
                 raise
             if pattern is not None:

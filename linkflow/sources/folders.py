@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -32,14 +31,15 @@ class Folder:
         root = Location(rows.sparkSession, self.path)
         if (root / "_spark_metadata").exists():
             raise ValueError(f"{self.path} belongs to a stream, so its readers would not see a batch")
-        if not (root / RECEIPTS / label).exists():
-            name = f"{label}-{uuid.uuid4().hex[:8]}"
-            rows.write.save(str(root / DRAFTS / name), self.file_format, **self.options)
-            (root / RECEIPTS).publish_text(label, name)
-        draft = root / DRAFTS / (root / RECEIPTS / label).read_text()
-        for name in draft.names():
-            if name.startswith("part-"):
-                (draft / name).move_to(root / name)
+        receipt = root / RECEIPTS / label
+        if receipt.exists():
+            _move_files(root / DRAFTS / receipt.read_text(), root)
+            return
+        draft = (root / DRAFTS).unused_name(label)
+        rows.write.save(str(draft), self.file_format, **self.options)
+        (root / RECEIPTS).publish_text(label, draft.name)
+        _move_files(draft, root)
+        draft.remove()
 
     def labels(self, spark: SparkSession) -> list[str]:
         """The labels of the batches added so far."""
@@ -51,3 +51,9 @@ class Folder:
 
 def text_folder(path: str, column: str) -> Folder:
     return Folder(path, f"{column} string", "text")
+
+
+def _move_files(draft: Location, folder: Location) -> None:
+    for name in draft.names():
+        if name.startswith("part-"):
+            (draft / name).move_to(folder / name)

@@ -23,6 +23,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded URI, which means the same on every machine."""

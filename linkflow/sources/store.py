@@ -77,10 +77,10 @@ class Store:
         if name not in self:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self.path}")
         table = self._manifest["tables"][name]
-        if since is not None:
+        if since is not None and "layout" in table:
             first = since.agg(F.min(F.expr(table["layout"]))).first()[0]
             table = _narrowed(table, lambda part: first is not None and part >= first)
-        if matching is not None:
+        if matching is not None and "layout" in table:
             wanted = {part for (part,) in matching.selectExpr(table["layout"]).distinct().collect()}
             table = _narrowed(table, wanted.__contains__)
         return self._read(table, matching)
@@ -114,7 +114,7 @@ class Store:
             found = self.spark.read.load([f"{self.path}/{folder}" for folder in folders], table["format"], schema)
             if matching is None or not folders:
                 return found
-            rest_of_key = [name for name in table["key"] if name not in matching.columns]
+            rest_of_key = [name for name in table.get("key", ()) if name not in matching.columns]
             return lookup(found, matching.distinct(), matching.columns, "semi", spread_by=rest_of_key)
 
         schema = StructType.fromJson(table["schema"])
@@ -161,11 +161,14 @@ class Change:
         Only the given rows are written, so the cost follows the size of the change and not of the table. The first
         upsert fixes the ``layout``, which must depend on the key alone, and is by default a hash of it.
         """
-        if name not in self.tables:
+        if "layout" not in self.tables.get(name, {}):
+            # A table that was written whole is divided into parts first.
+            start = self._store._read(self.tables[name]) if name in self.tables else rows
             layout = layout or by_hash(self._store.spark, *key)
-            described = {"format": "parquet", "schema": rows.schema.jsonValue(), "key": list(key), "layout": layout}
-            self.tables[name] = {**described, "folders": self._write_parts(name, rows, layout), "upserts": []}
-            return
+            described = {"format": "parquet", "schema": start.schema.jsonValue(), "key": list(key), "layout": layout}
+            self.tables[name] = {**described, "folders": self._write_parts(name, start, layout), "upserts": []}
+            if start is rows:
+                return
         marked = rows.withColumn("_deleted", F.lit(False))
         if remove is not None:
             marked = marked.unionByName(remove.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)

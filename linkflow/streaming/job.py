@@ -86,7 +86,7 @@ class StreamJob:
         derive: Callable[[DataFrame, str], Mapping[str, DataFrame]],
         outputs: Mapping[str, Folder],
     ) -> None:
-        """For each micro-batch, add the frames that ``derive(batch, label)`` returns to their ``outputs``, exactly once.
+        """Add the frames that ``derive(batch, label)`` makes of each micro-batch to their ``outputs``, exactly once.
 
         All outputs come from the same batch, so they agree on its clock, also when it is replayed after a stop.
         """

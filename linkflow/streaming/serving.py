@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from linkflow.jobs.serving import response_folder
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.changes import build_responses_as_of, classify_at_request_time
-from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events, object_sizes
+from linkflow.operators.requests import (
+    AccessPolicy,
+    build_responses,
+    classify_requests,
+    denial_events,
+    object_sizes,
+    resolve_files,
+)
 from linkflow.plans.scratch import reusable, stage
 from linkflow.sources.folders import Folder, text_folder
 from linkflow.sources.parquet import WRITE_OPTIONS
@@ -26,7 +33,7 @@ from linkflow.streaming.job import StreamJob
 def serve(
     job: StreamJob,
     requests: DataFrame,
-    objects: DataFrame | Callable[[], DataFrame],
+    objects: DataFrame | Callable[[DataFrame], DataFrame],
     topic: Topic,
     responses: str,
     access_log: str,
@@ -34,12 +41,13 @@ def serve(
 ) -> None:
     """Append a response and a log line for every request, and publish an event for every denial.
 
-    If ``objects`` is a function, it is called for each batch, so that objects uploaded meanwhile are served.
+    If ``objects`` is a function, it is called for each batch with the ``object_name`` of its requests, so that
+    objects uploaded meanwhile are served.
     """
     fixed_sizes = None if callable(objects) else reusable(object_sizes(objects))
 
     def answer(batch: DataFrame, _: str) -> dict[str, DataFrame]:
-        current = objects() if callable(objects) else objects
+        current = objects(resolve_files(batch, policy.prefix)) if callable(objects) else objects
         classified = stage(classify_requests(batch, current if callable(objects) else fixed_sizes, policy))
         return {"responses": build_responses(classified, current), "access_log": access_log_lines(classified)}
 

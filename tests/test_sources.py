@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkflow.sources import store as store_module
 from linkflow.sources.files import NAMES_PER_BATCH, _list_folders, list_files, read_files, read_tree, write_files
+from linkflow.sources.sites import read_asked_objects
 from linkflow.sources.store import Store
 from linkflow.sources.tables import SITE_OBJECTS
 from linkflow.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -98,3 +99,22 @@ def test_messages_survive_as_kafka_records(spark):
     keyed, unkeyed = KafkaTopic.from_records(sent.withColumns(placed)).toArrow().to_pylist()
     assert keyed == {"message_id": 7, "published_at": START, "payload": b"{}"}
     assert unkeyed["message_id"] is not None and unkeyed["payload"] == b""
+
+
+def test_a_table_that_was_written_whole_can_take_upserts(spark, tmp_path):
+    store, keys = Store(spark, str(tmp_path)), frame(spark, zip([1, 2]), "key long")
+    with store.commit() as change:
+        change.replace("t", frame(spark, [(1, "a"), (2, "b"), (3, "c")], PAIR))
+    assert rows_of(store.read("t", matching=keys)) == [(1, "a"), (2, "b")]
+    with store.commit() as change:
+        change.upsert("t", frame(spark, [(2, "new")], PAIR), ["key"])
+    assert rows_of(store.read("t", matching=keys)) == [(1, "a"), (2, "new")]
+
+
+def test_only_plain_names_of_files_within_a_site_are_fetched(spark, tmp_path):
+    (tmp_path / "site/a").mkdir(parents=True)
+    for name in ("outside", "site/a/page", "site/a/unasked"):
+        (tmp_path / name).write_text("x")
+    names = ["a/page", "a/page", "a", "a/none", "a/page/x", "../outside", "a/./page", "a//page", "a/\0", None]
+    asked = frame(spark, zip([*names, "é" * 200, "a/" * 3000 + "x"]), "object_name string")
+    assert rows_of(read_asked_objects(asked, str(tmp_path / "site"))) == [("a/page", b"x")]

@@ -16,7 +16,7 @@ from linkflow.operators.audit import AUDIT_FIELDS, parse_audit_lines
 from linkflow.queries import logs_sql, streams_sql
 from linkflow.sources.folders import Folder
 from linkflow.sources.logs import AuditLog
-from linkflow.sources.sites import read_objects
+from linkflow.sources.sites import read_asked_objects
 from linkflow.sources.store import Store
 from linkflow.sources.tables import ACCESS_LINES, OBJECT_CHANGES, SITE_OBJECTS, TOPIC_MESSAGES, WEB_REQUESTS, Table
 from linkflow.sources.topics import FolderTopic
@@ -117,7 +117,8 @@ def test_a_page_uploaded_between_batches_is_served_if_the_site_is_reloaded(spark
     (site / "html-pages").mkdir(parents=True)
     requests = WEB_REQUESTS.read_stream(spark, deliver(tmp_path / "in", WEB_REQUESTS, [request(1)]))
     with StreamJob(spark, f"{out}/checkpoints", every="100 milliseconds") as job:
-        serving.serve(job, requests, lambda: read_objects(spark, str(site)), topic, f"{out}/responses", f"{out}/log")
+        fetch = partial(read_asked_objects, location=str(site))
+        serving.serve(job, requests, fetch, topic, f"{out}/responses", f"{out}/log")
         job.queries[0].processAllAvailable()
         (site / "html-pages/0.html").write_bytes(b"new")
         deliver(tmp_path / "in", WEB_REQUESTS, [request(2)])
@@ -161,7 +162,8 @@ def test_auditing(spark, data, out, run_in_waves):
     log = AuditLog(spark, f"{out}/log")
 
     def start(job, messages):
-        audit.audit_denials(job, messages, log, f"{out}/alerts", f"{out}/rejects", F.col("published_at"), f"{out}/errors")
+        clock = F.col("published_at")
+        audit.audit_denials(job, messages, log, f"{out}/alerts", f"{out}/rejects", clock, f"{out}/errors")
         audit.archive_messages(job, messages, f"{out}/archive")
 
     job = run_in_waves(start, TOPIC_MESSAGES)
