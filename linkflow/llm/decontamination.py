@@ -54,9 +54,14 @@ class LeakRules:
     def __post_init__(self) -> None:
         if not 0 <= self.radius < 4 * BLOCKS or self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError("need a radius from 0 to 15, shingles of a word or more, and a similarity in (0, 1]")
-        if self.max_index_rows < _MAX_PART_WINDOWS * BLOCKS * len(_flips(self.radius)):
+        if self.max_index_rows < _MAX_PART_WINDOWS * BLOCKS * len(self.flips):
             raise ValueError("max_index_rows must hold at least one item")
 
+    @property
+    def flips(self) -> list[int]:
+        """Fingerprints within the radius differ in one of their blocks by one of these masks."""
+        return [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= self.radius // BLOCKS]
+
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: where the text matches an item of ``benchmark`` (``item_id``, ``text``).
@@ -158,7 +163,7 @@ def _parts(benchmark: DataFrame) -> DataFrame:
 
 def _passes(parts: DataFrame, rules: LeakRules) -> list[DataFrame]:
     """Split the parts so finely that the index of each share is counted to have at most ``max_index_rows``."""
-    index_rows = F.sum((F.size("words") - F.col("width") + 1) * BLOCKS * len(_flips(rules.radius))).alias("rows")
+    index_rows = F.sum((F.size("words") - F.col("width") + 1) * BLOCKS * len(rules.flips)).alias("rows")
     n_passes = 1
     while True:
         shares = parts.groupBy(draw(n_passes, "words").alias("share")).agg(index_rows).collect()
@@ -168,11 +173,6 @@ def _passes(parts: DataFrame, rules: LeakRules) -> list[DataFrame]:
         n_passes = n_passes * largest // rules.max_index_rows + 1
 
 
-def _flips(radius: int) -> list[int]:
-    """Fingerprints within the radius differ in one of their blocks by one of these masks."""
-    return [mask for mask in range(2**BLOCK_BITS) if mask.bit_count() <= radius // BLOCKS]
-
-
 def _by_block(windows: DataFrame, most_words: int) -> DataFrame:
     """One row per block of each window's ``fingerprint``, with a ``key`` of its width, number and bits."""
     key = f"shiftleft(width * {BLOCKS} + block, {BLOCK_BITS}) | bits"
@@ -194,7 +194,7 @@ def _candidates(texts: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFra
     """The item-sized passages of the documents in which a window lies within the radius of the item's window."""
     widths = {row.width for row in parts.select("width").distinct().collect()} or {1}
     item_windows = _by_block(_with_hashes(parts).withColumn("start", _starts(F.lit(1))), max(widths))
-    index = item_windows.withColumn("flip", F.explode(F.lit(_flips(rules.radius)))).select(
+    index = item_windows.withColumn("flip", F.explode(F.lit(rules.flips))).select(
         F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
         F.col("fingerprint").alias("item_fingerprint"),
         F.col("start").alias("offset"),
