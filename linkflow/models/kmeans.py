@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ def fit_centres(points: DataFrame, k: int, seed: int = 0, tries: int = 4) -> Cen
 
     weight, dimensions = F.col("weight"), range(len(runs[0][0]))
     totals = F.array(*(F.sum(F.col("point")[axis].cast("decimal(19)") * weight) for axis in dimensions))
+    choices = F.posexplode(F.transform("runs", lambda centres: nearest_centre(F.col("point"), centres)))
     for _ in range(MAX_STEPS):
-        choices = F.transform(F.lit(runs), lambda centres: nearest_centre(F.col("point"), centres))
-        grouped = points.select("*", F.posexplode(choices).alias("run", "centre")).groupBy("run", "centre")
+        offered = points.withColumn("runs", F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>"))
+        grouped = offered.select("*", choices.alias("run", "centre")).groupBy("run", "centre")
         moved, explained = [list(run) for run in runs], [0.0] * tries
         for run, centre, count, sums in sorted(grouped.agg(F.sum(weight), totals).collect()):
             moved[run][centre] = [int(total) / count for total in sums]

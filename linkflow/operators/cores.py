@@ -9,7 +9,7 @@ from linkflow.functions.numbers import or_zero
 from linkflow.operators.components import weak_components
 from linkflow.operators.graph import LinkGraph, both_ways, label_ends
 from linkflow.plans.relay import Relay
-from linkflow.plans.scratch import stage, stage_result
+from linkflow.plans.scratch import release, stage, stage_result
 from linkflow.plans.skew import lookup
 
 STEPS_PER_CHECKPOINT = 4
@@ -49,13 +49,28 @@ def link_cores(graph: LinkGraph) -> DataFrame:
 
 def _core_numbers(ties: DataFrame) -> DataFrame:
     """Start from the degrees, and lower each to the h-index of its neighbours until none moves (Lü et al., 2016)."""
-    # A weightless tie from each page to itself takes its old bound into the same aggregate.
     state = ties.groupBy(F.col("src").alias("page_id")).agg(F.count("*").alias("bound"))
+    # A weightless tie from each page to itself takes its old bound into the same aggregate.
     own = state.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"), F.lit(0).alias("weight"))
+    ties = stage(ties.withColumn("weight", F.lit(1)).union(own))
+    while True:
+        state, unsettled = _lower_bounds(state, ties)
+        if unsettled is None:
+            return stage(state.select("page_id", "bound"))
+        needed = lookup(ties.where("weight > 0"), unsettled.toDF("dst"), "dst", "semi", spread_by=["src"])
+        spent, ties = ties, stage(ties.where("weight = 0").unionByName(needed))
+        release(spent)
+
+
+def _lower_bounds(state: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Step until no page moves, or until those that still can, which are returned too, have under half the ties."""
     # Neighbours are counted per distinct bound, so even the home page's list is short.
     tally = F.sort_array(F.collect_list(F.struct("bound", "count")), asc=False)
+    before, n_ties, moved = F.max_by("bound", "is_own"), F.sum("count"), F.col("bound") < F.col("before")
+    lowered = F.when(n_ties > 0, _h_index(tally)).otherwise(before)
+    lowest, highest = F.min(F.when(moved, F.col("bound"))), F.max(F.when(moved, F.col("before")))
 
-    with Relay(stage(ties.withColumn("weight", F.lit(1)).union(own)), attributes=["weight"]) as relay:
+    with Relay(ties, attributes=["weight"]) as relay:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = (
@@ -63,11 +78,15 @@ def _core_numbers(ties: DataFrame) -> DataFrame:
                     .groupBy(F.col("dst").alias("page_id"), "bound")
                     .agg(F.sum("weight").alias("count"), F.max(F.col("weight") == 0).alias("is_own"))
                     .groupBy("page_id")
-                    .agg(_h_index(tally).alias("bound"), F.max_by("bound", "is_own").alias("before"))
+                    .agg(lowered.alias("bound"), before.alias("before"), n_ties.alias("ties"))
                 )
-            state, moved = relay.checkpoint(state, pages=F.count_if(F.col("bound") < F.col("before")))
-            if not moved["pages"]:
-                return stage(state.drop("before"))
+            state, last = relay.checkpoint(state, lowest=lowest, highest=highest, ties=F.sum("ties"))
+            if last["lowest"] is None:
+                return state, None
+            # A page moves only when a neighbour falls from its bound or above to below it.
+            unsettled = state.where(F.col("bound").between(last["lowest"] + 1, last["highest"]))
+            if 2 * unsettled.agg(or_zero(F.sum("ties"))).first()[0] < last["ties"]:
+                return state, unsettled.select("page_id")
 
 
 def _h_index(tally: Column) -> Column:

@@ -10,6 +10,7 @@ import pytest
 
 from linkflow.operators import reachability, similarity, spreading
 from linkflow.operators.components import strong_components, weak_components
+from linkflow.operators.cores import link_cores
 from linkflow.plans.relay import Relay
 from linkflow.plans.scratch import scratch_path, scratch_scope, stage
 from linkflow.plans.sizes import SMALL_INPUT_SETTING
@@ -54,6 +55,12 @@ def test_islands_that_are_long_and_thin(check):
     check(weak_components, graph_sql.WEAK_COMPONENTS, targets)
 
 
+def test_cores_where_a_strip_unravels_long_after_a_clique_has_settled(check):
+    clique = {page: list(range(page)) for page in range(25)}
+    strip = {page: [page + 1, page + 2] for page in range(100, 130)}
+    check(link_cores, graph_sql.LINK_CORES, clique | strip | {0: [100, 101]})
+
+
 def test_many_small_cycles_that_feed_each_other(check):
     draw = random.Random(2)
     targets = {
