@@ -39,7 +39,7 @@ def test_the_clock_defaults_to_the_current_time(spark):
 def test_invalid_payloads_keep_their_bytes(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     logs.store_decoded_events(messages_of(spark, (1, b"{}"), (2, b"\xff\x00")), store)
-    assert rows_of(store.read(logs.REJECTS)) == [(2, START, b"\xff\x00")]
+    assert rows_of(store.read(logs.REJECTS)) == [(2, START, b"\xff\x00", "not_json")]
 
 
 def test_ingesting_again_adds_only_new_entries(spark, tmp_path):
@@ -63,7 +63,7 @@ def test_a_backlog_is_logged_once_per_delivery(spark, tmp_path):
     defaults = {"country": "unknown", "file": None, "path": "", "remote_addr": "", "event_ts": NOW, "logged_at": NOW}
     record = {"service": "service2", "event_type": "forbidden_country", **defaults}
     assert [json.loads(line) for _, line in rows_of(log.read())] == [record] * 3
-    assert rows_of(log.archive.read(logs.REJECTS)) == [(2, START, b"[]")]
+    assert rows_of(log.archive.read(logs.REJECTS)) == [(2, START, b"[]", "not_object")]
 
 
 def test_a_failed_run_leaves_the_log_as_it_was(spark, tmp_path):
