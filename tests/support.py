@@ -131,7 +131,9 @@ def shuffled_by(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which wrote nothing.
+    for number in filter(tracker.getStageInfo, numbers):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
 
