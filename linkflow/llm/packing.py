@@ -26,8 +26,8 @@ from linkflow.plans.scratch import stage, stage_result
 from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
 
-# The more text is tokenized at once, the fewer of its words are distinct.
-TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+# The more text is tokenized at once, the fewer of its words are distinct, but each byte takes 20 in memory.
+TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
 
 
 @dataclass(frozen=True)

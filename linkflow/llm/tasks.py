@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -36,7 +38,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     """Run ``work`` on each partition. It yields its output as arrays or lists by column name."""
     _supply_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in work(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (_batch(columns, fields) for columns in work(batches))
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def per_text(spark: SparkSession, work: Callable[..., Columns], schema: str, *more: Column) -> Column:
@@ -87,6 +94,13 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and would otherwise keep its peak memory through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
