@@ -97,17 +97,18 @@ def lookup(
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in its columns, and a few more, without shuffling ``rows``.
 
     Use it before a join that would move large rows only to drop them. The keys are broadcast as a bitmap of their
     hashes, which has a fixed greatest size. Each million keys lets under 1% of the other rows through.
+    With ``how`` "anti", the result is the rest of the rows, which surely have no match.
     """
     key_hash = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(key_hash, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), "semi")
+    return rows.join(F.broadcast(bitmap), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
