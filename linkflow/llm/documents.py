@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.plans.skew import lookup
+from linkflow.plans.skew import lookup, prefilter
 
 # The two never-null columns that identify and order documents: the id, and a hash of the text.
 KEY = ("doc", "digest")
@@ -36,8 +36,15 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def join_by_key(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join documents with a table of one row per key. Their own columns go into a struct ``row``, clear of clashes."""
-    return lookup(docs.select(F.struct("*").alias("row"), *key_columns()), table, KEY, how, spread_by=())
+    """Join documents with a stored table of one row per key. Their own columns go into a struct ``row``.
+
+    A left or anti join is taken to concern few documents, and those that surely have no row bypass the shuffle.
+    """
+    keyed, keys = docs.select(F.struct("*").alias("row"), *key_columns()), table.select(*KEY)
+    if how == "semi":
+        return lookup(keyed, table, KEY, how, spread_by=())
+    joined = lookup(prefilter(keyed, keys), table, KEY, how, spread_by=())
+    return joined.unionByName(prefilter(keyed, keys, "anti"), allowMissingColumns=True)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
