@@ -40,7 +40,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros(F.col("expires_at").cast("timestamp")), F.lit(_NEVER)).alias("expiry"),
         action.alias("action"),
     )
-    winners = (
+    winners = stage(
         dated.where(F.col("rule").rlike("^[^/]") & F.col("start").isNotNull() & (F.col("strictness") > 0))
         .groupBy("list_name", "rule", "start")
         .agg(F.max(F.struct("strictness", "expiry", "action")).alias("entry"))
@@ -48,7 +48,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     end = F.least("entry.expiry", "next_start")
     return (
-        last_before(winners, ["list_name", "rule"], ["backwards"], F.col("start"), "next_start")
+        last_before(winners, ["list_name", "rule"], ["backwards"], F.col("start"), "next_start", all_hot=True)
         .where((F.col("entry.action") != "remove") & (F.col("start") < end))
         .select(
             "list_name",
