@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from urllib.parse import unquote
 
@@ -18,6 +19,12 @@ MAX_SMALL_INPUT_ROWS = 1_000_000
 # A broadcast table may take this much memory once it is unpacked.
 MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 
+# Footers are read one after another, so for more files than this a Spark job is quicker.
+MAX_FOOTERS = 8
+
+_SLOT_BYTES = 8
+_ONE_SLOT_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the whole application is one process, with no executors elsewhere."""
@@ -44,7 +51,7 @@ def is_small(frame: DataFrame) -> bool:
         return False
     # Rows that share a key compress very well, so all but the smallest files also have their rows counted.
     files = [file for file in frame.inputFiles() if file.endswith(".parquet")] if size > limit // 8 else []
-    return sum(Location(spark, unquote(file)).parquet_rows() for file in files) <= MAX_SMALL_INPUT_ROWS
+    return _footer_rows(spark, files) <= MAX_SMALL_INPUT_ROWS
 
 
 def partitions_for(frame: DataFrame) -> int:
@@ -60,13 +67,34 @@ def looks_broadcastable(frame: DataFrame) -> bool:
 
 
 def fits_in_memory(frame: DataFrame) -> bool:
-    """Whether ``frame`` may be broadcast. Its rows are measured, as repeated values take almost no room on disk."""
-    row_bytes = sum((_value_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(8))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Whether ``frame`` may be broadcast. Its stored size does not tell, as repeated values take almost no room.
+
+    Stored rows of a fixed width are counted from the files' footers. All other rows are measured by a job.
+    """
+    if all(isinstance(field.dataType, _ONE_SLOT_TYPES) for field in frame.schema):
+        if _most_rows(frame) * _SLOT_BYTES * (len(frame.schema) + 1) <= MAX_BROADCAST_BYTES:
+            return True
+    row_bytes = sum((_value_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(_SLOT_BYTES))
+    return (frame.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _most_rows(frame: DataFrame) -> float:
+    """The rows of the few Parquet files that ``frame`` only selects from and filters; else infinity."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or str(plan.relation()).lower() != "parquet":
+        return math.inf
+    files = frame.inputFiles()
+    return _footer_rows(frame.sparkSession, files) if len(files) <= MAX_FOOTERS else math.inf
+
+
+def _footer_rows(spark: SparkSession, files: list[str]) -> int:
+    return sum(Location(spark, unquote(file)).parquet_rows() for file in files)
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    slot = F.lit(8).cast("long")
+    slot = F.lit(_SLOT_BYTES).cast("long")
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return slot + F.zeroifnull(F.octet_length(value))
     if isinstance(kind, T.StructType):

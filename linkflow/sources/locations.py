@@ -44,8 +44,11 @@ class Location:
 
     def parquet_rows(self) -> int:
         """The number of rows in this Parquet file, read from its footer."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        jvm, settings = self._spark._jvm, self._fs.getConf()
+        file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, settings)
+        # Without options, the reader would load Hadoop's configuration files anew for each footer.
+        options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+        reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
         try:
             return reader.getRecordCount()
         finally:
