@@ -7,9 +7,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators.access_log import access_log_lines
-from linkflow.operators.requests import AccessPolicy, build_responses, classify_requests, denial_events
+from linkflow.operators.requests import (
+    AccessPolicy,
+    build_responses,
+    classify_requests,
+    denial_messages,
+    stage_classified,
+)
 from linkflow.plans.overlap import side_by_side
-from linkflow.plans.scratch import scratch_scope, stage
+from linkflow.plans.scratch import scratch_scope
 from linkflow.plans.sizes import input_bytes
 from linkflow.sources.folders import Folder, text_folder
 from linkflow.sources.locations import Location
@@ -47,14 +53,14 @@ def serve_requests(
         if set(answers.labels(spark)) - {run}:
             raise ValueError(f"{responses} already holds the responses to other requests")
         if not (output / FINISHED).exists():
-            classified = stage(classify_requests(asked, objects, policy))
+            classified = stage_classified(classify_requests(asked, objects, policy))
             built = build_responses(classified, objects)
             side_by_side(
                 spark,
                 lambda: answers.add(built, run),
                 lambda: text_folder(access_log, "log_line").add(access_log_lines(classified), run),
             )
-            denials.publish(denial_events(asked, policy), run)
+            denials.publish(denial_messages(classified), run)
             output.publish_text(FINISHED, run)
     return answers.read(spark)
 

@@ -13,6 +13,7 @@ from linkflow.functions.json_objects import json_line
 from linkflow.functions.text import or_empty, regex_literal, strip
 from linkflow.functions.times import iso_text
 from linkflow.plans.scratch import stage
+from linkflow.plans.sizes import is_small
 from linkflow.plans.skew import lookup, prefilter
 
 # The countries that are refused unless a policy names others.
@@ -120,17 +121,25 @@ def classify_requests(requests: DataFrame, objects: DataFrame, policy: AccessPol
     return with_outcome(lookup_objects(requests, object_sizes(objects), policy))
 
 
+def stage_classified(classified: DataFrame) -> DataFrame:
+    """Store classified requests for their responses, log lines and events, without the raw fields they came from."""
+    return stage(classified.drop("http_method", "file_param", "country_header", "forwarded_for", "remote_addr"))
+
+
 def build_responses(
     classified: DataFrame, objects: DataFrame, on: Sequence[str] = ("object_name",), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The response to each classified request: outcome, ``content_type``, ``body``, and its length and checksum.
 
-    Only the bodies that are served are hashed and joined, by the columns ``on``. The requests are read twice, so
-    they should be stored. Their columns ``keep`` are passed on.
+    Bodies are joined by the columns ``on``. Unless the whole site is small, only those that are served are hashed
+    and joined; the requests are then read twice, so they should be stored. Their columns ``keep`` are passed on.
     """
-    served = prefilter(objects.select(*on, "body"), classified.where(OK.applies).select(*on))
     # Checksums are taken before the join: once per object instead of once per request.
-    bodies = stage(served.withColumn("body_md5", F.md5("body")))
+    with_checksum = *on, "body", F.md5("body").alias("body_md5")
+    if is_small(objects):
+        bodies = objects.select(*with_checksum)
+    else:
+        bodies = stage(prefilter(objects, classified.where(OK.applies).select(*on)).select(*with_checksum))
     answered = lookup(classified, bodies, on, "left", spread_by=["request_id"])
     errors = [outcome for outcome in OUTCOMES if outcome is not OK]
     error_body = F.coalesce(*(F.when(error.applies, error.error_text) for error in errors)).cast("binary")
@@ -150,6 +159,11 @@ def build_responses(
 
 def denial_events(requests: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
     """One message per denied request: its id as ``message_id`` and a UTF-8 JSON ``payload``."""
+    return denial_messages(screen_requests(requests, policy))
+
+
+def denial_messages(screened: DataFrame) -> DataFrame:
+    """:func:`denial_events` of requests that are already screened or classified."""
     event = json_line(
         F.lit(FORBIDDEN_COUNTRY.event_type).alias("reason"),
         "country",
@@ -158,7 +172,7 @@ def denial_events(requests: DataFrame, policy: AccessPolicy = AccessPolicy()) ->
         F.col("client_ip").alias("remote_addr"),
         iso_text("ts").alias("ts"),
     )
-    denied = screen_requests(requests, policy).where("denied")
+    denied = screened.where("denied")
     return denied.select(F.col("request_id").alias("message_id"), event.cast("binary").alias("payload"))
 
 

@@ -1,7 +1,7 @@
 """Answering a stream of requests.
 
-Each micro-batch is answered like a table: its own hot objects are measured, and only the bodies that it serves
-are fetched.
+Each micro-batch is answered like a table: its own hot objects are measured, and of a large site only the bodies
+that it serves are fetched.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from linkflow.operators.requests import (
     denial_events,
     object_sizes,
     resolve_files,
+    stage_classified,
 )
 from linkflow.plans.scratch import reusable, stage
 from linkflow.sources.folders import Folder, text_folder
@@ -48,7 +49,7 @@ def serve(
 
     def answer(batch: DataFrame, _: str) -> dict[str, DataFrame]:
         current = objects(resolve_files(batch, policy.prefix)) if callable(objects) else objects
-        classified = stage(classify_requests(batch, current if callable(objects) else fixed_sizes, policy))
+        classified = stage_classified(classify_requests(batch, current if callable(objects) else fixed_sizes, policy))
         return {"responses": build_responses(classified, current), "access_log": access_log_lines(classified)}
 
     outputs = {"responses": response_folder(responses), "access_log": text_folder(access_log, "log_line")}
@@ -77,7 +78,7 @@ def serve_live(
     def answer(batch: DataFrame, label: str) -> dict[str, DataFrame]:
         taken_in.add(batch.where(F.col("change_id").isNotNull()).select(*changes.columns), label)
         asked, known = batch.where(F.col("change_id").isNull()).select(*requests.columns), taken_in.read(job.spark)
-        classified = stage(classify_at_request_time(stage(asked), sizes, known, policy))
+        classified = stage_classified(classify_at_request_time(stage(asked), sizes, known, policy))
         responses = build_responses_as_of(classified, snapshot, known)
         return {"responses": responses, "access_log": access_log_lines(classified)}
 
