@@ -26,13 +26,18 @@ def in_degrees(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("dst").alias("page_id")).agg(F.count("*").alias("in_degree"))
 
 
-def degree_table(graph: LinkGraph) -> DataFrame:
-    """``in_degree`` and ``out_degree`` of every page, zeros included, from one pass and one shuffle."""
-    ends = graph.links.select(F.posexplode(F.array("src", "dst")).alias("end", "page_id"))
+def degree_table(graph: LinkGraph, repeats: str | None = None) -> DataFrame:
+    """``in_degree`` and ``out_degree`` of every page, zeros included, from one pass and one shuffle.
+
+    Each row of the links counts once, or as often as its column ``repeats`` says.
+    """
+    links = (F.lit(1) if repeats is None else F.col(repeats)).alias("links")
+    ends = graph.links.select(F.posexplode(F.array("src", "dst")).alias("end", "page_id"), links)
+    leaving, arriving = (F.sum(F.when(F.col("end") == end, F.col("links")).otherwise(0)) for end in (0, 1))
     return (
         ends.unionByName(graph.pages, allowMissingColumns=True)
         .groupBy("page_id")
-        .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
+        .agg(arriving.alias("in_degree"), leaving.alias("out_degree"))
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkflow.plans.scratch import checkpoint_and_measure, hand_over, stage_and_measure
 from linkflow.plans.sizes import input_bytes, is_small, shuffle_partitions
@@ -33,21 +34,29 @@ class Relay:
 
     The links never move again, and values aggregated by page are already where the next step needs them. So
     a step costs one shuffle, of partial sums. The links of a hot source are salted by ``spread_by``.
+    With ``count_as``, equal links that lie together become one row, with their number in that column.
 
     Use the relay as a context manager, and run the steps with its :meth:`checkpoint` or :meth:`stage`, which
     keep the partitioning fixed without touching the caller's session. A lost cache block is rebuilt from
     ``links``, so give it stored input.
     """
 
-    def __init__(self, links: DataFrame, attributes: Sequence[str] = (), spread_by: Sequence[str] = ("dst",)):
+    def __init__(
+        self,
+        links: DataFrame,
+        attributes: Sequence[str] = (),
+        spread_by: Sequence[str] = ("dst",),
+        count_as: str | None = None,
+    ):
         self._caller = links.sparkSession
         self._session = _loop_session(links)
         self._hot = HotKeys.find(links, ["src"])
         self._keys = ["src"] if self._hot is None else ["src", SALT]
         placed = links if self._hot is None else self._hot.scatter(links, spread_by)
-        self.links = (
-            placed.select(*self._keys, "dst", *attributes).repartition(*self._keys).sortWithinPartitions(*self._keys)
-        )
+        placed = placed.select(*self._keys, "dst", *attributes).repartition(*self._keys)
+        if count_as is not None:
+            placed = placed.groupBy(*placed.columns).agg(F.count("*").alias(count_as))
+        self.links = placed.sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Relay:
         _in_session(self.links, self._session).persist()
