@@ -6,7 +6,9 @@ items are indexed by blocks of their fingerprints (Norouzi, Punjani and Fleet, 2
 pair of windows within the Hamming radius. Such a pair tells where the item would begin in the document, and
 exactly as many words as the item has are then compared with it, shingle by shingle.
 
-The corpus is never shuffled: the index is broadcast, in several passes if the benchmark is large.
+The corpus is never shuffled: the index is broadcast, in several passes if need be. That of a small benchmark also
+lists the neighbours of each block. That of a large one does not, so a pass takes many times as many items, and the
+windows of the corpus look up their own neighbours instead. Both ways find the same pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ LENGTH_CLASSES = (
     *((10, 2), (12, 3), (15, 3), (18, 4), (22, 5), (27, 6), (33, 7), (40, 8), (49, 9)),
 )
 
+# A pass in which the corpus looks up its neighbours costs about as much as so many in which the index lists them.
+LOOKUP_PASS_COST = 3
+
 _MAX_PART_WINDOWS = MAX_PART_WORDS - LENGTH_CLASSES[-2][0]
 _LEAKS = "array<struct<start: int, end: int, item_id: long, similarity: double>>"
 
@@ -139,7 +144,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     def find() -> DataFrame:
         parts = stage(_parts(benchmark))
         texts = docs.select(*key_columns(), plain_words("text").alias("words"))
-        candidates = reduce(DataFrame.union, (stage(_candidates(texts, part, rules)) for part in _passes(parts, rules)))
+        passes = (_candidates(texts, share, n_blocks, rules) for share, n_blocks in _passes(parts, rules))
+        candidates = reduce(DataFrame.union, map(stage, passes))
         match = F.struct("start", "end", "item_id", "similarity")
         best = F.max_by(match, F.struct("similarity", -F.col("start"), "end")).alias("leak")
         leaks = _verify(candidates, parts, rules).groupBy(*KEY, "part").agg(best)
@@ -161,16 +167,18 @@ def _parts(benchmark: DataFrame) -> DataFrame:
     return parts.withColumns({"part": F.monotonically_increasing_id(), "width": width})
 
 
-def _passes(parts: DataFrame, rules: LeakRules) -> list[DataFrame]:
-    """Split the parts so finely that the index of each share is counted to have at most ``max_index_rows``."""
-    index_rows = F.sum((F.size("words") - F.col("width") + 1) * BLOCKS * len(rules.flips)).alias("rows")
-    n_passes = 1
+def _passes(parts: DataFrame, rules: LeakRules) -> list[tuple[DataFrame, int]]:
+    """Shares of the parts, with their numbers of blocks, so small that each index has at most ``max_index_rows``."""
+    n_blocks = F.sum((F.size("words") - F.col("width") + 1) * BLOCKS)
+    n_passes, most_blocks = 1, rules.max_index_rows // len(rules.flips)
     while True:
-        shares = parts.groupBy(draw(n_passes, "words").alias("share")).agg(index_rows).collect()
+        shares = parts.groupBy(draw(n_passes, "words").alias("share")).agg(n_blocks).collect()
+        if sum(rows for _, rows in shares) > LOOKUP_PASS_COST * most_blocks:
+            most_blocks = rules.max_index_rows
         largest = max((rows for _, rows in shares), default=0)
-        if largest <= rules.max_index_rows:
-            return [parts.where(draw(n_passes, "words") == share) for share, _ in shares] or [parts]
-        n_passes = n_passes * largest // rules.max_index_rows + 1
+        if largest <= most_blocks:
+            return [(parts.where(draw(n_passes, "words") == share), rows) for share, rows in shares] or [(parts, 0)]
+        n_passes = n_passes * largest // most_blocks + 1
 
 
 def _by_block(windows: DataFrame, most_words: int) -> DataFrame:
@@ -181,6 +189,12 @@ def _by_block(windows: DataFrame, most_words: int) -> DataFrame:
     return split.withColumn("key", F.expr(key))
 
 
+def _with_neighbours(blocks: DataFrame, rules: LeakRules) -> DataFrame:
+    """Repeat each block under every ``key`` that the nearest block of a fingerprint within the radius may have."""
+    flipped = blocks.withColumn("flip", F.explode(F.lit(rules.flips)))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
+
+
 def _with_hashes(texts: DataFrame) -> DataFrame:
     return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
@@ -190,26 +204,31 @@ def _starts(stride: Column) -> Column:
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, stride)))
 
 
-def _candidates(texts: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
+def _candidates(texts: DataFrame, parts: DataFrame, n_blocks: int, rules: LeakRules) -> DataFrame:
     """The item-sized passages of the documents in which a window lies within the radius of the item's window."""
     widths = {row.width for row in parts.select("width").distinct().collect()} or {1}
-    item_windows = _by_block(_with_hashes(parts).withColumn("start", _starts(F.lit(1))), max(widths))
-    index = item_windows.withColumn("flip", F.explode(F.lit(rules.flips))).select(
-        F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("start").alias("offset"),
-        F.size("words").alias("length"),
-        "part",
-    )
-
     classes = [
         F.struct(F.lit(words).alias("width"), F.lit(stride).alias("stride"))
         for words, stride in LENGTH_CLASSES
         if words in widths
     ]
     windows = _with_hashes(texts).select("*", F.inline(F.array(*classes))).withColumn("start", _starts(F.col("stride")))
+    blocks = _by_block(windows, max(widths))
+    item_blocks = _by_block(_with_hashes(parts).withColumn("start", _starts(F.lit(1))), max(widths))
+    if n_blocks * len(rules.flips) <= rules.max_index_rows:
+        item_blocks = _with_neighbours(item_blocks, rules)
+    else:
+        blocks = _with_neighbours(blocks, rules)
+
+    index = item_blocks.select(
+        "key",
+        F.col("fingerprint").alias("item_fingerprint"),
+        F.col("start").alias("offset"),
+        F.size("words").alias("length"),
+        "part",
+    )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    close = _by_block(windows, max(widths)).join(F.broadcast(stage(index)), "key").where(distance <= rules.radius)
+    close = blocks.join(F.broadcast(stage(index)), "key").where(distance <= rules.radius)
 
     origin = F.col("start") - F.col("offset")
     start, end = F.greatest(origin, F.lit(0)), F.least(origin + F.col("length"), F.size("words"))

@@ -78,8 +78,10 @@ def test_case_and_punctuation_do_not_hide_an_item_but_word_order_clears_it(spark
     assert found == {1: [(0, 30, 7, 1.0)], 2: [], 3: [(5, 55, 8, 1.0)]}
 
 
-@pytest.mark.parametrize("radius", [3, 7, 10])
-def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(spark, radius):
+@pytest.mark.parametrize(
+    ("radius", "index_rows", "other_items"), [(3, 20_000, 0), (7, 20_000, 0), (10, 20_000, 0), (7, 2000, 40)]
+)
+def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(spark, radius, index_rows, other_items):
     draw, items, texts = random.Random(2), [made_up_words(length, length) for length in (16, 33, 47, 60, 64)], []
     for number in range(60):
         edited = list(items[number % 5])
@@ -88,8 +90,9 @@ def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(s
             edited[at : at + draw.randrange(2)] = ["edit"] * draw.randrange(3)
         texts.append(made_up_words(number, number % 9) + edited + made_up_words(-number, number % 4))
 
+    items += [made_up_words(f"other {number}", 64) for number in range(other_items)]
     rows = ([(number, " ".join(words)) for number, words in enumerate(listed)] for listed in (texts, items))
-    found = leaks(spark, *rows, LeakRules(radius, min_similarity=0.7, max_index_rows=20_000))
+    found = leaks(spark, *rows, LeakRules(radius, min_similarity=0.7, max_index_rows=index_rows))
     scores = {number: best_match(words, items[number % 5], radius) for number, words in enumerate(texts)}
     expected = {number: [(number % 5, approx(score))] for number, score in scores.items() if score >= 0.7}
     assert {number: [leak[2:] for leak in listed] for number, listed in found.items() if listed} == expected
