@@ -1,10 +1,11 @@
 """Finding benchmark items in a corpus by the SimHash of windows, with built-in expressions only.
 
-Items are sorted into length classes. For each class, the documents are covered by overlapping windows a little
-shorter than its items, at a stride so small that any copy of an item holds a whole window. All windows of the
-items are indexed by blocks of their fingerprints (Norouzi, Punjani and Fleet, 2012), so that a join finds every
-pair of windows within the Hamming radius. Such a pair tells where the item would begin in the document, and
-exactly as many words as the item has are then compared with it, shingle by shingle.
+Items are sorted into length classes. For each class, a window a little shorter than its items starts at every word of
+a document, so that what is found does not depend on where a copy begins. All windows of the items are indexed by
+blocks of their fingerprints (Norouzi, Punjani and Fleet, 2012), so that a join finds every pair of windows within the
+Hamming radius. Such a pair tells where the item would begin in the document, and exactly as many words as the item
+has are then compared with it, shingle by shingle. A document that shares no shingle with any item has the similarity
+0 everywhere, and needs no fingerprints.
 
 The corpus is never shuffled: the index is broadcast, in several passes if need be. That of a small benchmark also
 lists the neighbours of each block. That of a large one does not, so a pass takes many times as many items, and the
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.numbers import draw, floor_div
 from linkflow.llm.documents import KEY, join_by_key, key_columns, unpack
 from linkflow.plans.scratch import stage, stage_result
-from linkflow.plans.skew import lookup
+from linkflow.plans.skew import lookup, prefilter
 
 BLOCKS = 4
 BLOCK_BITS = 16
@@ -31,7 +32,7 @@ BLOCK_BITS = 16
 # Longer items are matched in parts of nearly equal length, and a match of any part counts.
 MAX_PART_WORDS = 64
 
-# Each length class as (words in a window, stride). It serves the items of at least words + stride - 1 words.
+# Each length class as (words in a window, windows of its shortest item). Each window is a chance for an edited copy.
 LENGTH_CLASSES = (
     *((words, 1) for words in range(1, 9)),
     *((10, 2), (12, 3), (15, 3), (18, 4), (22, 5), (27, 6), (33, 7), (40, 8), (49, 9)),
@@ -143,7 +144,7 @@ def _adder_layer(by_weight: list[list[str]]) -> list[list[str]]:
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def find() -> DataFrame:
         parts = stage(_parts(benchmark))
-        texts = docs.select(*key_columns(), plain_words("text").alias("words"))
+        texts = docs.select(*key_columns(), "text")
         passes = (_candidates(texts, share, n_blocks, rules) for share, n_blocks in _passes(parts, rules))
         candidates = reduce(DataFrame.union, map(stage, passes))
         match = F.struct("start", "end", "item_id", "similarity")
@@ -163,7 +164,7 @@ def _parts(benchmark: DataFrame) -> DataFrame:
     numbered = items.where(n_words > 0).withColumn("number", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     by_words = numbered.groupBy(F.slice("words", start + 1, end - start).alias("words"))
     parts = by_words.agg(F.min("item_id").alias("item_id"))
-    width = F.coalesce(*(F.when(n_words >= words + stride - 1, words) for words, stride in reversed(LENGTH_CLASSES)))
+    width = F.coalesce(*(F.when(n_words >= words + count - 1, words) for words, count in reversed(LENGTH_CLASSES)))
     return parts.withColumns({"part": F.monotonically_increasing_id(), "width": width})
 
 
@@ -199,22 +200,33 @@ def _with_hashes(texts: DataFrame) -> DataFrame:
     return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
-def _starts(stride: Column) -> Column:
-    last = F.size("hashes") - F.col("width")
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, stride)))
+def _starts() -> Column:
+    last = F.size("words") - F.col("width")
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+
+
+def _sharing_a_shingle(texts: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
+    """The ``words`` of all texts that hold a shingle of one of the parts, as any leak does, and of a few more."""
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        words = (F.expr(f"if(width > {at}, get(words, start + {at}), null)") for at in range(rules.shingle_words))
+        return rows.withColumn("start", _starts()).withColumn("shingle", F.xxhash64(*words))
+
+    items = parts.withColumn("width", F.least(F.size("words"), F.lit(rules.shingle_words)))
+    widths = [row.width for row in items.select("width").distinct().collect()] or [1]
+    words = plain_words("text").alias("words")
+    held = shingles(texts.select(*KEY, words).withColumn("width", F.explode(F.lit(widths))))
+    sharing = held.join(F.broadcast(shingles(items).select("shingle").distinct()), "shingle", "semi")
+    return prefilter(texts, stage(sharing.select(*KEY).distinct())).select(*KEY, words)
 
 
 def _candidates(texts: DataFrame, parts: DataFrame, n_blocks: int, rules: LeakRules) -> DataFrame:
     """The item-sized passages of the documents in which a window lies within the radius of the item's window."""
     widths = {row.width for row in parts.select("width").distinct().collect()} or {1}
-    classes = [
-        F.struct(F.lit(words).alias("width"), F.lit(stride).alias("stride"))
-        for words, stride in LENGTH_CLASSES
-        if words in widths
-    ]
-    windows = _with_hashes(texts).select("*", F.inline(F.array(*classes))).withColumn("start", _starts(F.col("stride")))
+    hashed = _with_hashes(_sharing_a_shingle(texts, parts, rules))
+    windows = hashed.withColumn("width", F.explode(F.lit(sorted(widths)))).withColumn("start", _starts())
     blocks = _by_block(windows, max(widths))
-    item_blocks = _by_block(_with_hashes(parts).withColumn("start", _starts(F.lit(1))), max(widths))
+    item_blocks = _by_block(_with_hashes(parts).withColumn("start", _starts()), max(widths))
     if n_blocks * len(rules.flips) <= rules.max_index_rows:
         item_blocks = _with_neighbours(item_blocks, rules)
     else:

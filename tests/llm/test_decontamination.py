@@ -35,10 +35,10 @@ def similarity(left: list[str], right: list[str]) -> float:
 
 
 def best_match(words: list[str], item: list[str], radius: int) -> float:
-    width, stride = max(size for size in decontamination.LENGTH_CLASSES if sum(size) - 1 <= len(item))
+    width, _ = max(size for size in decontamination.LENGTH_CLASSES if sum(size) - 1 <= len(item))
     origins = {
         start - offset
-        for start in range(0, len(words) - width + 1, stride)
+        for start in range(len(words) - width + 1)
         for offset in range(len(item) - width + 1)
         if (simhash(tuple(words[start:][:width])) ^ simhash(tuple(item[offset:][:width]))).bit_count() <= radius
     }
@@ -99,6 +99,25 @@ def test_edited_copies_are_found_exactly_as_by_brute_force_over_several_passes(s
     assert 10 < len(expected) < 60
 
 
+def test_an_edited_copy_is_found_wherever_it_begins(spark):
+    items, texts = [made_up_words(length, length) for length in (21, 26, 32, 39)], []
+    for item in items:
+        for at in (0, 1, len(item) - 1):
+            # Made up for the test: a copy with one word replaced, after 0 to 8 other words.
+            edited = [*item[:at], "edit", *item[at + 1 :]]
+            texts += [made_up_words("before", before) + edited + ["after"] for before in range(9)]
+
+    rows = ([(number, " ".join(words)) for number, words in enumerate(listed)] for listed in (texts, items))
+    found = leaks(spark, *rows)
+    for number, words in enumerate(texts):
+        item = items[number // 27]
+        places = [(max(at, 0), min(at + len(item), len(words))) for at in range(1 - len(item), len(words))]
+        scores = {(start, end): similarity(words[start:end], item) for start, end in places}
+        [(start, end, item_id, score)] = found[number]
+        assert (item_id, score) == (number // 27, approx(scores[start, end]))
+        assert scores[start, end] >= scores[number % 9, number % 9 + len(item)] >= 0.8
+
+
 def test_odd_rows(spark):
     docs = with_clashes(docs_of(spark, odd_documents()), "leaks")
     items = [(1, None), (2, ""), (3, "?!"), (None, prose("no id", 20)), *[(4, prose("repeated row", 30))] * 2]
