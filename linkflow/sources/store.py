@@ -6,7 +6,7 @@ before that leaves the earlier tables readable. Nothing is ever deleted: :meth:`
 a retention policy what may go. A store has one writer at a time.
 
 A table that is kept by upserts is divided into parts by a hash or a time in its key, so that looking up or changing
-a few rows touches only their parts.
+a few rows touches only their parts. The listed folders are plain Parquet with just the current rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkflow.plans.ordered import top_per_group
+from linkflow.plans.scratch import scratch_scope, stage
 from linkflow.plans.sizes import is_single_machine, shuffle_partitions
 from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
@@ -32,8 +31,6 @@ from linkflow.sources.parquet import WRITE_OPTIONS
 
 MANIFESTS = "manifests"
 PART = "_part"
-# Upserts are kept beside their part of a table and folded into it once there are this many.
-MAX_PENDING_UPSERTS = 16
 
 
 def by_hash(spark: SparkSession, *columns: str) -> str:
@@ -58,6 +55,8 @@ class Store:
         self._manifest = {"version": 0, "note": {}, "tables": {}}
         if versions:
             self._manifest = json.loads((self._manifests / versions[-1]).read_text())
+        if any(table.get("upserts") for table in self._manifest["tables"].values()):
+            raise ValueError(f"{self.path} holds unmerged changes in an older format; build it anew in another folder")
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -81,7 +80,7 @@ class Store:
             first = since.agg(F.min(F.expr(table["layout"]))).first()[0]
             table = _narrowed(table, lambda part: first is not None and part >= first)
         if matching is not None and "layout" in table:
-            wanted = {part for (part,) in matching.selectExpr(table["layout"]).distinct().collect()}
+            wanted = _parts_with(matching, table)
             table = _narrowed(table, wanted.__contains__)
         return self._read(table, matching)
 
@@ -98,7 +97,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of stopped jobs. Ask only while no job is writing."""
         tables = self._manifest["tables"]
-        used = {folder for table in tables.values() for folder in table["folders"] + table["upserts"]}
+        used = {folder for table in tables.values() for folder in table["folders"]}
         root = Location(self.spark, self.path)
         unused, still_needed = [], {folder.partition(f"/{PART}=")[0] for folder in used}
         for written in (f"{name}/{folder}" for name in tables for folder in (root / name).names()):
@@ -110,21 +109,11 @@ class Store:
         return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
 
     def _read(self, table: dict[str, Any], matching: DataFrame | None = None) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
-            found = self.spark.read.load([f"{self.path}/{folder}" for folder in folders], table["format"], schema)
-            if matching is None or not folders:
-                return found
-            rest_of_key = [name for name in table.get("key", ()) if name not in matching.columns]
-            return lookup(found, matching.distinct(), matching.columns, "semi", spread_by=rest_of_key)
-
         schema = StructType.fromJson(table["schema"])
-        rows = scan(table["folders"], schema)
-        if table["upserts"]:
-            marked = StructType.fromJson(table["schema"]).add("_version", "long").add("_deleted", "boolean")
-            upserts = scan(table["upserts"], marked)
-            latest = top_per_group(upserts, table["key"], [F.desc("_version"), "_deleted"], 1)
-            live = latest.where(~F.col("_deleted")).select(*schema.names)
-            rows = rows.join(upserts, table["key"], "anti").unionByName(live)
+        rows = self.spark.read.load([f"{self.path}/{folder}" for folder in table["folders"]], table["format"], schema)
+        if matching is not None and table["folders"]:
+            rest_of_key = [name for name in table.get("key", ()) if name not in matching.columns]
+            rows = lookup(rows, matching.distinct(), matching.columns, "semi", spread_by=rest_of_key)
         return rows.select(*schema.names)
 
 
@@ -142,7 +131,6 @@ class Change:
             "format": file_format,
             "schema": rows.schema.jsonValue(),
             "folders": [self._write(name, rows, file_format)],
-            "upserts": [],
         }
         return self._store._read(self.tables[name])
 
@@ -158,7 +146,7 @@ class Change:
     ) -> None:
         """Drop the rows with the keys in ``remove``, then add ``rows``, replacing those with the same ``key``.
 
-        Only the given rows are written, so the cost follows the size of the change and not of the table. The first
+        Only the parts of these keys are opened, and only those that lose a row are written anew. The first
         upsert fixes the ``layout``, which must depend on the key alone, and is by default a hash of it.
         """
         if "layout" not in self.tables.get(name, {}):
@@ -166,20 +154,22 @@ class Change:
             start = self._store._read(self.tables[name]) if name in self.tables else rows
             layout = layout or by_hash(self._store.spark, *key)
             described = {"format": "parquet", "schema": start.schema.jsonValue(), "key": list(key), "layout": layout}
-            self.tables[name] = {**described, "folders": self._write_parts(name, start, layout), "upserts": []}
+            self.tables[name] = {**described, "folders": self._write_parts(name, start, layout)}
             if start is rows:
                 return
-        marked = rows.withColumn("_deleted", F.lit(False))
-        if remove is not None:
-            marked = marked.unionByName(remove.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        table, versioned = self.tables[name], marked.withColumn("_version", F.lit(self.version).cast("long"))
-        table["upserts"] += self._write_parts(name, versioned, table["layout"])
-
-        due = {part for part, count in Counter(map(_part_of, table["upserts"])).items() if count >= MAX_PENDING_UPSERTS}
-        if due:
-            folded = self._write_parts(name, self._store._read(_narrowed(table, due.__contains__)), table["layout"])
-            table.update(_narrowed(table, lambda part: part not in due))
-            table["folders"] += folded
+        table = self.tables[name]
+        with scratch_scope(self._store.spark):
+            added = stage(rows.dropDuplicates(list(key)))
+            keys = added.select(*key) if remove is None else added.select(*key).union(stage(remove.select(*key)))
+            touched = _parts_with(keys, table)
+            old = self._store._read(_narrowed(table, touched.__contains__))
+            same_key = [F.col(f"old.`{column}`").eqNullSafe(F.col(f"new.`{column}`")) for column in key]
+            lost = old.alias("old").join(keys.alias("new"), same_key, "semi")
+            changed = _parts_with(lost, table)
+            old = self._store._read(_narrowed(table, changed.__contains__))
+            kept = old.alias("old").join(keys.alias("new"), same_key, "anti")
+            merged = self._write_parts(name, kept.unionByName(added.select(*old.columns)), table["layout"])
+        table["folders"] = _narrowed(table, lambda part: part not in changed)["folders"] + merged
 
     def _write_parts(self, name: str, rows: DataFrame, layout: str) -> list[str]:
         divided = rows.withColumn(PART, F.expr(layout)).hint("rebalance", PART)
@@ -191,11 +181,14 @@ class Change:
         return folder
 
 
+def _parts_with(rows: DataFrame, table: dict[str, Any]) -> set[int]:
+    return {part for (part,) in rows.selectExpr(table["layout"]).distinct().collect()}
+
+
 def _part_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
 def _narrowed(table: dict[str, Any], is_wanted: Callable[[int], bool]) -> dict[str, Any]:
     """The description of a table with only the folders of the wanted parts."""
-    lists = ("folders", "upserts")
-    return table | {kind: [folder for folder in table[kind] if is_wanted(_part_of(folder))] for kind in lists}
+    return table | {"folders": [folder for folder in table["folders"] if is_wanted(_part_of(folder))]}

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from linkflow.sources import store as store_module
 from linkflow.sources.files import NAMES_PER_BATCH, _list_folders, list_files, read_files, read_tree, write_files
 from linkflow.sources.sites import read_asked_objects
 from linkflow.sources.store import Store
@@ -73,9 +72,7 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         pass
 
 
-@pytest.mark.parametrize("limit", [2, 3])
-def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", limit)
+def test_after_each_upsert_the_files_hold_just_the_current_rows(spark, tmp_path):
     store, expected = Store(spark, str(tmp_path)), {}
     steps = [({1: "a", 2: "b"}, []), ({2: "c", 3: None}, [1, 2]), ({1: "d"}, [9]), ({}, [2]), ({4: "e"}, [])]
     for rows, removed in steps:
@@ -83,11 +80,19 @@ def test_upserts_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatc
             change.upsert("t", frame(spark, rows.items(), PAIR), ["key"], frame(spark, zip(removed), "key long"))
         expected = {key: value for key, value in expected.items() if key not in removed} | rows
         assert rows_of(Store(spark, str(tmp_path)).read("t")) == sorted(expected.items())
+        assert rows_of(spark.read.parquet(*store.read("t").inputFiles())) == sorted(expected.items())
     assert rows_of(store.read("t", matching=frame(spark, zip([1, 2, 4]), "key long"))) == [(1, "d"), (4, "e")]
     unused = store.unused_folders()
     assert not [file for file in store.read("t").inputFiles() for folder in unused if f"{folder}/" in file]
 
 
+def test_a_store_with_unmerged_changes_is_refused_rather_than_read_without_them(spark, tmp_path):
+    with Store(spark, str(tmp_path)).commit() as change:
+        change.tables["t"] = {"folders": [], "upserts": ["t/changes/_part=0"]}
+    with pytest.raises(ValueError, match="older format"):
+        Store(spark, str(tmp_path))
+
+
 def test_topic_addresses():
     assert open_topic("kafka://one:9092,two:9092/denials") == KafkaTopic("one:9092,two:9092", "denials")
     assert open_topic("/data/denials") == FolderTopic("/data/denials")

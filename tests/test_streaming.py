@@ -293,7 +293,7 @@ def parts_touched(spark, out, tmp_path, monkeypatch):
         opened, read = [], Store._read
 
         def spy(store: Store, described: dict, *more):
-            opened.extend(described["folders"] + described["upserts"])
+            opened.extend(described["folders"])
             return read(store, described, *more)
 
         monkeypatch.setattr(Store, "_read", spy)
