@@ -67,6 +67,32 @@ def chunks(batches: Batches, column: str, limit: int = CHUNK_BYTES) -> Batches:
             yield batch[part]
 
 
+def whole_groups(batches: Batches, column: str) -> Batches:
+    """Cut sorted batches anew, so that rows with the same value of ``column`` are in one batch."""
+    held = []
+    for batch in batches:
+        values = batch[column].to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if last or (held and held[-1][column][-1].as_py() != values[0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def split_values(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of an array as a binary column, with a row from each of the ``starts`` to the next."""
+    edges = np.append(starts, len(values)).astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+
+
+def joined_values(column: pa.Array, kind: np.dtype | type | str) -> np.ndarray:
+    """The values that the rows of a binary column hold, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def sum_over_partitions(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
     """Add up the arrays of ``size`` numbers that ``terms`` yields: within each task first, then by a shuffle."""
 
