@@ -19,6 +19,9 @@ QUERIES = (
     queries.benchmark_leaks,
     queries.shard_layout,
     queries.packed_pieces,
+    queries.top_collocations,
+    queries.piece_round_trip,
+    queries.embedding_clusters,
 )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -76,5 +76,16 @@ def repeated(hashes: np.ndarray, owners: np.ndarray, first_too: bool = False) ->
     return pd.Index(hashes ^ mix(owners)).duplicated(keep=False if first_too else "first")
 
 
+def to_byte_planes(records: np.ndarray) -> bytes:
+    """The first byte of every record, then the second, and so on. Bytes that hardly vary then compress to nothing."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
+def from_byte_planes(packed: Iterable[bytes], kind: np.dtype) -> np.ndarray:
+    """The records of one or more results of :func:`to_byte_planes`, end to end."""
+    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(kind.itemsize, -1) for part in packed])
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm import decontamination, language_model, packing, passages, quality_rules, sharding, simhash
+from linkflow.llm.centroids import cluster_vectors, exact_sum
+from linkflow.llm.collocations import mine_collocations
 from linkflow.llm.documents import in_fold, text_bytes
 from linkflow.llm.quality_classifier import fit_quality, score_quality
-from linkflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from linkflow.llm.sentence_pieces import encode_documents
+from linkflow.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from linkflow.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 1
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 
 # The held-out fold of each model, as (remainder, number of folds).
 LANGUAGE_FOLD = (0, 10)
@@ -87,9 +91,38 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(tokenized_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to five words, among those seen 100 times or more."""
+    return mine_collocations(DOCUMENTS.load(spark, data_dir))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of SentencePiece ids of every text, with checksums of those ids and of the text they decode to."""
+    model_file = _tokenizer_file(PIECE_MODEL_NAME, tokenizer_dir)
+    return encode_documents(_texts(spark, data_dir), model_file, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of 16 after three rounds of k-means, with distances and a checksum of its centroid."""
+    found = cluster_vectors(EMBEDDINGS.load(spark, data_dir))
+    per_cluster = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.clusters.agg(exact_sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = found.assignments.join(F.broadcast(per_cluster), "cluster")
+    return joined.select(*found.assignments.columns, *per_cluster.columns[1:])
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs``, with their ``ids`` and a checksum of those. The folder defaults to $TOKENIZER_DIR."""
-    pieces = packing.cut_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}", END_ID)
+    pieces = packing.cut_pieces(docs, _tokenizer_file(TOKENIZER_NAME, tokenizer_dir), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
@@ -98,6 +131,10 @@ def training_labels(spark: SparkSession, data_dir: str, column: str, held_out: t
     return LABELS.load(spark, data_dir).where(~in_fold(*held_out)).select("doc_id", F.col(column).alias("label"))
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
 

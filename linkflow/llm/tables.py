@@ -11,3 +11,4 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id long, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id long, text string")
 PAGES = Table("pages", "page_id long, url string, html string")
+EMBEDDINGS = Table("embeddings", "vec_id long, embedding array<double>")

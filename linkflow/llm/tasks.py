@@ -36,7 +36,7 @@ _supplied_applications: set[str] = set()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` on each partition. It yields its output as arrays or lists by column name."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -48,7 +48,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
 def per_text(spark: SparkSession, work: Callable[..., Columns], schema: str, *more: Column) -> Column:
     """A struct computed from each row's ``text``. ``work`` gets a list of texts as bytes, and a list per ``more``."""
-    _supply_package(spark)
+    supply_package(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(*arrays: pa.Array) -> pa.Array:
@@ -127,7 +127,7 @@ def _return_free_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
-def _supply_package(spark: SparkSession) -> None:
+def supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     with _lock:

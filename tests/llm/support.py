@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from linkflow.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from linkflow.sources.tables import Table
 from tests.support import arrow_table, frame
 
@@ -82,6 +82,6 @@ def plan_of(result: DataFrame) -> str:
 
 def write_corpus(folder: Path, tables: dict[Table, list[tuple]]) -> str:
     """A data folder with the given rows, in which every other table is empty."""
-    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES):
+    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES, EMBEDDINGS):
         pq.write_table(arrow_table(tables.get(table, []), table.schema), table.path_in(str(folder)))
     return str(folder)
