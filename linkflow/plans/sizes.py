@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkflow.functions.numbers import or_zero
 from linkflow.sources.locations import Location
 
 SMALL_INPUT_SETTING = "spark.linkflow.smallInputBytes"
@@ -74,8 +75,13 @@ def fits_in_memory(frame: DataFrame) -> bool:
     if all(isinstance(field.dataType, _ONE_SLOT_TYPES) for field in frame.schema):
         if _most_rows(frame) * _SLOT_BYTES * (len(frame.schema) + 1) <= MAX_BROADCAST_BYTES:
             return True
-    row_bytes = sum((_value_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(_SLOT_BYTES))
-    return (frame.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
+    return frame.agg(total_bytes(frame)).collect()[0][0] <= MAX_BROADCAST_BYTES
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate for rows like those of ``frame``: the memory that they take once they are unpacked."""
+    values = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    return or_zero(F.sum(sum(values, F.lit(_SLOT_BYTES))))
 
 
 def _most_rows(frame: DataFrame) -> float:
@@ -96,7 +102,7 @@ def _footer_rows(spark: SparkSession, files: list[str]) -> int:
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     slot = F.lit(_SLOT_BYTES).cast("long")
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return slot + F.zeroifnull(F.octet_length(value))
+        return slot + or_zero(F.octet_length(value))
     if isinstance(kind, T.StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, T.ArrayType):

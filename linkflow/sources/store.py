@@ -6,7 +6,8 @@ before that leaves the earlier tables readable. Nothing is ever deleted: :meth:`
 a retention policy what may go. A store has one writer at a time.
 
 A table that is kept by upserts is divided into parts by a hash or a time in its key, so that looking up or changing
-a few rows touches only their parts. The listed folders are plain Parquet with just the current rows.
+a few rows touches only their parts. The number of hashed parts follows the size of the table, so a key costs one small
+part however large that gets. The listed folders are plain Parquet with just the current rows.
 """
 
 from __future__ import annotations
@@ -14,29 +15,38 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkflow.plans.scratch import scratch_scope, stage
-from linkflow.plans.sizes import is_single_machine, shuffle_partitions
+from linkflow.plans.scratch import scratch_scope, stage, stage_and_measure
+from linkflow.plans.sizes import total_bytes
 from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
 from linkflow.sources.parquet import WRITE_OPTIONS
 
 MANIFESTS = "manifests"
 PART = "_part"
+PART_COUNT = "{parts}"
 
+# The unpacked size of a hashed part. Smaller parts make a small batch cheaper, and larger ones a scan of the table.
+PART_BYTES_SETTING = "spark.linkflow.partBytes"
+DEFAULT_PART_BYTES = 512 * 1024
 
-def by_hash(spark: SparkSession, *columns: str) -> str:
-    """A layout, as the SQL for a row's part: as many even parts as the session has tasks for a shuffle."""
-    parts = spark.sparkContext.defaultParallelism if is_single_machine(spark) else shuffle_partitions(spark)
-    return f"pmod(xxhash64({', '.join(columns)}), {parts})"
+# The upper bounds keep the manifest small. Beyond the most parts, the parts grow instead.
+MIN_PARTS, MAX_PARTS = 8, 65_536
+MAX_FOLDERS_PER_PART = 4
+
+
+def by_hash(*columns: str) -> str:
+    """A layout, as the SQL for a row's part: even parts, as many as the size of the table calls for."""
+    return f"pmod(xxhash64({', '.join(columns)}), {PART_COUNT})"
 
 
 def by_period(column: str, span: timedelta = timedelta(days=1)) -> str:
@@ -77,7 +87,7 @@ class Store:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self.path}")
         table = self._manifest["tables"][name]
         if since is not None and "layout" in table:
-            first = since.agg(F.min(F.expr(table["layout"]))).first()[0]
+            first = since.agg(F.min(_part(table))).first()[0]
             table = _narrowed(table, lambda part: first is not None and part >= first)
         if matching is not None and "layout" in table:
             wanted = _parts_with(matching, table)
@@ -146,33 +156,50 @@ class Change:
     ) -> None:
         """Drop the rows with the keys in ``remove``, then add ``rows``, replacing those with the same ``key``.
 
-        Only the parts of these keys are opened, and only those that lose a row are written anew. The first
-        upsert fixes the ``layout``, which must depend on the key alone, and is by default a hash of it.
+        Only the parts of these keys are opened. Those that lose a row or have too many folders are written anew, and
+        the others get a further folder. The first upsert fixes the ``layout``, which must depend on the key alone, and
+        is by default a hash of it. A hashed table is divided anew each time that it has doubled.
         """
-        if "layout" not in self.tables.get(name, {}):
-            # A table that was written whole is divided into parts first.
-            start = self._store._read(self.tables[name]) if name in self.tables else rows
-            layout = layout or by_hash(self._store.spark, *key)
-            described = {"format": "parquet", "schema": start.schema.jsonValue(), "key": list(key), "layout": layout}
-            self.tables[name] = {**described, "folders": self._write_parts(name, start, layout)}
-            if start is rows:
-                return
+        spark = self._store.spark
+        with scratch_scope(spark):
+            if "layout" not in self.tables.get(name, {}):
+                # A table that was written whole is divided into parts first.
+                start = self._store._read(self.tables[name]) if name in self.tables else rows
+                stored, size = stage_and_measure(start, bytes=total_bytes(start))
+                described = {"schema": start.schema.jsonValue(), "key": list(key), "layout": layout or by_hash(*key)}
+                self.tables[name] = {"format": "parquet", **described, **size}
+                self._divide(name, stored)
+                if start is rows:
+                    return
+            self._merge(name, rows, key, remove)
         table = self.tables[name]
-        with scratch_scope(self._store.spark):
-            added = stage(rows.dropDuplicates(list(key)))
-            keys = added.select(*key) if remove is None else added.select(*key).union(stage(remove.select(*key)))
-            touched = _parts_with(keys, table)
-            old = self._store._read(_narrowed(table, touched.__contains__))
-            same_key = [F.col(f"old.`{column}`").eqNullSafe(F.col(f"new.`{column}`")) for column in key]
-            lost = old.alias("old").join(keys.alias("new"), same_key, "semi")
-            changed = _parts_with(lost, table)
-            old = self._store._read(_narrowed(table, changed.__contains__))
-            kept = old.alias("old").join(keys.alias("new"), same_key, "anti")
-            merged = self._write_parts(name, kept.unionByName(added.select(*old.columns)), table["layout"])
+        if PART_COUNT in table["layout"] and _part_count(spark, table) >= 2 * table["parts"]:
+            self._divide(name, self._store._read(table))
+
+    def _merge(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None) -> None:
+        table = self.tables[name]
+        added, size = stage_and_measure(rows.dropDuplicates(list(key)), bytes=total_bytes(rows))
+        keys = added.select(*key) if remove is None else added.select(*key).union(stage(remove.select(*key)))
+        same_key = [F.col(f"old.`{column}`").eqNullSafe(F.col(f"new.`{column}`")) for column in key]
+
+        def old_rows(parts: set[int], how: str) -> DataFrame:
+            old = self._store._read(_narrowed(table, parts.__contains__))
+            return old.alias("old").join(keys.alias("new"), same_key, how)
+
+        touched, folders = _parts_with(keys, table), Counter(map(_part_of, table["folders"]))
+        lost_bytes = dict(old_rows(touched, "semi").groupBy(_part(table)).agg(total_bytes(rows)).collect())
+        changed = {part for part in touched if part in lost_bytes or folders[part] >= MAX_FOLDERS_PER_PART}
+        merged = self._write_parts(name, old_rows(changed, "anti").unionByName(added))
         table["folders"] = _narrowed(table, lambda part: part not in changed)["folders"] + merged
+        table["bytes"] = table.get("bytes", 0) + size["bytes"] - sum(lost_bytes.values())
+
+    def _divide(self, name: str, rows: DataFrame) -> None:
+        table = self.tables[name]
+        table["parts"] = _part_count(self._store.spark, table)
+        table["folders"] = self._write_parts(name, rows)
 
-    def _write_parts(self, name: str, rows: DataFrame, layout: str) -> list[str]:
-        divided = rows.withColumn(PART, F.expr(layout)).hint("rebalance", PART)
+    def _write_parts(self, name: str, rows: DataFrame) -> list[str]:
+        divided = rows.withColumn(PART, _part(self.tables[name])).hint("rebalance", PART)
         return self._store._part_folders(self._write(name, divided, divided_by=PART))
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", divided_by: str | None = None) -> str:
@@ -181,8 +208,17 @@ class Change:
         return folder
 
 
+def _part_count(spark: SparkSession, table: dict[str, Any]) -> int:
+    part_bytes = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    return min(max(table["bytes"] // part_bytes, MIN_PARTS), MAX_PARTS)
+
+
+def _part(table: dict[str, Any]) -> Column:
+    return F.expr(table["layout"].replace(PART_COUNT, str(table.get("parts"))))
+
+
 def _parts_with(rows: DataFrame, table: dict[str, Any]) -> set[int]:
-    return {part for (part,) in rows.selectExpr(table["layout"]).distinct().collect()}
+    return {part for (part,) in rows.select(_part(table)).distinct().collect()}
 
 
 def _part_of(folder: str) -> int:

@@ -37,8 +37,8 @@ def maintain_link_graph(
         with scratch_scope(spark), graph.commit() as first:
             pages = stage(_page_versions(snapshot_versions(objects), prefix))
             first.upsert(PAGES, pages, ["page_id"])
-            first.upsert(MENTIONS, _mentions(pages), ["dst", "src"], layout=by_hash(spark, "dst"))
-            first.upsert(EDGES, _edges(pages, _live_ids(pages)), ["src", "pos"], layout=by_hash(spark, "src"))
+            first.upsert(MENTIONS, _mentions(pages), ["dst", "src"], layout=by_hash("dst"))
+            first.upsert(EDGES, _edges(pages, _live_ids(pages)), ["src", "pos"], layout=by_hash("src"))
     job.maintain(PAGES, _page_versions(changes, prefix), path, _apply_changes)
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkflow.sources.files import NAMES_PER_BATCH, _list_folders, list_files, read_files, read_tree, write_files
 from linkflow.sources.sites import read_asked_objects
-from linkflow.sources.store import Store
+from linkflow.sources.store import MAX_FOLDERS_PER_PART, PART_BYTES_SETTING, Store
 from linkflow.sources.tables import SITE_OBJECTS
 from linkflow.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tests.support import START, frame, rows_of
+from tests.support import START, frame, rows_of, settings
 
 PAIR = "key long, value string"
 
@@ -86,6 +87,32 @@ def test_after_each_upsert_the_files_hold_just_the_current_rows(spark, tmp_path)
     assert not [file for file in store.read("t").inputFiles() for folder in unused if f"{folder}/" in file]
 
 
+def test_the_rows_that_a_batch_rewrites_do_not_grow_with_the_table(spark, tmp_path):
+    store, rewritten = Store(spark, str(tmp_path)), []
+
+    def upsert(first: int, end: int, value: str) -> int:
+        with store.commit() as change:
+            change.upsert("t", spark.range(first, end).toDF("key").withColumn("value", F.lit(value)), ["key"])
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"t/{change.version:012d}-*/*/part-*"))
+
+    with settings(spark, {PART_BYTES_SETTING: "10000"}):
+        for first, end in ((0, 10_000), (10_000, 80_000)):
+            upsert(first, end, "old")
+            rewritten.append(upsert(0, 5, f"new {end}"))
+    assert rewritten[1] < 1.5 * rewritten[0] < 4000
+    assert rows_of(store.read("t").groupBy("value").count()) == [("new 80000", 5), ("old", 79_995)]
+    assert rows_of(store.read("t", matching=frame(spark, zip([4, 5]), "key long"))) == [(4, "new 80000"), (5, "old")]
+
+
+def test_a_part_that_only_gains_rows_keeps_few_folders(spark, tmp_path):
+    store, keys = Store(spark, str(tmp_path)), range(MAX_FOLDERS_PER_PART + 2)
+    for key in keys:
+        with store.commit() as change:
+            change.upsert("t", frame(spark, [(key, "x")], PAIR), ["key"], layout="key div 100")
+        assert len(store.read("t").inputFiles()) <= MAX_FOLDERS_PER_PART
+    assert rows_of(store.read("t")) == [(key, "x") for key in keys]
+
+
 def test_a_store_with_unmerged_changes_is_refused_rather_than_read_without_them(spark, tmp_path):
     with Store(spark, str(tmp_path)).commit() as change:
         change.tables["t"] = {"folders": [], "upserts": ["t/changes/_part=0"]}
