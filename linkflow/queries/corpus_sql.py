@@ -81,3 +81,13 @@ SELECT object_name, (count(body) OVER in_order)::INT AS version, since AS valid_
        octet_length(body) AS size_bytes, md5(body) AS body_md5
 FROM turns WINDOW in_order AS (PARTITION BY object_name ORDER BY since NULLS FIRST) QUALIFY body IS NOT NULL
 """
+
+PAGE_FOLDER_SYNC = rf"""
+WITH {MERGED_OBJECTS}
+SELECT split_part(object_name, '/', 2) AS file_name,
+       CASE WHEN s.body IS NULL THEN 'added' WHEN m.body IS NULL THEN 'stale' WHEN s.body = m.body THEN 'kept'
+            ELSE 'replaced' END AS action,
+       octet_length(s.body) AS old_bytes, octet_length(m.body) AS new_bytes
+FROM site_objects s FULL JOIN merged m USING (object_name)
+WHERE regexp_full_match(object_name, 'html-pages/(0|[1-9]\d{{0,17}})\.html')
+"""

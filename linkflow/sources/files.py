@@ -23,10 +23,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkflow.functions.numbers import or_zero
 from linkflow.plans.scratch import stage_and_measure
+from linkflow.sources.listing import ENTRY_COLUMNS, ENTRY_SCHEMA, list_in_pages
 from linkflow.sources.locations import Location
 
+# Set this to true for a tree of very many folders on an object store, if the names of any one fit in a task.
+LIST_IN_TASKS_SETTING = "spark.linkflow.listInTasks"
+
 FILES_PER_TASK = 4096
+BYTES_PER_TASK = 512 * 1024 * 1024
 FOLDERS_PER_TASK = 64
 NAMES_PER_BATCH = 10_000
 BATCH_BYTES = 4 * 1024 * 1024
@@ -46,23 +52,34 @@ def tasks_for(spark: SparkSession, items: int, per_task: int = FILES_PER_TASK) -
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool = True) -> DataFrame:
-    """The ``object_name``, relative to ``root``, of every file in ``folder`` (empty, or ending in a slash).
+    """``object_name``, relative to ``root``, and ``size_bytes`` of every file in ``folder`` (empty, or ending in "/").
 
-    The tree is walked level by level, with the folders of a level spread over the cluster.
+    The tree is walked level by level, and no file is opened. The folders of a mounted disk are spread over the cluster
+    and read in batches. Those of any other file system are read in pages, by :mod:`linkflow.sources.listing`.
+    The result is divided so that a task which reads its files gets neither too many nor too large ones.
     """
-    list_level = partial(_list_folders, Location(spark, root).uri)
-    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("object_name"))
-    levels, file_count = [], 0
+    location = Location(spark, root)
+    in_tasks = location.uri.startswith("file:") or spark.conf.get(LIST_IN_TASKS_SETTING, "false").lower() == "true"
+
+    def entries_in(folders: DataFrame) -> DataFrame:
+        if in_tasks:
+            return folders.mapInArrow(partial(_list_folders, location.resolved().uri), ENTRY_SCHEMA)
+        return list_in_pages(folders, location.resolved())
+
+    folders, is_file = spark.range(1, numPartitions=1).select(F.lit(folder).alias("object_name")), ~F.col("is_folder")
+    levels, file_count, file_bytes = [], 0, 0
     while True:
         entries, found = stage_and_measure(
-            folders.mapInArrow(list_level, "object_name string, is_folder boolean"),
+            entries_in(folders),
             folders=F.count_if("is_folder"),
-            files=F.count_if(~F.col("is_folder")),
+            files=F.count_if(is_file),
+            bytes=or_zero(F.sum(F.when(is_file, F.col("size_bytes")))),
         )
-        levels.append(entries.where(~F.col("is_folder")).select("object_name"))
-        file_count += found["files"]
+        levels.append(entries.where(is_file).select("object_name", "size_bytes"))
+        file_count, file_bytes = file_count + found["files"], file_bytes + found["bytes"]
         if not (recursive and found["folders"]):
-            return reduce(DataFrame.union, levels).repartition(tasks_for(spark, file_count), "object_name")
+            tasks = max(tasks_for(spark, file_count), min(file_count, file_bytes // BYTES_PER_TASK))
+            return reduce(DataFrame.union, levels).repartition(tasks, "object_name")
         tasks = tasks_for(spark, found["folders"], FOLDERS_PER_TASK)
         folders = entries.where("is_folder").select("object_name").repartition(tasks, "object_name")
 
@@ -76,7 +93,7 @@ def read_files(names: DataFrame, root: str, only_matches_of: str | None = None,
     still searched from end to end, but just the matches, strung together, are handed over to Spark.
     """
     pattern = None if only_matches_of is None else re.compile(only_matches_of.encode("ascii"))
-    read = partial(_read_files, Location(names.sparkSession, root).uri, pattern, missing_ok)
+    read = partial(_read_files, Location(names.sparkSession, root).resolved().uri, pattern, missing_ok)
     return names.select("object_name").mapInArrow(read, "object_name string, body binary")
 
 
@@ -92,7 +109,8 @@ def write_files(objects: DataFrame, root: str) -> int:
     """
     location = Location(objects.sparkSession, root)
     location.make_folder()
-    written = objects.select("object_name", "body").mapInArrow(partial(_write_files, location.uri), "files long")
+    write = partial(_write_files, location.resolved().uri)
+    written = objects.select("object_name", "body").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
@@ -106,18 +124,19 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         for folder in batch["object_name"].to_pylist():
             for entries in itertools.batched(_entries(storage, posixpath.join(root, folder)), NAMES_PER_BATCH):
-                names = [folder + name + ("/" if is_folder else "") for name, is_folder in entries]
-                yield pa.record_batch({"object_name": names, "is_folder": [is_folder for _, is_folder in entries]})
+                names, are_folders, sizes = map(list, zip(*entries))
+                paths = [folder + name + ("/" if is_folder else "") for name, is_folder in zip(names, are_folders)]
+                yield pa.record_batch([paths, are_folders, sizes], ENTRY_COLUMNS)
 
 
-def _entries(storage: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """Each name in a folder and whether it is a folder. Arrow has no paged listing, so mounted disks bypass it."""
+def _entries(storage: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """Each name in a folder, whether it is a folder, and its size. Arrow lists at once, so mounted disks bypass it."""
     if isinstance(storage, arrow_fs.LocalFileSystem):
         with os.scandir(folder) as entries:
-            yield from ((entry.name, entry.is_dir()) for entry in entries)
+            yield from ((entry.name, entry.is_dir(), entry.stat().st_size) for entry in entries)
     else:
         entries = storage.get_file_info(arrow_fs.FileSelector(folder))
-        yield from ((entry.base_name, entry.type == arrow_fs.FileType.Directory) for entry in entries)
+        yield from ((entry.base_name, entry.type == arrow_fs.FileType.Directory, entry.size or 0) for entry in entries)
 
 
 def _read_files(

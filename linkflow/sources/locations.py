@@ -32,6 +32,10 @@ class Location:
         """The absolute, percent-encoded URI, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def resolved(self) -> Location:
+        """The place that this one stands for, if it is a link or lies in a mount table."""
+        return Location(self._spark, self._fs.resolvePath(self._path).toString()) if self.exists() else self
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -42,6 +46,13 @@ class Location:
         """The sorted names directly in this folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
 
+    def entries(self) -> Iterator[tuple[str, bool, int]]:
+        """Each name in this folder, whether it is a folder, and its size. Pages are asked for as they are needed."""
+        listing = self._fs.listStatusIterator(self._path)
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().getName(), entry.isDirectory(), entry.getLen()
+
     def parquet_rows(self) -> int:
         """The number of rows in this Parquet file, read from its footer."""
         jvm, settings = self._spark._jvm, self._fs.getConf()
