@@ -22,11 +22,15 @@ from linkflow.operators.generator import RandomSite
 from linkflow.operators.graph import LinkGraph
 from linkflow.operators.rank import RankSettings
 from linkflow.operators.requests import DENIED_COUNTRIES, AccessPolicy
+from linkflow.plans.scratch import stage
+from linkflow.plans.sizes import partitions_for
 from linkflow.queries import all_queries
 from linkflow.session import build_session
 from linkflow.sources import tables
+from linkflow.sources.files import list_files, read_files
 from linkflow.sources.logs import AuditLog
-from linkflow.sources.sites import read_asked_objects, read_objects
+from linkflow.sources.published import PublishedSite
+from linkflow.sources.sites import open_site, read_asked_objects, read_objects
 from linkflow.sources.store import Store
 from linkflow.sources.topics import open_topic
 from linkflow.streaming import audit as audit_streams
@@ -36,7 +40,10 @@ from linkflow.streaming.job import StreamJob
 
 # Every option of every command. One without a default is required.
 OPTIONS: dict[str, dict[str, Any]] = {
-    "site": {"help": "the object store: a table whose name ends in .parquet, or a folder of files"},
+    "site": {"help": "the object store: a table whose name ends in .parquet, a published site, or a folder of files"},
+    "names": {"help": "a Parquet table with a column object_name"},
+    "inventory": {"default": None, "help": "a Parquet table of the folder's object_name values, to spare the listing"},
+    "sizes-only": {"action": "store_true", "default": False, "help": "read no bodies"},
     "prefix": {"default": DEFAULT_PREFIX, "help": "the folder of the pages within the site"},
     "pages": {"type": int, "default": None, "help": "use exactly the pages 0 to PAGES-1"},
     "max-refs": {"type": int, "default": RandomSite.max_refs, "help": "a page gets 1 to MAX_REFS-1 links"},
@@ -93,6 +100,36 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
     _deliver(object_catalog(read_objects(spark, args.site), args.prefix), args.save)
 
 
+@command("site", "save")
+def list_site(spark: SparkSession, args: Namespace) -> None:
+    """List the names and sizes of the files in a folder tree, without opening any."""
+    _deliver(list_files(spark, args.site), args.save)
+
+
+@command("site", "output", "inventory")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Store a site so that single objects are read by name. Give OUTPUT as the site of later commands."""
+    if args.inventory is None:
+        objects = read_objects(spark, args.site)
+    else:
+        names = _names(spark, args.inventory)
+        objects = stage(read_files(names.repartition(partitions_for(names), "object_name").distinct(), args.site))
+    PublishedSite.publish(objects, args.output)
+
+
+@command("site", "names", "sizes-only", "save")
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the named objects from a published site."""
+    site, names = PublishedSite.open(spark, args.site), _names(spark, args.names)
+    _deliver(site.look_up(names) if args.sizes_only else site.fetch(names), args.save)
+
+
+@command("site", "output", "save")
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Write the objects that the folder OUTPUT lacks or has otherwise, and report on every file."""
+    _deliver(corpus.sync_folder(read_objects(spark, args.site), args.output), args.save)
+
+
 @command("site", "prefix", "save")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List a site's missing, empty and badly encoded pages, and its stray files."""
@@ -183,7 +220,7 @@ def compact_audit_log(spark: SparkSession, args: Namespace) -> None:
 def serve_stream(spark: SparkSession, args: Namespace) -> None:
     """Answer a stream of requests into OUTPUT/responses and OUTPUT/access_log, and publish the denials."""
     topic = open_topic(args.topic)
-    objects = partial(read_asked_objects, location=args.site) if args.reload else read_objects(spark, args.site)
+    objects = partial(read_asked_objects, location=args.site) if args.reload else open_site(spark, args.site)
     requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
     outputs = f"{args.output}/responses", f"{args.output}/access_log"
     with _stream_job(spark, args) as job:
@@ -193,7 +230,7 @@ def serve_stream(spark: SparkSession, args: Namespace) -> None:
 @command("requests", "site", "changes", "topic", "output", "prefix", "deny", "every")
 def serve_live(spark: SparkSession, args: Namespace) -> None:
     """Like serve-stream, while a stream of uploads and deletions changes the site."""
-    topic, snapshot = open_topic(args.topic), read_objects(spark, args.site)
+    topic, snapshot = open_topic(args.topic), open_site(spark, args.site)
     requests = tables.WEB_REQUESTS.read_stream(spark, args.requests)
     changes = tables.OBJECT_CHANGES.read_stream(spark, args.changes, tables.ALL_FILES)
     with _stream_job(spark, args) as job:
@@ -230,7 +267,7 @@ def pair_denials(spark: SparkSession, args: Namespace) -> None:
 @command("requests", "site", "output", "prefix", "deny", "every")
 def watch_traffic(spark: SparkSession, args: Namespace) -> None:
     """Follow requests into 'outcome_windows', 'object_counters' and 'sessions', each in the store OUTPUT/NAME."""
-    requests, objects = tables.WEB_REQUESTS.read_stream(spark, args.requests), read_objects(spark, args.site)
+    requests, objects = tables.WEB_REQUESTS.read_stream(spark, args.requests), open_site(spark, args.site)
     with _stream_job(spark, args) as job:
         monitors.count_outcomes(job, requests, objects, f"{args.output}/{monitors.WINDOWS}", _policy(args))
         monitors.count_object_hits(job, requests, objects, f"{args.output}/{monitors.COUNTERS}", _policy(args))
@@ -285,6 +322,10 @@ def _graph_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Data
     return tables.GRAPH_VERTICES.read(spark, args.vertices), tables.GRAPH_EDGES.read(spark, args.edges)
 
 
+def _names(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("object_name")
+
+
 def _policy(args: Namespace) -> AccessPolicy:
     return AccessPolicy(args.prefix, tuple(args.deny))
 

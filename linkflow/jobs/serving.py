@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators.access_log import access_log_lines
 from linkflow.operators.requests import (
+    OK,
     AccessPolicy,
+    allowed_requests,
     build_responses,
     classify_requests,
     denial_messages,
@@ -20,7 +22,8 @@ from linkflow.plans.sizes import input_bytes
 from linkflow.sources.folders import Folder, text_folder
 from linkflow.sources.locations import Location
 from linkflow.sources.parquet import RESPONSE_OPTIONS
-from linkflow.sources.sites import read_objects
+from linkflow.sources.published import PublishedSite
+from linkflow.sources.sites import open_site
 from linkflow.sources.tables import WEB_REQUESTS
 from linkflow.sources.topics import open_topic
 
@@ -47,14 +50,13 @@ def serve_requests(
     """
     denials = open_topic(topic)
     with scratch_scope(spark):
-        objects, asked = read_objects(spark, object_store), WEB_REQUESTS.read(spark, requests)
+        site, asked = open_site(spark, object_store), WEB_REQUESTS.read(spark, requests)
         answers, output = response_folder(responses), Location(spark, responses)
         run = hashlib.sha256(repr((output.uri, sorted(asked.inputFiles()), input_bytes(asked))).encode()).hexdigest()
         if set(answers.labels(spark)) - {run}:
             raise ValueError(f"{responses} already holds the responses to other requests")
         if not (output / FINISHED).exists():
-            classified = stage_classified(classify_requests(asked, objects, policy))
-            built = build_responses(classified, objects)
+            classified, built = answer_requests(asked, site, policy)
             side_by_side(
                 spark,
                 lambda: answers.add(built, run),
@@ -65,6 +67,22 @@ def serve_requests(
     return answers.read(spark)
 
 
+def answer_requests(
+    requests: DataFrame, site: DataFrame | PublishedSite, policy: AccessPolicy = AccessPolicy()
+) -> tuple[DataFrame, DataFrame]:
+    """The classified requests, stored, and their responses.
+
+    A table of objects is scanned. Of a published site, only the catalog entries of the allowed requests are read,
+    and then the bodies that are served.
+    """
+    if isinstance(site, DataFrame):
+        classified = stage_classified(classify_requests(requests, site, policy))
+        return classified, build_responses(classified, site)
+    sizes = site.sizes_near(allowed_requests(requests, policy))
+    classified = stage_classified(classify_requests(requests, sizes, policy))
+    return classified, build_responses(classified, site.bodies_near(classified.where(OK.applies)))
+
+
 def response_folder(path: str, *more_columns: str) -> Folder:
     return Folder(path, ", ".join([RESPONSE_COLUMNS, *more_columns]), options=RESPONSE_OPTIONS)
 

@@ -21,7 +21,6 @@ from linkflow.operators.requests import (
 )
 from linkflow.plans.ordered import last_before, running_total, top_per_group
 from linkflow.plans.scratch import reusable, stage
-from linkflow.plans.skew import prefilter
 
 _VERSION_KEY = ["object_name", "origin"]
 
@@ -31,6 +30,11 @@ def snapshot_versions(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumns({"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")})
 
 
+def all_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of a snapshot and of its changes as one table."""
+    return changes.unionByName(snapshot_versions(snapshot))
+
+
 def winning_changes(current: DataFrame, changes: DataFrame, key: str, **previous: Column) -> DataFrame:
     """The latest change to each ``key``, if it is newer than the version in ``current``.
 
@@ -69,7 +73,7 @@ def object_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     ``valid_to``, which is not part of it, and ``ended_by`` ("replaced" or "deleted") are null while it lasts. Of the
     changes at one instant only the last counts, and one that leaves the object as it was begins and ends nothing.
     """
-    versions, name, digest = _versions(snapshot, changes), ["object_name"], F.col("digest")
+    versions, name, digest = _with_origin(all_versions(snapshot, changes)), ["object_name"], F.col("digest")
     last = F.max(F.struct("change_id", F.sha2("body", 256).alias("digest"))).alias("last")
     counted = stage(versions.groupBy(*name, "changed_at").agg(last).select(*name, "changed_at", "last.*"))
     compared = last_before(counted, name, ["changed_at"], F.struct(digest), "before")
@@ -96,54 +100,47 @@ def classify_as_of(
 ) -> DataFrame:
     """Classify each request against the version of its object at the time, naming that version's ``change_id``."""
     screened = screen_requests(requests, policy).select("request_id", "ts", "object_name", "unsupported", "listed")
-    return _classify_screened(screened, objects, changes).select("request_id", "event_type", "size_bytes", "change_id")
-
-
-def classify_at_request_time(
-    requests: DataFrame, objects: DataFrame, changes: DataFrame, policy: AccessPolicy = AccessPolicy()
-) -> DataFrame:
-    """:func:`classify_as_of` with all the request's fields, for a stored batch that asks for few of the objects."""
-    screened = screen_requests(requests, policy)
-    names = screened.select("object_name")
-    return _classify_screened(screened, prefilter(objects, names), prefilter(changes, names))
-
-
-def build_responses_as_of(classified: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The responses to stored requests that each name the version they saw by its ``change_id``."""
-    asked = _with_origin(classified)
-    served = prefilter(_versions(snapshot, changes), asked.where(OK.applies).select(*_VERSION_KEY))
-    return build_responses(asked, served.distinct(), on=_VERSION_KEY, keep=["change_id"])
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the change id as a struct, which joins also where the id is null."""
-    return rows.withColumn("origin", F.struct("change_id"))
+    uploads = changes.withColumn("size_bytes", F.octet_length("body").cast("long")).drop("body")
+    classified = classify_by_version(screened, all_versions(object_sizes(objects), uploads))
+    return classified.select("request_id", "event_type", "size_bytes", "change_id")
 
 
-def _versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    return _with_origin(changes.unionByName(snapshot_versions(snapshot)))
+def classify_by_version(screened: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give screened requests the outcome, ``size_bytes`` and ``change_id`` of the version ``seen`` at their time."""
+    seen = with_version_seen(screened, versions)
+    return with_outcome(seen.withColumn("found", F.col("seen.size_bytes").isNotNull())).select(
+        *seen.columns,
+        "event_type",
+        "status",
+        F.when(OK.applies, F.col("seen.size_bytes")).alias("size_bytes"),
+        F.when(OK.applies | NOT_FOUND.applies, F.col("seen.change_id")).alias("change_id"),
+    )
 
 
-def _classify_screened(screened: DataFrame, objects: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put requests and versions on one timeline per object, where each request takes the last version before it.
+def with_version_seen(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each request the struct ``seen``: the columns of the last of its object's ``versions`` up to its ``ts``.
 
-    Joining them instead would pair every request for the home page with every change to it.
+    Requests and versions are put on one timeline per object. Joining them instead would pair every request for the
+    home page with every change to it.
     """
-    uploads = changes.withColumn("size_bytes", F.octet_length("body").cast("long")).drop("body")
-    versions = uploads.unionByName(snapshot_versions(object_sizes(objects))).select(
+    events = versions.select(
         "object_name",
         F.col("changed_at").alias("ts"),
         F.lit(False).alias("is_request"),
         F.col("change_id").alias("id"),
-        F.struct("change_id", "size_bytes").alias("version"),
+        F.struct(*versions.drop("object_name", "changed_at").columns).alias("version"),
     )
-    asked = screened.withColumns({"is_request": F.lit(True), "id": F.col("request_id")})
-    timeline = versions.unionByName(asked, allowMissingColumns=True)
+    marked = asked.withColumns({"is_request": F.lit(True), "id": F.col("request_id")})
+    timeline = events.unionByName(marked, allowMissingColumns=True)
     seen = last_before(timeline, ["object_name"], ["ts", "is_request", "id"], F.col("version"), "seen")
-    return with_outcome(seen.where("is_request").withColumn("found", F.col("seen.size_bytes").isNotNull())).select(
-        *screened.columns,
-        "event_type",
-        "status",
-        F.when(OK.applies, F.col("seen.size_bytes")).alias("size_bytes"),
-        F.when(OK.applies | NOT_FOUND.applies, F.col("seen.change_id")).alias("change_id"),
-    )
+    return seen.where("is_request").select(*asked.columns, "seen")
+
+
+def build_responses_as_of(classified: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The responses to stored requests, from ``bodies`` with one row per ``object_name`` and ``change_id``."""
+    return build_responses(_with_origin(classified), _with_origin(bodies), on=_VERSION_KEY, keep=["change_id"])
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the change id as a struct, which joins also where the id is null."""
+    return rows.withColumn("origin", F.struct("change_id"))

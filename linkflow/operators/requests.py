@@ -90,6 +90,16 @@ def screen_requests(requests: DataFrame, policy: AccessPolicy = AccessPolicy())
     return resolve_request_fields(requests, policy.prefix).withColumns(flags)
 
 
+def reaches_store() -> Column:
+    """Whether a screened request is answered from the object store, be it served or not found."""
+    return ~F.col("unsupported") & ~F.col("listed") & F.col("object_name").isNotNull()
+
+
+def allowed_requests(requests: DataFrame, policy: AccessPolicy = AccessPolicy()) -> DataFrame:
+    """The screened requests that reach the object store."""
+    return screen_requests(requests, policy).where(reaches_store())
+
+
 def object_sizes(objects: DataFrame) -> DataFrame:
     """``object_name`` and ``size_bytes`` of an object table, or of a catalog that already has them."""
     size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("body").cast("long")
@@ -122,7 +132,7 @@ def classify_requests(requests: DataFrame, objects: DataFrame, policy: AccessPol
 
 
 def stage_classified(classified: DataFrame) -> DataFrame:
-    """Store classified requests for their responses, log lines and events, without the raw fields they came from."""
+    """Store screened or classified requests for their responses, log lines and events, without their raw fields."""
     return stage(classified.drop("http_method", "file_param", "country_header", "forwarded_for", "remote_addr"))
 
 

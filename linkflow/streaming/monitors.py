@@ -1,7 +1,8 @@
 """Tables that follow a request stream, counting every request however late it arrives.
 
 The stored table is the state. Each micro-batch is aggregated by the batch operators, with their handling of
-hot keys, and then combined with just the stored rows that it touches.
+hot keys, and then combined with just the stored rows that it touches. Of the site, it reads only the catalog entries
+that it asks for.
 """
 
 from __future__ import annotations
@@ -12,10 +13,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.operators.requests import AccessPolicy, classify_requests, object_sizes, resolve_client_ips
+from linkflow.operators.requests import (
+    AccessPolicy,
+    allowed_requests,
+    classify_requests,
+    object_sizes,
+    resolve_client_ips,
+)
 from linkflow.operators.sessions import SESSION_GAP, merge_spans, request_spans
 from linkflow.operators.traffic import object_hits, outcome_windows
-from linkflow.plans.scratch import reusable, stage
+from linkflow.plans.scratch import stage
+from linkflow.sources.published import PublishedSite
 from linkflow.sources.store import Change, Store, by_period
 from linkflow.streaming.job import StreamJob
 
@@ -23,15 +31,17 @@ WINDOWS = "outcome_windows"
 COUNTERS = "object_counters"
 SESSIONS = "sessions"
 
+Site = PublishedSite | DataFrame
+
 
 def count_outcomes(
-    job: StreamJob, requests: DataFrame, objects: DataFrame, path: str, policy: AccessPolicy = AccessPolicy()
+    job: StreamJob, requests: DataFrame, objects: Site, path: str, policy: AccessPolicy = AccessPolicy()
 ) -> None:
     """Keep requests and bytes per outcome and sliding hour in the table ``outcome_windows``."""
-    sizes = reusable(object_sizes(objects))
+    site = _with_catalog(objects)
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
-        windows = outcome_windows(classify_requests(batch, sizes, policy))
+        windows = outcome_windows(_classified(batch, site, policy))
         key = ["window_start", "event_type"]
         totals = _accumulated(store, WINDOWS, windows, key, requests=F.sum, bytes_served=F.sum)
         change.upsert(WINDOWS, totals, key, layout=by_period("window_start"))
@@ -40,19 +50,19 @@ def count_outcomes(
 
 
 def count_object_hits(
-    job: StreamJob, requests: DataFrame, objects: DataFrame, path: str, policy: AccessPolicy = AccessPolicy()
+    job: StreamJob, requests: DataFrame, objects: Site, path: str, policy: AccessPolicy = AccessPolicy()
 ) -> None:
     """Keep hits, bytes and the first and last time of every object, used or not, in ``object_counters``."""
-    sizes = reusable(object_sizes(objects))
+    site = _with_catalog(objects)
     counters = Store(job.spark, path)
     if COUNTERS not in counters:
         zero, never = F.lit(0).cast("long"), F.lit(None).cast("timestamp")
         unused = {"hits": zero, "bytes_served": zero, "first_ts": never, "last_ts": never}
         with counters.commit() as first:
-            first.upsert(COUNTERS, sizes.select("object_name").withColumns(unused), ["object_name"])
+            first.upsert(COUNTERS, site.sizes().select("object_name").withColumns(unused), ["object_name"])
 
     def update(batch: DataFrame, store: Store, change: Change) -> None:
-        hits = object_hits(classify_requests(batch, sizes, policy))
+        hits = object_hits(_classified(batch, site, policy))
         folds = {"hits": F.sum, "bytes_served": F.sum, "first_ts": F.min, "last_ts": F.max}
         change.upsert(COUNTERS, _accumulated(store, COUNTERS, hits, ["object_name"], **folds), ["object_name"])
 
@@ -77,6 +87,14 @@ def track_sessions(job: StreamJob, requests: DataFrame, path: str, gap: timedelt
     job.maintain(SESSIONS, requests, path, update)
 
 
+def _with_catalog(objects: Site) -> PublishedSite:
+    return PublishedSite.of(object_sizes(objects) if isinstance(objects, DataFrame) else objects)
+
+
+def _classified(batch: DataFrame, site: PublishedSite, policy: AccessPolicy) -> DataFrame:
+    return classify_requests(batch, site.sizes_near(allowed_requests(batch, policy)), policy)
+
+
 def _accumulated(
     store: Store, name: str, rows: DataFrame, key: Sequence[str], **folds: Callable[[str], Column]
 ) -> DataFrame:

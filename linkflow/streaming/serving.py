@@ -1,7 +1,7 @@
 """Answering a stream of requests.
 
-Each micro-batch is answered like a table: its own hot objects are measured, and of a large site only the bodies
-that it serves are fetched.
+Each micro-batch is answered like a table, with its own hot objects measured. It reads only the catalog entries and
+bodies that it asks for, so its cost follows neither the size of the site nor the length of its history.
 """
 
 from __future__ import annotations
@@ -11,30 +11,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.jobs.serving import response_folder
+from linkflow.jobs.serving import answer_requests, response_folder
 from linkflow.operators.access_log import access_log_lines
-from linkflow.operators.changes import build_responses_as_of, classify_at_request_time
+from linkflow.operators.changes import build_responses_as_of, classify_by_version
 from linkflow.operators.requests import (
+    OK,
     AccessPolicy,
-    build_responses,
-    classify_requests,
+    allowed_requests,
     denial_events,
-    object_sizes,
-    resolve_files,
+    reaches_store,
+    screen_requests,
     stage_classified,
 )
-from linkflow.plans.scratch import reusable, stage
-from linkflow.sources.folders import Folder, text_folder
-from linkflow.sources.parquet import WRITE_OPTIONS
-from linkflow.sources.tables import OBJECT_CHANGES
+from linkflow.sources.folders import text_folder
+from linkflow.sources.published import PublishedSite
 from linkflow.sources.topics import Topic
+from linkflow.streaming.changing_site import ChangingSite
 from linkflow.streaming.job import StreamJob
 
 
 def serve(
     job: StreamJob,
     requests: DataFrame,
-    objects: DataFrame | Callable[[DataFrame], DataFrame],
+    objects: PublishedSite | DataFrame | Callable[[DataFrame], DataFrame],
     topic: Topic,
     responses: str,
     access_log: str,
@@ -42,15 +41,15 @@ def serve(
 ) -> None:
     """Append a response and a log line for every request, and publish an event for every denial.
 
-    If ``objects`` is a function, it is called for each batch with the ``object_name`` of its requests, so that
-    objects uploaded meanwhile are served.
+    A table of ``objects`` is published in scratch space first, at every start; a published site spares that. A function
+    is called for each batch with the ``object_name`` of its requests, so that objects uploaded meanwhile are served.
     """
-    fixed_sizes = None if callable(objects) else reusable(object_sizes(objects))
+    site = objects if callable(objects) else PublishedSite.of(objects)
 
     def answer(batch: DataFrame, _: str) -> dict[str, DataFrame]:
-        current = objects(resolve_files(batch, policy.prefix)) if callable(objects) else objects
-        classified = stage_classified(classify_requests(batch, current if callable(objects) else fixed_sizes, policy))
-        return {"responses": build_responses(classified, current), "access_log": access_log_lines(classified)}
+        current = site(allowed_requests(batch, policy)) if callable(site) else site
+        classified, built = answer_requests(batch, current, policy)
+        return {"responses": built, "access_log": access_log_lines(classified)}
 
     outputs = {"responses": response_folder(responses), "access_log": text_folder(access_log, "log_line")}
     job.fan_out("answers", requests, answer, outputs)
@@ -60,7 +59,7 @@ def serve(
 def serve_live(
     job: StreamJob,
     requests: DataFrame,
-    snapshot: DataFrame,
+    snapshot: PublishedSite | DataFrame,
     changes: DataFrame,
     topic: Topic,
     output: str,
@@ -72,14 +71,16 @@ def serve_live(
     arrived, and the answer is never revised. So read ``changes`` without a limit per batch: then they cannot fall
     behind the requests. ``output`` gets the folders ``responses``, ``access_log`` and ``changes``.
     """
-    taken_in = Folder(f"{output}/changes", OBJECT_CHANGES.schema, options=WRITE_OPTIONS)
-    sizes = reusable(object_sizes(snapshot))
+    site = ChangingSite(PublishedSite.of(snapshot), f"{output}/changes")
 
     def answer(batch: DataFrame, label: str) -> dict[str, DataFrame]:
-        taken_in.add(batch.where(F.col("change_id").isNotNull()).select(*changes.columns), label)
-        asked, known = batch.where(F.col("change_id").isNull()).select(*requests.columns), taken_in.read(job.spark)
-        classified = stage_classified(classify_at_request_time(stage(asked), sizes, known, policy))
-        responses = build_responses_as_of(classified, snapshot, known)
+        site.take_in(batch.where(F.col("change_id").isNotNull()).select(*changes.columns), label)
+        asked = batch.where(F.col("change_id").isNull()).select(*requests.columns)
+        screened = stage_classified(screen_requests(asked, policy))
+        versions = site.versions_for(screened.where(reaches_store()))
+        classified = stage_classified(classify_by_version(screened, versions))
+        served = classified.where(OK.applies).select("object_name", "change_id", "seen.place")
+        responses = build_responses_as_of(classified, site.bodies_of(served))
         return {"responses": responses, "access_log": access_log_lines(classified)}
 
     outputs = {

@@ -80,6 +80,14 @@ def write_data_folder(folder: Path, tables: dict[Table, list[tuple]]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, table: Table, rows: list[tuple]) -> str:
+    """Add a file to a folder that a stream reads, in one step."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, table.schema), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
@@ -138,6 +146,21 @@ def shuffled_by(spark: SparkSession) -> Iterator[Counter]:
         totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
 
 
+@contextmanager
+def read_by(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``bytes`` and ``rows`` that tasks read from files, and the rows ``shuffled``."""
+    context, totals = spark.sparkContext, Counter()
+    scheduler = context._jsc.sc().dagScheduler()
+    first = scheduler.nextStageId()
+    # Vectored reads run on threads of their own, where Spark does not count them.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        yield totals
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    for number in filter(context.statusTracker().getStageInfo, range(first, scheduler.nextStageId())):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(bytes=stage.inputBytes(), rows=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def with_zone(value: object) -> object:
         return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) and not value.tzinfo else value

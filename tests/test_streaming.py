@@ -24,10 +24,10 @@ from linkflow.streaming import audit, link_upkeep, monitors, serving
 from linkflow.streaming.job import StreamJob
 from tests.odd_rows import odd_tables
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     at,
+    deliver,
     frame,
     page,
     request,
@@ -53,13 +53,6 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-def deliver(folder: Path, table: Table, rows: list[tuple]) -> str:
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, table.schema), folder / ".draft")
-    (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-    return str(folder)
-
-
 def forget_last_commits(checkpoints: Path) -> None:
     """Leave each query as if it had died after writing its last batch but before recording that."""
     for commits in checkpoints.glob("*/commits"):
