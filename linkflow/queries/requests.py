@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.json_objects import parse_objects
 from linkflow.jobs import serving
-from linkflow.operators import denials, requests, sessions, traffic
+from linkflow.operators import caching, denials, requests, sessions, traffic
 from linkflow.operators.access_log import RECORD_FIELDS
 from linkflow.operators.changes import classify_as_of
 from linkflow.operators.links import extract_links
 from linkflow.plans.scratch import scratch_path
 from linkflow.queries.inputs import classified_requests, resolved_requests, site_pages
 from linkflow.sources.logs import read_lines
+from linkflow.sources.published import PublishedSite
 from linkflow.sources.tables import OBJECT_CHANGES, SITE_OBJECTS, WEB_REQUESTS
 
 
@@ -62,6 +63,21 @@ def serve_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_as_of(*(table.load(spark, data_dir) for table in (WEB_REQUESTS, SITE_OBJECTS, OBJECT_CHANGES)))
 
 
+def object_store_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the site, fetch from it each object that the allowed requests name, and describe what came back."""
+    path = scratch_path(spark, "site")
+    PublishedSite.publish(SITE_OBJECTS.load(spark, data_dir), path)
+    fetched = PublishedSite.open(spark, path).fetch(requests.allowed_requests(WEB_REQUESTS.load(spark, data_dir)))
+    size = F.octet_length("body").cast("long").alias("size_bytes")
+    return fetched.select("object_name", "found", size, F.md5("body").alias("body_md5"))
+
+
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the store reads that caches of a minute, an hour and a day would save, and their outdated answers."""
+    tables = (table.load(spark, data_dir) for table in (WEB_REQUESTS, SITE_OBJECTS, OBJECT_CHANGES))
+    return caching.cache_savings(*tables)
+
+
 def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that visitors did not find, and how many of the site's own pages link to them."""
     return traffic.missing_files(classified_requests(spark, data_dir), extract_links(site_pages(spark, data_dir)))

@@ -52,6 +52,33 @@ WITH {CLASSIFIED_AS_OF}
 SELECT request_id, event_type, if(event_type = 'ok', size_bytes, NULL) AS size_bytes, change_id FROM classified
 """
 
+OBJECT_STORE_FETCH = f"""
+WITH {CLASSIFIED}
+SELECT DISTINCT object_name, status = 200 AS found, size_bytes, object_md5 AS body_md5
+FROM classified WHERE status IN (200, 404)
+"""
+
+CACHE_SAVINGS = f"""
+WITH RECURSIVE {CLASSIFIED_AS_OF},
+asked AS MATERIALIZED (
+    SELECT object_name, ts, object_md5, coalesce(size_bytes, 0) AS size_bytes,
+           row_number() OVER (PARTITION BY object_name ORDER BY ts, request_id) AS turn
+    FROM classified WHERE status IN (200, 404)
+),
+replay(lifetime_seconds, object_name, turn, hit, fetched_at, cached_md5) AS (
+    SELECT seconds, object_name, turn, false, ts, object_md5
+    FROM asked, unnest([60, 3600, 86400]) lifetimes(seconds) WHERE turn = 1
+    UNION ALL
+    SELECT lifetime_seconds, a.object_name, a.turn, ts < fetched_at + to_seconds(lifetime_seconds) AS is_hit,
+           if(is_hit, fetched_at, ts), if(is_hit, cached_md5, object_md5)
+    FROM replay r JOIN asked a ON a.object_name = r.object_name AND a.turn = r.turn + 1
+)
+SELECT lifetime_seconds, ts::DATE AS day, count(*) FILTER (NOT hit) AS fetches, count(*) FILTER (hit) AS hits,
+       sum(if(hit, size_bytes, 0))::BIGINT AS bytes_saved,
+       count(*) FILTER (cached_md5 IS DISTINCT FROM object_md5) AS stale_hits
+FROM replay JOIN asked USING (object_name, turn) GROUP BY 1, 2
+"""
+
 MISSING_FILES = f"""
 WITH {SITE}, {CLASSIFIED}
 SELECT file, count(*) AS requests, count(DISTINCT nullif(client_ip, '')) AS clients, min(ts) AS first_ts,
