@@ -85,7 +85,8 @@ def cluster_vectors(vectors: DataFrame, settings: LloydSettings = LloydSettings(
         centroids = shards.moved(centroids)
 
     nearest = shards.nearest(shards.sliced(centroids)).map(lambda item: (item[0], *_as_lists(*item[1])))
-    by_block = spark.createDataFrame(nearest, "block long, cluster array<int>, distance array<long>", verifySchema=False)
+    schema = "block long, cluster array<int>, distance array<long>"
+    by_block = spark.createDataFrame(nearest, schema, verifySchema=False)
     named = by_block.join(blocks.select("block", "vec_id").hint("merge"), "block")
     assignments = stage(named.select(F.inline(F.arrays_zip("vec_id", "cluster", "distance"))))
     release(blocks)

@@ -41,7 +41,7 @@ def by_brute_force(rows: list[tuple], rules: CollocationRules) -> list[tuple]:
         candidates = {" ".join(words): words for words, a in f.items() if len(words) > 1 and a >= rules.min_count}
         scored = []
         for phrase, words in candidates.items():
-            around = (f[longer] for text, longer in candidates.items() if text != phrase and f" {phrase} " in f" {text} ")
+            around = (f[candidates[text]] for text in candidates if text != phrase and f" {phrase} " in f" {text} ")
             if not any(100 * count >= rules.nested_percent * f[words] for count in around):
                 cuts = ((k, f[words[:k]], f[words[k:]]) for k in range(1, len(words)))
                 score, _, left, right = min((1000 * f[words] * n // (x * y), k, x, y) for k, x, y in cuts)

@@ -72,7 +72,7 @@ def test_any_bytes_make_the_same_round_trip_as_in_the_library(codec, texts):
 
 def test_any_ids_are_decoded_as_by_the_library(codec):
     draw = random.Random(3)
-    special = [0, 1, 2, *map(LIBRARY.piece_to_id, ["▁", "▁▁", "▁the", "<0x20>", "<0xE2>", "<0x96>", "<0x81>", "<0xC3>"])]
+    special = [0, 1, 2, *map(LIBRARY.piece_to_id, "▁ ▁▁ ▁the <0x20> <0xE2> <0x96> <0x81> <0xC3>".split())]
     pools = [special, special, range(259), range(len(LIBRARY))]
     listed = [[draw.choice(draw.choice(pools)) for _ in range(draw.randint(1, 7))] for _ in range(20_000)]
     assert codec.decode(pa.array(listed)) == LIBRARY.decode(listed)
