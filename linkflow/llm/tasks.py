@@ -8,6 +8,7 @@ import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkflow.llm.arrays import slices_within
+from linkflow.llm.arrays import bounds_of, slices_within
 from linkflow.llm.documents import text_bytes
 from linkflow.plans.scratch import scratch_root
 from linkflow.sources.locations import Location
@@ -27,6 +28,8 @@ from linkflow.sources.locations import Location
 # Working arrays are some tens of times as large as the text they describe.
 CHUNK_BYTES = 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
@@ -60,6 +63,17 @@ def per_text(spark: SparkSession, work: Callable[..., Columns], schema: str, *mo
     return F.arrow_udf(compute, StructType.fromDDL(schema)).asNondeterministic()(text_bytes(), *more)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands a task a few chunks at a time. Each batch is held by both the JVM and Python."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def chunks(batches: Batches, column: str, limit: int = CHUNK_BYTES) -> Batches:
     """Cut batches so that each holds at most ``limit`` bytes of a binary column, or else a single row."""
     for batch in batches:
@@ -93,6 +107,11 @@ def joined_values(column: pa.Array, kind: np.dtype | type | str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def value_bounds(column: pa.Array, kind: np.dtype | type) -> np.ndarray:
+    """Where each row's values begin among the :func:`joined_values`, and where the last ones end."""
+    return bounds_of(pc.binary_length(column).to_numpy()) // np.dtype(kind).itemsize
+
+
 def sum_over_partitions(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
     """Add up the arrays of ``size`` numbers that ``terms`` yields: within each task first, then by a shuffle."""
 
