@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.functions.numbers import draw, floor_div
+from linkflow.functions.numbers import draw
 from linkflow.llm.documents import KEY, join_by_key, key_columns, unpack
 from linkflow.plans.scratch import stage, stage_result
 from linkflow.plans.skew import lookup, prefilter
@@ -29,7 +29,7 @@ from linkflow.plans.skew import lookup, prefilter
 BLOCKS = 4
 BLOCK_BITS = 16
 
-# Longer items are matched in parts of nearly equal length, and a match of any part counts.
+# The windows of a longer item are indexed in overlapping parts. It is still verified as a whole.
 MAX_PART_WORDS = 64
 
 # Each length class as (words in a window, windows of its shortest item). Each window is a chance for an edited copy.
@@ -72,9 +72,11 @@ class LeakRules:
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: where the text matches an item of ``benchmark`` (``item_id``, ``text``).
 
-    A leak has the word places ``start`` and ``end``, the ``item_id`` and the ``similarity``, and is the best match
-    of that item or part. Words are runs of letters and digits in lower case, so copies are always found, whatever
-    their case, punctuation and spacing. An edited copy is found if one of its windows stays within the radius.
+    A leak has the word places ``start`` and ``end``, the ``item_id`` and the ``similarity``. It is the best match of
+    that item, and of equally good ones the first. An item of any length is compared as a whole, so a partial quote
+    counts only as far as ``min_similarity`` allows. Words are runs of letters and digits in lower case, so copies are
+    always found, whatever their case, punctuation and spacing. An edited copy is found if one of its windows stays
+    within the radius.
 
     Null and wordless texts and items match nothing. Items with the same words count once, under the lowest id.
     Even a one-word item is searched for, so leave out those too short to be evidence.
@@ -143,29 +145,34 @@ def _adder_layer(by_weight: list[list[str]]) -> list[list[str]]:
 
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def find() -> DataFrame:
-        parts = stage(_parts(benchmark))
+        items = stage(_items(benchmark))
+        parts = stage(_parts(items))
         texts = docs.select(*key_columns(), "text")
         passes = (_candidates(texts, share, n_blocks, rules) for share, n_blocks in _passes(parts, rules))
         candidates = reduce(DataFrame.union, map(stage, passes))
         match = F.struct("start", "end", "item_id", "similarity")
         best = F.max_by(match, F.struct("similarity", -F.col("start"), "end")).alias("leak")
-        leaks = _verify(candidates, parts, rules).groupBy(*KEY, "part").agg(best)
+        leaks = _verify(candidates, items, rules).groupBy(*KEY, "item").agg(best)
         return leaks.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
     return stage_result(docs.sparkSession, find)
 
 
-def _parts(benchmark: DataFrame) -> DataFrame:
-    """The distinct parts of the items, each with a number and with the window ``width`` of its length class."""
-    items = benchmark.select(F.col("item_id").cast("long"), plain_words("text").alias("words"))
-    n_words = F.size("words").cast("long")
-    n_parts = F.ceil(n_words / MAX_PART_WORDS)
-    start, end = (floor_div((F.col("number") + step) * n_words, n_parts).cast("int") for step in (0, 1))
-    numbered = items.where(n_words > 0).withColumn("number", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    by_words = numbered.groupBy(F.slice("words", start + 1, end - start).alias("words"))
-    parts = by_words.agg(F.min("item_id").alias("item_id"))
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items, each with a number and with the window ``width`` of its length class."""
+    given = benchmark.select(F.col("item_id").cast("long"), plain_words("text").alias("words"))
+    n_words = F.size("words")
+    items = given.where(n_words > 0).groupBy("words").agg(F.min("item_id").alias("item_id"))
     width = F.coalesce(*(F.when(n_words >= words + count - 1, words) for words, count in reversed(LENGTH_CLASSES)))
-    return parts.withColumns({"part": F.monotonically_increasing_id(), "width": width})
+    return items.withColumns({"item": F.monotonically_increasing_id(), "width": width})
+
+
+def _parts(items: DataFrame) -> DataFrame:
+    """Pieces that hold each window of an item of ``length`` words once, with the words ``skipped`` before them."""
+    last = F.when(F.size("words") > MAX_PART_WORDS, F.size("words") - F.col("width")).otherwise(0)
+    placed = items.withColumn("skipped", F.explode(F.sequence(F.lit(0), last, MAX_PART_WORDS - F.col("width") + 1)))
+    words = F.slice("words", F.col("skipped") + 1, MAX_PART_WORDS).alias("words")
+    return placed.select("item", "width", F.size("words").alias("length"), "skipped", words)
 
 
 def _passes(parts: DataFrame, rules: LeakRules) -> list[tuple[DataFrame, int]]:
@@ -235,9 +242,9 @@ def _candidates(texts: DataFrame, parts: DataFrame, n_blocks: int, rules: LeakRu
     index = item_blocks.select(
         "key",
         F.col("fingerprint").alias("item_fingerprint"),
-        F.col("start").alias("offset"),
-        F.size("words").alias("length"),
-        "part",
+        (F.col("skipped") + F.col("start")).alias("offset"),
+        "length",
+        "item",
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     close = blocks.join(F.broadcast(stage(index)), "key").where(distance <= rules.radius)
@@ -245,15 +252,15 @@ def _candidates(texts: DataFrame, parts: DataFrame, n_blocks: int, rules: LeakRu
     origin = F.col("start") - F.col("offset")
     start, end = F.greatest(origin, F.lit(0)), F.least(origin + F.col("length"), F.size("words"))
     passage = F.array_join(F.slice("words", start + 1, end - start), " ")
-    return close.select(*KEY, "part", start.alias("start"), end.alias("end"), passage.alias("passage")).distinct()
+    return close.select(*KEY, "item", start.alias("start"), end.alias("end"), passage.alias("passage")).distinct()
 
 
-def _verify(candidates: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
+def _verify(candidates: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     def shingles(name: str) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(name) - rules.shingle_words + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.array_join(F.slice(name, start, rules.shingle_words), " "))
 
-    paired = lookup(candidates, parts, "part", spread_by=KEY).withColumn("passage", F.split("passage", " "))
+    paired = lookup(candidates, items, "item", spread_by=KEY).withColumn("passage", F.split("passage", " "))
     # As the one element of an array, both lists of shingles are built once, however often they are used.
     both = F.array(F.struct(shingles("passage").alias("found"), shingles("words").alias("item")))
     similarity = F.explode(F.transform(both, lambda pair: shingle_similarity(pair["found"], pair["item"])))

@@ -75,7 +75,26 @@ def test_case_and_punctuation_do_not_hide_an_item_but_word_order_clears_it(spark
     words, long_item = made_up_words("item", 30), made_up_words("long", 150)
     texts = [(1, "“" + ",\n".join(words).upper() + "”"), (2, " ".join(words[::-1])), (3, " ".join(long_item[45:110]))]
     found = leaks(spark, texts, [(7, " ".join(words)), (8, " ".join(long_item)), (9, "-".join(words))])
-    assert found == {1: [(0, 30, 7, 1.0)], 2: [], 3: [(5, 55, 8, 1.0)]}
+    assert found == {1: [(0, 30, 7, 1.0)], 2: [], 3: []}
+
+
+def test_short_and_long_items_are_judged_by_one_rule(spark):
+    items, texts = {length: made_up_words(length, length) for length in (64, 65, 200)}, []
+    for length, item in items.items():
+        quotes = [item, item[: length // 2], item[length // 4 :], item[length // 8 :], [*item[:30], "edit", *item[31:]]]
+        texts += [(length, made_up_words("before", 110) + quote + made_up_words("after", 110)) for quote in quotes]
+    rows = [(number, " ".join(words)) for number, (_, words) in enumerate(texts)]
+    found = leaks(spark, rows, [(length, " ".join(item)) for length, item in items.items()])
+    for number, (length, words) in enumerate(texts):
+        score = max(similarity(words[start : start + length], items[length]) for start in range(len(words) - length))
+        assert [leak[2:] for leak in found[number]] == ([(length, approx(score, abs=0.02))] if score >= 0.8 else [])
+    assert [bool(found[number]) for number in range(15)] == [True, False, False, True, True] * 3
+
+
+def test_the_first_of_equal_leaks_is_named_in_a_very_long_text(spark):
+    item = prose("item", 30)
+    text = " ".join([prose("before", 60_000), item, prose("between", 100), item])
+    assert leaks(spark, [(1, text)], [(7, item)]) == {1: [(60_000, 60_030, 7, 1.0)]}
 
 
 @pytest.mark.parametrize(
