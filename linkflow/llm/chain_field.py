@@ -9,8 +9,8 @@ import numpy as np
 
 from linkflow.llm.arrays import expand
 
-# Training cuts longer chains into pieces, which bounds the sequential steps of an iteration.
-MAX_TRAINING_CHAIN = 64
+# Unless the caller says otherwise, training takes longer chains in pieces of this length.
+PIECE_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -21,13 +21,23 @@ class ChainField:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float = 1.0) -> ChainField:
+    def fit(
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        lengths: np.ndarray,
+        penalty: float = 1.0,
+        piece_length: int = PIECE_LENGTH,
+    ) -> ChainField:
         """Maximize the conditional likelihood of chains of these ``lengths``, less a ``penalty`` on squared weights.
 
         Both changes of label share one cost, and staying is free. Otherwise the steps could favour a label, and
         that would count against short chains.
+
+        A chain is trained on in pieces of ``piece_length`` items, which bounds the sequential work of an iteration.
+        Every item counts, but not the step from one piece to the next. Decoding always takes chains whole.
         """
-        places = expand(lengths)[1] % MAX_TRAINING_CHAIN
+        places = expand(lengths)[1] % piece_length
         followers = np.flatnonzero(places)
         seen = np.append(labels @ features, np.sum(labels[followers - 1] != labels[followers]))
 

@@ -34,10 +34,6 @@ from linkflow.plans.skew import lookup
 END_WORD = 0
 SMOOTHING = 0.1
 
-# Training goes in phases of about this many tokens, and a last one with all the rest. The early phases are
-# short, because copies of a network can be averaged only once they agree on what their states mean.
-PHASE_TOKENS = (1_000_000, 12_000_000)
-MAX_SHARDS = 16_384
 LOTS = 2**40
 UNIT_CHUNK_BYTES = 16 * 1024 * 1024
 COUNT_CHUNK_BYTES = 16 * 1024 * 1024
@@ -52,6 +48,10 @@ class LanguageModelSettings:
     There are ``classes * class_size`` units, of which ``pools`` hold the rarer words. Each copy of the network
     trains on about ``shard_tokens`` tokens, and ``window`` steps are backpropagated. The counts of at most
     ``broadcast_words`` words are sent to every task, and those of the rest are joined; this changes no result.
+
+    The copies are averaged after a phase for each of ``warm_up_tokens``, and after a last one with all the rest. The
+    early phases are short, because copies can be averaged only once they agree on what their states mean. Phase k
+    learns at ``learning_rate`` / k. The schedule is the same for any corpus; a small one just ends sooner.
     """
 
     classes: int = 24
@@ -62,6 +62,7 @@ class LanguageModelSettings:
     window: int = 16
     learning_rate: float = 0.02
     epochs: int = 1
+    warm_up_tokens: tuple[int, ...] = (1_000_000, 12_000_000)
     shard_tokens: int = 2_000_000
     broadcast_words: int = 2**19
     seed: int = 0
@@ -225,12 +226,12 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, settings: LanguageModelSetting
     network = LanguageNetwork.from_frequencies(
         masses, settings.embedding_size, settings.state_size, settings.window, settings.seed
     )
-    ends = [*(int(end) for end in np.cumsum(PHASE_TOKENS) if 2 * end < lexicon.tokens), lexicon.tokens]
+    ends = [*(int(end) for end in np.cumsum(settings.warm_up_tokens) if end < lexicon.tokens), lexicon.tokens]
     for epoch in range(settings.epochs if lexicon.tokens else 0):
         drawn = encoded.select(draw(LOTS, F.lit(settings.seed + epoch), "doc_id", "units").alias("lot"), "units")
         for phase, (start, end) in enumerate(zip([0, *ends], ends)):
             rows = drawn.where(F.col("lot").between(LOTS * start // lexicon.tokens, LOTS * end // lexicon.tokens - 1))
-            shards = min(MAX_SHARDS, math.ceil((end - start) / settings.shard_tokens))
+            shards = math.ceil((end - start) / settings.shard_tokens)
             dealt = rows.repartitionById(shards, (F.col("lot") % shards).cast("int")).sortWithinPartitions("lot")
             network = _train_and_average(network, dealt, settings.learning_rate / (1 + phase))
     return network

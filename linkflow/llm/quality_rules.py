@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.llm.arrays import bounds_of, repeated, sums_between
-from linkflow.llm.chain_field import ChainField
+from linkflow.llm.chain_field import PIECE_LENGTH, ChainField
 from linkflow.llm.documents import with_fields
 from linkflow.llm.samples import SampleSize, sample_by_label, sample_texts
 from linkflow.llm.tasks import Columns, per_text
@@ -69,19 +69,21 @@ def page_lines(page: bytes) -> Example:
     return lines
 
 
-def fit_line_labeller(examples: Iterable[Example]) -> ChainField:
+def fit_line_labeller(examples: Iterable[Example], piece_length: int = PIECE_LENGTH) -> ChainField:
     """Train on examples, whose lines must hold no line feed. Without any, every line comes out as content."""
-    return ChainField.fit(*_training_set(examples))
+    return ChainField.fit(*_training_set(examples), piece_length=piece_length)
 
 
-def fit_from_markup_and_labels(from_pages: Sequence[Example], from_labels: Sequence[Example]) -> ChainField:
+def fit_from_markup_and_labels(
+    from_pages: Sequence[Example], from_labels: Sequence[Example], piece_length: int = PIECE_LENGTH
+) -> ChainField:
     """Train on both kinds of examples: markup shows what menus and footers look like, and labels what junk does.
 
     The main part of a page may be junk too, so it counts as content only where a model of the labels alone agrees.
     """
     from_labels, (features, labels, lengths) = _spliced(from_labels), _training_set(from_pages)
     checked = features, labels & fit_line_labeller(from_labels).decode(features, bounds_of(lengths)), lengths
-    return ChainField.fit(*map(np.concatenate, zip(checked, _training_set(from_labels))))
+    return ChainField.fit(*map(np.concatenate, zip(checked, _training_set(from_labels))), piece_length=piece_length)
 
 
 def apply_quality_rules(docs: DataFrame, labeller: ChainField, rules: QualityRules = QualityRules()) -> DataFrame:
