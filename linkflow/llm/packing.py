@@ -89,14 +89,16 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
     """Add ``size_class``, ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length``.
 
     Sequences are numbered from 0 without gaps, and so are the ids within each. Pieces are taken in the order of a
-    hash of their id and start, which mixes the documents and does not depend on partitions. At most one sequence per
-    class is left unfilled. Only the lengths are sorted; other columns are joined back at the end.
+    hash of their id and start, which mixes the documents and does not depend on partitions. Pieces that agree in
+    those go by their ``ids_crc32`` or ``ids`` if they have any, and are otherwise interchangeable. At most one sequence
+    per class is left unfilled. Only the lengths are sorted; other columns are joined back at the end.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, rules.capacity), length).otherwise(F.raise_error("a piece fits no sequence"))
     size_class = F.least(floor_div(F.lit(rules.capacity), checked), F.lit(rules.classes)).cast("int")
     lot, number = F.xxhash64("doc_id", "start", "length").alias("lot"), F.monotonically_increasing_id().alias("piece")
-    classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), lot, number))
+    order = lot, F.hash("length", *sorted({"ids_crc32", "ids"}.intersection(pieces.columns))).alias("tie"), number
+    classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), *order))
     layout = stage_result(pieces.sparkSession, lambda: _layout(classed.drop("row"), rules))
     return unpack(lookup(classed.select("row", "piece"), layout, "piece", spread_by=()).drop("piece"))
 
@@ -123,7 +125,7 @@ def _layout(classed: DataFrame, rules: PackingRules) -> DataFrame:
     # A sequence is full after k pieces, or in the last class once its longest piece might no longer fit.
     load = F.when(F.col("size_class") < rules.classes, 1).otherwise(F.col("length"))
     full_loads = [*range(1, rules.classes), rules.capacity - rules.capacity // rules.classes + 1]
-    loaded = stage(running_total(classed, ["size_class"], ["lot"], load, "load_before", all_hot=True))
+    loaded = stage(running_total(classed, ["size_class"], ["lot", "tie", "piece"], load, "load_before", all_hot=True))
     last_loads = dict(loaded.groupBy("size_class").max("load_before").collect())
     n_sequences = [last_loads.get(number, -1) // full + 1 for number, full in enumerate(full_loads, 1)]
 

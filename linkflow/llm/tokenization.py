@@ -1,8 +1,9 @@
-"""Token ids exactly as a ``tokenizers`` file gives them, several times faster for byte-level BPE."""
+"""Token ids exactly as a ``tokenizers`` file gives them, and with ``tiktoken`` much faster for byte-level BPE."""
 
 from __future__ import annotations
 
 import functools
+import importlib.util
 import json
 import re
 from collections.abc import Callable, Sequence
@@ -10,7 +11,6 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from tokenizers import Tokenizer
 
 from linkflow.llm.arrays import bounds_of
@@ -44,7 +44,7 @@ def load_encoder(definition: str) -> Encoder:
         decoded = (text.decode(errors="replace") for text in texts)
         return [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in decoded]
 
-    ranks = _merge_ranks(json.loads(definition))
+    ranks = _merge_ranks(json.loads(definition)) if importlib.util.find_spec("tiktoken") else None
     return encode if ranks is None else _WordEncoder(ranks, encode)
 
 
@@ -60,6 +60,8 @@ class _WordEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], encode_exactly: Encoder):
+        import tiktoken
+
         self._encode_exactly = encode_exactly
         self._merger = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)

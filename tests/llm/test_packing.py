@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkflow.llm.packing import PackingRules, cut_pieces, pack_documents, place_pieces
@@ -106,3 +107,25 @@ def test_a_very_long_word_and_an_empty_table(spark):
     pieces = cut_pieces(docs_of(spark, [(1, "x" * 1_200_000)]), FILE, END).orderBy("start").collect()
     assert b"".join(piece.ids for piece in pieces) == pack_ids([*ids_of("x" * 1_200_000), END])
     assert pack_documents(docs_of(spark, []), FILE, END, PAD).count() == 0
+
+
+def test_pieces_are_placed_as_by_a_sequential_harmonic_packer(spark):
+    draw, rules = random.Random(2), PackingRules(capacity=120, classes=6)
+    # Few ids and lengths are drawn, so that many pieces differ only in their checksum.
+    rows = [(draw.randrange(5), 0, draw.randint(1, 120), checksum) for checksum in range(1500)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long, ids_crc32 long")
+    arrivals = pieces.orderBy(F.xxhash64("doc_id", "start", "length"), F.hash("length", "ids_crc32")).collect()
+
+    sequences, loads = defaultdict(list), Counter()
+    for piece in arrivals:
+        k = min(120 // piece.length, 6)
+        # A sequence takes k pieces. In the last class, one is begun for every 101 ids, since a piece has 20 at most.
+        sequences[k, loads[k] // (k if k < 6 else 101)].append(piece)
+        loads[k] += 1 if k < 6 else piece.length
+    expected = [
+        (piece.ids_crc32, number, sum(before.length for before in held[:place]))
+        for number, (_, held) in enumerate(sorted(sequences.items()))
+        for place, piece in enumerate(held)
+    ]
+    placed = place_pieces(pieces.repartition(7), rules)
+    assert rows_of(placed.select("ids_crc32", "sequence_id", "offset")) == sorted(expected)
