@@ -61,7 +61,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each text would be labelled as toxic."""
+    """How toxic each text is, from 0 to 1. The model sees both classes equally often, so this is no probability."""
     docs, held_out = _texts(spark, data_dir), in_fold(*TOXICITY_FOLD)
     network = fit_toxicity(docs, training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
     return _predictions(score_toxicity(docs, network), held_out)

@@ -63,6 +63,33 @@ def test_language_gradients():
     assert_gradients(weights, window().gradients(), lambda: -window().log_probabilities().mean())
 
 
+def states_step_by_step(weights: dict, layer: str, vectors: list[np.ndarray]) -> np.ndarray:
+    states = [np.zeros(weights[f"{layer}.state"].shape[1])]
+    for vector in vectors:
+        given = (weights[f"{layer}.input"] @ vector + weights[f"{layer}.bias"][:, 0]).reshape(3, -1)
+        recalled = (weights[f"{layer}.state"] @ states[-1]).reshape(3, -1)
+        update, reset = 1 / (1 + np.exp(-(given + recalled)[:2]))
+        states.append((1 - update) * states[-1] + update * np.tanh(given[2] + reset * recalled[2]))
+    return np.array(states[1:])
+
+
+def test_toxicity_scores_equal_reading_each_window_by_itself_in_both_directions():
+    texts = [b"ab", b"cde ab f", b"f ab cde ab f", b"ab cde f unseen ab cde", b"cde f f ab cde ab ab f cde ab"]
+    start = ToxicityNetwork.fit(texts, texts, ToxicitySettings(window=5, stride=3, steps=0))
+    network = ToxicityNetwork(start.vocabulary, weights := scrambled(start.weights), start.settings)
+
+    def score(words: list[bytes]) -> float:
+        vectors = [Windows([word], network).vectors(weights)[0] for word in words]
+        back = states_step_by_step(weights, "back", vectors[::-1])[::-1]
+        states = np.hstack([states_step_by_step(weights, "ahead", vectors), back])
+        query, output = weights["attention_and_output"]
+        pooled = np.average(states, axis=0, weights=np.exp(states @ query))
+        return 1 / (1 + np.exp(-pooled @ output - weights["bias"].item()))
+
+    windows = ([words[at : at + 5] for at in range(0, max(len(words) - 2, 1), 3)] for words in map(bytes.split, texts))
+    assert network.scores(texts) == approx([max(map(score, own)) for own in windows])
+
+
 def test_toxicity_gradients():
     texts, labels = [b"ab cde ab f", b"cde", b"f unseen ab", b"ab ab ab ab cde"], np.array([1, 0, 0, 1])
     start = ToxicityNetwork.fit(texts, texts, ToxicitySettings(window=5, stride=3, steps=0))
