@@ -26,28 +26,30 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     page from then on (after Bögeholz, Brand and Todor, 2020). That shrinks any graph by a constant factor, so
     the number of passes grows with the logarithm of its size and not with the length of its paths.
     """
-    nodes, pairs = graph.pages, stage(graph.neighbour_pairs())
-    merges = []
-    while True:
-        # The hash is one-to-one on 64-bit numbers, so a lot can serve as the id of its group in the next pass.
-        groups, is_complete = spread_nearby(nodes.withColumn("value", F.xxhash64("page_id")), both_ways(pairs))
-        merges.append(stage(groups.toDF("page_id", "group")))
-        if is_complete:
-            break
-        nodes = merges[-1].select(F.col("group").alias("page_id")).distinct()
-        between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
-        spent, pairs = pairs, stage(LinkGraph(nodes, between).neighbour_pairs())
-        release(spent)
-    release(pairs)
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         followed = lookup(earlier, later.toDF("group", "final"), "group", spread_by=["page_id"])
         return followed.select("page_id", F.col("final").alias("group"))
 
-    labels = reusable(reduce(follow, reversed(merges)))
+    labels = reusable(reduce(follow, reversed(_merges(graph))))
     return lookup(labels, _describe(labels), "group", spread_by=["page_id"]).drop("group")
 
 
+def nested_regions(graph: LinkGraph) -> DataFrame:
+    """Each page's ``regions``: the ever smaller groups of nearby pages that hold it, beginning with its island.
+
+    Sorted by them, the pages of every region follow on each other. Cutting that order into blocks therefore parts
+    few linked pages of a long, thin graph, whatever their ids are.
+    """
+
+    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        followed = lookup(earlier, later.toDF("group", "regions"), "group", spread_by=["page_id"])
+        return followed.select("page_id", F.array_append("regions", F.col("group")).alias("regions"))
+
+    *inner, islands = _merges(graph)
+    return reduce(follow, reversed(inner), islands.select("page_id", F.array("group").alias("regions")))
+
+
 def strong_components(graph: LinkGraph) -> DataFrame:
     """Each page's group of pages that all reach each other: its lowest id as ``component``, and its size.
 
@@ -67,6 +69,24 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return lookup(groups, components, "group", spread_by=["page_id"]).drop("group")
 
 
+def _merges(graph: LinkGraph) -> list[DataFrame]:
+    """Per pass, the ``group`` of each ``page_id``, which after the first pass is a group of the pass before."""
+    nodes, pairs = graph.pages, stage(graph.neighbour_pairs())
+    merges = []
+    while True:
+        # The hash is one-to-one on 64-bit numbers, so a lot can serve as the id of its group in the next pass.
+        groups, is_complete = spread_nearby(nodes.withColumn("value", F.xxhash64("page_id")), both_ways(pairs))
+        merges.append(stage(groups.toDF("page_id", "group")))
+        if is_complete:
+            break
+        nodes = merges[-1].select(F.col("group").alias("page_id")).distinct()
+        between = label_ends(pairs, merges[-1]).select("src_label", "dst_label").toDF("src", "dst")
+        spent, pairs = pairs, stage(LinkGraph(nodes, between).neighbour_pairs())
+        release(spent)
+    release(pairs)
+    return merges
+
+
 def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("page_id").alias("component"), F.count("*").alias("component_size"))
 

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import deque
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.numbers import or_zero
-from linkflow.operators.components import weak_components
+from linkflow.functions.numbers import floor_div, or_zero
+from linkflow.operators.components import nested_regions, weak_components
 from linkflow.operators.graph import LinkGraph, both_ways, label_ends
+from linkflow.plans.ordered import running_total
 from linkflow.plans.relay import Relay
 from linkflow.plans.scratch import release, stage, stage_result
 from linkflow.plans.skew import lookup
 
 STEPS_PER_CHECKPOINT = 4
+# Bounds that still fall after so many checkpoints are also left to settle within blocks of nearby pages.
+CHECKPOINTS_BEFORE_BLOCKS = 4
+# A block has under twice as many ties. A page with more of its own is in no block, and moves with the steps only.
+TIES_PER_BLOCK = 2**17
 
 
 def link_cores(graph: LinkGraph) -> DataFrame:
@@ -23,6 +34,8 @@ def link_cores(graph: LinkGraph) -> DataFrame:
 
     A path of pages with two neighbours each lies in a core or out of it as a whole. So each such path is first
     contracted to one page, and a paged archive of any length takes one step instead of one per page.
+    Wider strips, such as an archive whose pages link to the next two, unravel from their ends. They do so inside
+    tasks, a block of nearby pages at a time, so that the steps go by the number of blocks and not of pages.
     """
 
     def number() -> DataFrame:
@@ -53,25 +66,35 @@ def _core_numbers(ties: DataFrame) -> DataFrame:
     # A weightless tie from each page to itself takes its old bound into the same aggregate.
     own = state.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"), F.lit(0).alias("weight"))
     ties = stage(ties.withColumn("weight", F.lit(1)).union(own))
+    checkpoints = itertools.count(1)
     while True:
-        state, unsettled = _lower_bounds(state, ties)
+        state, unsettled, drags_on = _lower_bounds(state, ties, checkpoints)
         if unsettled is None:
             return stage(state.select("page_id", "bound"))
         needed = lookup(ties.where("weight > 0"), unsettled.toDF("dst"), "dst", "semi", spread_by=["src"])
-        spent, ties = ties, stage(ties.where("weight = 0").unionByName(needed))
-        release(spent)
+        spent, ties = [ties], stage(ties.where("weight = 0").unionByName(needed))
+        if drags_on:
+            spent, ties = [*spent, ties], _with_blocks(ties, state)
+        release(*spent)
+
 
+def _lower_bounds(
+    state: DataFrame, ties: DataFrame, checkpoints: Iterator[int]
+) -> tuple[DataFrame, DataFrame | None, bool]:
+    """Step until no page moves, until those that still can have under half the ties, or until blocks are due.
 
-def _lower_bounds(state: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Step until no page moves, or until those that still can, which are returned too, have under half the ties."""
+    Returns the bounds, the pages that can still move if there are any, and whether blocks are due.
+    """
     # Neighbours are counted per distinct bound, so even the home page's list is short.
     tally = F.sort_array(F.collect_list(F.struct("bound", "count")), asc=False)
     before, n_ties, moved = F.max_by("bound", "is_own"), F.sum("count"), F.col("bound") < F.col("before")
     lowered = F.when(n_ties > 0, _h_index(tally)).otherwise(before)
     lowest, highest = F.min(F.when(moved, F.col("bound"))), F.max(F.when(moved, F.col("before")))
 
-    with Relay(ties, attributes=["weight"]) as relay:
+    with Relay(ties, attributes=ties.drop("src", "dst").columns) as relay:
         while True:
+            if "block" in ties.columns:
+                state = _settle_in_blocks(state.select("page_id", "bound"), relay)
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = (
                     relay.carry(state.select("page_id", "bound"))
@@ -82,11 +105,61 @@ def _lower_bounds(state: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFra
                 )
             state, last = relay.checkpoint(state, lowest=lowest, highest=highest, ties=F.sum("ties"))
             if last["lowest"] is None:
-                return state, None
+                return state, None, False
             # A page moves only when a neighbour falls from its bound or above to below it.
             unsettled = state.where(F.col("bound").between(last["lowest"] + 1, last["highest"]))
-            if 2 * unsettled.agg(or_zero(F.sum("ties"))).first()[0] < last["ties"]:
-                return state, unsettled.select("page_id")
+            drags_on = next(checkpoints) == CHECKPOINTS_BEFORE_BLOCKS
+            if drags_on or 2 * unsettled.agg(or_zero(F.sum("ties"))).first()[0] < last["ties"]:
+                return state, unsettled.select("page_id"), drags_on
+
+
+def _with_blocks(ties: DataFrame, state: DataFrame) -> DataFrame:
+    """Stage the ties with the ``block`` of the page that they lead to. Blocks only place the work."""
+
+    def place() -> DataFrame:
+        real = ties.where("weight > 0")
+        loads = real.groupBy(F.col("dst").alias("page_id")).count().where(F.col("count") <= TIES_PER_BLOCK)
+        pages = stage(loads.join(state.select("page_id", "bound").hint("merge"), "page_id"))
+        # An index page is next to all pages of an archive, and so says nothing of which lie near each other.
+        plain = pages.where(F.col("count") <= 2 * F.col("bound")).select("page_id", "bound")
+        regions = nested_regions(LinkGraph(pages.select("page_id"), label_ends(real, plain)))
+        placed = stage(pages.join(regions.hint("merge"), "page_id"))
+        in_order = running_total(placed, [], ["regions", "page_id"], F.col("count"), "ties_before")
+        blocks = in_order.select("page_id", floor_div(F.col("ties_before"), F.lit(TIES_PER_BLOCK)))
+        return lookup(ties, stage(blocks.toDF("dst", "block")), "dst", "left", spread_by=["src"])
+
+    return stage_result(ties.sparkSession, place)
+
+
+def _settle_in_blocks(state: DataFrame, relay: Relay) -> DataFrame:
+    """Lower the bounds in each block until none of them moves, while those outside it stand still."""
+
+    def settle(block: pa.Table) -> pa.Table:
+        src, dst, weight, bound = (column.to_numpy() for column in block.drop("block").sort_by("dst").columns)
+        pages, firsts, numbers = np.unique(src, return_index=True, return_inverse=True)
+        bounds, owners, others = bound[firsts], np.searchsorted(pages, dst[weight > 0]), numbers[weight > 0]
+        starts = np.searchsorted(owners, np.arange(len(pages) + 1))
+
+        # A page must move once it has fewer neighbours at its bound or above than that bound.
+        support = np.bincount(owners, bounds[others] >= bounds[owners], len(pages))
+        spare = np.where(np.diff(starts) > 0, support - bounds, np.inf)
+        due = deque(np.flatnonzero(spare < 0))
+        while due:
+            page = due.popleft()
+            around = others[starts[page] : starts[page + 1]]
+            theirs = bounds[around]
+            lowered = np.count_nonzero(np.sort(theirs)[::-1] > np.arange(len(theirs)))
+            weakened = around[(lowered < theirs) & (theirs <= bounds[page])]
+            bounds[page], spare[page] = lowered, np.count_nonzero(theirs >= lowered) - lowered
+            spare[weakened] -= 1
+            due.extend(weakened[spare[weakened] == -1])
+
+        has_moved = bounds < bound[firsts]
+        return pa.table({"page_id": pages[has_moved], "bound": bounds[has_moved]})
+
+    heard = relay.carry(state).dropna(subset="block").select("block", "src", "dst", "weight", "bound")
+    moved = heard.groupBy("block").applyInArrow(settle, "page_id long, bound long")
+    return state.union(moved).groupBy("page_id").agg(F.min("bound").alias("bound"))
 
 
 def _h_index(tally: Column) -> Column:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from linkflow.operators import reachability, similarity, spreading
+from linkflow.operators import cores, reachability, similarity, spreading
 from linkflow.operators.components import strong_components, weak_components
 from linkflow.operators.cores import link_cores
 from linkflow.plans.relay import Relay
@@ -61,6 +61,29 @@ def test_cores_where_a_strip_unravels_long_after_a_clique_has_settled(check):
     check(link_cores, graph_sql.LINK_CORES, clique | strip | {0: [100, 101]})
 
 
+@pytest.mark.parametrize(("length", "has_index"), [(10_000, False), (1500, True)])
+def test_a_strip_with_shuffled_ids_unravels_a_block_at_a_time(spark, two_partitions, monkeypatch, length, has_index):
+    steps, carry = [], Relay.carry
+    monkeypatch.setattr(Relay, "carry", lambda relay, values: steps.append(1) or carry(relay, values))
+    monkeypatch.setattr(cores, "TIES_PER_BLOCK", 3 * length)
+    pages = random.Random(3).sample(range(length), length)
+    strip = {page: pages[place + 1 : place + 3] for place, page in enumerate(pages)}
+    numbered = link_cores(graph_of(spark, strip | ({-1: pages} if has_index else {})))
+    n_pages = len(pages) + has_index
+    assert rows_of(numbered.groupBy("core", "core_size").count()) == [(2 + has_index, n_pages, n_pages)]
+    assert len(steps) < 200
+
+
+def test_cores_stay_exact_with_small_blocks_and_pages_too_large_for_any(check, monkeypatch):
+    for name, value in {"STEPS_PER_CHECKPOINT": 1, "CHECKPOINTS_BEFORE_BLOCKS": 1, "TIES_PER_BLOCK": 150}.items():
+        monkeypatch.setattr(cores, name, value)
+    draw = random.Random(4)
+    tangle = {page: draw.sample(range(page // 2, 200), draw.randrange(7)) for page in range(200)}
+    strip = {page: [page + 1, page + 2, page + 3] for page in range(200, 260)}
+    ring = {300 + place: [300 + (place + step) % 40 for step in (1, 2)] for place in range(40)}
+    check(link_cores, graph_sql.LINK_CORES, tangle | strip | ring | {-1: list(range(30, 230)), -2: []})
+
+
 def test_many_small_cycles_that_feed_each_other(check):
     draw = random.Random(2)
     targets = {
