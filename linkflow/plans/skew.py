@@ -74,7 +74,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] | None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, with a ``table`` that has few rows per key.
@@ -83,6 +83,8 @@ def lookup(
     must vary among the rows of one key. They are looked for in ``keys_like`` if it is given: a frame that is
     cheaper to read than ``rows`` and has its keys in about the same shares.
     An empty ``spread_by`` says that the keys of ``rows`` are as good as unique, and skips the search.
+    None says that they may be copies of one row, which nothing can spread. The rows of a hot key then stay where they
+    are, and only its rows of the table are broadcast. Put the key that is cheapest to read first.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; got a {how!r} join")
@@ -91,9 +93,16 @@ def lookup(
         if fits_in_memory(table):
             return rows.join(F.broadcast(table), keys, how)
         table = table.hint("merge")
-    hot = HotKeys.find(rows if keys_like is None else keys_like, keys) if spread_by else None
+    probed = rows if keys_like is None else keys_like
+    # A key can be hot only where its first part is.
+    may_be_hot = spread_by if spread_by is not None else len(keys) == 1 or HotKeys.find(probed, keys[:1])
+    hot = HotKeys.find(probed, keys) if may_be_hot else None
     if hot is None:
         return rows.join(table, keys, how)
+    if spread_by is None:
+        few = table.where(hot.pieces > 1)
+        in_place = rows.where(hot.pieces > 1).join(F.broadcast(few) if fits_in_memory(few) else few, keys, how)
+        return rows.where(hot.pieces == 1).join(table, keys, how).union(in_place)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
