@@ -6,6 +6,8 @@ bodies that it asks for, so its cost follows neither the size of the site nor th
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from linkflow.operators.requests import (
     screen_requests,
     stage_classified,
 )
+from linkflow.plans.scratch import scratch_path
 from linkflow.sources.folders import text_folder
 from linkflow.sources.published import PublishedSite
 from linkflow.sources.topics import Topic
@@ -41,13 +44,14 @@ def serve(
 ) -> None:
     """Append a response and a log line for every request, and publish an event for every denial.
 
-    A table of ``objects`` is published in scratch space first, at every start; a published site spares that. A function
-    is called for each batch with the ``object_name`` of its requests, so that objects uploaded meanwhile are served.
+    A table of ``objects`` is scanned for the first batch after each start, and published in scratch space if a second
+    one comes; a published site spares both. A function is called for each batch with the ``object_name`` of its
+    requests, so that objects uploaded meanwhile are served.
     """
-    site = objects if callable(objects) else PublishedSite.of(objects)
+    site = _scanned_then_published(objects) if isinstance(objects, DataFrame) else lambda: objects
 
     def answer(batch: DataFrame, _: str) -> dict[str, DataFrame]:
-        current = site(allowed_requests(batch, policy)) if callable(site) else site
+        current = objects(allowed_requests(batch, policy)) if callable(objects) else site()
         classified, built = answer_requests(batch, current, policy)
         return {"responses": built, "access_log": access_log_lines(classified)}
 
@@ -94,3 +98,10 @@ def serve_live(
 def publish_denials(job: StreamJob, requests: DataFrame, topic: Topic, policy: AccessPolicy = AccessPolicy()) -> None:
     """Publish an event for every denied request. This needs no object store."""
     job.start("denials", topic.stream_writer(denial_events(requests, policy)))
+
+
+def _scanned_then_published(objects: DataFrame) -> Callable[[], DataFrame | PublishedSite]:
+    """The site for each batch in turn. Publishing costs more than one scan, so a run of a single batch goes without."""
+    calls, path = itertools.count(), scratch_path(objects.sparkSession, "site")
+    published = functools.cache(lambda: PublishedSite.publish(objects, path))
+    return lambda: published() if next(calls) else objects
