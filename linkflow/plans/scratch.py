@@ -6,7 +6,7 @@ import functools
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -19,6 +19,7 @@ from linkflow.sources.parquet import WRITE_OPTIONS
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
@@ -81,17 +82,27 @@ def hand_over(table: DataFrame, twin: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own settings another value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark drops the shuffle files of an action when it ends, not at some later garbage collection.
 
     This suits a job that stages each step: it then needs the disk of its largest step, not that of all steps.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def compact_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tables are staged with Zstandard, which shrinks packed numbers far more than the default."""
+    return changed_setting(spark, CODEC_SETTING, "zstd")
 
 
 def reusable(frame: DataFrame) -> DataFrame:
