@@ -10,6 +10,7 @@ from linkflow.session import build_session
 from linkflow.sources.parquet import WRITE_OPTIONS
 
 QUERIES = (
+    queries.screened_captures,
     queries.toxicity_scores,
     queries.quality_scores,
     queries.quality_verdicts,

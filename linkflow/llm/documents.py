@@ -39,11 +39,12 @@ def join_by_key(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
     """Join documents with a stored table of one row per key. Their own columns go into a struct ``row``.
 
     A left or anti join is taken to concern few documents, and those that surely have no row bypass the shuffle.
+    So do the copies of a row that is repeated very often.
     """
     keyed, keys = docs.select(F.struct("*").alias("row"), *key_columns()), table.select(*KEY)
     if how == "semi":
-        return lookup(keyed, table, KEY, how, spread_by=())
-    joined = lookup(prefilter(keyed, keys), table, KEY, how, spread_by=())
+        return lookup(keyed, table, KEY, how, spread_by=None)
+    joined = lookup(prefilter(keyed, keys), table, KEY, how, spread_by=None, keys_like=keyed)
     return joined.unionByName(prefilter(keyed, keys, "anti"), allowMissingColumns=True)
 
 

@@ -17,8 +17,9 @@ from linkflow.llm.collocations import mine_collocations
 from linkflow.llm.documents import in_fold, text_bytes
 from linkflow.llm.quality_classifier import fit_quality, score_quality
 from linkflow.llm.sentence_pieces import encode_documents
-from linkflow.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from linkflow.llm.tables import BENCHMARK, CAPTURES, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, URL_LISTS
 from linkflow.llm.toxicity import fit_toxicity, score_toxicity
+from linkflow.llm.url_lists import screen_captures
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 1
@@ -30,6 +31,11 @@ QUALITY_FOLD = (1, 3)
 TOXICITY_FOLD = (0, 5)
 
 
+def screened_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture of a crawl, judged by the URL list entries that were in force when it was fetched."""
+    return screen_captures(CAPTURES.load(spark, data_dir), URL_LISTS.load(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the passages of 50 words or more that an earlier document has, and what was cut."""
     return passages.remove_repeated_passages(_texts(spark, data_dir))

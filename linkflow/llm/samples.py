@@ -17,7 +17,7 @@ from linkflow.plans.skew import lookup
 def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``rows`` whose ``doc_id`` has a ``label`` of 0 or 1. Of conflicting labels, 1 counts."""
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    return lookup(rows.where(F.col("doc_id").isNotNull()), known, "doc_id", spread_by=())
+    return lookup(rows.where(F.col("doc_id").isNotNull()), known, "doc_id", spread_by=None)
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,40 @@ ACTIONS = ("remove", "allow", "block")
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 _NEVER = 2**63 - 1
 
+# What :func:`screen_captures` computes, for DuckDB over the tables ``captures`` and ``url_lists``.
+SCREENED_CAPTURES_SQL = f"""
+WITH parts AS (
+    SELECT url, list_filter(string_split(lower(regexp_extract(url, '{_URL}', 1)), '.'), lambda x: x <> '') AS labels,
+           list_filter(string_split(regexp_extract(url, '{_URL}', 2), '/'), lambda x: x <> '') AS segments
+    FROM (SELECT url FROM captures UNION SELECT pattern FROM url_lists)
+), entries AS (
+    SELECT coalesce(list_name, '') AS list_name, labels, segments, lower(trim(action)) AS action,
+           effective_at AS valid_from, expires_at
+    FROM url_lists JOIN parts ON url = pattern
+), winners AS (
+    SELECT * FROM entries
+    WHERE len(labels) > 0 AND valid_from IS NOT NULL AND action IN {ACTIONS}
+    QUALIFY row_number() OVER (
+        PARTITION BY list_name, labels, segments, valid_from
+        ORDER BY list_position({list(ACTIONS)}, action) DESC, expires_at DESC NULLS FIRST) = 1
+), intervals AS (
+    SELECT *, least(expires_at, lead(valid_from) OVER successive) AS valid_to FROM winners
+    WINDOW successive AS (PARTITION BY list_name, labels, segments ORDER BY valid_from)
+), by_list AS (
+    SELECT url, fetched_at, i.*, [len(i.labels), len(i.segments)] AS depth
+    FROM captures JOIN parts p USING (url) JOIN intervals i
+      ON p.labels[-len(i.labels):] = i.labels AND p.segments[:len(i.segments)] = i.segments
+    WHERE action <> 'remove' AND valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)
+    QUALIFY row_number() OVER (PARTITION BY url, fetched_at, list_name ORDER BY depth DESC) = 1
+), deciding AS (
+    SELECT *, array_to_string(labels, '.') || rtrim('/' || array_to_string(segments, '/'), '/') AS rule FROM by_list
+    QUALIFY row_number() OVER (
+        PARTITION BY url, fetched_at ORDER BY action = 'block' DESC, depth DESC, list_name DESC) = 1
+)
+SELECT c.*, coalesce(action = 'block', false) AS blocked, list_name, rule, action, valid_from, valid_to
+FROM captures c LEFT JOIN deciding USING (url, fetched_at)
+"""
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each entry was in force: ``list_name``, ``rule``, ``action``, ``valid_from`` and ``valid_to``.
@@ -74,7 +108,7 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit(-_NEVER)).alias("at"),
     )
     verdicts = stage_result(captures.sparkSession, lambda: _verdicts(keyed.select("address", "at", "row.url"), entries))
-    joined = lookup(keyed, verdicts, ["address", "at"], "left", spread_by=())
+    joined = lookup(keyed, verdicts, ["address", "at"], "left", spread_by=None)
     return unpack(joined.select("row", F.col("verdict.action").eqNullSafe("block").alias("blocked"), "verdict.*"))
 
 

@@ -82,6 +82,6 @@ def plan_of(result: DataFrame) -> str:
 
 def write_corpus(folder: Path, tables: dict[Table, list[tuple]]) -> str:
     """A data folder with the given rows, in which every other table is empty."""
-    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES, EMBEDDINGS):
+    for table in {DOCUMENTS, LABELS, BENCHMARK, PAGES, EMBEDDINGS, *tables}:
         pq.write_table(arrow_table(tables.get(table, []), table.schema), table.path_in(str(folder)))
     return str(folder)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
-from linkflow.llm.url_lists import screen_captures, validity_intervals
-from tests.llm.support import assert_clashes_survive, with_clashes
-from tests.support import at, frame, rows_of
+import duckdb
+
+from linkflow.llm import queries, tables
+from linkflow.llm.url_lists import SCREENED_CAPTURES_SQL, screen_captures, validity_intervals
+from tests.llm.support import assert_clashes_survive, with_clashes, write_corpus
+from tests.support import assert_same_rows, at, frame, rows_of, shuffled_by
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
 CAPTURES = "number long, url string, fetched_at timestamp"
@@ -108,6 +111,35 @@ def test_a_hot_host_is_judged_as_by_replaying_the_lists(spark, as_if_large):
     assert found == [replayed(url, time, entries) for url, time in captures] and 0.1 < sum(found) / len(found) < 0.9
 
 
+def test_the_query_matches_its_sql_and_leaves_captures_without_a_url_in_place(spark, as_if_large, tmp_path):
+    draw = random.Random(5)
+
+    def url() -> str:
+        # Made-up addresses, written in all the ways that a crawl has them.
+        start = draw.choice(["", "http://", "HTTPS://user@", " //"])
+        host = draw.choice(["a.example", "WWW.a.example", "b.example.", "x.b.example:8080", "[::1]", ""])
+        return start + host + draw.choice(["", "/", "/ads", "/Ads", "/ads//top?x=1", "/adsense#top"])
+
+    def entry() -> tuple:
+        action = draw.choice(["block", " Block", "allow", "remove", "warn", None])
+        times = draw.choice([None, *range(12)]), draw.choice([None, None, draw.randrange(15)])
+        return draw.choice(["spam", "malware", None]), draw.choice([url(), url(), None]), action, *map(day, times)
+
+    captures = [(number, url(), day(draw.choice([None, *range(15)]))) for number in range(2000)]
+    rows = {tables.CAPTURES: captures + [(None, None, None)] * 4000, tables.URL_LISTS: [entry() for _ in range(200)]}
+    data = write_corpus(tmp_path, rows)
+    with duckdb.connect() as connection:
+        for table in rows:
+            connection.read_parquet(table.path_in(data)).create_view(table.name)
+        expected = connection.sql(SCREENED_CAPTURES_SQL).to_arrow_table()
+
+    result = queries.screened_captures(spark, data)
+    with shuffled_by(spark) as shuffled:
+        assert_same_rows(rows_of(result), [tuple(row.values()) for row in expected.to_pylist()])
+    assert result.columns == expected.column_names and set(expected["action"].to_pylist()) == {"block", "allow", None}
+    assert shuffled["rows"] < 4000
+
+
 def test_empty_tables(spark):
     assert screened(spark, [], [("x", "a.example", "block", 1, None)]) == []
     assert [row.blocked for row in screened(spark, [("a.example", 1)], [])] == [False]
