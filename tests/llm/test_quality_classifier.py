@@ -7,6 +7,7 @@ import pytest
 from pytest import approx
 
 from linkflow.llm.quality_classifier import (
+    BIN_EDGES,
     STATISTICS,
     FourierFeatures,
     fit_quality,
@@ -61,6 +62,23 @@ def test_summed_normal_equations_equal_a_fit_in_one_piece(model):
     assert (np.diff(model.knots) > 0).all() and (np.diff(model.probabilities) >= 0).all()
 
 
+def test_calibration_equals_that_of_refits_without_each_text(model):
+    texts, labels = map(np.array, zip(*map(graded, range(200))))
+    design = model.features(text_statistics([text.encode() for text in texts]))
+
+    def score_without(number: int) -> float:
+        rest = np.delete(design, number, axis=0)
+        inverse = np.linalg.pinv(rest @ rest.T + 0.1 * np.eye(len(rest)), hermitian=True)
+        return design[number] @ rest.T @ inverse @ np.delete(labels, number)
+
+    scores = np.array([score_without(number) for number in range(200)])
+    numbers = np.searchsorted(BIN_EDGES, scores)
+    bins = [numbers == number for number in np.unique(numbers)]
+    shares, sizes = np.array([(labels[members].mean(), members.sum()) for members in bins]).T
+    assert model.knots == approx([scores[members].mean() for members in bins], abs=1e-6)
+    assert model.probabilities == approx(isotonic_fit(shares, sizes))
+
+
 def test_held_out_texts_are_graded_right(spark, model):
     scored = score_quality(docs_of(spark, [(number, graded(number)[0]) for number in range(200, 300)]), model)
     assert rows_of(scored.select("doc_id", "predicted")) == [(number, graded(number)[1]) for number in range(200, 300)]
