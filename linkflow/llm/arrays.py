@@ -78,7 +78,7 @@ def repeated(hashes: np.ndarray, owners: np.ndarray, first_too: bool = False) ->
 
 def to_byte_planes(records: np.ndarray) -> bytes:
     """The first byte of every record, then the second, and so on. Bytes that hardly vary then compress to nothing."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.copy().tobytes()
 
 
 def from_byte_planes(packed: Iterable[bytes], kind: np.dtype) -> np.ndarray:
