@@ -8,7 +8,7 @@ import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Any
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from linkflow.llm.arrays import bounds_of, slices_within
 from linkflow.llm.documents import text_bytes
-from linkflow.plans.scratch import scratch_root
+from linkflow.plans.scratch import changed_setting, scratch_root
 from linkflow.sources.locations import Location
 
 # Working arrays are some tens of times as large as the text they describe.
@@ -63,15 +63,9 @@ def per_text(spark: SparkSession, work: Callable[..., Columns], schema: str, *mo
     return F.arrow_udf(compute, StructType.fromDDL(schema)).asNondeterministic()(text_bytes(), *more)
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark hands a task a few chunks at a time. Each batch is held by both the JVM and Python."""
-    before = spark.conf.get(BATCH_BYTES_SETTING)
-    spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_BYTES_SETTING, before)
+    return changed_setting(spark, BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
 
 
 def chunks(batches: Batches, column: str, limit: int = CHUNK_BYTES) -> Batches:
