@@ -22,7 +22,7 @@ from linkflow.llm.documents import text_bytes, unpack
 from linkflow.llm.tasks import Batches, Columns, chunks, map_batches
 from linkflow.llm.tokenization import ID_BYTES, load_encoder, pack_ids
 from linkflow.plans.ordered import running_total
-from linkflow.plans.scratch import stage, stage_result
+from linkflow.plans.scratch import compact_tables, stage, stage_result
 from linkflow.plans.skew import lookup
 from linkflow.sources.locations import Location
 
@@ -98,7 +98,8 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
     size_class = F.least(floor_div(F.lit(rules.capacity), checked), F.lit(rules.classes)).cast("int")
     lot, number = F.xxhash64("doc_id", "start", "length").alias("lot"), F.monotonically_increasing_id().alias("piece")
     order = lot, F.hash("length", *sorted({"ids_crc32", "ids"}.intersection(pieces.columns))).alias("tie"), number
-    classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), *order))
+    with compact_tables(pieces.sparkSession):
+        classed = stage(pieces.select(F.struct("*").alias("row"), length, size_class.alias("size_class"), *order))
     layout = stage_result(pieces.sparkSession, lambda: _layout(classed.drop("row"), rules))
     return unpack(lookup(classed.select("row", "piece"), layout, "piece", spread_by=()).drop("piece"))
 
