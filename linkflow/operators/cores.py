@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import itertools
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import floor_div, or_zero
 from linkflow.operators.components import nested_regions, weak_components
 from linkflow.operators.graph import LinkGraph, both_ways, label_ends
+from linkflow.plans.blocks import MAX_LINKS_PER_BLOCK, Block, Mail, PageBlocks, Pages, Step, tally
 from linkflow.plans.ordered import running_total
-from linkflow.plans.relay import Relay
-from linkflow.plans.scratch import release, stage, stage_result
+from linkflow.plans.scratch import release, short_lived_shuffles, stage, stage_and_measure, stage_result
 from linkflow.plans.skew import lookup
 
-STEPS_PER_CHECKPOINT = 4
-# Bounds that still fall after so many checkpoints are also left to settle within blocks of nearby pages.
-CHECKPOINTS_BEFORE_BLOCKS = 4
-# A block has under twice as many ties. A page with more of its own is in no block, and moves with the steps only.
-TIES_PER_BLOCK = 2**17
+STEPS_PER_CHECKPOINT = 8
+# If bounds still fall after so many checkpoints, the blocks are made of nearby pages instead of being dealt by a hash.
+CHECKPOINTS_BEFORE_BLOCKS = 6
+# Such a block has under twice as many ties, apart from those of hot pages.
+TIES_PER_BLOCK = MAX_LINKS_PER_BLOCK
+
+# A page's number lies between its ``floor`` and its ``bound``. Besides its ``ties``, it has ``sure`` neighbours that
+# are known to stay above that bound.
+_STATE = "page_id long, bound long, floor long, sure long, ties long"
 
 
 def link_cores(graph: LinkGraph) -> DataFrame:
@@ -53,7 +55,8 @@ def link_cores(graph: LinkGraph) -> DataFrame:
         numbered = graph.pages.join(lookup(nodes, cores, "node", "left", spread_by=["page_id"]), "page_id", "left")
         return numbered.select("page_id", or_zero("neighbours").alias("neighbours"), core)
 
-    numbered = stage_result(graph.pages.sparkSession, number)
+    with short_lived_shuffles(graph.pages.sparkSession):
+        numbered = stage_result(graph.pages.sparkSession, number)
     # There are fewer core numbers than the square root of twice the links, so one window holds them all.
     inner_first = Window.orderBy(F.desc("core"))
     sizes = numbered.groupBy("core").count().select("core", F.sum("count").over(inner_first).alias("core_size"))
@@ -62,112 +65,135 @@ def link_cores(graph: LinkGraph) -> DataFrame:
 
 def _core_numbers(ties: DataFrame) -> DataFrame:
     """Start from the degrees, and lower each to the h-index of its neighbours until none moves (Lü et al., 2016)."""
-    state = ties.groupBy(F.col("src").alias("page_id")).agg(F.count("*").alias("bound"))
-    # A weightless tie from each page to itself takes its old bound into the same aggregate.
-    own = state.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"), F.lit(0).alias("weight"))
-    ties = stage(ties.withColumn("weight", F.lit(1)).union(own))
-    checkpoints = itertools.count(1)
+    degrees = ties.groupBy(F.col("src").alias("page_id")).count()
+    state = stage(degrees.selectExpr("page_id", "count AS bound", "0L AS floor", "0L AS sure", "count AS ties"))
+    checkpoints, places, is_placed, done = itertools.count(1), None, False, None
     while True:
-        state, unsettled, drags_on = _lower_bounds(state, ties, checkpoints)
-        if unsettled is None:
-            return stage(state.select("page_id", "bound"))
-        needed = lookup(ties.where("weight > 0"), unsettled.toDF("dst"), "dst", "semi", spread_by=["src"])
-        spent, ties = [ties], stage(ties.where("weight = 0").unionByName(needed))
-        if drags_on:
-            spent, ties = [*spent, ties], _with_blocks(ties, state)
-        release(*spent)
+        state, floor, drags_on = _lower_bounds(state, ties, places, checkpoints)
+        marked = state.withColumn("floor", F.lit(floor).cast("long"))
+        settled = marked.where(F.col("floor").isNull()).select("page_id", "bound")
+        done = settled if done is None else done.union(settled)
+        if floor is None:
+            return stage(done)
+        spent, (state, ties, n_ties) = ties, _narrowed(marked, ties)
+        release(spent)
+        is_placed |= drags_on
+        if n_ties <= TIES_PER_BLOCK:
+            places = state.select("page_id", F.lit(0).alias("block"))
+        elif is_placed:
+            places = _nearby_blocks(ties, state)
 
 
 def _lower_bounds(
-    state: DataFrame, ties: DataFrame, checkpoints: Iterator[int]
-) -> tuple[DataFrame, DataFrame | None, bool]:
-    """Step until no page moves, until those that still can have under half the ties, or until blocks are due.
+    state: DataFrame, ties: DataFrame, places: DataFrame | None, checkpoints: Iterator[int]
+) -> tuple[DataFrame, Column | None, bool]:
+    """Step until no page moves, until those that still can have few of the ties, or until nearby blocks are due.
 
-    Returns the bounds, the pages that can still move if there are any, and whether blocks are due.
+    Returns the bounds, the :func:`_floor` of the pages that can still move if there are any, and whether those blocks
+    are due. The stored ``state`` is released.
     """
-    # Neighbours are counted per distinct bound, so even the home page's list is short.
-    tally = F.sort_array(F.collect_list(F.struct("bound", "count")), asc=False)
-    before, n_ties, moved = F.max_by("bound", "is_own"), F.sum("count"), F.col("bound") < F.col("before")
-    lowered = F.when(n_ties > 0, _h_index(tally)).otherwise(before)
-    lowest, highest = F.min(F.when(moved, F.col("bound"))), F.max(F.when(moved, F.col("before")))
-
-    with Relay(ties, attributes=ties.drop("src", "dst").columns) as relay:
+    step = _lowering()
+    with PageBlocks(ties, places) as blocks:
         while True:
-            if "block" in ties.columns:
-                state = _settle_in_blocks(state.select("page_id", "bound"), relay)
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = (
-                    relay.carry(state.select("page_id", "bound"))
-                    .groupBy(F.col("dst").alias("page_id"), "bound")
-                    .agg(F.sum("weight").alias("count"), F.max(F.col("weight") == 0).alias("is_own"))
-                    .groupBy("page_id")
-                    .agg(lowered.alias("bound"), before.alias("before"), n_ties.alias("ties"))
-                )
-            state, last = relay.checkpoint(state, lowest=lowest, highest=highest, ties=F.sum("ties"))
-            if last["lowest"] is None:
+            steps = [step] * (STEPS_PER_CHECKPOINT if blocks.count > 1 else 2)
+            lowered = blocks.run(state.drop("before"), steps, f"{_STATE}, before long")
+            spent, (state, size) = state, blocks.stage(lowered, ties=F.sum("ties"))
+            release(spent)
+            floor = _floor(state)
+            if floor is None:
                 return state, None, False
-            # A page moves only when a neighbour falls from its bound or above to below it.
-            unsettled = state.where(F.col("bound").between(last["lowest"] + 1, last["highest"]))
             drags_on = next(checkpoints) == CHECKPOINTS_BEFORE_BLOCKS
-            if drags_on or 2 * unsettled.agg(or_zero(F.sum("ties"))).first()[0] < last["ties"]:
-                return state, unsettled.select("page_id"), drags_on
+            left = state.where(floor.isNotNull()).agg(or_zero(F.sum("ties"))).first()[0]
+            if drags_on or 2 * left < size["ties"] or left <= TIES_PER_BLOCK:
+                return state, floor, drags_on
 
 
-def _with_blocks(ties: DataFrame, state: DataFrame) -> DataFrame:
-    """Stage the ties with the ``block`` of the page that they lead to. Blocks only place the work."""
+def _floor(state: DataFrame) -> Column | None:
+    """How far each page can still fall, null if not at all; None if no page moved in the last step.
+
+    The pages at or above a level that no page has just fallen below support each other, and so stay there.
+    """
+    # There are fewer distinct bounds than the square root of twice the ties.
+    falls, ranges = state.where("bound < before").groupBy("bound").max("before").collect(), []
+    for low, high in sorted(falls):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    return F.coalesce(*(F.when(F.col("bound").between(low + 1, high), low) for low, high in ranges)) if ranges else None
+
+
+def _narrowed(marked: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The pages that have a ``floor``, the ties between those with the same one, and the number of these ties."""
+    moving = marked.where(F.col("floor").isNotNull())
+    heard = lookup(ties, moving.selectExpr("page_id AS dst", "floor AS own"), "dst", spread_by=["src"])
+    theirs = marked.selectExpr("page_id AS src", "floor", "bound")
+    above = lookup(heard, theirs, "src", spread_by=["dst"], keys_like=ties).where("bound > own")
+    above = stage(above.selectExpr("src", "dst", "floor <=> own AS is_open"))
+    counts = above.groupBy(F.col("dst").alias("page_id")).agg(
+        F.count_if("is_open").alias("open"), F.count_if(~F.col("is_open")).alias("more")
+    )
+    counted = moving.join(counts.hint("merge"), "page_id", "left").fillna(0, ["open", "more"])
+    state = stage(counted.selectExpr("page_id", "bound", "floor", "sure + more AS sure", "open AS ties"))
+    ties, size = stage_and_measure(above.where("is_open").select("src", "dst"), ties=F.count("*"))
+    release(above)
+    return state, ties, size["ties"]
+
+
+def _nearby_blocks(ties: DataFrame, state: DataFrame) -> DataFrame:
+    """A ``block`` for each page, such that few ties of a long, thin graph cross. Blocks only place the work."""
 
     def place() -> DataFrame:
-        real = ties.where("weight > 0")
-        loads = real.groupBy(F.col("dst").alias("page_id")).count().where(F.col("count") <= TIES_PER_BLOCK)
-        pages = stage(loads.join(state.select("page_id", "bound").hint("merge"), "page_id"))
         # An index page is next to all pages of an archive, and so says nothing of which lie near each other.
-        plain = pages.where(F.col("count") <= 2 * F.col("bound")).select("page_id", "bound")
-        regions = nested_regions(LinkGraph(pages.select("page_id"), label_ends(real, plain)))
-        placed = stage(pages.join(regions.hint("merge"), "page_id"))
-        in_order = running_total(placed, [], ["regions", "page_id"], F.col("count"), "ties_before")
-        blocks = in_order.select("page_id", floor_div(F.col("ties_before"), F.lit(TIES_PER_BLOCK)))
-        return lookup(ties, stage(blocks.toDF("dst", "block")), "dst", "left", spread_by=["src"])
+        plain = state.where(F.col("ties") <= 2 * F.col("bound")).select("page_id", "bound")
+        regions = nested_regions(LinkGraph(state.select("page_id"), label_ends(ties, plain)))
+        placed = stage(state.select("page_id", "ties").join(regions.hint("merge"), "page_id"))
+        load = F.least(F.greatest("ties", F.lit(1)), F.lit(TIES_PER_BLOCK))
+        in_order = running_total(placed, [], ["regions", "page_id"], load, "ties_before")
+        return in_order.select("page_id", floor_div(F.col("ties_before"), F.lit(TIES_PER_BLOCK)).alias("block"))
 
     return stage_result(ties.sparkSession, place)
 
 
-def _settle_in_blocks(state: DataFrame, relay: Relay) -> DataFrame:
+def _lowering() -> Step:
     """Lower the bounds in each block until none of them moves, while those outside it stand still."""
 
-    def settle(block: pa.Table) -> pa.Table:
-        src, dst, weight, bound = (column.to_numpy() for column in block.drop("block").sort_by("dst").columns)
-        pages, firsts, numbers = np.unique(src, return_index=True, return_inverse=True)
-        bounds, owners, others = bound[firsts], np.searchsorted(pages, dst[weight > 0]), numbers[weight > 0]
-        starts = np.searchsorted(owners, np.arange(len(pages) + 1))
+    def settle(block: Block, pages: Pages, mail: Mail) -> Pages:
+        heard, kept, bounds, sure = block.hear(mail), block.incoming, pages["bound"].copy(), pages["sure"]
+        theirs, starts = heard.rows[:, 0].astype(np.int32)[heard.by_slot], np.cumsum(kept.counts) - kept.counts
+        page_of, slot_of = np.full(len(theirs), -1), np.full(len(bounds), -1)
+        inside, known = kept.slots_of(block.number), kept.known_to(block.number)
+        page_of[inside], slot_of[known] = known, np.arange(inside.start, inside.stop)
+
+        def h_index(some: np.ndarray, owners: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            """For ``some`` pages, the highest h such that h neighbours have a bound of h or more."""
+            owners, values, counts = tally(owners, values, counts)
+            so_far, best = np.append(0, np.cumsum(counts)), sure[some]
+            at_least = so_far[np.cumsum(np.bincount(owners))[owners]] - so_far[:-1] + best[owners]
+            np.maximum.at(best, owners, np.minimum(at_least, values))
+            return np.clip(best, pages["floor"][some], bounds[some])
+
+        # The block keeps no ties of a hot page, which therefore moves only once in a step.
+        (hot, rows, counts), tied, untied = heard.tallies, np.flatnonzero(kept.counts), np.flatnonzero(kept.counts == 0)
+        bounds[untied] = h_index(untied, np.searchsorted(untied, hot), heard.rows[rows, 0], counts)
 
         # A page must move once it has fewer neighbours at its bound or above than that bound.
-        support = np.bincount(owners, bounds[others] >= bounds[owners], len(pages))
-        spare = np.where(np.diff(starts) > 0, support - bounds, np.inf)
-        due = deque(np.flatnonzero(spare < 0))
-        while due:
-            page = due.popleft()
-            around = others[starts[page] : starts[page + 1]]
-            theirs = bounds[around]
-            lowered = np.count_nonzero(np.sort(theirs)[::-1] > np.arange(len(theirs)))
-            weakened = around[(lowered < theirs) & (theirs <= bounds[page])]
-            bounds[page], spare[page] = lowered, np.count_nonzero(theirs >= lowered) - lowered
-            spare[weakened] -= 1
-            due.extend(weakened[spare[weakened] == -1])
-
-        has_moved = bounds < bound[firsts]
-        return pa.table({"page_id": pages[has_moved], "bound": bounds[has_moved]})
-
-    heard = relay.carry(state).dropna(subset="block").select("block", "src", "dst", "weight", "bound")
-    moved = heard.groupBy("block").applyInArrow(settle, "page_id long, bound long")
-    return state.union(moved).groupBy("page_id").agg(F.min("bound").alias("bound"))
-
-
-def _h_index(tally: Column) -> Column:
-    """The highest h such that h neighbours have a bound of h or more, from their counts by falling bound."""
-
-    def add(so_far: Column, entry: Column) -> Column:
-        seen = so_far["seen"] + entry["count"]
-        return F.struct(seen.alias("seen"), F.greatest(so_far["h"], F.least(seen, entry["bound"])).alias("h"))
-
-    zero = F.lit(0).cast("long")
-    return F.aggregate(tally, F.struct(zero.alias("seen"), zero.alias("h")), add)["h"]
+        supports = theirs[kept.slots] >= np.repeat(bounds.astype(np.int32), kept.counts)
+        spare = np.full(len(bounds), np.inf)
+        spare[tied] = np.add.reduceat(supports, starts[tied], dtype=np.int32) + (sure - bounds)[tied]
+        due = np.flatnonzero(spare < 0)
+        while len(due := due[bounds[due] > pages["floor"][due]]):
+            sizes = kept.counts[due]
+            owners = np.repeat(np.arange(len(due)), sizes)
+            around = kept.slots[np.arange(len(owners)) + (starts[due] - np.cumsum(sizes) + sizes)[owners]]
+            values, old = theirs[around], bounds[due]
+            bounds[due] = new = h_index(due, owners, values, np.ones_like(owners))
+            spare[due] = np.bincount(owners, values >= new[owners]) + sure[due] - new
+            theirs[slot_of[due][slot_of[due] >= 0]] = new[slot_of[due] >= 0]
+            others = page_of[around]
+            weakened = others[(others >= 0) & (new[owners] < bounds[others]) & (bounds[others] <= old[owners])]
+            np.subtract.at(spare, weakened, 1.0)
+            due = np.unique(weakened[spare[weakened] < 0])
+        return pages | {"bound": bounds, "before": pages["bound"]}
+
+    return Step(lambda block, pages: block.tell(pages["bound"]), settle)

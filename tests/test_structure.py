@@ -11,6 +11,7 @@ import pytest
 from linkflow.operators import cores, reachability, similarity, spreading
 from linkflow.operators.components import strong_components, weak_components
 from linkflow.operators.cores import link_cores
+from linkflow.plans.blocks import PageBlocks
 from linkflow.plans.relay import Relay
 from linkflow.plans.scratch import scratch_path, scratch_scope, stage
 from linkflow.plans.sizes import SMALL_INPUT_SETTING
@@ -154,3 +155,14 @@ def test_a_shared_menu_pairs_no_pages(spark):
     targets = {page: [0, 1, 2, 3, 4, page + 1] for page in range(5, pages)}
     graph = graph_of(spark, {page: [] for page in range(pages + 1)} | targets | {7: targets[9]})
     assert rows_of(similarity.similar_link_sets(graph)) == [(7, 9, 1.0)]
+
+
+def test_a_strip_takes_few_block_steps_and_none_with_a_row_per_tie(spark, two_partitions, monkeypatch):
+    steps, run = [], PageBlocks.run
+    monkeypatch.setattr(PageBlocks, "run", lambda *arguments: steps.extend(arguments[2]) or run(*arguments))
+    for name, value in {"STEPS_PER_CHECKPOINT": 2, "CHECKPOINTS_BEFORE_BLOCKS": 1, "TIES_PER_BLOCK": 1000}.items():
+        monkeypatch.setattr(cores, name, value)
+    pages = random.Random(5).sample(range(600), 600)
+    numbered = link_cores(graph_of(spark, {page: pages[place + 1 : place + 3] for place, page in enumerate(pages)}))
+    assert rows_of(numbered.groupBy("core").count()) == [(2, 600)]
+    assert 0 < len(steps) < 20
