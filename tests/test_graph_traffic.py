@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkflow.models.embeddings import page_embeddings
+from linkflow.operators.reachability import approx_reach
 from linkflow.plans.blocks import PageBlocks, folding
 from linkflow.plans.scratch import stage
 from linkflow.plans.skew import HotKeys
@@ -45,3 +46,8 @@ def test_a_step_adds_up_every_link_also_those_of_a_hot_page(spark, as_if_large,
 def test_further_steps_of_an_embedding_shuffle_no_row_per_page(spark, tangle):
     few, many = (rows_shuffled(spark, lambda: page_embeddings(tangle, 4, steps)) for steps in (1, 3))
     assert many - few < PAGES
+
+
+def test_further_clicks_of_reach_shuffle_no_sketch_per_page(spark, tangle):
+    few, many = (rows_shuffled(spark, lambda: approx_reach(tangle, clicks, precision=7)) for clicks in (2, 4))
+    assert many - few < PAGES
