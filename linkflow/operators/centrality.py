@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import or_zero, ratio
+from linkflow.operators.degrees import out_degrees
 from linkflow.operators.graph import LinkGraph, reverse
-from linkflow.operators.rank import DAMPING, link_weights
+from linkflow.operators.rank import DAMPING
+from linkflow.plans.blocks import PageBlocks, Pages, folding
 from linkflow.plans.relay import Relay
-from linkflow.plans.scratch import stage, stage_and_measure
+from linkflow.plans.scratch import release, short_lived_shuffles, stage, stage_and_measure
 
 # Steps along the links that run as one Spark job between two checkpoints.
 STEPS_PER_CHECKPOINT = 8
+# Where a step may be off by this fraction, rounding its shares to eleven digits is a thousand times finer.
+ROUNDING_ALLOWED = 1e-8
 
 
 def converged_pagerank(
@@ -38,27 +45,34 @@ def converged_pagerank(
     if not (0 <= damping < 1 and 0 < max_error < 1):
         raise ValueError("damping must lie in [0, 1) and max_error in (0, 1)")
     pages = _with_jump_shares(graph.pages, jump_weights)
-    links = stage(link_weights(graph)).select("src", "dst", (damping * F.col("weight")).alias("factor"))
+    links = graph.reusable().links.select("src", "dst")
+    pages = stage(pages.join(out_degrees(links), "page_id", "left").fillna(0, ["out_degree"]))
     shrink = damping**STEPS_PER_CHECKPOINT
 
-    with Relay(links, attributes=["factor"]) as relay:
-        wave = jumps = pages.select("page_id", F.col("weight").alias("value"))
-        for _ in range(1, STEPS_PER_CHECKPOINT):
-            wave = _pass_on(relay, wave, plus=jumps)
+    def shares(block: Pages) -> np.ndarray:
+        return block.pop("value") * damping / np.maximum(block["out_degree"], 1)
+
+    along_links = partial(folding, shares, backwards=True, rounded=max_error * (1 - damping) > ROUNDING_ALLOWED)
+    onward = along_links(lambda _, sums: {"value": sums})
+    with_jumps = along_links(lambda block, sums: {"value": sums + block["weight"]})
+
+    with short_lived_shuffles(links.sparkSession), _by_source(links) as blocks:
+        jumps = pages.select("page_id", "out_degree", "weight", F.col("weight").alias("value"))
+        wave = blocks.run(jumps, [with_jumps] * (STEPS_PER_CHECKPOINT - 1), "page_id long, value double")
         first_wave = pages.join(wave, "page_id").withColumns({"first": F.col("value"), "score": F.col("value")})
-        state, _ = relay.checkpoint(first_wave, pages=F.count("*"))
+        state, _ = blocks.stage(first_wave, pages=F.count("*"))
 
         while True:
-            wave = state.select("page_id", "value")
-            for _ in range(STEPS_PER_CHECKPOINT):
-                wave = _pass_on(relay, wave)
-            arrived = state.drop("value").join(wave.hint("merge"), "page_id", "left")
-            state, sums = relay.checkpoint(
-                arrived.withColumn("score", F.col("score") + or_zero("value")),
+            spent, wave = state, state.select("page_id", "out_degree", "value")
+            wave = blocks.run(wave, [onward] * STEPS_PER_CHECKPOINT, "page_id long, value double")
+            arrived = state.drop("value").join(wave.hint("merge"), "page_id")
+            state, sums = blocks.stage(
+                arrived.withColumn("score", F.col("score") + F.col("value")),
                 score=F.sum("score"),
                 of_total=ratio(F.sum("value"), F.sum("score")),
                 of_first=or_zero(F.max(F.try_divide("value", "first"))),
             )
+            release(spent)
             if jump_weights is None:
                 is_close = sums["of_first"] <= max_error / (1 + max_error)
             else:
@@ -104,6 +118,11 @@ def _pass_on(relay: Relay, values: DataFrame, plus: DataFrame | None = None) ->
     return arriving.groupBy("page_id").agg(F.expr("sum(value) AS value"))
 
 
+def _by_source(links: DataFrame) -> PageBlocks:
+    """Blocks of the reversed links. Links share their targets more than their sources, so partial sums are fewer."""
+    return PageBlocks(reverse(links))
+
+
 def _with_jump_shares(pages: DataFrame, jump_weights: DataFrame | None) -> DataFrame:
     """Add a ``weight`` that sums to 1 over ``pages``; it is equal everywhere if no page has any."""
     if jump_weights is None:

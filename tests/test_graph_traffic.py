@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkflow.models.embeddings import page_embeddings
+from linkflow.operators import centrality
 from linkflow.operators.reachability import approx_reach
 from linkflow.plans.blocks import PageBlocks, folding
 from linkflow.plans.scratch import stage
@@ -51,3 +52,7 @@ def test_further_steps_of_an_embedding_shuffle_no_row_per_page(spark, tangle):
 def test_further_clicks_of_reach_shuffle_no_sketch_per_page(spark, tangle):
     few, many = (rows_shuffled(spark, lambda: approx_reach(tangle, clicks, precision=7)) for clicks in (2, 4))
     assert many - few < PAGES
+
+
+def test_converged_ranks_shuffle_the_links_once_and_few_rows_per_page(spark, tangle):
+    assert rows_shuffled(spark, lambda: centrality.converged_pagerank(tangle)) < PAGES * (LINKS_PER_PAGE + 40)
