@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from linkflow.models import communities
 from linkflow.models.embeddings import page_embeddings
 from linkflow.operators import centrality
+from linkflow.operators.graph import both_ways
 from linkflow.operators.reachability import approx_reach
 from linkflow.plans.blocks import PageBlocks, folding
 from linkflow.plans.scratch import stage
@@ -56,3 +58,11 @@ def test_further_clicks_of_reach_shuffle_no_sketch_per_page(spark, tangle):
 
 def test_converged_ranks_shuffle_the_links_once_and_few_rows_per_page(spark, tangle):
     assert rows_shuffled(spark, lambda: centrality.converged_pagerank(tangle)) < PAGES * (LINKS_PER_PAGE + 40)
+
+
+def test_moves_between_communities_shuffle_the_ties_only_once(spark, tangle):
+    ties = stage(both_ways(tangle.neighbour_pairs()).selectExpr("src", "dst", "1L AS weight"))
+    nodes = stage(ties.groupBy("src").count().toDF("page_id", "strength"))
+    with shuffled_by(spark) as shuffled:
+        _, steps = communities._move_nodes(nodes, ties, 1 / ties.count(), PAGES * 2, seed=0)
+    assert shuffled["rows"] < ties.count() + 6 * steps * PAGES
