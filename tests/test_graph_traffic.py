@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from linkflow.models import communities
+from linkflow.models import communities, link_suggestions
 from linkflow.models.embeddings import page_embeddings
 from linkflow.operators import centrality
 from linkflow.operators.graph import both_ways
@@ -66,3 +66,18 @@ def test_moves_between_communities_shuffle_the_ties_only_once(spark, tangle):
     with shuffled_by(spark) as shuffled:
         _, steps = communities._move_nodes(nodes, ties, 1 / ties.count(), PAGES * 2, seed=0)
     assert shuffled["rows"] < ties.count() + 6 * steps * PAGES
+
+
+def test_candidate_links_are_shuffled_once(spark, tangle, monkeypatch):
+    plans, top = [], link_suggestions.top_per_group
+
+    def spy(*arguments):
+        best = top(*arguments)
+        plans.append(best._jdf.queryExecution().executedPlan().toString())
+        return best
+
+    monkeypatch.setattr(link_suggestions, "top_per_group", spy)
+    labels = tangle.pages.selectExpr("page_id", "page_id % 3 AS label")
+    monkeypatch.setattr(link_suggestions, "community_labels", lambda *_, **__: labels)
+    assert link_suggestions.suggest_links(tangle.pages, tangle.distinct_links()).count() == 10 * PAGES
+    assert plans[-1].partition("Union")[0].count("Exchange hashpartitioning") == 1
