@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import draw, floor_div, or_zero, ratio
 from linkflow.operators.graph import LinkGraph, label_ends, reverse
+from linkflow.plans.blocks import PARCELS, opened, post
 from linkflow.plans.ordered import running_total, top_per_group
-from linkflow.plans.scratch import stage
+from linkflow.plans.scratch import stage, stage_and_measure
 from linkflow.plans.sizes import is_small, partitions_for
 from linkflow.plans.skew import lookup
 
@@ -22,6 +23,10 @@ ORDINARY_TARGETS = 512
 # The targets of a site map are compared in blocks of about this many, and so many of them ask at a time.
 TARGETS_PER_BLOCK = 8192
 ASKERS_AT_ONCE = 128
+# The target lists of ordinary pages are counted in blocks of about this many pairs. A page that is on more lists than
+# the second number has its pairs counted across the cluster instead.
+PAIRS_PER_BLOCK = 2**21
+LISTS_PER_ASKER = 2**13
 # The copies of one link set are listed in blocks of about this many pages.
 COPIES_PER_BLOCK = 256
 
@@ -66,6 +71,7 @@ def related_pages(graph: LinkGraph, k: int = 5, ordinary_targets: int = ORDINARY
     ``k + 1`` lowest can be anyone's answer. A site map thus costs pairs of such classes and not of pages.
     Those pairs are not shuffled either: tasks compare blocks of classes as bitsets, and pass on only the best.
     A class does not ask at all if its pages already have ``k`` others that its site maps cannot match.
+    An ordinary page sends its packed list to each of its targets, where the pairs are counted and the best are kept.
 
     A pair's count at a tier covers that tier and those above. It is therefore complete at the lowest tier in
     which the two share a linking page, and the highest count over all tiers is the true one.
@@ -85,9 +91,13 @@ def related_pages(graph: LinkGraph, k: int = 5, ordinary_targets: int = ORDINARY
             (F.col("b_asks") & (F.col("a") != F.col("b"))).alias("asks"),
         ),
     )
-    questions = _shared_from_tier_up(links, roles).select("tier", "shared", F.inline(directed)).where("asks")
+    busy = roles.withColumn("is_busy", F.col("class.sources") > LISTS_PER_ASKER).drop("class", "place")
+    cited = stage(lookup(links, busy, ["dst", "tier"], spread_by=["src"]))
+    mapped = cited.where((F.col("tier") > 0) | (F.col("above.sources") > 0))
+    questions = _shared_from_tier_up(links, mapped).select("tier", "shared", F.inline(directed)).where("asks")
+    questions = questions.drop("asks").unionByName(_shared_in_lists(cited.where(F.col("tier") == 0), k + 1))
     best_first = [F.desc("shared"), "related_id"]
-    paired = stage(top_per_group(questions.drop("asks"), ["asker", "tier"], best_first, k + 1))
+    paired = stage(top_per_group(questions, ["asker", "tier"], best_first, k + 1))
     compared = _best_in_blocks(links, _hopeful(roles.where("in_blocks"), members, paired, k), k + 1)
     both = paired.drop("place").unionByName(compared).distinct()
     answers = top_per_group(both, ["asker", "tier"], best_first, k + 1).drop("place")
@@ -235,12 +245,69 @@ def _best_in_blocks(links: DataFrame, roles: DataFrame, keep: int) -> DataFrame:
     return sides.applyInArrow(compare, "asker long, tier int, related_id long, shared long")
 
 
-def _shared_from_tier_up(links: DataFrame, roles: DataFrame) -> DataFrame:
+def _shared_in_lists(cited: DataFrame, keep: int) -> DataFrame:
+    """For each asker, at least its ``keep`` best among the pairs that can share only ordinary sources.
+
+    Those are the pairs with a ``plain`` page, to which no higher tier links.
+    """
+    is_plain, asker = F.col("above.sources") == 0, F.col("dst").alias("asker")
+    lists, size = stage_and_measure(
+        cited.select("src", "dst", "asks", "is_busy", is_plain.alias("is_plain"))
+        .repartition(partitions_for(cited), "src")
+        .groupBy("src")
+        .agg(F.sort_array(F.collect_list(F.struct(asker, "asks", "is_busy", "is_plain"))).alias("targets"))
+        .drop("src"),
+        pairs=or_zero(F.sum(F.size("targets").cast("long") * F.size("targets"))),
+    )
+    at_once, n_blocks = PAIRS_PER_BLOCK, size["pairs"] // PAIRS_PER_BLOCK + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = batch["targets"].flatten().flatten()
+            ids, asks, is_busy, plain = (field.to_numpy(zero_copy_only=False) for field in fields)
+            ids, blocks = ids.astype(np.int64), batch["blocks"].flatten().to_numpy()
+            lengths = batch["targets"].value_lengths().to_numpy()
+            sizes, starts = np.repeat(lengths, lengths), np.repeat(np.cumsum(lengths) - lengths, lengths)
+            asking = np.flatnonzero(asks & ~is_busy)
+            asking = asking[np.argsort(blocks[asking], kind="stable")]
+            parcel = blocks[asking] + np.cumsum(sizes[asking]) // at_once
+            for some in np.split(asking, np.flatnonzero(np.diff(parcel, prepend=-1)))[1:]:
+                owners = np.repeat(np.arange(len(some)), sizes[some])
+                others = np.arange(len(owners)) + (starts[some] - np.cumsum(sizes[some]) + sizes[some])[owners]
+                is_sent = plain[others] | plain[some][owners]
+                counts = np.bincount(owners[is_sent], minlength=len(some))
+                gaps = np.diff(ids[others[is_sent]], prepend=0)
+                yield from post(0, {int(blocks[some[0]]): [ids[some], counts, gaps]}).to_batches()
+
+    def count(parcels: pa.Table) -> pa.Table:
+        parts = ((askers, counts, np.cumsum(gaps)) for _, (askers, counts, gaps) in opened(parcels))
+        askers, counts, others = map(np.concatenate, zip(*parts))
+        (askers, owners), (others, numbers) = (np.unique(ids, return_inverse=True) for ids in (askers, others))
+        pairs, shared = np.unique(np.repeat(owners, counts) << 32 | numbers, return_counts=True)
+        owners = pairs >> 32
+        places = np.arange(len(pairs)) - np.searchsorted(owners, np.arange(len(askers)))[owners]
+        best = np.argsort((owners << 32) - shared, kind="stable")[places < keep]
+        related = others[pairs[best] % 2**32]
+        return pa.table({"asker": askers[owners[best]], "related_id": related, "shared": shared[best]})
+
+    addressed = lists.withColumn("blocks", F.transform("targets.asker", lambda page: draw(n_blocks, page)))
+    parcels = addressed.mapInArrow(send, PARCELS).repartitionById(n_blocks, "block")
+    counted = parcels.groupBy("block").applyInArrow(count, "asker long, related_id long, shared long")
+    of_busy = (
+        lists.select(F.inline(F.filter("targets", lambda page: page["asks"] & page["is_busy"])), "targets")
+        .select("asker", "is_plain", F.explode("targets").alias("other"))
+        .where("is_plain OR other.is_plain")
+        .groupBy("asker", F.col("other.asker").alias("related_id"))
+        .agg(F.count("*").alias("shared"))
+    )
+    return counted.unionByName(of_busy).withColumn("tier", F.lit(0))
+
+
+def _shared_from_tier_up(links: DataFrame, cited: DataFrame) -> DataFrame:
     """For delegates ``a`` and ``b`` with a common source in a tier, the sources ``shared`` from that tier up.
 
     Pairs of which both are compared ``in_blocks`` are not formed.
     """
-    cited = stage(lookup(links, roles.drop("class", "place"), ["dst", "tier"], spread_by=["src"]))
     partners = F.when(F.col("in_blocks") | (F.col("tier") == 0), F.lit([False])).otherwise(F.lit([False, True]))
     left = cited.select("src", "tier", "dst", "above", "asks", F.explode(partners))
     left = left.toDF("src", "tier", "a", "a_above", "a_asks", "in_blocks")

@@ -12,6 +12,7 @@ from linkflow.models.embeddings import page_embeddings
 from linkflow.operators import centrality
 from linkflow.operators.graph import both_ways
 from linkflow.operators.reachability import approx_reach
+from linkflow.operators.similarity import related_pages
 from linkflow.plans.blocks import PageBlocks, folding
 from linkflow.plans.scratch import stage
 from linkflow.plans.skew import HotKeys
@@ -81,3 +82,9 @@ def test_candidate_links_are_shuffled_once(spark, tangle, monkeypatch):
     monkeypatch.setattr(link_suggestions, "community_labels", lambda *_, **__: labels)
     assert link_suggestions.suggest_links(tangle.pages, tangle.distinct_links()).count() == 10 * PAGES
     assert plans[-1].partition("Union")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_related_pages_shuffle_fewer_rows_than_there_are_pairs(spark):
+    draw, n_sources, n_targets = random.Random(3), 40, 200
+    targets = {page: draw.sample(range(100, 1500), n_targets * (page < n_sources)) for page in range(1500)}
+    assert rows_shuffled(spark, lambda: related_pages(graph_of(spark, targets))) < n_sources * n_targets**2 / 8

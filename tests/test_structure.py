@@ -166,3 +166,11 @@ def test_a_strip_takes_few_block_steps_and_none_with_a_row_per_tie(spark, two_pa
     numbered = link_cores(graph_of(spark, {page: pages[place + 1 : place + 3] for place, page in enumerate(pages)}))
     assert rows_of(numbered.groupBy("core").count()) == [(2, 600)]
     assert 0 < len(steps) < 20
+
+
+def test_related_pages_stay_exact_with_many_blocks_and_busy_pages(check, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_BLOCK", 300)
+    monkeypatch.setattr(similarity, "LISTS_PER_ASKER", 6)
+    draw = random.Random(6)
+    targets = {page: [0, *draw.sample(range(100), 30 if page < 3 else draw.randrange(8))] for page in range(100)}
+    check(lambda graph: similarity.related_pages(graph, ordinary_targets=8), graph_sql.RELATED_PAGES, targets)
