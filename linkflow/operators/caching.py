@@ -1,17 +1,21 @@
 """What a cache in front of the object store would save, and how often it would be out of date.
 
 A fetch keeps its answer for one lifetime, and the first request after that fetches again. So each fetch of a name
-decides the next, and replaying them in order would put all requests for the home page through one task. Instead, every
-request points to the one that would fetch after it, and the pointers are doubled until all fetches are reached
-(Wyllie, 1979). That takes about log2 of the longest unbroken series of fetches in passes, over fewer and fewer rows.
+decides the next, and the requests for an ordinary name are replayed in order, after a single shuffle.
+
+That would put all requests for the home page through one task. So for such hot names, every request points to the one
+that would fetch after it, and the pointers are doubled until all fetches are reached (Wyllie, 1979). That takes about
+log2 of the longest unbroken series of fetches in passes, over fewer and fewer rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.numbers import or_zero
@@ -19,8 +23,9 @@ from linkflow.functions.times import utc_day
 from linkflow.operators.changes import all_versions, with_version_seen
 from linkflow.operators.requests import AccessPolicy, allowed_requests
 from linkflow.plans.ordered import last_before
-from linkflow.plans.scratch import stage, stage_and_measure, stage_result
-from linkflow.plans.skew import lookup
+from linkflow.plans.scratch import compact_tables, stage, stage_and_measure, stage_result
+from linkflow.plans.skew import HotKeys, lookup
+from linkflow.plans.tasks import bounded_tasks
 
 LIFETIME_SECONDS = (60, 3600, 86_400)
 
@@ -42,32 +47,80 @@ def cache_savings(
     if min(lifetime_seconds, default=0) < 1:
         raise ValueError("need at least one lifetime, each of a second or more")
 
+    spark, lifetimes = requests.sparkSession, sorted(set(lifetime_seconds))
+
     def replay() -> DataFrame:
-        moments = stage(_moments(allowed_requests(requests, policy), all_versions(snapshot, changes)))
-        lifetimes = F.explode(F.lit(sorted(set(lifetime_seconds))).cast("array<int>"))
-        cases = moments.withColumn("lifetime_seconds", lifetimes)
-        fetches = _fetch_times(cases).withColumn("fetched", F.lit(1))
-        marked = cases.join(fetches.hint("merge"), [*_ENTRY, "at"], "left").withColumn("fetched", or_zero("fetched"))
-        is_fetch, digest = F.col("fetched") == 1, F.col("digest")
-        answered = last_before(marked, _ENTRY, ["at"], F.when(is_fetch, F.struct(digest)), "cached")
+        asked = stage(allowed_requests(requests, policy).select("object_name", "ts", "request_id"))
+        traits = {"size_bytes": F.octet_length("body"), "digest": F.unhex(F.sha2("body", 256))}
+        versions = all_versions(snapshot, changes).withColumns(traits).drop("body")
+        hot = HotKeys.find(asked, ["object_name"])
+        if hot is None:
+            answered = _replayed_in_order(asked, versions, lifetimes)
+        else:
+            is_hot, versions = hot.pieces > 1, stage(versions)
+            answered = _replayed_in_order(asked.where(~is_hot), versions.where(~is_hot), lifetimes).unionByName(
+                _replayed_by_pointers(asked.where(is_hot), versions.where(is_hot), lifetimes)
+            )
 
         hits = F.col("requests") - F.col("fetched")
-        is_stale = ~is_fetch & ~digest.eqNullSafe(F.col("cached.digest"))
         return answered.groupBy("lifetime_seconds", utc_day(F.timestamp_micros("at")).alias("day")).agg(
             F.sum("fetched").alias("fetches"),
             F.sum(hits).alias("hits"),
             F.sum(hits * or_zero("size_bytes")).alias("bytes_saved"),
-            F.sum(F.when(is_stale, hits).otherwise(0)).alias("stale_hits"),
+            F.sum(F.when(F.col("is_stale"), hits).otherwise(0)).alias("stale_hits"),
         )
 
-    return stage_result(requests.sparkSession, replay)
+    with bounded_tasks(requests), compact_tables(spark):
+        return stage_result(spark, replay)
+
+
+def _replayed_in_order(asked: DataFrame, versions: DataFrame, lifetimes: list[int]) -> DataFrame:
+    """Per request and lifetime: whether it ``fetched``, and whether its answer ``is_stale``."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = dict.fromkeys(lifetimes, (None, 0, None))
+        for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("object_name", "at", "digest")]
+            for lifetime in lifetimes:
+                held, expiry, cached = entries[lifetime]
+                fetched, is_stale = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)
+                for row, (name, at, digest) in enumerate(zip(*columns)):
+                    if name != held or at >= expiry:
+                        held, expiry, cached, fetched[row] = name, at + lifetime * 1_000_000, digest, 1
+                    elif digest != cached:
+                        is_stale[row] = True
+                entries[lifetime] = held, expiry, cached
+                outcomes = {"at": batch["at"], "size_bytes": batch["size_bytes"], "fetched": fetched}
+                outcomes |= {"is_stale": is_stale, "lifetime_seconds": np.full(len(batch), lifetime, np.int32)}
+                yield pa.record_batch(outcomes)
+
+    version = F.struct("size_bytes", "digest").alias("version")
+    events = versions.select("object_name", F.unix_micros("changed_at").alias("at"), "change_id", version)
+    arrivals = asked.select("object_name", F.unix_micros("ts").alias("at"))
+    timeline = events.unionByName(arrivals, allowMissingColumns=True)
+    so_far = Window.partitionBy("object_name").orderBy("at", F.isnull("version"), "change_id")
+    seen = F.last("version", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    answers = timeline.withColumn("seen", seen).where(F.isnull("version")).select("object_name", "at", "seen.*")
+    schema = "at long, size_bytes int, fetched int, is_stale boolean, lifetime_seconds int"
+    return answers.sortWithinPartitions("object_name", "at").mapInArrow(replay, schema).withColumn("requests", F.lit(1))
+
+
+def _replayed_by_pointers(asked: DataFrame, versions: DataFrame, lifetimes: list[int]) -> DataFrame:
+    """The same for each moment at which a name has ``requests``, without bringing those of one name together."""
+    moments = stage(_moments(asked, versions))
+    cases = moments.withColumn("lifetime_seconds", F.explode(F.lit(lifetimes).cast("array<int>")))
+    fetches = _fetch_times(cases).withColumn("fetched", F.lit(1))
+    marked = cases.join(fetches.hint("merge"), [*_ENTRY, "at"], "left").withColumn("fetched", or_zero("fetched"))
+    is_fetch, digest = F.col("fetched") == 1, F.col("digest")
+    answered = last_before(marked, _ENTRY, ["at"], F.when(is_fetch, F.struct(digest)), "cached")
+    is_stale = ~is_fetch & ~digest.eqNullSafe(F.col("cached.digest"))
+    return answered.select("lifetime_seconds", "at", "size_bytes", "requests", "fetched", is_stale.alias("is_stale"))
 
 
 def _moments(allowed: DataFrame, versions: DataFrame) -> DataFrame:
     """The ``requests`` for one name ``at`` one microsecond, which share their answer, and the ``previous`` time."""
     counted = allowed.groupBy("object_name", "ts").agg(F.count("*").alias("requests"), F.min("request_id").alias("id"))
-    described = versions.withColumns({"size_bytes": F.octet_length("body"), "digest": F.unhex(F.sha2("body", 256))})
-    seen = with_version_seen(counted.withColumnRenamed("id", "request_id"), described.drop("body"))
+    seen = with_version_seen(counted.withColumnRenamed("id", "request_id"), versions)
     timed = seen.select("object_name", F.unix_micros("ts").alias("at"), "requests", "seen.size_bytes", "seen.digest")
     return last_before(timed, ["object_name"], ["at"], F.col("at"), "previous")
 

@@ -84,12 +84,15 @@ def hand_over(table: DataFrame, twin: DataFrame) -> DataFrame:
 @contextmanager
 def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give one of Spark's own settings another value for the length of the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -10,7 +10,7 @@ import pytest
 
 from linkflow.operators.caching import cache_savings
 from linkflow.sources.tables import OBJECT_CHANGES, SITE_OBJECTS, WEB_REQUESTS
-from tests.support import at, frame, request, rows_of
+from tests.support import at, frame, request, rows_of, settings, shuffled_by
 
 HOME = "html-pages/0.html"
 
@@ -50,3 +50,10 @@ def test_a_busy_page_with_a_long_series_of_fetches(spark, as_if_large):
 def test_a_lifetime_must_be_positive(spark):
     with pytest.raises(ValueError, match="lifetime"):
         savings(spark, [], [], [], 0)
+
+
+def test_ordinary_names_are_replayed_after_one_shuffle_and_across_batches(spark):
+    requests = [request(number, f"/{number % 4}.html", ts=at(seconds=number)) for number in range(1200)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}), shuffled_by(spark) as shuffled:
+        assert savings(spark, requests, [], [], 60) == [(60, at().date(), 80, 1120, 0, 0)]
+    assert shuffled["rows"] < 2 * len(requests)
