@@ -13,7 +13,6 @@ from linkflow.operators.degrees import out_degrees
 from linkflow.operators.graph import LinkGraph, reverse
 from linkflow.operators.rank import DAMPING
 from linkflow.plans.blocks import PageBlocks, Pages, folding
-from linkflow.plans.relay import Relay
 from linkflow.plans.scratch import release, short_lived_shuffles, stage, stage_and_measure
 
 # Steps along the links that run as one Spark job between two checkpoints.
@@ -89,33 +88,21 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 20) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    links = stage(graph.link_counts().withColumnRenamed("links", "factor"))
-    with Relay(links, attributes=["factor"]) as forward, Relay(reverse(links), attributes=["factor"]) as backward:
-
-        def scaled(values: DataFrame) -> DataFrame:
-            saved, measured = forward.checkpoint(values, total=or_zero(F.sum("value")))
-            return saved.withColumn("value", ratio("value", F.lit(measured["total"])))
-
-        hubs = graph.pages.withColumn("value", F.lit(1.0))
-        for done in range(1, iterations):
-            hubs = _pass_on(backward, _pass_on(forward, hubs))
-            if 2 * done % STEPS_PER_CHECKPOINT == 0:
-                hubs = scaled(hubs)
-        authorities = scaled(_pass_on(forward, hubs))
-        hubs = scaled(_pass_on(backward, authorities))
-    return (
-        graph.pages.join(hubs.toDF("page_id", "hub"), "page_id", "left")
-        .join(authorities.toDF("page_id", "authority"), "page_id", "left")
-        .fillna(0.0, ["hub", "authority"])
-    )
-
-
-def _pass_on(relay: Relay, values: DataFrame, plus: DataFrame | None = None) -> DataFrame:
-    """Send each page's ``value`` along its links, times their ``factor``, and add up what arrives and ``plus``."""
-    arriving = relay.carry(values).selectExpr("dst AS page_id", "value * factor AS value")
-    if plus is not None:
-        arriving = arriving.union(plus)
-    return arriving.groupBy("page_id").agg(F.expr("sum(value) AS value"))
+    links = graph.reusable().links.select("src", "dst")
+    forward = folding(lambda block: block.pop("hub"), lambda _, sums: {"authority": sums}, backwards=True)
+    backward = folding(lambda block: block.pop("authority"), lambda _, sums: {"hub": sums})
+    closing = folding(lambda block: block["authority"], lambda _, sums: {"hub": sums})
+    totals = {name: or_zero(F.sum(name)) for name in ("hub", "authority")}
+
+    scores, spent, at_once = graph.pages.withColumn("hub", F.lit(1.0)), [], STEPS_PER_CHECKPOINT // 2
+    with short_lived_shuffles(links.sparkSession), _by_source(links) as blocks:
+        for done in range(0, iterations, at_once):
+            steps = [forward, backward] * (min(at_once, iterations - done) - 1) + [forward, closing]
+            hubs = scores.select("page_id", "hub")
+            saved, sums = blocks.stage(blocks.run(hubs, steps, "page_id long, hub double, authority double"), **totals)
+            release(*spent)
+            scores, spent = saved.withColumns({name: ratio(name, F.lit(sums[name])) for name in totals}), [saved]
+    return scores
 
 
 def _by_source(links: DataFrame) -> PageBlocks:

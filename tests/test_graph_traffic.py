@@ -88,3 +88,8 @@ def test_related_pages_shuffle_fewer_rows_than_there_are_pairs(spark):
     draw, n_sources, n_targets = random.Random(3), 40, 200
     targets = {page: draw.sample(range(100, 1500), n_targets * (page < n_sources)) for page in range(1500)}
     assert rows_shuffled(spark, lambda: related_pages(graph_of(spark, targets))) < n_sources * n_targets**2 / 8
+
+
+def test_further_iterations_of_hubs_shuffle_no_row_per_page(spark, tangle):
+    few, many = (rows_shuffled(spark, lambda: centrality.hubs_and_authorities(tangle, count)) for count in (1, 3))
+    assert many - few < PAGES
