@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkflow.plans.overlap import side_by_side
-from linkflow.plans.scratch import scratch_scope
+from linkflow.plans.scratch import compact_tables, scratch_scope
 from linkflow.plans.sizes import is_single_machine
+from linkflow.plans.tasks import bounded_tasks
 from linkflow.sources.folders import Folder
 from linkflow.sources.locations import Location
 from linkflow.sources.store import Change, Store
@@ -93,7 +94,7 @@ class StreamJob:
 
         def write(batch: DataFrame, number: int) -> None:
             label = f"{_stream_of(batch)}-{number}"
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), bounded_tasks(batch), compact_tables(batch.sparkSession):
                 frames = derive(batch, label)
                 side_by_side(self.spark, *(partial(folder.add, frames[key], label) for key, folder in outputs.items()))
 
