@@ -4,5 +4,6 @@
 # wait for thousands more, and a run of large ones would then fill the executor's memory.
 WRITE_OPTIONS = {"parquet.page.size.row.check.min": "10", "parquet.page.size.row.check.max": "100"}
 
-# With a dictionary this large, a popular body is stored once per row group instead of once per response.
-RESPONSE_OPTIONS = {**WRITE_OPTIONS, "parquet.dictionary.page.size": str(16 * 1024 * 1024)}
+# With a dictionary this large, a popular body is stored once per row group instead of once per response. Where the
+# bodies outgrow it, Zstandard still finds the repeats within a page, which Snappy's short window does not.
+RESPONSE_OPTIONS = {**WRITE_OPTIONS, "parquet.dictionary.page.size": str(16 * 1024 * 1024), "compression": "zstd"}

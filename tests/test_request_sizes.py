@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from linkflow.jobs import serving as jobs
 from linkflow.plans import tasks
 from linkflow.plans.sizes import shuffle_partitions
 from linkflow.queries import streams
@@ -40,3 +41,10 @@ def test_a_live_batch_gets_partitions_by_its_size_and_compact_tables(spark, data
     monkeypatch.setattr(serving, "stage_classified", spy)
     assert streams.serve_live_stream(spark, data).count() == REQUESTS
     assert seen == [(True, {"ZSTD"})] * 2
+
+
+def test_responses_are_compact_whatever_the_codec_of_the_session(spark, data, tmp_path):
+    folder = jobs.response_folder(str(tmp_path / "copy"))
+    _, responses = jobs.answer_requests(WEB_REQUESTS.load(spark, data), SITE_OBJECTS.load(spark, data))
+    folder.add(responses, "all")
+    assert codecs_of(folder.read(spark)) == codecs_of(streams.serve_requests_stream(spark, data)) == {"ZSTD"}
