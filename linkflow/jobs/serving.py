@@ -17,8 +17,9 @@ from linkflow.operators.requests import (
     stage_classified,
 )
 from linkflow.plans.overlap import side_by_side
-from linkflow.plans.scratch import scratch_scope
+from linkflow.plans.scratch import compact_tables, scratch_scope
 from linkflow.plans.sizes import input_bytes
+from linkflow.plans.tasks import bounded_tasks
 from linkflow.sources.folders import Folder, text_folder
 from linkflow.sources.locations import Location
 from linkflow.sources.parquet import RESPONSE_OPTIONS
@@ -56,12 +57,13 @@ def serve_requests(
         if set(answers.labels(spark)) - {run}:
             raise ValueError(f"{responses} already holds the responses to other requests")
         if not (output / FINISHED).exists():
-            classified, built = answer_requests(asked, site, policy)
-            side_by_side(
-                spark,
-                lambda: answers.add(built, run),
-                lambda: text_folder(access_log, "log_line").add(access_log_lines(classified), run),
-            )
+            with bounded_tasks(asked), compact_tables(spark):
+                classified, built = answer_requests(asked, site, policy)
+                side_by_side(
+                    spark,
+                    lambda: answers.add(built, run),
+                    lambda: text_folder(access_log, "log_line").add(access_log_lines(classified), run),
+                )
             denials.publish(denial_messages(classified), run)
             output.publish_text(FINISHED, run)
     return answers.read(spark)

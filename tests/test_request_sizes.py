@@ -8,7 +8,7 @@ import pytest
 from linkflow.jobs import serving as jobs
 from linkflow.plans import tasks
 from linkflow.plans.sizes import shuffle_partitions
-from linkflow.queries import streams
+from linkflow.queries import requests, streams
 from linkflow.sources.tables import SITE_OBJECTS, WEB_REQUESTS
 from linkflow.streaming import serving
 from tests.support import request, write_data_folder
@@ -48,3 +48,10 @@ def test_responses_are_compact_whatever_the_codec_of_the_session(spark, data, tm
     _, responses = jobs.answer_requests(WEB_REQUESTS.load(spark, data), SITE_OBJECTS.load(spark, data))
     folder.add(responses, "all")
     assert codecs_of(folder.read(spark)) == codecs_of(streams.serve_requests_stream(spark, data)) == {"ZSTD"}
+
+
+def test_a_table_of_requests_gets_partitions_by_its_size_and_the_session_its_own_back(spark, data, monkeypatch):
+    seen, answer, before = [], jobs.answer_requests, dict(spark.conf.getAll)
+    monkeypatch.setattr(jobs, "answer_requests", lambda *args: seen.append(shuffle_partitions(spark)) or answer(*args))
+    assert requests.serve_requests(spark, data).count() == REQUESTS
+    assert seen == [20] and dict(spark.conf.getAll) == before
