@@ -12,8 +12,9 @@ from linkflow.functions.html import page_file, page_id_of
 from linkflow.functions.times import micros, period_number
 from linkflow.operators.requests import OK, bytes_served, known_client
 from linkflow.plans.ordered import last_before
-from linkflow.plans.scratch import stage
+from linkflow.plans.scratch import reusable, stage
 from linkflow.plans.skew import lookup
+from linkflow.plans.tasks import bounded_tasks
 
 # A pause longer than this ends a visit.
 SESSION_GAP = timedelta(minutes=30)
@@ -29,7 +30,9 @@ def client_sessions(classified: DataFrame, gap: timedelta = SESSION_GAP) -> Data
     folds = {**SPAN_FOLDS, "served": F.sum, "bytes_served": F.sum, "entry": F.min, "exit": F.max}
     sessions = merge_spans(request_spans(classified.withColumns(details), gap, folds), gap, folds)
     files = {"entry_file": F.col("entry.file"), "exit_file": F.col("exit.file")}
-    return sessions.withColumns(files).drop("entry", "exit")
+    # Finding the entry and exit sorts all requests of a task, so their number must not grow with the input.
+    with bounded_tasks(classified):
+        return reusable(sessions.withColumns(files).drop("entry", "exit"))
 
 
 def request_spans(requests: DataFrame, gap: timedelta = SESSION_GAP, folds: Folds = SPAN_FOLDS) -> DataFrame:

@@ -11,7 +11,7 @@ from linkflow.plans.sizes import shuffle_partitions
 from linkflow.queries import requests, streams
 from linkflow.sources.tables import SITE_OBJECTS, WEB_REQUESTS
 from linkflow.streaming import serving
-from tests.support import request, write_data_folder
+from tests.support import request, settings, write_data_folder
 
 REQUESTS = 300
 
@@ -55,3 +55,9 @@ def test_a_table_of_requests_gets_partitions_by_its_size_and_the_session_its_own
     monkeypatch.setattr(jobs, "answer_requests", lambda *args: seen.append(shuffle_partitions(spark)) or answer(*args))
     assert requests.serve_requests(spark, data).count() == REQUESTS
     assert seen == [20] and dict(spark.conf.getAll) == before
+
+
+def test_more_requests_make_more_tasks_for_their_sessions(spark, data, as_if_large):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sessions = requests.client_sessions(spark, data)
+    assert sessions.count() == REQUESTS and len(sessions.inputFiles()) >= 20
